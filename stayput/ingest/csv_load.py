@@ -32,7 +32,8 @@ def load_csv(spark: SparkSession, path: str, target: Table | JdbcTable, transfor
     """Append the CSV files at ``path`` to any table, all together or not at all.
 
     Fields are matched to columns by header name, passed through ``transform`` as text and then cast to
-    the target's types. A header naming anything else than the target's columns is an error.
+    the target's types. Columns that no file names are null, or take the database's default. A header
+    that names anything else than the target's columns is an error.
     """
     _require_table(target)
     columns = target.columns
@@ -40,7 +41,13 @@ def load_csv(spark: SparkSession, path: str, target: Table | JdbcTable, transfor
     misfit = records.where(_bad_header(columns)).select("file_name", "header").first()
     if misfit:
         raise ConstraintError(f"the header of {misfit.file_name} does not fit the table: {misfit.header}")
-    target.append(records.transform(transform).select(columns))
+    named = {row.name for row in records.selectExpr("explode(header) AS name").distinct().collect()}
+    if not named:
+        return
+    rows = records.select([name for name in columns if name in named]).transform(transform)
+    if isinstance(target, Table):
+        rows = rows.withColumns({name: F.lit(None) for name in columns if name not in rows.columns})
+    target.append(rows)
 
 
 def load_score_files(

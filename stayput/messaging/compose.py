@@ -1,6 +1,7 @@
 """Writing a personal message for each issued action, and routing it by the guardrails' verdict."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def message_table(spark: SparkSession, path: str) -> Table:
 
 
 def gather_briefs(
-    actions: DataFrame, sources: Sources, passages: DataFrame, encoder: Encoder = lexical_encoder
+    actions: DataFrame, sources: Sources, history: DataFrame, passages: DataFrame, encoder: Encoder = lexical_encoder
 ) -> DataFrame:
     """What each action's message is made of: its rule's template and a value for every placeholder.
 
@@ -44,7 +45,7 @@ def gather_briefs(
     return (
         lookup(offers, sources.promo_rules.select("rule_id", "action_type", "message_template"), ["rule_id"])
         .join(names, pair, "left")
-        .join(main_reasons(sources.score_history).selectExpr(*pair, "top_factor AS factor"), pair, "left")
+        .join(main_reasons(history).selectExpr(*pair, "top_factor AS factor"), pair, "left")
         .join(lookup(best, passages.select(*passage_key, "passage"), passage_key), pair, "left")
     )
 
@@ -61,14 +62,15 @@ def write_messages(
     briefs: DataFrame,
     outbox: Table,
     rejected: Table,
-    tag: str,
+    run_time: datetime,
     writer: Writer = fill_templates,
     guardrails: Guardrails = Guardrails(),
 ) -> DataFrame:
     """Append the messages that pass to ``outbox`` and the others, uncut, to ``rejected``; return them all.
 
-    ``tag`` names the run, and a run that is repeated appends nothing.
+    Repeating a run, with the same ``run_time``, appends nothing.
     """
+    tag = f"run-{run_time.timestamp()}"
     messages = checkpointed(writer(briefs).withColumn("verdict", guardrails.verdict()).select(outbox.columns))
     sent, set_aside = concurrently(
         briefs.sparkSession,

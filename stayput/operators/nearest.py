@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ def with_direction(rows: DataFrame) -> DataFrame:
     return rows.where("array_max(embedding) > 0 OR array_min(embedding) < 0")
 
 
-def best_per_tile(
+def nearest(
     queries: DataFrame,
     items: DataFrame,
     k: int,
@@ -35,7 +35,7 @@ def best_per_tile(
     item_key: Sequence[str],
     max_tile_rows: int = MAX_TILE_ROWS,
 ) -> DataFrame:
-    """Candidates for :func:`rank_matches` that include every query's ``k`` nearest items of its ``group``.
+    """Each query's ``k`` nearest items in the groups it appears in, ties going to the smaller item key.
 
     Both sides have a non-null ``group``, an ``embedding`` with a direction, and their key. The queries and
     items of a group are each cut into slices; a task multiplies one slice of either as matrices and keeps
@@ -54,45 +54,44 @@ def best_per_tile(
         .where("query_cuts > 0 AND item_cuts > 0")
     )
 
-    def tiled(rows: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
-        return lookup(rows.select("group", *key, "embedding"), cuts, ["group"], "inner").selectExpr(
-            f"group AS {own}_group",
-            f"pmod(hash({', '.join(key)}), {own}_cuts) AS {own}_slice",
-            f"explode(sequence(0, {other}_cuts - 1)) AS {other}_slice",
-            *key,
-            "embedding",
-        ).groupBy(f"{own}_group", "query_slice", "item_slice")
+    def tiled(rows: DataFrame, key: list[str], side: str, other: str) -> GroupedData:
+        """Each row once per tile in which it takes part. The two sides share no column name."""
+        slices = {
+            side: f"pmod(hash({', '.join(key)}), {side}_cuts)",
+            other: f"explode(sequence(0, {other}_cuts - 1))",
+        }
+        return (
+            lookup(rows.select("group", *key, "embedding"), cuts, ["group"], "inner")
+            .selectExpr(
+                f"group AS {side}_group",
+                f"{slices['query']} AS {side}_row",
+                f"{slices['item']} AS {side}_column",
+                *[f"{name} AS {side}_{name}" for name in (*key, "embedding")],
+            )
+            .groupBy(f"{side}_group", f"{side}_row", f"{side}_column")
+        )
 
     def match(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by([(name, "ascending") for name in item_key])
+        offered = offered.sort_by([(f"item_{name}", "ascending") for name in item_key])
         positions, cosines = np.empty((0, 0), dtype=np.int64), np.empty(0)
         if len(asked) and len(offered):
-            vectors = [similarity.unit_vectors(side["embedding"]) for side in (asked, offered)]
+            vectors = map(similarity.unit_vectors, (asked["query_embedding"], offered["item_embedding"]))
             positions, cosines = similarity.best_matches(*vectors, k)
         askers = np.repeat(np.arange(len(positions)), positions.shape[1])
         return pa.table(
             {
-                **{name: asked[name].take(askers) for name in query_key},
-                **{name: offered[name].take(positions.ravel()) for name in item_key},
+                **{name: asked[f"query_{name}"].take(askers) for name in query_key},
+                **{name: offered[f"item_{name}"].take(positions.ravel()) for name in item_key},
                 "cosine": cosines.ravel(),
             }
         )
 
     keys = [*(queries.schema[name] for name in query_key), *(items.schema[name] for name in item_key)]
     tiles = tiled(queries, query_key, "query", "item").cogroup(tiled(items, item_key, "item", "query"))
-    return tiles.applyInArrow(match, StructType(keys).add("cosine", "double").toNullable())
-
-
-def rank_matches(candidates: DataFrame, k: int, query_key: Sequence[str], item_key: Sequence[str]) -> DataFrame:
-    """Each query's ``k`` best candidates with their ``rank``, ties going to the smaller item key."""
+    candidates = tiles.applyInArrow(match, StructType(keys).add("cosine", "double").toNullable())
     order = [F.round("cosine", similarity.TIE_DECIMALS).desc(), *item_key]
     return top_per_key(candidates, query_key, order, k).select(*query_key, "rank", *item_key, "cosine")
 
 
-def nearest(queries: DataFrame, items: DataFrame, k: int, query_key: Sequence[str], item_key: Sequence[str]) -> DataFrame:
-    """Each query's ``k`` nearest items among all the groups in which the query appears."""
-    return rank_matches(best_per_tile(queries, items, k, query_key, item_key), k, query_key, item_key)
-
-
 def _cuts(rows: str, max_tile_rows: int) -> str:
     return f"int(greatest(ceil({rows} / {max_tile_rows}), least(ceil({rows} / {_SMALL_TILE_ROWS}), {_SMALL_CUTS})))"

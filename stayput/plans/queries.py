@@ -7,7 +7,6 @@ from stayput.features.queries import LABEL_RULE, SNAPSHOT_DAYS
 from stayput.features.snapshots import SNAPSHOT_KEY
 from stayput.messaging.compose import gather_briefs, write_messages
 from stayput.messaging.passages import embed_corpus
-from stayput.models.ensemble import NetworkSettings
 from stayput.models.queries import COMPACT_TREES
 from stayput.models.registry import model_from_table
 from stayput.plans.end_to_end import run_end_to_end
@@ -63,8 +62,8 @@ def message_generation(spark: SparkSession, sf_dir: str) -> DataFrame:
         return checkpointed(actions.where("outcome = 'issued'"))
 
     issued, passages = concurrently(spark, [issued_actions, lambda: embed_corpus(sources.help_docs, warehouse.passages)])
-    briefs = gather_briefs(issued, sources, passages)
-    return write_messages(briefs, warehouse.outbox, warehouse.rejected_messages, f"{settings.RUN_TIME:%Y%m%dT%H%M%S}")
+    briefs = gather_briefs(issued, sources, sources.score_history, passages)
+    return write_messages(briefs, warehouse.outbox, warehouse.rejected_messages, settings.RUN_TIME)
 
 
 def monthly_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,5 +81,4 @@ def churn_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
         settings.OBSERVED_THROUGH,
         settings.PERIOD_START,
         COMPACT_TREES,
-        NetworkSettings(),
     )
