@@ -319,7 +319,7 @@ def _stream_logs(spark: SparkSession, args: Arguments) -> None:
     events = logs.event_table(spark, f"{folder}/events")
     aside = [logs.quarantine_table(spark, f"{folder}/{name}") for name in ("quarantine", "deferred")]
     lines = _arrivals(spark, args, COLLECTED_LINE)
-    _run(log_stream.ingest_log_stream(lines, events, *aside, _checkpoint(args, "logs")), args)
+    _run(spark, log_stream.ingest_log_stream(lines, events, *aside, _checkpoint(args, "logs")), args)
 
 
 @_command("stream-behavior", *_STREAM)
@@ -327,7 +327,7 @@ def _stream_behavior(spark: SparkSession, args: Arguments) -> None:
     """Keep the 14-day behaviour counts up to date from arriving log events."""
     table = log_stream.behavior_table(spark, f"{args.warehouse}/live_behavior")
     events = _arrivals(spark, args, SCHEMAS["behavior_logs"])
-    _run(log_stream.count_signal_stream(events, table, _checkpoint(args, "behavior")), args)
+    _run(spark, log_stream.count_signal_stream(events, table, _checkpoint(args, "behavior")), args)
 
 
 @_command("stream-requests", *_STREAM, *_MODEL, *_THRESHOLDS)
@@ -336,7 +336,7 @@ def _stream_requests(spark: SparkSession, args: Arguments) -> None:
     lines, warehouse = _arrivals(spark, args, COLLECTED_LINE), Warehouse(spark, args.warehouse)
     responses = score_stream.response_table(spark, f"{args.warehouse}/responses")
     checkpoint = _checkpoint(args, "requests")
-    _run(score_stream.score_request_stream(lines, _scorer(spark, args), warehouse, responses, checkpoint), args)
+    _run(spark, score_stream.score_request_stream(lines, _scorer(spark, args), warehouse, responses, checkpoint), args)
 
 
 @_command("stream-scores", *_STREAM)
@@ -344,7 +344,7 @@ def _stream_scores(spark: SparkSession, args: Arguments) -> None:
     """Keep a current-score table up to date from arriving scored events."""
     table = score_stream.live_score_table(spark, f"{args.warehouse}/live_scores")
     events = _arrivals(spark, args, SCHEMAS["ai_scored_event"])
-    _run(score_stream.upsert_score_stream(events, table, _checkpoint(args, "scores")), args)
+    _run(spark, score_stream.upsert_score_stream(events, table, _checkpoint(args, "scores")), args)
 
 
 @_command("stream-coupons", _SOURCES, *_STREAM)
@@ -353,7 +353,7 @@ def _stream_coupons(spark: SparkSession, args: Arguments) -> None:
     visit_days = coupon_stream.visit_day_table(spark, f"{args.warehouse}/visit_days")
     visit_days.replace(coupon_stream.cancel_visit_days(Sources(spark, args.sources).behavior_logs))
     events, log = _arrivals(spark, args, SCHEMAS["ai_scored_event"]), Warehouse(spark, args.warehouse).action_log
-    _run(coupon_stream.trigger_coupons(events, visit_days, log, _checkpoint(args, "coupons")), args)
+    _run(spark, coupon_stream.trigger_coupons(events, visit_days, log, _checkpoint(args, "coupons")), args)
 
 
 @_command("query", ("name", {"help": "package and function, such as evaluation.score_drift"}), _SOURCES)
@@ -393,8 +393,8 @@ def _checkpoint(args: Arguments, stream: str) -> str:
     return f"{args.warehouse}/checkpoints/{stream}"
 
 
-def _run(writer: DataStreamWriter, args: Arguments) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, args: Arguments) -> None:
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
-        drain(writer)
+        drain(spark, writer)

@@ -28,7 +28,6 @@ def churn_share_by_token(
         logs.where("kind = 'search' AND user_id IS NOT NULL AND prod_id IS NOT NULL AND detail IS NOT NULL")
         .where(F.col("ts") < midnight(rule.last_labelled_day + timedelta(days=1)))
         .select(*PAIR, utc_day("ts").alias("day"), "detail")
-        .distinct()
     )
     return (
         lookup(searches, coverage(subscriptions), PAIR, "inner")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stayput.features.labels import coverage, covered_until
 from stayput.functions.dates import utc_day
+from stayput.operators.lookup import lookup
 from stayput.session import small_frame
 from stayput.sources.schemas import PAIR
 
@@ -31,23 +32,20 @@ def check_sources(sources: Mapping[str, DataFrame], subscriptions: DataFrame) ->
             for name, rows in sources.items()
         ],
     )
-    daily = (
-        events.groupBy("source", "event", *PAIR, "day")
-        .count()
-        .groupBy("source", *PAIR, "day")
-        .agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_events"))
-        .join(coverage(subscriptions), list(PAIR), "left")
+    # Events are judged first, so that the shuffle which finds their repeats moves only ids and flags.
+    judged = (
+        lookup(events, coverage(subscriptions), PAIR)
         .withColumn("covered_until", covered_until("day"))
+        .groupBy("source", "event", *[F.expr(f"({test}) AS {name}") for name, test in _FINDINGS.items()])
+        .count()
     )
-    every_source = small_frame(
-        subscriptions.sparkSession, [(name, 0, 0) for name in sources], "source string, n_rows long, n_events long"
-    )
+    every_source = small_frame(subscriptions.sparkSession, [(name, 0) for name in sources], "source string, count long")
     return (
-        daily.unionByName(every_source, allowMissingColumns=True)
+        judged.unionByName(every_source, allowMissingColumns=True)
         .groupBy("source")
         .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_events) AS n_events"),
-            *[F.expr(f"sum(IF({test}, n_events, 0)) AS {name}") for name, test in _FINDINGS.items()],
+            F.expr("sum(count) AS n_rows"),
+            F.expr("count(event) AS n_events"),
+            *[F.expr(f"count_if({name}) AS {name}") for name in _FINDINGS],
         )
     )

@@ -9,7 +9,7 @@ from stayput import settings
 from stayput.ingest import logs, privacy
 from stayput.ingest.csv_load import SCORE_COLUMNS, load_score_files, type_score_records
 from stayput.ingest.quality import check_sources
-from stayput.session import concurrently, scratch_folder
+from stayput.session import concurrently, scratch_folder, spread
 from stayput.sources import landing
 from stayput.sources.catalog import Sources
 from stayput.sources.csv_files import parse_records, read_csv
@@ -67,7 +67,7 @@ def pii_encrypt(spark: SparkSession, sf_dir: str, key: bytes | None = None) -> D
     """
     key = secrets.token_bytes(privacy.KEY_BYTES) if key is None else key
     columns, path = privacy.PERSONAL_COLUMNS, scratch_folder(spark, "encrypted-subscriptions")
-    privacy.encrypt_columns(Sources(spark, sf_dir).subscriptions, columns, key, "sbsc_id").write.parquet(path)
+    privacy.encrypt_columns(spread(Sources(spark, sf_dir).subscriptions), columns, key, "sbsc_id").write.parquet(path)
     stored = spark.read.parquet(path).withColumn("stored", F.struct(*[f"{name}_enc" for name in columns]))
     return privacy.decrypt_columns(stored, columns, key, "sbsc_id").select(
         "sbsc_id", "stored.*", *[F.sha2(name, 256).alias(f"{name}_sha") for name in columns]

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayput.functions.text import tokens
+from stayput.session import spread
 from stayput.sources.tables import Table
 
 # An encoder takes rows and the name of a text column, and adds ``embedding``, an array of floats.
@@ -13,7 +16,6 @@ Encoder = Callable[[DataFrame, str], DataFrame]
 
 CORPUS_KINDS = ("faq", "terms", "coupon")
 PASSAGE_WORDS = 30
-LEXICAL_DIMENSIONS = 256
 
 _BLANK = r" \t\r\n"
 
@@ -39,23 +41,16 @@ def cut_passages(documents: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
 
 def lexical_encoder(rows: DataFrame, text: str) -> DataFrame:
     """A hashed bag of words: each token adds 1 at the position given by the first byte of its MD5 digest."""
-    slots = "sort_array(transform(_tokens, token -> int(conv(left(md5(token), 2), 16, 10))))"
-    # The vector is laid down as runs, zeros up to the next used position and then its count, so the work
-    # follows the number of tokens rather than tokens times positions.
-    runs = """transform(_used, (slot, index) -> array_append(
-                  array_repeat(0F, slot - coalesce(get(_used, index - 1), -1) - 1),
-                  float(size(_slots) - size(array_remove(_slots, slot)))))"""
-    tail = f"array_repeat(0F, {LEXICAL_DIMENSIONS - 1} - coalesce(array_max(_used), -1))"
+    first_bytes = F.transform(F.coalesce(tokens(text), F.array()), lambda token: F.substring(F.md5(token), 1, 2))
+    counter = CountVectorizerModel.from_vocabulary([f"{byte:02x}" for byte in range(256)], "_bytes", "_counts")
     return (
-        rows.withColumn("_tokens", tokens(text))
-        .withColumn("_slots", F.expr(slots))
-        .withColumn("_used", F.array_distinct("_slots"))
-        .withColumn("embedding", F.expr(f"concat(flatten({runs}), {tail})"))
-        .drop("_tokens", "_slots", "_used")
+        counter.transform(rows.withColumn("_bytes", first_bytes))
+        .withColumn("embedding", vector_to_array(F.col("_counts"), "float32"))
+        .drop("_bytes", "_counts")
     )
 
 
 def embed_corpus(help_docs: DataFrame, table: Table, encoder: Encoder = lexical_encoder) -> DataFrame:
     """Replace the passage table by the encoded passages of the corpus, and return it."""
-    table.replace(encoder(cut_passages(corpus(help_docs)), "passage"))
+    table.replace(encoder(cut_passages(spread(corpus(help_docs))), "passage"))
     return table.read()

@@ -28,13 +28,17 @@ class Ensemble:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Size and training of the recurrent network."""
+    """Size and training of the recurrent network. The width of a step is found in the data unless given."""
 
     hidden_size: int = 16
     epochs: int = DEFAULT_EPOCHS
     rate: float = DEFAULT_RATE
     cell: str = "lstm"
     seed: int = 0
+    input_size: int | None = None
+
+    def untrained(self, trainer: NetworkTrainer) -> RecurrentNet:
+        return RecurrentNet.initial(self.input_size or trainer.input_size, self.hidden_size, self.cell, self.seed)
 
 
 def train_ensemble(
@@ -47,9 +51,9 @@ def train_ensemble(
     """Train both models side by side on the labelled examples. The network begins at ``start`` if given."""
 
     def train_network() -> RecurrentNet:
-        trainer, chosen = NetworkTrainer(examples), network_settings
-        network = start or RecurrentNet.initial(trainer.input_size, chosen.hidden_size, chosen.cell, chosen.seed)
-        return trainer.fit([network], chosen.epochs, chosen.rate)[0]
+        trainer = NetworkTrainer(examples)
+        network = start or network_settings.untrained(trainer)
+        return trainer.fit([network], network_settings.epochs, network_settings.rate)[0]
 
     jobs = [lambda: train_trees(examples, tree_settings, feature_names), train_network]
     return Ensemble(*concurrently(examples.sparkSession, jobs))

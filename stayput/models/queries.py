@@ -17,7 +17,7 @@ from stayput.models.ensemble import Ensemble, train_ensemble
 from stayput.models.examples import labelled
 from stayput.models.registry import ModelRegistry, load_trees, model_from_table, models_from_table, save_trees
 from stayput.models.search import search
-from stayput.session import scratch_folder
+from stayput.session import scratch_folder, spread
 from stayput.sources.catalog import Sources
 
 # Every level of every tree is one pass over the data. Held-out ROC-AUC levels off at about this size.
@@ -57,7 +57,7 @@ def lstm_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training loss of the untrained and the trained stored LSTM."""
     sources = Sources(spark, sf_dir)
     models = models_from_table(sources.model_registry, LAB_MODELS)
-    return assessment.log_losses(sources.model_examples, {name: model.network for name, model in models.items()})
+    return assessment.log_losses(spread(sources.model_examples), {name: model.network for name, model in models.items()})
 
 
 def ensemble_evaluate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     for version, model in models_from_table(sources.model_registry, LAB_MODELS).items():
         registry.publish(version, model)
     loaded = {version: registry.load(version) for version in registry.versions()}
-    return assessment.score_versions(sources.model_examples, loaded, ["example_id"])
+    return assessment.score_versions(spread(sources.model_examples), loaded, ["example_id"])
 
 
 def gbdt_train(spark: SparkSession, sf_dir: str, trees: TreeSettings = COMPACT_TREES) -> DataFrame:
@@ -171,7 +171,7 @@ def _lab(
     spark: SparkSession, sf_dir: str, version: str = settings.LAB_MODEL, cell: str = "lstm"
 ) -> tuple[DataFrame, Ensemble]:
     sources = Sources(spark, sf_dir)
-    return sources.model_examples, model_from_table(sources.model_registry, version, cell)
+    return spread(sources.model_examples), model_from_table(sources.model_registry, version, cell)
 
 
 def _labelled_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from stayput.models.boosting import TreeSettings, TreeTrainer
 from stayput.models.descent import NetworkTrainer
 from stayput.models.ensemble import Ensemble, NetworkSettings
 from stayput.models.examples import labelled
-from stayput.models.recurrent import RecurrentNet
 from stayput.session import MAX_CONCURRENT_JOBS, concurrently, small_frame
 
 # The ranges searched, both ends included, and the network training that all trials share.
@@ -108,9 +107,7 @@ def _train(
     network_trainer: NetworkTrainer,
     network: NetworkSettings,
 ) -> list[Ensemble]:
-    starts = [
-        RecurrentNet.initial(network_trainer.input_size, one.lstm_hidden, network.cell, network.seed) for one in group
-    ]
+    starts = [replace(network, hidden_size=one.lstm_hidden).untrained(network_trainer) for one in group]
     tree_jobs = [
         partial(tree_trainer.fit, replace(trees, max_depth=one.max_depth, learning_rate=one.learning_rate))
         for one in group

@@ -1,19 +1,25 @@
 """Serial ids for rows about to be appended."""
 
+import json
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayput.operators.running import running_totals
+from stayput.session import checkpointed
 
-ID_BUCKETS = 2048
+# monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
+_ROW_BITS = 33
 
 
 def with_serial_ids(rows: DataFrame, after: int) -> DataFrame:
-    """Add ``id``, running without gaps from ``after + 1``.
+    """Add ``id``, running without gaps from ``after + 1``, with no shuffle or sort.
 
-    Rows are numbered within hash buckets and by their content, so no task sees them all and a task that
-    is run again gives out the same ids.
+    Each partition numbers its own rows, behind the rows of all earlier partitions; only one count per
+    partition is collected. A checkpoint pins the partitions, so a task run again gives out the same ids.
     """
-    bucket = f"pmod(xxhash64({', '.join(rows.columns)}), {ID_BUCKETS})"
-    numbered = running_totals(rows, [], rows.columns, {"id": "1L"}, blocks=[bucket])
-    return numbered.select(F.expr(f"id + {after} AS id"), *rows.columns)
+    pinned = checkpointed(rows)
+    sizes = dict(pinned.groupBy(F.spark_partition_id()).count().collect())
+    first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
+    first_id = F.from_json(F.lit(json.dumps(list(first_ids))), "array<bigint>")[F.spark_partition_id()]
+    return pinned.select((first_id + F.monotonically_increasing_id() % (1 << _ROW_BITS)).alias("id"), "*")

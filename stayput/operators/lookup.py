@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayput.session import estimated_bytes
+
 HOT_SHARE = 0.005
 SAMPLE_FRACTION = 0.05
 MIN_SALTS = 64
@@ -30,7 +32,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     is_hot = _hot_keys(facts, keys)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(max(partitions, MIN_SALTS), MAX_SALTS)
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
+    # The partition is part of the salt, so that even exact copies of one row are dealt out.
+    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
@@ -42,7 +45,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is low enough for it to broadcast ``rows``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> Column:

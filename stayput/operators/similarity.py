@@ -6,8 +6,8 @@ import pyarrow as pa
 # Cosines that agree to this many decimals count as tied.
 TIE_DECIMALS = 9
 
-# Similarities are computed in chunks of about this many, which fit the CPU caches.
-_CHUNK_CELLS = 1 << 19
+# So many queries are multiplied with so many items at a time, which fits the CPU caches.
+_QUERY_CHUNK, _ITEM_CHUNK = 256, 512
 
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -21,15 +21,31 @@ def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def best_matches(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each unit query, the positions and cosines of its ``k`` best unit items, earlier ones winning ties."""
-    k = min(k, len(items))
-    positions, cosines = np.empty((len(queries), k), dtype=np.int64), np.empty((len(queries), k))
-    step = max(16, _CHUNK_CELLS // len(items))
-    for start in range(0, len(queries), step):
-        chunk = slice(start, start + step)
-        exact = queries[chunk] @ items.T
-        rounded, rows = np.rint(exact * 10**TIE_DECIMALS), np.arange(len(exact))
-        for place in range(k):
-            best = rounded.argmax(axis=1)
-            positions[chunk, place], cosines[chunk, place] = best, exact[rows, best]
-            rounded[rows, best] = -np.inf
+    chunks = [_scan(queries[start : start + _QUERY_CHUNK], items, k) for start in range(0, len(queries), _QUERY_CHUNK)]
+    positions, cosines = map(np.concatenate, zip(*chunks))
     return positions, cosines
+
+
+def _scan(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Walk the items, and rank again only for the queries whose list a chunk can improve."""
+    step = max(k, _ITEM_CHUNK)
+    first = queries @ items[:step].T
+    positions = _best_columns(first, k)
+    cosines = np.take_along_axis(first, positions, axis=1)
+    for start in range(step, len(items), step):
+        chunk = queries @ items[start : start + step].T
+        rows = np.flatnonzero(chunk.max(axis=1) > cosines[:, -1])
+        merged = np.hstack([cosines[rows], chunk[rows]])
+        columns = _best_columns(merged, k)
+        kept = np.take_along_axis(positions[rows], np.minimum(columns, k - 1), axis=1)
+        positions[rows] = np.where(columns < k, kept, start + columns - k)
+        cosines[rows] = np.take_along_axis(merged, columns, axis=1)
+    return positions, cosines
+
+
+def _best_columns(cosines: np.ndarray, k: int) -> np.ndarray:
+    rounded, rows, columns = np.rint(cosines * 10**TIE_DECIMALS), np.arange(len(cosines)), []
+    for _ in range(min(k, cosines.shape[1])):
+        columns.append(rounded.argmax(axis=1))
+        rounded[rows, columns[-1]] = -np.inf
+    return np.stack(columns, axis=1)

@@ -1,11 +1,12 @@
 """The whole flow for one day: raw tables, features, a new model, scores and capped promotions."""
 
+from dataclasses import replace
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame
 
 from stayput.features.labels import LabelRule
-from stayput.features.snapshots import STATIC_FEATURES, names_of
+from stayput.features.snapshots import SEQUENCE, STATIC_FEATURES, names_of
 from stayput.functions.dates import mondays
 from stayput.models.boosting import TreeSettings
 from stayput.models.ensemble import NetworkSettings, train_ensemble
@@ -41,6 +42,7 @@ def run_end_to_end(
     )
     if version not in warehouse.models.versions():
         examples = with_static_input(warehouse.features.read(history_start, rule.last_labelled_day), names)
+        network_settings = replace(network_settings, input_size=len(SEQUENCE.measures))
         warehouse.models.publish(version, train_ensemble(examples, tree_settings, network_settings, names))
 
     snapshots = warehouse.features.read(day, day)

@@ -29,6 +29,7 @@ SESSION_DEFAULTS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
+ROW_GROUP_BYTES = 128 << 20
 
 _checkpoint_setup = threading.Lock()
 
@@ -83,6 +84,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; it runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work per row: deal an input that may be a single Parquet row group out to all cores."""
+    small = estimated_bytes(rows) <= ROW_GROUP_BYTES
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if small else rows
+
+
 def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -33,18 +33,21 @@ class Folder:
     def touch(self, name: str) -> None:
         self._file_system.create(self._child(name), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._file_system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def write_json(self, name: str, document: Any) -> None:
         """Write a new document. It gets its name only once complete, so no reader sees a part of it."""
         if self.exists(name):
             raise FileExistsError(f"{self.path}/{name}")
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._child(draft), False)
         try:
             stream.write(json.dumps(document).encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._child(name)):
-            raise OSError(f"could not write {self.path}/{name}")
+        self.rename(draft, name)
 
     def read_json(self, name: str) -> Any:
         if not self.exists(name):

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stayput.session import cached
+from stayput.session import cached, scratch_folder
 from stayput.sources.files import Folder
 
+# A streaming job takes its input and a checkpoint folder, and returns a writer that is not yet started.
+StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
+
 REPLAY_BATCHES = 3
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -31,24 +34,35 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
-def drain(writer: DataStreamWriter) -> None:
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop. The next call goes on from the checkpoint."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # A closing batch without data would only drop old state, which the next call does anyway.
+    # The stream copies the session's settings as it starts, so the setting is put back at once.
+    before = spark.conf.get(_IDLE_BATCHES)
+    spark.conf.set(_IDLE_BATCHES, False)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_IDLE_BATCHES, before)
+    query.awaitTermination()
 
 
-def replay(
-    rows: DataFrame, arrival: str, inbox: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = REPLAY_BATCHES
-) -> None:
+def replay(rows: DataFrame, arrival: str, job: StreamingJob, batches: int = REPLAY_BATCHES) -> None:
     """Feed stored rows to a streaming job in the order of the whole-number expression ``arrival``.
 
-    The rows are delivered to the new folder ``inbox`` in equal stretches of ``arrival``. The job is started
-    from its checkpoint and drained after each, just as a scheduled stream would be.
+    The rows are written once, in equal stretches of ``arrival``, which are delivered to an inbox one by
+    one. After each the job is started from its checkpoint and drained, just as a scheduled stream would be.
     """
     spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "replay"))
     first, last = rows.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
-    edges = [first + (last + 1 - first) * index // batches for index in range(batches + 1)]
-    writer = None
-    for start, end in zip(edges, edges[1:]):
-        rows.where(F.expr(arrival).between(start, end - 1)).write.mode("append").parquet(inbox)
-        writer = writer or job(spark.readStream.schema(rows.schema).parquet(inbox))
-        drain(writer)
+    stretch = F.expr(f"least(floor((double({arrival}) - {first}) * {batches} / {last + 1 - first}), {batches - 1})")
+    rows.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{folder.path}/waiting")
+
+    folder.make_folder("inbox")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox", recursiveFileLookup=True)
+    writer = job(stream, f"{folder.path}/checkpoint")
+    for number in range(batches):
+        if folder.exists(f"waiting/stretch={number}"):
+            folder.rename(f"waiting/stretch={number}", f"inbox/{number}")
+            drain(spark, writer)

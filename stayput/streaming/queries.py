@@ -27,21 +27,18 @@ def stream_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay(
         feed_lines(Sources(spark, sf_dir).landing_lines, "logs"),
         _BY_RECEIPT,
-        f"{folder}/inbox",
-        lambda lines: logs.ingest_log_stream(lines, events, quarantine, deferred, f"{folder}/checkpoint"),
+        lambda lines, checkpoint: logs.ingest_log_stream(lines, events, quarantine, deferred, checkpoint),
     )
     return events.read().drop("received_at")
 
 
 def stream_behavior_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 14-day behaviour counts per pair and day, as the log stream keeps them."""
-    folder = scratch_folder(spark, "behavior-stream")
-    table = logs.behavior_table(spark, f"{folder}/counts")
+    table = logs.behavior_table(spark, scratch_folder(spark, "live-behavior"))
     replay(
         Sources(spark, sf_dir).behavior_logs,
         _BY_RECEIPT,
-        f"{folder}/inbox",
-        lambda events: logs.count_signal_stream(events, table, f"{folder}/checkpoint"),
+        lambda events, checkpoint: logs.count_signal_stream(events, table, checkpoint),
     )
     return table.read()
 
@@ -66,8 +63,7 @@ def stream_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay(
         feed_lines(sources.landing_lines, "requests"),
         _BY_RECEIPT,
-        f"{warehouse.folder}/inbox",
-        lambda lines: scores.score_request_stream(lines, scorer, warehouse, responses, f"{warehouse.folder}/checkpoint"),
+        lambda lines, checkpoint: scores.score_request_stream(lines, scorer, warehouse, responses, checkpoint),
     )
     return responses.read()
 
@@ -86,8 +82,7 @@ def stream_coupon_trigger(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay(
         sources.score_history,
         "id",
-        f"{warehouse.folder}/inbox",
-        lambda events: coupons.trigger_coupons(events, visit_days, log, f"{warehouse.folder}/checkpoint"),
+        lambda events, checkpoint: coupons.trigger_coupons(events, visit_days, log, checkpoint),
     )
     return (
         issued_coupons(log.read().join(sources.action_log, "id", "left_anti"))
@@ -98,12 +93,10 @@ def stream_coupon_trigger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_user_metrics_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current-score table that the stream of scored events builds, whatever their order."""
-    folder = scratch_folder(spark, "score-stream")
-    table = scores.live_score_table(spark, f"{folder}/scores")
+    table = scores.live_score_table(spark, scratch_folder(spark, "live-scores"))
     replay(
         Sources(spark, sf_dir).score_history,
         "id",
-        f"{folder}/inbox",
-        lambda events: scores.upsert_score_stream(events, table, f"{folder}/checkpoint"),
+        lambda events, checkpoint: scores.upsert_score_stream(events, table, checkpoint),
     )
     return table.read()

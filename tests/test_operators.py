@@ -63,11 +63,11 @@ def test_top_per_key_limits_before_the_shuffle(skewed):
     assert "3, Partial" in physical_plan(top_per_key(skewed, ["key"], ["id"], 3))
 
 
-def test_serial_ids_are_dense_and_follow_from_the_content(skewed):
-    rows = skewed.withColumnRenamed("id", "number")
-    numbered = tuples(with_serial_ids(rows, after=41))
-    assert [row[0] for row in numbered] == list(range(42, 30_042))
-    assert tuples(with_serial_ids(rows.repartition(3), after=41)) == numbered
+def test_serial_ids_are_dense_and_stay_the_same_when_computed_again(skewed):
+    shuffled = skewed.where("id < 100 OR id >= 20000").selectExpr("id AS number", "uuid() AS noise")
+    numbered = with_serial_ids(shuffled.sortWithinPartitions("noise"), after=41)
+    assert tuples(numbered, "id") == [(number,) for number in range(42, 10_142)]
+    assert tuples(numbered.where("number % 2 = 0")) == [row for row in tuples(numbered) if row[1] % 2 == 0]
 
 
 @pytest.mark.parametrize("tile_rows", [7, 10_000])

@@ -50,8 +50,8 @@ def run_in_batches(spark, tmp_path):
             pq.write_table(arrow_table(schema, rows), tmp_path / "inbox" / f"{number}.parquet")
             if number == len(batches):
                 with stopped_before_publishing(stop_at):
-                    drain(job(stream, f"{tmp_path}/checkpoint"))
-            drain(job(stream, f"{tmp_path}/checkpoint"))
+                    drain(spark, job(stream, f"{tmp_path}/checkpoint"))
+            drain(spark, job(stream, f"{tmp_path}/checkpoint"))
 
     return run
 
