@@ -18,7 +18,8 @@ from stayput.features.store import backfill_late_arrivals, publish_serving
 from stayput.functions.risk import RiskThresholds
 from stayput.ingest import csv_load, database, logs, privacy
 from stayput.messaging.compose import gather_briefs, write_messages
-from stayput.messaging.passages import embed_corpus
+from stayput.messaging.neural import sentence_encoder
+from stayput.messaging.passages import Encoder, embed_corpus, lexical_encoder
 from stayput.models.assessment import evaluate
 from stayput.models.boosting import TreeSettings
 from stayput.models.ensemble import Ensemble, NetworkSettings, train_ensemble
@@ -119,6 +120,7 @@ _TRAINING = (
     _optional("--rate", NetworkSettings.rate, "the network's learning rate"),
 )
 _SEARCH = (_optional("--trials", 5, "the number of trials"), _optional("--seed", 0, "the search's seed"), _N_TREES)
+_ENCODER = _optional("--encoder", None, "the folder of an ONNX sentence encoder; the lexical one if left out")
 _STREAM = (
     _required("--inbox", "the folder in which input files arrive"),
     _optional("--format", "json", "the format of those files", choices=["json", "parquet"]),
@@ -211,7 +213,7 @@ def _build_features(spark: SparkSession, args: Arguments) -> None:
     Warehouse(spark, args.warehouse).features.build(Sources(spark, args.sources), args.days, rule)
 
 
-@_command("backfill", _SOURCES, _WAREHOUSE, _optional("--since", None, "the earliest arrival to look at", type=_instant))
+@_command("backfill", _SOURCES, _WAREHOUSE, _optional("--since", None, "ignore earlier arrivals", type=_instant))
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Correct stored snapshots for payments and log events that arrived late."""
     sources, store = Sources(spark, args.sources), Warehouse(spark, args.warehouse).features
@@ -272,10 +274,10 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_scoring(snapshots, _scorer(spark, args), Warehouse(spark, args.warehouse), args.day, run_time)
 
 
-@_command("embed-corpus", _SOURCES, _WAREHOUSE)
+@_command("embed-corpus", _SOURCES, _WAREHOUSE, _ENCODER)
 def _embed_corpus(spark: SparkSession, args: Arguments) -> None:
     """Cut the help corpus into passages and store them with their vectors."""
-    embed_corpus(Sources(spark, args.sources).help_docs, Warehouse(spark, args.warehouse).passages)
+    embed_corpus(Sources(spark, args.sources).help_docs, Warehouse(spark, args.warehouse).passages, _encoder(args))
 
 
 @_command(
@@ -285,6 +287,7 @@ def _embed_corpus(spark: SparkSession, args: Arguments) -> None:
     _required("--run-time", "the time of the run; give the same again to repeat a stopped one", type=_instant),
     _optional("--rule-set", "live", "the rules to apply"),
     _switch("--messages", "also write a message for each issued action; needs embed-corpus"),
+    _ENCODER,
 )
 def _promote(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn the current scores into logged actions, holding the monthly coupon cap."""
@@ -293,7 +296,8 @@ def _promote(spark: SparkSession, args: Arguments) -> DataFrame:
     history = warehouse.score_history.read()
     actions = run_promotions(pairs, sources.promo_rules, history, warehouse.action_log, args.run_time, args.rule_set)
     if args.messages:
-        briefs = gather_briefs(actions.where("outcome = 'issued'"), sources, history, warehouse.passages.read())
+        issued = actions.where("outcome = 'issued'")
+        briefs = gather_briefs(issued, sources, history, warehouse.passages.read(), _encoder(args))
         write_messages(briefs, warehouse.outbox, warehouse.rejected_messages, args.run_time)
     return actions
 
@@ -368,6 +372,10 @@ def _database(spark: SparkSession, args: Arguments, table: str) -> JdbcTable:
     return JdbcTable(spark, args.jdbc_url, table, properties)
 
 
+def _encoder(args: Arguments) -> Encoder:
+    return sentence_encoder(args.encoder) if args.encoder else lexical_encoder
+
+
 def _model(spark: SparkSession, args: Arguments) -> Ensemble:
     if args.registry.endswith(".parquet"):
         return model_from_table(spark.read.parquet(args.registry), args.model_version)

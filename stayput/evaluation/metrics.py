@@ -109,7 +109,7 @@ def ranking_metrics(scored: DataFrame, key: Sequence[str], by: Sequence[str] = (
 
 
 def with_kpi_verdict(metrics: DataFrame, targets: KpiTargets = KpiTargets()) -> DataFrame:
-    """Judge :func:`ranking_metrics` rows against each target, and all together. An undefined metric fails."""
+    """Test :func:`ranking_metrics` rows against each target, and all together. An undefined metric fails."""
     return metrics.selectExpr(
         "*",
         f"coalesce(roc_auc >= {targets.roc_auc}, false) AS roc_ok",

@@ -46,10 +46,10 @@ def payment_measures(payments: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def signal_measures(logs: DataFrame, first: date, last: date) -> DataFrame:
+def signal_measures(logs: DataFrame, first: date, last: date, keywords: Sequence[str] = CANCEL_KEYWORDS) -> DataFrame:
     """One row per cancel signal of the days ``first`` to ``last``, with what it adds to each measure."""
     return (
-        logs.where(is_cancel_signal() & during_days("ts", first, last))
+        logs.where(is_cancel_signal(keywords) & during_days("ts", first, last))
         .groupBy("event_id", *PAIR, utc_day("ts").alias("day"), "kind")
         .agg(F.expr("min(received_at) AS received_at"))
         .selectExpr(

@@ -53,13 +53,16 @@ def active_pairs(subscriptions: DataFrame, day: date) -> DataFrame:
 def coverage(subscriptions: DataFrame) -> DataFrame:
     """One row per known pair with its ``periods``, for questions about arbitrary days.
 
-    Only the longest period of each start day is kept, so the calendar bounds the array.
+    Only the longest period of each start day is kept, so the calendar bounds the array. Periods that lie
+    within an earlier one are then dropped too, which leaves few even to a pair entered countless times.
     """
+    enclosed = "exists(periods, earlier -> earlier.start < period.start AND earlier.until >= period.until)"
     return (
         subscriptions.groupBy(*PAIR, "sbsc_start_dt")
         .agg(F.expr(f"max({PERIOD_END}) AS until"))
         .groupBy(*PAIR)
-        .agg(F.expr("collect_list(struct(sbsc_start_dt AS start, until)) AS periods"))
+        .agg(F.expr("sort_array(collect_list(struct(sbsc_start_dt AS start, until))) AS periods"))
+        .withColumn("periods", F.expr(f"filter(periods, period -> NOT coalesce({enclosed}, false))"))
     )
 
 

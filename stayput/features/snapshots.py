@@ -5,8 +5,9 @@ per pair and day, which disarms very active pairs. Those rows are shuffled by pa
 snapshot days they bear on, and aggregated where they lie.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -56,38 +57,49 @@ def _mean(name: str, total: str, count: str, window: int) -> Feature:
     return Feature(f"{name}_{window}d", "double", window, (total, count), mean)
 
 
-def _sequence(name: str, measures: tuple[str, ...], steps: int) -> Feature:
+def payment_features(windows: Sequence[int]) -> tuple[Feature, ...]:
+    """Failed and successful payments, discounts, refunds and the mean payment over each window."""
+    return (
+        *(_count("fail_cnt", "fails", window) for window in windows),
+        *(_count("succ_cnt", "successes", window) for window in windows),
+        *(_money("coupon_amt", "discounted", window) for window in windows),
+        *(_money("refund_amt", "refunded", window) for window in windows),
+        *(_mean("avg_amt", "paid", "priced", window) for window in windows),
+    )
+
+
+def plan_features(windows: Sequence[int]) -> tuple[Feature, ...]:
+    """Plan switches, and whether one of them lowered the price, over each window."""
+    return (
+        *(_count("switch_cnt", "switches", window) for window in windows),
+        *(_flag("downgraded", "downgrades", window) for window in windows),
+    )
+
+
+def behavior_features(window: int) -> tuple[Feature, ...]:
+    """Searches, FAQ views and page visits about cancelling over the window."""
+    return (
+        _count("cancel_keyword_search", "searches", window),
+        _count("faq_cancel_views", "faq_views", window),
+        _count("cancel_page_visit", "page_visits", window),
+    )
+
+
+def daily_sequence(steps: int) -> Feature:
+    """``x_seq``: six counts for each of the last ``steps`` days, oldest first, and zeros where nothing happened."""
+    measures = ("fails", "successes", "switches", "searches", "faq_views", "page_visits")
     step = f"array({', '.join(f'double(coalesce({measure}, 0))' for measure in measures)})"
     by_age = f"map_from_entries(collect_list(IF(age BETWEEN 1 AND {steps}, struct(age, {step}), NULL)))"
     days = ", ".join(f"coalesce(days[{age}], array_repeat(0D, {len(measures)}))" for age in range(steps, 0, -1))
     filled = f"transform(array({by_age}), days -> array({days}))[0]"
-    return Feature(name, "array<array<double>>", steps, measures, filled)
-
-
-def _both_windows(make: Callable[..., Feature], *arguments: str) -> tuple[Feature, Feature]:
-    return make(*arguments, SHORT_WINDOW), make(*arguments, LONG_WINDOW)
-
-
-PAYMENT_FEATURES = (
-    *_both_windows(_count, "fail_cnt", "fails"),
-    *_both_windows(_count, "succ_cnt", "successes"),
-    *_both_windows(_money, "coupon_amt", "discounted"),
-    *_both_windows(_money, "refund_amt", "refunded"),
-    *_both_windows(_mean, "avg_amt", "paid", "priced"),
-)
-PLAN_FEATURES = (
-    *_both_windows(_count, "switch_cnt", "switches"),
-    *_both_windows(_flag, "downgraded", "downgrades"),
-)
-BEHAVIOR_FEATURES = (
-    _count("cancel_keyword_search", "searches", SHORT_WINDOW),
-    _count("faq_cancel_views", "faq_views", SHORT_WINDOW),
-    _count("cancel_page_visit", "page_visits", SHORT_WINDOW),
-)
+    return Feature("x_seq", "array<array<double>>", steps, measures, filled)
+
+
+PAYMENT_FEATURES = payment_features([SHORT_WINDOW, LONG_WINDOW])
+PLAN_FEATURES = plan_features([SHORT_WINDOW, LONG_WINDOW])
+BEHAVIOR_FEATURES = behavior_features(SHORT_WINDOW)
 STATIC_FEATURES = (*PAYMENT_FEATURES, *PLAN_FEATURES, *BEHAVIOR_FEATURES)
-SEQUENCE = _sequence(
-    "x_seq", ("fails", "successes", "switches", "searches", "faq_views", "page_visits"), SHORT_WINDOW
-)
+SEQUENCE = daily_sequence(SHORT_WINDOW)
 MODEL_FEATURES = (*STATIC_FEATURES, SEQUENCE)
 
 
@@ -119,6 +131,7 @@ def build_snapshots(
     payments: DataFrame | None = None,
     plan_events: DataFrame | None = None,
     logs: DataFrame | None = None,
+    keywords: Sequence[str] = events.CANCEL_KEYWORDS,
 ) -> DataFrame:
     """The ``label`` and ``features`` of every pair active on each of ``days``, as ``feature_date``.
 
@@ -135,7 +148,7 @@ def build_snapshots(
     for name, source, measures_of, own in (
         ("payments", payments, events.payment_measures, PAYMENT_FEATURES),
         ("plan_events", plan_events, events.switch_measures, PLAN_FEATURES),
-        ("logs", logs, events.signal_measures, BEHAVIOR_FEATURES),
+        ("logs", logs, partial(events.signal_measures, keywords=keywords), BEHAVIOR_FEATURES),
     ):
         windows = [feature.window for feature in features if set(feature.measures) & set(_measures(own))]
         if not windows:

@@ -60,12 +60,12 @@ def load_score_files(
     """Insert CSV score files into the current-score table, each file whole or not at all.
 
     Nothing is updated, so loading the same files again adds no rows. ``transform`` gets the records as
-    text and must keep their ``file_name``, ``line_no`` and ``header``. Returns :func:`judge_files`' report.
+    text and must keep their ``file_name``, ``line_no`` and ``header``. Returns :func:`check_files`' report.
     """
     _require_table(target)
     extracted = read_csv(spark, path, SCORE_COLUMNS)
     records = checkpointed(type_score_records(extracted.transform(transform), load_time))
-    report = checkpointed(judge_files(records, target.read()))
+    report = checkpointed(check_files(records, target.read()))
     loadable = report.where("reason IS NULL").select("file_name")
     target.append(lookup(records, loadable, ["file_name"], "left_semi").select(*SCORE_COLUMNS))
     return report
@@ -101,7 +101,7 @@ def type_score_records(records: DataFrame, load_time: datetime) -> DataFrame:
     )
 
 
-def judge_files(records: DataFrame, current: DataFrame) -> DataFrame:
+def check_files(records: DataFrame, current: DataFrame) -> DataFrame:
     """One row per file with ``n_records`` and the ``reason`` it cannot be loaded, null if it can.
 
     The reason is the fault of the first bad record (in line ``fault_line``), else ``repeated_pair``,

@@ -64,7 +64,7 @@ SELECT {", ".join(_SCORE_COLUMNS)} FROM valid WHERE file_name NOT IN (SELECT fil
 
 PARSED_LOG_LINES_SQL = rf"""
 WITH objects AS (
-    SELECT line_id, file_name, received_at,
+    SELECT line_id, file_name, line_no, body, received_at,
            CASE WHEN json_valid(body) AND ltrim(body) LIKE '{{%' THEN body END AS event
     FROM landing_lines WHERE feed = 'logs'),
 decoded AS (
@@ -91,6 +91,11 @@ SELECT event_id, user_id, prod_id, ts, kind, detail, received_at, event_date
 FROM ({PARSED_LOG_LINES_SQL}) WHERE accepted
 """
 
+LOG_QUARANTINE_SQL = f"""
+SELECT line_id, file_name, line_no::BIGINT AS line_no, body, received_at, reason
+FROM ({PARSED_LOG_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
 LOG_INGEST_REPORT_SQL = f"""
 SELECT file_name, count(*) AS n_lines,
        count(*) FILTER (reason = 'malformed') AS malformed,

@@ -13,6 +13,7 @@ from stayput.session import concurrently, scratch_folder, spread
 from stayput.sources import landing
 from stayput.sources.catalog import Sources
 from stayput.sources.csv_files import parse_records, read_csv
+from stayput.sources.tables import Table
 from stayput.warehouse import Warehouse
 
 
@@ -40,14 +41,16 @@ def csv_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table built from the raw log files: one row per event, bad lines set aside."""
-    folder = scratch_folder(spark, "log-ingest")
-    landing.write_collected(_feed(spark, sf_dir, "logs"), f"{folder}/raw")
-    events = logs.event_table(spark, f"{folder}/events")
-    lines = logs.read_log_files(spark, f"{folder}/raw", collected=True)
-    logs.ingest_logs(lines, events, logs.quarantine_table(spark, f"{folder}/quarantine"))
+    events, _ = _ingest_logs(spark, sf_dir)
     return events.read()
 
 
+def log_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw log lines that the ingest set aside, each with its file, text and reason."""
+    _, quarantine = _ingest_logs(spark, sf_dir)
+    return quarantine.read()
+
+
 def log_ingest_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What became of the lines of each raw log file, to find broken or late senders."""
     return logs.account_for_lines(_feed(spark, sf_dir, "logs"))
@@ -93,3 +96,11 @@ def _load_score_files(spark: SparkSession, sf_dir: str) -> tuple[Warehouse, Data
         ],
     )
     return warehouse, load_score_files(spark, folder, warehouse.current_scores, settings.RUN_TIME)
+
+
+def _ingest_logs(spark: SparkSession, sf_dir: str) -> tuple[Table, Table]:
+    folder = scratch_folder(spark, "log-ingest")
+    landing.write_collected(_feed(spark, sf_dir, "logs"), f"{folder}/raw")
+    tables = logs.event_table(spark, f"{folder}/events"), logs.quarantine_table(spark, f"{folder}/quarantine")
+    logs.ingest_logs(logs.read_log_files(spark, f"{folder}/raw", collected=True), *tables)
+    return tables

@@ -22,7 +22,8 @@ Writer = Callable[[DataFrame], DataFrame]
 # The placeholders of a template. Each is also a column of a brief.
 PLACEHOLDERS = ("name", "coupon", "factor", "passage")
 
-_MESSAGE = "user_id string, prod_id string, rule_id bigint, doc_id bigint, passage_no int, message string, verdict string"
+_MESSAGE = """
+    user_id string, prod_id string, rule_id bigint, doc_id bigint, passage_no int, message string, verdict string"""
 
 
 def message_table(spark: SparkSession, path: str) -> Table:

@@ -46,10 +46,10 @@ class VectorIndex:
         """
         spark, documents = documents.sparkSession, with_direction(documents).select("doc_id", "embedding")
         centres = spark.sparkContext.broadcast(_learn_centres(documents, seed))
-        documents.withColumn("group", _nearest_cells(centres, 1)[0]).write.parquet(f"{path}/documents")
+        documents.withColumn("cell", _nearest_cells(centres, 1)[0]).write.parquet(f"{path}/documents")
         filed = _read_documents(spark, path)
         sizes = np.zeros(len(centres.value), dtype=np.int64)
-        for cell, size in filed.groupBy("group").count().collect():
+        for cell, size in filed.groupBy("cell").count().collect():
             sizes[cell] = size
         probes = _probes_needed(with_direction(questions), filed, centres, recall)
         manifest = {"centres": centres.value.tolist(), "sizes": sizes.tolist(), "probes": probes}
@@ -69,7 +69,8 @@ class VectorIndex:
         enough = int(np.searchsorted(np.sort(self.sizes).cumsum(), k)) + 1
         cells = _nearest_cells(self.centres, max(self.probes, enough))
         visits = checkpointed(with_direction(questions).withColumn("cells", cells))
-        return nearest(visits.withColumn("group", F.explode("cells")), self.documents, k, ["question_id"], ["doc_id"])
+        visits = visits.selectExpr("question_id", "embedding", "explode(cells) AS cell")
+        return nearest(visits, self.documents, k, ["question_id"], ["doc_id"], within=["cell"])
 
 
 def _read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -107,12 +108,12 @@ def _probes_needed(questions: DataFrame, filed: DataFrame, centres: Broadcast, r
     sample = checkpointed(questions.orderBy(F.xxhash64("question_id")).limit(CALIBRATION_QUESTIONS))
     neighbours = (
         nearest_documents(sample, filed)
-        .join(filed.select("doc_id", "group"), "doc_id")
+        .join(filed.select("doc_id", "cell"), "doc_id")
         .join(sample, "question_id")
         .toArrow()
     )
     if not len(neighbours):
         return math.isqrt(len(centres.value))
     closeness = similarity.unit_vectors(neighbours["embedding"]) @ centres.value.T
-    own = closeness[np.arange(len(closeness)), neighbours["group"].to_numpy()]
+    own = closeness[np.arange(len(closeness)), neighbours["cell"].to_numpy()]
     return int(np.quantile((closeness >= own[:, None]).sum(axis=1), recall, method="higher"))

@@ -29,13 +29,14 @@ def retrieve_passages(
     """
     searches, query_key = checkpointed(searches), ["prod_id", "query"]
     queries = with_direction(checkpointed(encoder(searches.select(query_key).distinct(), "query")))
-    # Wrapped in a struct, the null product of general passages is a group like any other.
+    # Wrapped in a struct, the null product of general passages is a scope like any other.
     matches = nearest(
-        queries.withColumn("group", F.expr("explode(array(struct(prod_id), struct(NULL AS prod_id)))")),
-        with_direction(passages).withColumn("group", F.struct("prod_id")),
+        queries.withColumn("scope", F.expr("explode(array(struct(prod_id), struct(NULL AS prod_id)))")),
+        with_direction(passages.drop("passage")).withColumn("scope", F.struct("prod_id")),
         k,
         query_key,
         ["doc_id", "passage_no"],
+        within=["scope"],
     )
     found = lookup(searches, matches.where("cosine > 0"), query_key, "inner")
     return found.select(*PAIR, "rank", "doc_id", "passage_no", "cosine")
@@ -48,5 +49,4 @@ def questions_of(help_docs: DataFrame) -> DataFrame:
 
 def nearest_documents(questions: DataFrame, documents: DataFrame, k: int = TOP_K) -> DataFrame:
     """Exactly the ``k`` documents nearest to each question by their stored vectors."""
-    sides = [with_direction(rows).withColumn("group", F.lit(0)) for rows in (questions, documents)]
-    return nearest(*sides, k, ["question_id"], ["doc_id"])
+    return nearest(with_direction(questions), with_direction(documents), k, ["question_id"], ["doc_id"])

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayput.evaluation.metrics import DEFAULT_K, ranking_metrics
+from stayput.functions.risk import RiskThresholds, risk_level
 from stayput.models.cells import PROBABILITY_CLIP
 from stayput.models.ensemble import Ensemble
 from stayput.models.examples import labelled
-from stayput.functions.risk import RiskThresholds, risk_level
 from stayput.session import checkpointed
 
 
@@ -60,7 +60,9 @@ def log_losses(examples: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return score_side_by_side(labelled(examples), models).agg(F.array(rows).alias("rows")).selectExpr("inline(rows)")
 
 
-def quantization_effect(examples: DataFrame, model: Ensemble, thresholds: RiskThresholds = RiskThresholds()) -> DataFrame:
+def quantization_effect(
+    examples: DataFrame, model: Ensemble, thresholds: RiskThresholds = RiskThresholds()
+) -> DataFrame:
     """How many examples move between which risk levels, and by how much, with an 8-bit network."""
     return (
         model.transform(examples)

@@ -17,7 +17,7 @@ from stayput.models.trees import BoostedTrees, Node
 # above all real values, so that every split can learn which way they go.
 _BELOW_ALL, _ABOVE_ALL = -1e300, 1e300
 
-_MIN_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_TASK = 5_000
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 

@@ -57,7 +57,8 @@ def lstm_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training loss of the untrained and the trained stored LSTM."""
     sources = Sources(spark, sf_dir)
     models = models_from_table(sources.model_registry, LAB_MODELS)
-    return assessment.log_losses(spread(sources.model_examples), {name: model.network for name, model in models.items()})
+    networks = {version: model.network for version, model in models.items()}
+    return assessment.log_losses(spread(sources.model_examples), networks)
 
 
 def ensemble_evaluate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,13 +83,13 @@ def load_network(spark: SparkSession, path: str) -> RecurrentNet:
 def models_from_table(registry: DataFrame, versions: Sequence[str], cell: str = "lstm") -> dict[str, Ensemble]:
     """The named rows of the registry table as ensembles of their trees and their ``lstm`` or ``gru``."""
     rows = registry.where(F.col("model_version").isin(list(versions))).toArrow().to_pylist()
-    found = {row["model_version"]: row for row in rows}
+    found = {
+        row["model_version"]: Ensemble(BoostedTrees.from_document(row), RecurrentNet.from_records(cell, row[cell]))
+        for row in rows
+    }
     if missing := [version for version in versions if version not in found]:
         raise UnknownModelError(f"the registry table has no model version {', '.join(missing)}")
-    return {
-        version: Ensemble(BoostedTrees.from_document(found[version]), RecurrentNet.from_records(cell, found[version][cell]))
-        for version in versions
-    }
+    return {version: found[version] for version in versions}
 
 
 def model_from_table(registry: DataFrame, version: str, cell: str = "lstm") -> Ensemble:

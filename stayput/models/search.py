@@ -94,7 +94,8 @@ def search(
         group = drawn[start : start + MAX_CONCURRENT_JOBS - 1]
         trained = _train(group, tree_trainer, tree_settings, network_trainer, network_settings)
         scored = score_versions(held_out, {str(one.trial): model for one, model in zip(group, trained)}, ["label"])
-        areas = dict(areas_under_curves(rounded(scored), ["model_version"]).select("model_version", "roc_auc").collect())
+        measured = areas_under_curves(rounded(scored), ["model_version"])
+        areas = dict(measured.select("model_version", "roc_auc").collect())
         trials += [one._replace(roc_auc=areas.get(str(one.trial))) for one in group]
         models += trained
     return SearchResult(trials, models)

@@ -12,6 +12,6 @@ class ConstraintError(ValueError):
 def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Fail if a value of ``key`` is null or occurs twice."""
     broken = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in key)])
-    example = rows.groupBy(*key).count().where(broken).first()
-    if example is not None:
-        raise ConstraintError(f"null or repeated key ({', '.join(key)}): {example.asDict()}")
+    n_broken, example = rows.groupBy(*key).count().where(broken).selectExpr("count(*)", "min(struct(*))").first()
+    if n_broken:
+        raise ConstraintError(f"{n_broken} null or repeated values of ({', '.join(key)}), such as {example.asDict()}")

@@ -1,4 +1,4 @@
-"""Exact nearest neighbours by cosine, within groups of any size."""
+"""Exact nearest neighbours by cosine, overall or within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -18,7 +18,7 @@ from stayput.session import checkpointed
 cloudpickle.register_pickle_by_value(similarity)
 
 MAX_TILE_ROWS = 32_768
-# A group that would fit one tile is still cut up to this many times, to keep more cores busy.
+# A side that would fit one tile is still cut up to this many times, to keep more cores busy.
 _SMALL_CUTS, _SMALL_TILE_ROWS = 4, 2_048
 
 
@@ -33,43 +33,33 @@ def nearest(
     k: int,
     query_key: Sequence[str],
     item_key: Sequence[str],
+    within: Sequence[str] = (),
     max_tile_rows: int = MAX_TILE_ROWS,
 ) -> DataFrame:
-    """Each query's ``k`` nearest items in the groups it appears in, ties going to the smaller item key.
+    """Each query's ``k`` nearest items with ``rank`` and ``cosine``, ties going to the smaller item key.
 
-    Both sides have a non-null ``group``, an ``embedding`` with a direction, and their key. The queries and
-    items of a group are each cut into slices; a task multiplies one slice of either as matrices and keeps
-    only ``k`` matches per query. No row is ever made per query and item, and a task's memory is bounded
-    however large a group is. Both sides are read more than once, so checkpoint costly ones.
+    Both sides have their key, an ``embedding`` with a direction, and the non-null columns ``within``, in
+    which a query and its items must agree. A query may appear once for each of several groups.
+
+    The queries and the items of a group are each cut into slices. A task multiplies one slice of either as
+    matrices, a tile, and keeps only ``k`` matches per query. No row is ever made per query and item, and a
+    task's memory is bounded however large a group is. Both sides are read twice, so checkpoint costly ones.
     """
-    query_key, item_key = list(query_key), list(item_key)
-    cuts = checkpointed(
-        queries.selectExpr("group", "true AS is_query")
-        .unionByName(items.selectExpr("group", "false AS is_query"))
-        .groupBy("group")
+    cuts = (
+        queries.selectExpr(*within, "true AS is_query")
+        .unionByName(items.selectExpr(*within, "false AS is_query"))
+        .groupBy(*within)
         .agg(
             F.expr(f"{_cuts('count_if(is_query)', max_tile_rows)} AS query_cuts"),
             F.expr(f"{_cuts('count_if(NOT is_query)', max_tile_rows)} AS item_cuts"),
         )
-        .where("query_cuts > 0 AND item_cuts > 0")
     )
-
-    def tiled(rows: DataFrame, key: list[str], side: str, other: str) -> GroupedData:
-        """Each row once per tile in which it takes part. The two sides share no column name."""
-        slices = {
-            side: f"pmod(hash({', '.join(key)}), {side}_cuts)",
-            other: f"explode(sequence(0, {other}_cuts - 1))",
-        }
-        return (
-            lookup(rows.select("group", *key, "embedding"), cuts, ["group"], "inner")
-            .selectExpr(
-                f"group AS {side}_group",
-                f"{slices['query']} AS {side}_row",
-                f"{slices['item']} AS {side}_column",
-                *[f"{name} AS {side}_{name}" for name in (*key, "embedding")],
-            )
-            .groupBy(f"{side}_group", f"{side}_row", f"{side}_column")
-        )
+    if within:
+        cuts = checkpointed(cuts.where("query_cuts > 0 AND item_cuts > 0"))
+        queries, items = (lookup(side, cuts, within, "inner") for side in (queries, items))
+    else:
+        constants = {name: F.lit(max(count, 1)) for name, count in cuts.first().asDict().items()}
+        queries, items = queries.withColumns(constants), items.withColumns(constants)
 
     def match(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by([(f"item_{name}", "ascending") for name in item_key])
@@ -87,11 +77,22 @@ def nearest(
         )
 
     keys = [*(queries.schema[name] for name in query_key), *(items.schema[name] for name in item_key)]
-    tiles = tiled(queries, query_key, "query", "item").cogroup(tiled(items, item_key, "item", "query"))
+    tiles = _by_tile(queries, "query", query_key, within).cogroup(_by_tile(items, "item", item_key, within))
     candidates = tiles.applyInArrow(match, StructType(keys).add("cosine", "double").toNullable())
     order = [F.round("cosine", similarity.TIE_DECIMALS).desc(), *item_key]
     return top_per_key(candidates, query_key, order, k).select(*query_key, "rank", *item_key, "cosine")
 
 
+def _by_tile(rows: DataFrame, side: str, key: Sequence[str], within: Sequence[str]) -> GroupedData:
+    """Each row in its own slice and against every slice of the other side, its columns named by ``side``."""
+    own_slice = f"pmod(hash({', '.join(key)}), {side}_cuts)"
+    axes = {
+        f"{side}_on_{axis}": F.expr(own_slice if axis == side else f"explode(sequence(0, {axis}_cuts - 1))")
+        for axis in ("query", "item")
+    }
+    renamed = [f"{name} AS {side}_{name}" for name in (*within, *key, "embedding")]
+    return rows.withColumns(axes).selectExpr(*axes, *renamed).groupBy(*[f"{side}_{name}" for name in within], *axes)
+
+
 def _cuts(rows: str, max_tile_rows: int) -> str:
     return f"int(greatest(ceil({rows} / {max_tile_rows}), least(ceil({rows} / {_SMALL_TILE_ROWS}), {_SMALL_CUTS})))"

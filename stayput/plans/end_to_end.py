@@ -13,6 +13,7 @@ from stayput.models.ensemble import NetworkSettings, train_ensemble
 from stayput.models.examples import with_static_input
 from stayput.plans.promotion import run_promotions
 from stayput.plans.scoring import Scorer, run_scoring
+from stayput.promotions.rules import NO_ACTION, VISITS
 from stayput.session import concurrently
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
@@ -38,15 +39,22 @@ def run_end_to_end(
     rule, run_time = LabelRule(day), datetime.combine(day, RUN_TIME_OF_DAY)
     concurrently(
         warehouse.spark,
-        [lambda: warehouse.features.complete(sources, days, rule), lambda: warehouse.start_from(sources, *RECORD_TABLES)],
+        [
+            lambda: warehouse.features.complete(sources, days, rule),
+            lambda: warehouse.start_from(sources, *RECORD_TABLES),
+        ],
     )
     if version not in warehouse.models.versions():
         examples = with_static_input(warehouse.features.read(history_start, rule.last_labelled_day), names)
         network_settings = replace(network_settings, input_size=len(SEQUENCE.measures))
         warehouse.models.publish(version, train_ensemble(examples, tree_settings, network_settings, names))
 
-    snapshots = warehouse.features.read(day, day)
-    scores = run_scoring(snapshots, Scorer(version, warehouse.models.load(version)), warehouse, day, run_time)
-    pairs = snapshots.select(*PAIR, "cancel_page_visit_14d").join(scores.select(*PAIR, "score", "risk_level"), list(PAIR))
-    actions = run_promotions(pairs, sources.promo_rules, warehouse.score_history.read(), warehouse.action_log, run_time)
-    return pairs.join(actions.select(*PAIR, "action_type", "outcome"), list(PAIR), "left").fillna({"action_type": "none"})
+    scorer = Scorer(version, warehouse.models.load(version))
+    scores = run_scoring(warehouse.features.read(day, day), scorer, warehouse, day, run_time)
+    history = warehouse.score_history.read()
+    actions = run_promotions(scores, sources.promo_rules, history, warehouse.action_log, run_time)
+    return (
+        scores.select(*PAIR, VISITS, "score", "risk_level")
+        .join(actions.select(*PAIR, "action_type", "outcome"), list(PAIR), "left")
+        .fillna({"action_type": NO_ACTION})
+    )

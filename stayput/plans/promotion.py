@@ -10,11 +10,10 @@ from stayput.functions.dates import during_days, month_start
 from stayput.promotions.coupons import apply_monthly_cap
 from stayput.promotions.rules import recommend, with_cancel_visits
 from stayput.records.actions import action_payload
-from stayput.records.scores import append_with_ids
 from stayput.session import checkpointed
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
-from stayput.sources.tables import Table
+from stayput.sources.tables import SerialTable
 
 
 def eligible_pairs(current_scores: DataFrame, sources: Sources, run_time: datetime) -> DataFrame:
@@ -53,11 +52,11 @@ def decide_actions(
 
 
 def run_promotions(
-    pairs: DataFrame, rules: DataFrame, history: DataFrame, log: Table, run_time: datetime, rule_set: str = "live"
+    pairs: DataFrame, rules: DataFrame, history: DataFrame, log: SerialTable, run_time: datetime, rule_set: str = "live"
 ) -> DataFrame:
     """Decide the actions, link each to its pair's last scored event, log the issued ones and return them all."""
     links = history.groupBy(*PAIR).agg(F.expr("max(id) AS related_event_id"))
     actions = checkpointed(decide_actions(pairs, rules, log.read(), run_time, rule_set).join(links, list(PAIR), "left"))
     issued = actions.where("outcome = 'issued' AND NOT logged")
-    append_with_ids(log, issued.withColumns({"result": F.lit("success"), "created_at": F.lit(run_time)}))
+    log.append_with_ids(issued.withColumns({"result": F.lit("success"), "created_at": F.lit(run_time)}))
     return actions.drop("payload", "logged")

@@ -12,7 +12,7 @@ from stayput.models.registry import model_from_table
 from stayput.plans.end_to_end import run_end_to_end
 from stayput.plans.promotion import decide_actions, eligible_pairs, run_promotions
 from stayput.plans.refresh import refresh_model
-from stayput.plans.scoring import Scorer, run_scoring, snapshots_on
+from stayput.plans.scoring import Scorer, run_scoring, score_documents, snapshots_on
 from stayput.session import checkpointed, concurrently
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
@@ -44,6 +44,13 @@ def top_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def score_response(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each active pair's ready-made JSON answer to a score request: score, factors and recommendation."""
+    sources = Sources(spark, sf_dir)
+    snapshots = snapshots_on(sources, settings.OBSERVED_THROUGH)
+    return score_documents(snapshots, scorer_in_service(sources), sources.promo_rules)
+
+
 def promotion_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The actions that the live rules give the active pairs, issued and logged unless the coupon cap forbids."""
     sources = Sources(spark, sf_dir)
@@ -61,7 +68,8 @@ def message_generation(spark: SparkSession, sf_dir: str) -> DataFrame:
         actions = decide_actions(pairs, sources.promo_rules, sources.action_log, settings.RUN_TIME)
         return checkpointed(actions.where("outcome = 'issued'"))
 
-    issued, passages = concurrently(spark, [issued_actions, lambda: embed_corpus(sources.help_docs, warehouse.passages)])
+    jobs = [issued_actions, lambda: embed_corpus(sources.help_docs, warehouse.passages)]
+    issued, passages = concurrently(spark, jobs)
     briefs = gather_briefs(issued, sources, sources.score_history, passages)
     return write_messages(briefs, warehouse.outbox, warehouse.rejected_messages, settings.RUN_TIME)
 

@@ -12,9 +12,11 @@ from stayput.functions.risk import RiskThresholds, risk_level
 from stayput.models.ensemble import Ensemble
 from stayput.models.examples import with_static_input
 from stayput.models.explain import score_and_explain
+from stayput.promotions.rules import VISITS, recommend
 from stayput.records.scores import append_events, upsert_scores
 from stayput.session import checkpointed, concurrently
 from stayput.sources.catalog import Sources
+from stayput.sources.schemas import PAIR
 from stayput.warehouse import Warehouse
 
 
@@ -33,9 +35,9 @@ class Scorer:
             raise ValueError(f"model {self.version} does not read steps of {len(SEQUENCE.measures)} daily counts")
 
     def score(self, snapshots: DataFrame) -> DataFrame:
-        """Each snapshot's key, ``score``, ``top_factors``, ``risk_level`` and ``model_version``."""
+        """``score``, ``top_factors``, ``risk_level`` and ``model_version``, beside what the promotion rules read."""
         inputs = with_static_input(snapshots, self.model.trees.feature_names)
-        return score_and_explain(inputs, self.model, SNAPSHOT_KEY).withColumns(
+        return score_and_explain(inputs, self.model, [*SNAPSHOT_KEY, VISITS]).withColumns(
             {"risk_level": risk_level("score", self.thresholds), "model_version": F.lit(self.version)}
         )
 
@@ -66,3 +68,14 @@ def run_scoring(snapshots: DataFrame, scorer: Scorer, warehouse: Warehouse, day:
         ],
     )
     return scores
+
+
+def score_documents(snapshots: DataFrame, scorer: Scorer, rules: DataFrame, rule_set: str = "live") -> DataFrame:
+    """Per pair, the JSON ``response`` with which a key-value cache can answer a score request.
+
+    It holds the model version, score, risk level, top factors and the recommendation, before any cap.
+    """
+    scored = recommend(scorer.score(snapshots), rules, rule_set)
+    response = """to_json(struct(model_version, round(score, 4) AS score, risk_level, top_factors,
+                                 struct(action_type AS action, struct(coupon_id) AS params) AS recommendation))"""
+    return scored.selectExpr(*PAIR, f"{response} AS response")

@@ -106,3 +106,17 @@ SELECT a.*, a.churn_rate / nullif(c.churn_rate, 0) - 1 AS churn_change,
        1 - (a.sends / a.n_users) / nullif(c.sends / c.n_users, 0) AS send_reduction
 FROM arms a LEFT JOIN arms c ON c.arm = 'control' AND a.arm <> 'control'
 """
+
+AB_SIGNIFICANCE_SQL = f"""
+WITH readout AS ({AB_READOUT_SQL}),
+rates AS (
+    SELECT arm, 'churn_rate' AS kpi, churn_rate AS rate, n_users AS n FROM readout
+    UNION ALL SELECT arm, 'conversion_rate', conversion_rate, high_risk_users FROM readout),
+compared AS (
+    SELECT a.*, c.rate AS control_rate, c.n AS control_n, a.rate - c.rate AS difference,
+           1.959963984540054 * sqrt(a.rate * (1 - a.rate) / a.n + c.rate * (1 - c.rate) / c.n) AS margin
+    FROM rates a JOIN rates c ON c.kpi = a.kpi AND c.arm = 'control' AND a.arm <> 'control')
+SELECT * EXCLUDE (margin), difference - margin AS ci_low, difference + margin AS ci_high,
+       coalesce(margin > 0 AND abs(difference) > margin, false) AS significant
+FROM compared
+"""

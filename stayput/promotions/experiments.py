@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial, reduce
 from itertools import accumulate
+from statistics import NormalDist
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,9 @@ def with_arm(users: DataFrame, experiment: str, weights: Mapping[str, float] = E
     return users.withColumn("bucket", bucket.cast("int")).withColumn("arm", arm)
 
 
-def user_outcomes(sources: Sources, first: date, last: date, thresholds: RiskThresholds = RiskThresholds()) -> DataFrame:
+def user_outcomes(
+    sources: Sources, first: date, last: date, thresholds: RiskThresholds = RiskThresholds()
+) -> DataFrame:
     """One row per user active on ``first``, saying what happened to them up to ``last``.
 
     A user is ``high_risk`` by the scores of the period's first calendar month. The four sources are
@@ -67,6 +70,42 @@ def user_outcomes(sources: Sources, first: date, last: date, thresholds: RiskThr
 
 def compare_arms(outcomes: DataFrame, control: str = "control") -> DataFrame:
     """Churn, conversion of high-risk users and sends per ``arm``, and each one's change against control."""
+    return _beside_control(outcomes, control).selectExpr(
+        "* EXCEPT (control)",
+        "try_divide(churn_rate, control.churn_rate) - 1 AS churn_change",
+        "100 * (conversion_rate - control.conversion_rate) AS conversion_lift_pp",
+        "1 - try_divide(sends / n_users, control.sends / control.n_users) AS send_reduction",
+    )
+
+
+def confidence_intervals(outcomes: DataFrame, control: str = "control", confidence: float = 0.95) -> DataFrame:
+    """Per other ``arm`` and ``kpi``, the difference from control with its normal-approximation interval.
+
+    The difference is ``significant`` if the interval leaves out zero.
+    """
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    variance = "try_divide(rate * (1 - rate), n) + try_divide(control_rate * (1 - control_rate), control_n)"
+    return (
+        _beside_control(outcomes, control)
+        .where("control IS NOT NULL")
+        .selectExpr(
+            "arm",
+            """stack(2, 'churn_rate', churn_rate, n_users, control.churn_rate, control.n_users,
+                     'conversion_rate', conversion_rate, high_risk_users, control.conversion_rate,
+                     control.high_risk_users) AS (kpi, rate, n, control_rate, control_n)""",
+        )
+        .selectExpr(
+            "*",
+            "rate - control_rate AS difference",
+            f"difference - {z} * sqrt({variance}) AS ci_low",
+            f"difference + {z} * sqrt({variance}) AS ci_high",
+            "coalesce(ci_low < ci_high AND (ci_low > 0 OR ci_high < 0), false) AS significant",
+        )
+    )
+
+
+def _beside_control(outcomes: DataFrame, control: str) -> DataFrame:
+    """Each arm's figures, and those of the ``control`` as a struct, which is null for the control itself."""
     arms = outcomes.groupBy("arm").agg(
         F.expr("count(*) AS n_users"),
         F.expr("count_if(NOT stayed) / count(*) AS churn_rate"),
@@ -76,14 +115,5 @@ def compare_arms(outcomes: DataFrame, control: str = "control") -> DataFrame:
     )
     # There are no more arms than buckets, so they fit in one array, from which each picks the control.
     baseline = F.get(F.filter("arms", lambda other: (other["arm"] == control) & (F.col("arm") != control)), 0)
-    return (
-        arms.selectExpr("collect_list(struct(*)) AS arms")
-        .selectExpr("arms", "inline(arms)")
-        .withColumn("control", baseline)
-        .selectExpr(
-            *arms.columns,
-            "try_divide(churn_rate, control.churn_rate) - 1 AS churn_change",
-            "100 * (conversion_rate - control.conversion_rate) AS conversion_lift_pp",
-            "1 - try_divide(sends / n_users, control.sends / control.n_users) AS send_reduction",
-        )
-    )
+    together = arms.selectExpr("collect_list(struct(*)) AS arms")
+    return together.selectExpr("arms", "inline(arms)").withColumn("control", baseline).drop("arms")

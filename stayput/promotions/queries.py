@@ -61,8 +61,17 @@ def ab_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ab_readout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The retention experiment's churn, high-risk conversion and sends per arm, against control."""
-    outcomes = experiments.user_outcomes(Sources(spark, sf_dir), settings.EXPERIMENT_START, settings.OBSERVED_THROUGH)
-    return experiments.compare_arms(experiments.with_arm(outcomes, settings.EXPERIMENT))
+    return experiments.compare_arms(_experiment_outcomes(Sources(spark, sf_dir)))
+
+
+def ab_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the retention experiment's differences in churn and conversion could be mere chance."""
+    return experiments.confidence_intervals(_experiment_outcomes(Sources(spark, sf_dir)))
+
+
+def _experiment_outcomes(sources: Sources) -> DataFrame:
+    outcomes = experiments.user_outcomes(sources, settings.EXPERIMENT_START, settings.OBSERVED_THROUGH)
+    return experiments.with_arm(outcomes, settings.EXPERIMENT)
 
 
 def _scored_pairs(sources: Sources) -> DataFrame:

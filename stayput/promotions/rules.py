@@ -11,6 +11,10 @@ from stayput.features.events import signal_measures
 from stayput.features.snapshots import SHORT_WINDOW
 from stayput.sources.schemas import PAIR
 
+# The one feature that rules can ask about, beside score, risk level and product.
+VISITS = "cancel_page_visit_14d"
+NO_ACTION = "none"
+
 # Rules are written by hand and become part of the query, so a rule set this large is a mistake.
 MAX_RULES = 1000
 
@@ -21,9 +25,9 @@ def with_cancel_visits(scores: DataFrame, logs: DataFrame, day: date) -> DataFra
     visits = (
         signal_measures(logs.where("kind = 'page_view'"), first, last)
         .groupBy(*PAIR)
-        .agg(F.expr("sum(page_visits) AS cancel_page_visit_14d"))
+        .agg(F.sum("page_visits").alias(VISITS))
     )
-    return scores.join(visits, list(PAIR), "left").fillna({"cancel_page_visit_14d": 0})
+    return scores.join(visits, list(PAIR), "left").fillna({VISITS: 0})
 
 
 def winning_rule(rules: DataFrame, rule_set: str) -> Column:
@@ -35,7 +39,7 @@ def winning_rule(rules: DataFrame, rule_set: str) -> Column:
     chosen = rules.where(F.col("rule_set") == rule_set).orderBy("priority", "rule_id").take(MAX_RULES + 1)
     if len(chosen) > MAX_RULES:
         raise ValueError(f"rule set {rule_set} has more than {MAX_RULES} rules")
-    no_match = _outcome(Row(rule_id=None, action_type="none", coupon_id=None))
+    no_match = _outcome(Row(rule_id=None, action_type=NO_ACTION, coupon_id=None))
     decision = F.when(F.lit(False), no_match)
     for rule in chosen:
         decision = decision.when(_matches(rule), _outcome(rule))
@@ -60,7 +64,7 @@ def compare_rule_sets(scores: DataFrame, rules: DataFrame, before: str = "live",
 
 def _matches(rule: Row) -> Column:
     conditions = [F.col(name) == rule[name] for name in ("risk_level", "prod_id") if rule[name] is not None]
-    for column, minimum in (("score", rule.min_score), ("cancel_page_visit_14d", rule.min_cancel_visits)):
+    for column, minimum in (("score", rule.min_score), (VISITS, rule.min_cancel_visits)):
         if minimum is not None:
             conditions.append(F.col(column) >= minimum)
     return reduce(and_, conditions, F.lit(True))

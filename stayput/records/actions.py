@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayput.operators.lookup import lookup
-from stayput.records.scores import append_with_ids
 from stayput.session import checkpointed, concurrently
 from stayput.sources.schemas import PAIR
-from stayput.sources.tables import Table
+from stayput.sources.tables import SerialTable, Table
 
 # The result is part of the key, so that a retry after a failed attempt is logged too.
 ACTION_KEY = ("related_event_id", "action_type", "result")
@@ -36,7 +35,7 @@ def link_to_events(actions: DataFrame, history: DataFrame, as_of: str) -> DataFr
     return actions.join(links, [*PAIR, as_of], "left")
 
 
-def append_actions(log: Table, actions: DataFrame, history: DataFrame, orphans: Table) -> DataFrame:
+def append_actions(log: SerialTable, actions: DataFrame, history: DataFrame, orphans: Table) -> DataFrame:
     """Log the new actions whose link leads to a scored event, and set aside those whose link does not.
 
     ``actions`` has the log's columns but ``id``. Returns them with the ``outcome`` (``appended``,
@@ -57,11 +56,12 @@ def append_actions(log: Table, actions: DataFrame, history: DataFrame, orphans:
     )
     new = judged.where("outcome = 'appended'")
     without_id = judged.where("outcome <> 'appended'").withColumn("id", F.lit(None).cast("bigint"))
+    unlinked = without_id.where("outcome = 'orphan'")
     stored, _ = concurrently(
         log.spark,
         [
-            lambda: append_with_ids(log, new.dropDuplicates(key)),
-            lambda: orphans.append_missing(without_id.where("outcome = 'orphan'"), [*PAIR, "action_type", "created_at"]),
+            lambda: log.append_with_ids(new.dropDuplicates(key)),
+            lambda: orphans.append_missing(unlinked, [*PAIR, "action_type", "created_at"]),
         ],
     )
     return new.join(stored.select(*key, "id"), key, "left").unionByName(without_id)

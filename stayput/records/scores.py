@@ -3,15 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayput.functions.risk import RiskThresholds, risk_level
-from stayput.operators.ids import with_serial_ids
 from stayput.operators.ranking import first_per_key
-from stayput.session import checkpointed
 from stayput.sources.schemas import PAIR
-from stayput.sources.tables import KeyedTable, Table
+from stayput.sources.tables import KeyedTable, SerialTable
 
 EVENT_KEY = (*PAIR, "feature_date", "event_type", "model_version")
 _SCORE_VALUES = ("score", "risk_level", "model_version", "scored_at")
@@ -31,10 +29,9 @@ def latest_scores(events: DataFrame, thresholds: RiskThresholds = RiskThresholds
 
 def merge_scores(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Both sides' pairs with their ``outcome``. An incoming row wins unless the current one is newer."""
-    old, new = (
-        rows.select(*PAIR, F.struct(*_SCORE_VALUES).alias(side))
-        for side, rows in (("old", current), ("new", incoming.withColumn("score", _stored_score())))
-    )
+    old = current.select(*PAIR, F.struct(*_SCORE_VALUES).alias("old"))
+    rounded = incoming.withColumn("score", F.col("score").cast(current.schema["score"].dataType))
+    new = rounded.select(*PAIR, F.struct(*_SCORE_VALUES).alias("new"))
     outcome = """CASE WHEN old IS NULL THEN 'inserted'
                       WHEN new IS NOT NULL AND old.scored_at IS NULL OR new.scored_at >= old.scored_at THEN 'updated'
                       ELSE 'kept' END"""
@@ -52,27 +49,16 @@ def upsert_scores(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     return merged
 
 
-def append_events(history: Table, events: DataFrame, day: date | None = None) -> DataFrame:
+def append_events(history: SerialTable, events: DataFrame, day: date | None = None) -> DataFrame:
     """Append the events that the history lacks, under new ids, and return them as stored.
 
     An event is known by its pair, day, type and model version. If all are of one ``day``, saying so
     spares reading the rest of the history.
     """
     known = history.read() if day is None else history.read().where(F.col("feature_date") == day)
-    return append_with_ids(history, without_known(events, known, EVENT_KEY))
+    return history.append_with_ids(without_known(events, known, EVENT_KEY))
 
 
 def without_known(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose ``key`` is not among those of ``known``, however often it repeats there."""
     return rows.join(known.select(*key).distinct(), list(key), "left_anti")
-
-
-def append_with_ids(table: Table, rows: DataFrame, tag: str = "") -> DataFrame:
-    """Append rows under ids that continue the table's own, and return them as stored."""
-    last_id = table.read().selectExpr("coalesce(max(id), 0)").first()[0]
-    values = checkpointed(rows.select([column for column in table.columns if column != "id"]))
-    return table.append(with_serial_ids(values, last_id), tag)
-
-
-def _stored_score() -> Column:
-    return F.expr("CAST(score AS decimal(5,4))")

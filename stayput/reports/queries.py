@@ -14,8 +14,8 @@ def monthly_churn_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def risk_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Active pairs, stale scores and plan revenue by product and risk level."""
-    sources = Sources(spark, sf_dir)
-    return risk_by_product(sources.subscriptions, sources.current_scores, sources.plan_events, settings.OBSERVED_THROUGH)
+    sources, day = Sources(spark, sf_dir), settings.OBSERVED_THROUGH
+    return risk_by_product(sources.subscriptions, sources.current_scores, sources.plan_events, day)
 
 
 def subscription_detail_view(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"'
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The records of the CSV files at ``path``, as :func:`parse_records` gives them."""
-    return parse_records(checkpointed(_read_records(spark, path)), columns)
+    return parse_records(_read_records(spark, path), columns)
 
 
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -31,15 +31,17 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     odd = """(octet_length(body) - octet_length(replace(body, '"'))) % 2"""
     cut = f"({odd} = 1 OR turns % 2 = 1) AND turns <= turns_total - turns_total % 2"
-    return (
-        read_lines(spark, path, running_sums={"turns": f"bigint({odd})"})
-        .groupBy("file_name", F.expr(f"IF({cut}, -((turns + 1) DIV 2), line_no) AS record"))
+    lines = read_lines(spark, path, running_sums={"turns": f"bigint({odd})"})
+    lines = checkpointed(lines.selectExpr("file_name", "line_no", "body", f"IF({cut}, (turns + 1) DIV 2, NULL) AS cut"))
+    rejoined = (
+        lines.where("cut IS NOT NULL")
+        .groupBy("file_name", "cut")
         .agg(
             F.expr("min(line_no) AS line_no"),
             F.expr(r"array_join(sort_array(collect_list(struct(line_no, body))).body, '\n') AS body"),
         )
-        .drop("record")
     )
+    return lines.where("cut IS NULL").unionByName(rejoined).drop("cut")
 
 
 def parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:

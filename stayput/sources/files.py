@@ -8,11 +8,18 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """The pattern that matches just this path. Hadoop and Spark's readers take every path for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Folder:
     """A folder on a Hadoop file system. Files in it are written once and never changed or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        apache = spark._jvm.org.apache
+        self._hadoop_path, self._paths_of = apache.hadoop.fs.Path, apache.hadoop.fs.FileUtil.stat2Paths
+        self._listed = apache.commons.lang3.ArrayUtils.toString
         root = self._hadoop_path(str(path))
         self._file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._file_system.makeQualified(root).toString()
@@ -22,15 +29,18 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder and sorted."""
-        root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        matches = self._file_system.globStatus(self._hadoop_path(f"{root}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._file_system.globStatus(self._hadoop_path(f"{glob_escaped(self.path)}/{pattern}"))
+        if not matches:
+            return []
+        # The paths cross from the JVM as one string, "{<root>/a,<root>/b}", rather than in a call each.
+        root = matches[0].getPath().toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{self._listed(self._paths_of(matches))[1:-1]}".split(f",{root}/")[1:])
 
     def make_folder(self, name: str) -> None:
         self._file_system.mkdirs(self._child(name))
 
     def touch(self, name: str) -> None:
+        """Create an empty file, which must not exist yet."""
         self._file_system.create(self._child(name), False).close()
 
     def rename(self, name: str, new_name: str) -> None:
@@ -41,10 +51,10 @@ class Folder:
         """Write a new document. It gets its name only once complete, so no reader sees a part of it."""
         if self.exists(name):
             raise FileExistsError(f"{self.path}/{name}")
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        content, draft = json.dumps(document).encode(), f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._file_system.create(self._child(draft), False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stayput.operators.running import running_totals
-from stayput.sources.files import Folder
+from stayput.sources.files import Folder, glob_escaped
 
 # Spark calls the folder of a partitioned write "file_name=<escaped name>".
 _PARTITION_PREFIX = "file_name="
@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str, running_sums: Mapping[str, str] |
     partition_value = _unescaped(f"substr(entry, {len(_PARTITION_PREFIX) + 1})")
     lines = (
         spark.read.options(lineSep="\n", recursiveFileLookup=True)
-        .text(root)
+        .text(glob_escaped(root))
         .selectExpr(
             f"{entry} AS entry",
             f"IF(startswith(entry, '{_PARTITION_PREFIX}'), {partition_value}, entry) AS file_name",

@@ -1,14 +1,16 @@
 """Parquet tables that a stopped job never leaves half written.
 
-Every write goes to a new numbered subfolder, is checked there, and counts only once a marker file has
-been put beside it::
+Every write is an ordinary Spark write to a new numbered subfolder. It is checked there, and counts only
+once an empty marker file names it::
 
     commit=000001-full/                  the whole table
     commit=000002-add-<tag>/             rows added later
-    commit=000003-add/                   no marker: a stopped write, which readers ignore
+    commit=000003-add/                   a stopped write: without a marker, readers ignore it
+    _published/commit=000001-full
+    _published/commit=000002-add-<tag>
 
-Nothing is overwritten, renamed or removed, so a job may read the table it is writing, and object stores
-work like any other file system. A table has one writer at a time.
+Nothing is overwritten or removed, so a job may read the table it is writing, and object stores work like
+any other file system. A table has one writer at a time.
 """
 
 from collections.abc import Iterable, Sequence
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayput.operators.constraints import ConstraintError, require_primary_key
+from stayput.operators.ids import with_serial_ids
 from stayput.operators.ranking import first_per_key
 from stayput.session import small_frame
-from stayput.sources.files import Folder
+from stayput.sources.files import Folder, glob_escaped
 
-MARKER = "_PUBLISHED"
+_MARKERS = "_published"
 
 
 class MissingTableError(LookupError):
@@ -40,7 +43,7 @@ class Commit(NamedTuple):
 
     @classmethod
     def of(cls, path: str) -> "Commit":
-        number, *rest = path.split("/")[0].removeprefix("commit=").split("-", 2)
+        number, *rest = path.partition("commit=")[2].split("/")[0].split("-", 2)
         return cls(int(number), *rest)
 
     @property
@@ -49,7 +52,7 @@ class Commit(NamedTuple):
 
 
 class _CommitFolder:
-    """What the three kinds of table share: listing, writing and scanning commits."""
+    """What the kinds of table share: listing, writing, publishing and scanning commits."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
@@ -68,7 +71,7 @@ class _CommitFolder:
 
     def commits(self) -> list[Commit]:
         """The published commits, oldest first."""
-        return sorted(map(Commit.of, self._folder.glob(f"commit=*/{MARKER}")))
+        return sorted(map(Commit.of, self._folder.glob(f"{_MARKERS}/commit=*")))
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -79,30 +82,28 @@ class _CommitFolder:
             raise MissingTableError(f"no table at {self.path}")
         return commits
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._types.items()])
-
     def _next_commit(self, kind: str, tag: str = "") -> Commit:
         attempts = [Commit.of(path).number for path in self._folder.glob("commit=*")]
         return Commit(max(attempts, default=0) + 1, kind, tag)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str = "") -> Commit:
-        commit, rows = self._next_commit(kind, tag), self._conform(rows)
-        if self.partition_by:
+    def _write(self, rows: DataFrame, kind: str, tag: str = "", rebalance: bool = True) -> Commit:
+        """Write the table's columns of ``rows``, cast to its types, as a commit that is not yet published."""
+        commit = self._next_commit(kind, tag)
+        rows = rows.selectExpr(*[f"CAST(`{name}` AS {type_}) AS `{name}`" for name, type_ in self._types.items()])
+        if self.partition_by and rebalance:
             # Rebalancing gives each partition a few full-sized files and splits the large ones over tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self.path}/{commit.folder}")
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_by)
         return commit
 
-    def _publish(self, commit: Commit) -> None:
-        self._folder.touch(f"{commit.folder}/{MARKER}")
+    def _publish(self, commit: Commit) -> Commit:
+        self._folder.touch(f"{_MARKERS}/{commit.folder}")
+        return commit
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some subfolders, with the name of their ``commit`` as a further column."""
         schema = f"{self.schema}, commit string"
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [glob_escaped(f"{self.path}/{folder}") for folder in folders]
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
@@ -113,46 +114,58 @@ class Table(_CommitFolder):
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change what the returned DataFrame holds."""
-        return self._scan(commit.folder for commit in self._live()).select(self.columns)
+        return self._rows_of(self._live())
 
     def create_if_missing(self) -> None:
         """Make the table exist, without rows."""
         if not self.exists():
-            self._publish(self._next_commit("full"))
+            commit = self._next_commit("full")
+            self._folder.make_folder(commit.folder)
+            self._publish(commit)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. Readers see the old content or the new."""
-        self._commit(rows, "full", tag)
+        self._publish(self._write(rows, "full"))
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add all of ``rows`` or none, matching columns by name, and return them as stored.
 
         An append under a ``tag`` that the table already has adds nothing and returns the earlier rows.
         """
-        commit = self._tagged(tag) or self._commit(rows, "add", tag)
-        return self._scan([commit.folder]).select(self.columns)
+        earlier = [commit for commit in self.commits() if commit.tag == tag] if tag else []
+        return self._rows_of(earlier or [self._publish(self._write(rows, "add", tag))])
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Append the rows whose ``key`` the table does not hold yet."""
+        """Append the rows whose ``key`` the table does not hold yet. Here null equals null."""
         if self.exists():
-            rows = rows.join(self.read().select(*key), list(key), "left_anti")
+            known = self.read().select(F.struct(*key).alias("_key"))
+            rows = rows.withColumn("_key", F.struct(*key)).join(known, "_key", "left_anti")
         return self.append(rows)
 
-    def has(self, tag: str) -> bool:
-        return self._tagged(tag) is not None
-
-    def _tagged(self, tag: str) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.tag == tag), None) if tag else None
-
     def _live(self) -> list[Commit]:
         commits = self._required_commits()
         last_full = max((commit.number for commit in commits if commit.kind == "full"), default=0)
         return [commit for commit in commits if commit.number >= last_full]
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> Commit:
-        commit = self._write(rows, kind, tag)
-        self._publish(commit)
-        return commit
+    def _rows_of(self, commits: Iterable[Commit]) -> DataFrame:
+        return self._scan(commit.folder for commit in commits).select(self.columns)
+
+
+class SerialTable(Table):
+    """A table whose appended rows can be given an ``id`` that continues the table's own."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._last_id = self._last_commit_seen = 0
+
+    def append_with_ids(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """:meth:`append` under new ids. Later calls, as in a stream, read only the commits since the last."""
+        unseen = [commit for commit in self._live() if commit.number > self._last_commit_seen]
+        if unseen:
+            self._last_id = max(self._last_id, self._rows_of(unseen).agg(F.max("id")).first()[0] or 0)
+            self._last_commit_seen = unseen[-1].number
+        values = rows.select([column for column in self.columns if column != "id"])
+        return self.append(with_serial_ids(values, self._last_id), tag)
 
 
 class KeyedTable(Table):
@@ -160,9 +173,7 @@ class KeyedTable(Table):
 
     MAX_PENDING_UPSERTS = 16
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: Sequence[str] = ()):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.version = list(version)
@@ -175,9 +186,9 @@ class KeyedTable(Table):
             rows = first_per_key(rows, self.key, [*map(F.desc, self.version), written.desc()])
         return rows.select(self.columns)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        commit = self._write(rows, "full", tag)
-        require_primary_key(self._scan([commit.folder]), self.key)
+    def replace(self, rows: DataFrame) -> None:
+        commit = self._write(rows, "full")
+        require_primary_key(self._rows_of([commit]), self.key)
         self._publish(commit)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
@@ -208,8 +219,9 @@ class DatedTable(_CommitFolder):
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``days``, all at once, provided that their key is unique."""
-        commit = self._write(rows, "days")
-        written, days = set(self._day_folders([commit])), set(days)
+        days = set(days)
+        commit = self._write(rows, "days", rebalance=len(days) > 1)
+        written = set(self._day_folders([commit]))
         if written - days:
             raise ConstraintError(f"rows dated {min(written - days)} lie outside the days being replaced")
         for day in days - written:
@@ -217,7 +229,8 @@ class DatedTable(_CommitFolder):
         require_primary_key(self._scan([commit.folder]), self.key)
         self._publish(commit)
 
-    def _day_folders(self, commits: Sequence[Commit]) -> dict[date, str]:
+    def _day_folders(self, commits: Iterable[Commit]) -> dict[date, str]:
         """Each day's folder in the latest of ``commits`` that has one."""
+        wanted = set(commits)
         folders = sorted(self._folder.glob(f"commit=*/{self.partition_by}=????-??-??"), key=Commit.of)
-        return {date.fromisoformat(path[-10:]): path for path in folders if Commit.of(path) in commits}
+        return {date.fromisoformat(path[-10:]): path for path in folders if Commit.of(path) in wanted}

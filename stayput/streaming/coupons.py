@@ -1,23 +1,27 @@
 """Coupons issued as high scores arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayput.features.events import is_cancel_signal
 from stayput.features.snapshots import SHORT_WINDOW
-from stayput.functions.dates import utc_day, utc_month
+from stayput.functions.dates import midnight, utc_day, utc_month
 from stayput.functions.risk import RiskThresholds
 from stayput.operators.ranking import first_per_key
 from stayput.promotions.coupons import USER_MONTH, issued_coupons
 from stayput.records.actions import action_payload
-from stayput.records.scores import append_with_ids, without_known
+from stayput.records.scores import without_known
 from stayput.sources.schemas import PAIR
-from stayput.sources.tables import Table
+from stayput.sources.tables import SerialTable, Table
 from stayput.streaming.batches import for_each_batch
 
 DEFAULT_COUPON = "SAVE10"
 
+_EARLIEST = ("scored_at", "id")
+
 
 def cancel_visit_days(logs: DataFrame) -> DataFrame:
     """One row per pair and ``day`` on which it visited a cancel page."""
@@ -25,10 +29,15 @@ def cancel_visit_days(logs: DataFrame) -> DataFrame:
     return visits.select(*PAIR, utc_day("ts").alias("day")).distinct()
 
 
+def visit_day_table(spark: SparkSession, path: str) -> Table:
+    """The stored form of :func:`cancel_visit_days`."""
+    return Table(spark, path, "user_id string, prod_id string, day date")
+
+
 def trigger_coupons(
     events: DataFrame,
     visit_days: Table,
-    log: Table,
+    log: SerialTable,
     checkpoint: str,
     coupon_id: str = DEFAULT_COUPON,
     thresholds: RiskThresholds = RiskThresholds(),
@@ -41,23 +50,19 @@ def trigger_coupons(
     """
 
     def issue(batch: DataFrame, tag: str) -> None:
-        earliest = ["scored_at", "id"]
-        visits = visit_days.read().groupBy(*PAIR).agg(F.expr("collect_set(day) AS visit_days"))
+        first_day, first_month = batch.agg(F.min("feature_date"), F.min("month_start")).first()
+        visits = visit_days.read().where(F.col("day") >= first_day - timedelta(days=SHORT_WINDOW))
+        issued = issued_coupons(log.read().where(F.col("created_at") >= midnight(first_month)))
         triggers = (
-            first_per_key(batch, [*PAIR, "feature_date", "month_start"], earliest)
+            first_per_key(batch, [*PAIR, "feature_date", "month_start"], _EARLIEST)
             .join(visits, list(PAIR))
-            .where(f"exists(visit_days, day -> datediff(feature_date, day) BETWEEN 1 AND {SHORT_WINDOW})")
+            .where(f"datediff(feature_date, day) BETWEEN 1 AND {SHORT_WINDOW}")
         )
-        granted = without_known(first_per_key(triggers, USER_MONTH, earliest), issued_coupons(log.read()), USER_MONTH)
+        granted = without_known(first_per_key(triggers, USER_MONTH, _EARLIEST), issued, USER_MONTH)
         actions = granted.selectExpr(
             *PAIR, "'coupon' AS action_type", "'success' AS result", "id AS related_event_id", "scored_at AS created_at"
         )
-        append_with_ids(log, actions.withColumn("payload", action_payload({"coupon_id": F.lit(coupon_id)})), tag)
+        log.append_with_ids(actions.withColumn("payload", action_payload({"coupon_id": F.lit(coupon_id)})), tag)
 
     high = events.where(f"score >= {thresholds.high}").select("id", *PAIR, "feature_date", "scored_at").dropna()
     return for_each_batch(high.withColumn("month_start", utc_month("scored_at")), checkpoint, issue)
-
-
-def visit_day_table(spark: SparkSession, path: str) -> Table:
-    """The stored form of :func:`cancel_visit_days`."""
-    return Table(spark, path, "user_id string, prod_id string, day date")

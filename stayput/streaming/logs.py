@@ -23,7 +23,9 @@ _ON_TIME = f"abs({DELAY_HOURS}) <= {ALLOWED_DELAY_HOURS}"
 _WATERMARK = f"{3 * ALLOWED_DELAY_HOURS} hours"
 
 
-def ingest_log_stream(lines: DataFrame, events: Table, quarantine: Table, deferred: Table, checkpoint: str) -> DataStreamWriter:
+def ingest_log_stream(
+    lines: DataFrame, events: Table, quarantine: Table, deferred: Table, checkpoint: str
+) -> DataStreamWriter:
     """Append each on-time event once, rejected lines to ``quarantine`` and untimely ones to ``deferred``."""
     for table in (events, quarantine, deferred):
         table.create_if_missing()
@@ -59,13 +61,14 @@ def behavior_table(spark: SparkSession, path: str) -> KeyedTable:
 def count_signal_stream(logs: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Keep the 14-day counts of cancel signals up to date, also for days whose window is still open."""
     table.create_if_missing()
+    columns = zip(SIGNAL_MEASURES, names_of(BEHAVIOR_FEATURES), strict=True)
     counts = (
         logs.where(is_cancel_signal())
         .where(_ON_TIME)
         .withWatermark("ts", _WATERMARK)
         .dropDuplicates(["event_id", "ts"])
         .groupBy("user_id", "prod_id", F.window("ts", f"{SHORT_WINDOW} days", "1 day"))
-        .agg(*[F.expr(f"count_if(kind = '{kind}') AS {name}") for kind, name in zip(SIGNAL_MEASURES, names_of(BEHAVIOR_FEATURES))])
+        .agg(*[F.expr(f"count_if(kind = '{kind}') AS {name}") for kind, name in columns])
         .withColumn("feature_date", utc_day("window.end"))
     )
     return for_each_batch(counts.select(table.columns), checkpoint, table.upsert).outputMode("update")

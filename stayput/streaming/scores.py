@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stayput.functions.json_values import json_object, variant_string
 from stayput.operators.lookup import lookup
 from stayput.plans.scoring import Scorer
-from stayput.records.scores import append_with_ids, latest_scores
+from stayput.records.scores import latest_scores
 from stayput.session import checkpointed, concurrently
 from stayput.sources.schemas import PAIR, SCHEMAS
 from stayput.sources.tables import KeyedTable, Table
@@ -48,8 +48,7 @@ def score_request_stream(
 
     def answer(requests: DataFrame, tag: str) -> None:
         asked = requests.groupBy(*PAIR).agg(F.expr("max(requested_at) AS scored_at"))
-        scores = scorer.score(warehouse.serving.read().join(asked, list(PAIR), "left_semi"))
-        scores = checkpointed(scores)
+        scores = checkpointed(scorer.score(warehouse.serving.read().join(asked, list(PAIR), "left_semi")))
         answered = lookup(requests, scores, PAIR).withColumn("status", F.expr(status))
         events = answered.where("status = 'scored'").withColumnRenamed("requested_at", "scored_at")
         concurrently(
@@ -57,7 +56,7 @@ def score_request_stream(
             [
                 lambda: responses.append(answered, tag),
                 lambda: warehouse.current_scores.upsert(scores.join(asked, list(PAIR)), tag),
-                lambda: append_with_ids(warehouse.score_history, scorer.as_events(events, "realtime"), tag),
+                lambda: warehouse.score_history.append_with_ids(scorer.as_events(events, "realtime"), tag),
             ],
         )
 

@@ -12,7 +12,7 @@ from stayput.models.registry import ModelRegistry
 from stayput.session import concurrently, scratch_folder
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR, SCHEMAS
-from stayput.sources.tables import KeyedTable, Table
+from stayput.sources.tables import KeyedTable, SerialTable, Table
 
 RECORD_TABLES = ("current_scores", "score_history", "action_log")
 
@@ -47,14 +47,14 @@ class Warehouse:
         return KeyedTable(self.spark, path, SCHEMAS["ai_user_metrics"], PAIR, version=["scored_at"])
 
     @cached_property
-    def score_history(self) -> Table:
+    def score_history(self) -> SerialTable:
         """Every score ever given, with its explanation."""
-        return Table(self.spark, f"{self.folder}/ai_scored_event", SCHEMAS["ai_scored_event"])
+        return SerialTable(self.spark, f"{self.folder}/ai_scored_event", SCHEMAS["ai_scored_event"])
 
     @cached_property
-    def action_log(self) -> Table:
+    def action_log(self) -> SerialTable:
         """The audit log of coupons, offers and messages."""
-        return Table(self.spark, f"{self.folder}/ai_action_log", SCHEMAS["ai_action_log"])
+        return SerialTable(self.spark, f"{self.folder}/ai_action_log", SCHEMAS["ai_action_log"])
 
     @cached_property
     def orphan_actions(self) -> Table:

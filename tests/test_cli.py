@@ -26,7 +26,8 @@ def test_help_lists_the_commands(capsys):
 
 
 def test_train_and_evaluate(spark, tmp_path):
-    model = {"examples": f"{data_folder('sf0.001')}/model_examples.parquet", "registry": tmp_path, "model_version": "v1"}
+    examples = f"{data_folder('sf0.001')}/model_examples.parquet"
+    model = {"examples": examples, "registry": tmp_path, "model_version": "v1"}
     run("train", **model, trees=2, max_depth=2, cell="gru", hidden_size=4, epochs=1, rate=0.1)
     loaded = ModelRegistry(spark, str(tmp_path)).load("v1")
     assert (len(loaded.trees.trees), loaded.network.cell, loaded.network.hidden_size) == (2, "gru", 4)
@@ -58,11 +59,10 @@ def test_the_batch_run_picks_up_what_the_stream_left(spark, tmp_path):
         for number, ts in enumerate(["2025-06-28T10:00:00Z", "2025-06-01T10:00:00Z"]):
             line = {"line_id": number, "received_at": "2025-06-28T10:00:01Z"}
             print(json.dumps({**line, "body": json.dumps({"event_id": number, "ts": ts})}), file=file)
-    events = event_table(spark, f"{tmp_path}/live_logs/events")
     run("stream-logs", inbox=tmp_path / "raw", warehouse=tmp_path)
-    assert tuples(events.read(), "event_id") == [(0,)]
-    run("ingest-logs", source=tmp_path / "raw", target=tmp_path / "live_logs", collected=True)
-    assert tuples(events.read(), "event_id") == [(0,), (1,)]
+    assert tuples(event_table(spark, f"{tmp_path}/live_logs/events").read(), "event_id") == [(0,)]
+    run("ingest-logs", source=tmp_path / "raw", target=tmp_path / "logs", collected=True)
+    assert tuples(event_table(spark, f"{tmp_path}/logs/events").read(), "event_id") == [(0,), (1,)]
 
 
 def test_a_ready_made_query_is_shown(spark, capsys):

@@ -27,7 +27,8 @@ def test_a_long_text_is_cut_whole(spark):
 
 
 def test_the_lexical_encoder_counts_hashed_tokens(spark):
-    cases = {"Cancel, cancel 해지2 ÉK!": ["cancel", "cancel", "해지2"], "?!": [], " ".join(map(str, range(900))): range(900)}
+    cases = {"Cancel, cancel 해지2 ÉK!": ["cancel", "cancel", "해지2"], "?!": []}
+    cases[" ".join(map(str, range(900)))] = range(900)
     encoded = dict(tuples(lexical_encoder(small_frame(spark, [(text,) for text in cases], "text string"), "text")))
     for text, tokens in cases.items():
         slots = [hashlib.md5(str(token).encode()).digest()[0] for token in tokens]
@@ -82,9 +83,10 @@ def test_guardrails_name_the_first_objection(spark):
 
 def test_inserted_text_is_literal_and_rejected_messages_are_set_aside(spark, tmp_path):
     values = {"user_id": "u", "prod_id": "p", "name": " {coupon}$1\\ ", "coupon": "SAVE10", "passage": "{name}"}
-    briefs = small_frame(
-        spark, [(1, "{{name}}\n{coupon}{factor} {other} {passage}{"), (2, "Guaranteed!")], "rule_id long, message_template string"
-    ).withColumns({name: F.lit(values.get(name)) for name in (*values, "factor", "doc_id", "passage_no")})
+    templates = [(1, "{{name}}\n{coupon}{factor} {other} {passage}{"), (2, "Guaranteed!")]
+    briefs = small_frame(spark, templates, "rule_id long, message_template string").withColumns(
+        {name: F.lit(values.get(name)) for name in (*values, "factor", "doc_id", "passage_no")}
+    )
     warehouse = Warehouse(spark, str(tmp_path))
     for _ in range(2):
         assert write_messages(briefs, warehouse.outbox, warehouse.rejected_messages, utc("2025-06-30")).count() == 2
@@ -93,10 +95,13 @@ def test_inserted_text_is_literal_and_rejected_messages_are_set_aside(spark, tmp
 
 
 def test_only_well_formed_factors_explain_a_score(spark):
-    cases = {
-        '[{"name": "b", "contribution": -1}, {"name": "a", "contribution": -1e0}]': {"name": "a", "contribution": -1.0},
-        '[7, null, [], {"name": 1, "contribution": 9}, {"name": "", "contribution": 0.5}]': {"name": "", "contribution": 0.5},
-        **dict.fromkeys(['[{"name": "a", "contribution": "9"}]', '{"name": "a", "contribution": 9}', '"[]"', "[]", None]),
+    tied = '[{"name": "b", "contribution": -1}, {"name": "a", "contribution": -1e0}]'
+    mixed = '[7, null, [], {"name": 1, "contribution": 9}, {"name": "", "contribution": 0.5}]'
+    useless = ['[{"name": "a", "contribution": "9"}]', '{"name": "a", "contribution": 9}', '"[]"', "[]", None]
+    rows = small_frame(spark, [(text,) for text in (tied, mixed, *useless)], "explanation string")
+    strongest = rows.withColumn("factors", explanation_factors()).select("explanation", strongest_factor("factors"))
+    assert dict(tuples(strongest)) == {
+        tied: {"name": "a", "contribution": -1.0},
+        mixed: {"name": "", "contribution": 0.5},
+        **dict.fromkeys(useless),
     }
-    rows = small_frame(spark, [(text,) for text in cases], "explanation string").withColumn("all", explanation_factors())
-    assert dict(tuples(rows.select("explanation", strongest_factor("all")))) == cases

@@ -36,10 +36,10 @@ def test_worked_examples(spark, rows, k, expected):
 def test_groups_with_many_ties_match_the_definitions(spark):
     chance = random.Random(2)
     rows = [
-        (chance.choice([0.5, chance.random(), round(chance.gauss(0, 3))]), n, int(chance.random() < 0.3), group)
+        (chance.choice([0.5, chance.random(), round(chance.gauss(0, 3), 0)]), n, int(chance.random() < 0.3), group)
         for n, group in enumerate(chance.choices(["a", "a", "b", None], k=2000))
     ]
-    grouped = small_frame(spark, [(float(row[0]), *row[1:]) for row in rows], "score double, id int, label int, g string")
+    grouped = small_frame(spark, rows, "score double, id int, label int, g string")
     expected = [(g, *brute_force.ranking_metrics([row[:3] for row in rows if row[3] == g])) for g in ("a", "b", None)]
     assert_rows(tuples(metrics.ranking_metrics(grouped, ["id"], ["g"])), expected)
 
@@ -79,7 +79,8 @@ def test_kpi_targets_include_their_edge_and_undefined_metrics_fail(spark):
 
 def test_deciles_divide_ties_by_id_but_a_budget_never_divides_them(spark):
     rows = [("v", number << 19, Decimal("0.8"), Decimal("0.7"), int(number >= 27)) for number in range(30)]
-    tied = small_frame(spark, rows, "model_version string, id long, score decimal(5,4), threshold decimal(5,4), label int")
+    schema = "model_version string, id long, score decimal(5,4), threshold decimal(5,4), label int"
+    tied = small_frame(spark, rows, schema)
     assert tuples(thresholds.decile_table(tied), "decile", "n", "positives", "gain") == [
         (decile, 3, 3 * (decile == 1), 1.0) for decile in range(1, 11)
     ]

@@ -93,7 +93,7 @@ def test_nearest_equals_comparing_everything(spark, tile_rows):
         with_direction(small_frame(spark, rows, f"{key} int, group string, embedding array<float>"))
         for key, rows in (("query", queries), ("item", items))
     ]
-    assert_rows(tuples(nearest(*sides, 3, ["query"], ["item"], tile_rows)), expected)
+    assert_rows(tuples(nearest(*sides, 3, ["query"], ["item"], ["group"], tile_rows)), expected)
 
 
 def test_scratch_folders_lie_in_the_configured_folder(spark):

@@ -11,6 +11,7 @@ from stayput import settings
 from stayput.models.queries import COMPACT_TREES
 from stayput.models.registry import model_from_table
 from stayput.plans.end_to_end import run_end_to_end
+from stayput.plans.queries import score_response
 from stayput.plans.refresh import refresh_model
 from stayput.plans.scoring import Scorer
 from stayput.sources.catalog import Sources
@@ -50,8 +51,9 @@ def pair_of(row):
 
 
 def test_visitors_of_the_cancel_page_score_higher(result):
-    means = [fmean(row["score"] for row in result if bool(row["cancel_page_visit_14d"]) == visited) for visited in (0, 1)]
-    assert 0 < means[0] < means[1] < 1
+    visitors = fmean(row["score"] for row in result if row["cancel_page_visit_14d"])
+    others = fmean(row["score"] for row in result if not row["cancel_page_visit_14d"])
+    assert 0 < others < visitors < 1
 
 
 def test_every_score_is_recorded_once_with_its_explanation(result, sources, warehouse):
@@ -79,7 +81,8 @@ def test_the_monthly_refresh_publishes_a_tested_version_once(result, warehouse):
     scored = refresh()
     rows, report = records(scored), warehouse.models.report("2025-07")
     assert {row["feature_date"] for row in rows} == {date(2025, 6, day) for day in (2, 9, 16, 23)}
-    assert report["test"]["roc_auc"] == pytest.approx(brute_force.roc_auc([(row["score"], row["label"]) for row in rows]))
+    roc_auc = brute_force.roc_auc([(row["score"], row["label"]) for row in rows])
+    assert report["test"]["roc_auc"] == pytest.approx(roc_auc)
     assert report["test"]["roc_auc"] >= 0.65
     assert {row["kpi_passed"] for row in rows} == {report["test"]["passed"]}
     assert report["best_trial"] == max(report["trials"], key=lambda trial: trial["roc_auc"])["trial"]
@@ -90,3 +93,15 @@ def test_the_monthly_refresh_publishes_a_tested_version_once(result, warehouse):
 def test_a_model_for_other_features_cannot_score_snapshots(sources):
     with pytest.raises(ValueError, match="unknown features"):
         Scorer("lab-1", model_from_table(sources.model_registry, "lab-1"))
+
+
+def test_a_response_holds_score_factors_and_recommendation(spark):
+    responses = [json.loads(row["response"]) for row in records(score_response(spark, data_folder("sf0.001")))]
+    assert {tuple(response) for response in responses} == {
+        ("model_version", "score", "risk_level", "top_factors", "recommendation")
+    }
+    coupons = [response for response in responses if response["recommendation"]["action"] == "coupon"]
+    assert coupons and all(response["score"] >= 0.7 for response in coupons)
+    assert coupons[0]["recommendation"]["params"] == {"coupon_id": "SAVE10"}
+    lowest = min(responses, key=lambda response: response["score"])
+    assert lowest["recommendation"] == {"action": "none", "params": {}} and len(lowest["top_factors"]) == 3

@@ -75,7 +75,8 @@ def test_current_scores_missing_from_the_sample_history_are_appended(spark):
 def test_an_action_links_to_the_greatest_event_not_after_it(spark):
     history = [row("u", id=number, scored_at=time) for number, time in enumerate([NOON, EARLY, LATE, None])]
     actions = [row("u", scored_at=NOON), row("u", scored_at=None), row("other", scored_at=NOON)]
-    linked = link_to_events(frame(spark, "ai_user_metrics", actions), frame(spark, "ai_scored_event", history), "scored_at")
+    events = frame(spark, "ai_scored_event", history)
+    linked = link_to_events(frame(spark, "ai_user_metrics", actions), events, "scored_at")
     assert tuples(linked, "user_id", "related_event_id") == [("other", None), ("u", None), ("u", 1)]
 
 

@@ -27,6 +27,7 @@ CASES = [
     (ingest.csv_transform_validate, ingest_sql.CSV_TRANSFORM_VALIDATE_SQL),
     (ingest.metrics_csv_load, ingest_sql.METRICS_CSV_LOAD_SQL),
     (ingest.log_ingest, ingest_sql.LOG_INGEST_SQL),
+    (ingest.log_quarantine, ingest_sql.LOG_QUARANTINE_SQL),
     (ingest.log_ingest_report, ingest_sql.LOG_INGEST_REPORT_SQL),
     (ingest.source_quality_report, ingest_sql.SOURCE_QUALITY_REPORT_SQL),
     (features.churn_label, features_sql.CHURN_LABEL_SQL),
@@ -61,6 +62,7 @@ CASES = [
     (promotions.action_audit_trail, promotions_sql.ACTION_AUDIT_TRAIL_SQL),
     (promotions.ab_assign, promotions_sql.AB_ASSIGN_SQL),
     (promotions.ab_readout, promotions_sql.AB_READOUT_SQL),
+    (promotions.ab_significance, promotions_sql.AB_SIGNIFICANCE_SQL),
     (messaging.corpus_embed, messaging_sql.CORPUS_EMBED_SQL),
     (messaging.passage_retrieval, messaging_sql.PASSAGE_RETRIEVAL_SQL),
     (messaging.vector_topk, messaging_sql.VECTOR_TOPK_SQL),

@@ -113,7 +113,8 @@ def test_an_older_score_never_replaces_a_newer_one(spark, tmp_path, run_in_batch
 
 def test_the_coupon_cap_holds_across_batches(spark, tmp_path, run_in_batches):
     def event(number, user, hours=0, day=DAY):
-        return {**PAIR, "id": number, "user_id": user, "feature_date": day, "scored_at": later(hours), "score": Decimal(1)}
+        times = {"feature_date": day, "scored_at": later(hours)}
+        return {**PAIR, "id": number, "user_id": user, "score": Decimal(1), **times}
 
     visits = [{**PAIR, "user_id": user, "kind": "page_view", "detail": "/cancel", "ts": later(-24)} for user in "abc"]
     issued = [{"id": 7, "user_id": "b", "action_type": "coupon", "result": "success", "created_at": later(48)}]

@@ -1,6 +1,7 @@
 """Tables are all or nothing, also when a write is stopped or repeated."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -18,20 +19,22 @@ def rows(spark):
     return lambda *values: small_frame(spark, values, SCHEMA)
 
 
-def test_a_table_exists_from_its_first_write(spark, tmp_path):
+def test_a_table_exists_from_its_first_write(spark, tmp_path, rows):
     table = Table(spark, f"{tmp_path}/odd [name] 100%", SCHEMA)
     with pytest.raises(MissingTableError):
         table.read()
     table.create_if_missing()
-    assert table.exists()
+    assert table.read().isEmpty()
+    table.append(rows(("a", 1, MONDAY)))
+    assert tuples(table.read()) == [("a", 1, MONDAY)]
 
 
 def test_stopped_writes_are_invisible_and_can_be_repeated(spark, tmp_path, rows):
     table = Table(spark, f"{tmp_path}/table", SCHEMA, partition_by="day")
     table.replace(rows(("a", 1, MONDAY)))
-    for write in (table.append, table.replace):
+    for write in (partial(table.append, tag="second"), table.replace):
         with stopped_before_publishing("table"):
-            write(rows(("b", 2, TUESDAY)), "second")
+            write(rows(("b", 2, TUESDAY)))
         assert tuples(table.read()) == [("a", 1, MONDAY)]
     for _ in range(2):
         assert tuples(table.append(rows(("b", 2, TUESDAY)), "second")) == [("b", 2, TUESDAY)]

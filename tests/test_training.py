@@ -93,7 +93,7 @@ def test_converted_trees_score_like_mllib(spark):
 
 def test_trees_learn_where_missing_values_go_and_keep_their_leaves_large(spark):
     values = [None, float("nan"), 1.0, 2.0, 3.0]
-    rows = [{"example_id": n, "x_static": [x, n % 7], "label": int(x not in (1.0, 2.0))} for n, x in enumerate(values * 30)]
+    rows = [{"x_static": [x, n % 7], "label": int(x not in (1.0, 2.0))} for n, x in enumerate(values * 30)]
     examples = frame(spark, "model_examples", rows)
     trees = train_trees(examples, replace(FEW_TREES, max_depth=4))
     assert trees.trees[0][0][:3] == (0, 2.5, False)
@@ -160,10 +160,12 @@ def test_the_resumed_loss_curve_of_the_sample_falls(spark):
 
 
 def test_trees_predict_later_examples_of_the_sample(spark):
-    days = {row["example_id"]: str(row["feature_date"] or "") for row in read_table(data_folder("sf0.01"), "model_examples")}
+    examples = read_table(data_folder("sf0.01"), "model_examples")
+    days = {row["example_id"]: str(row["feature_date"] or "") for row in examples}
     scored = records(queries.gbdt_train(spark, data_folder("sf0.01")))
     assert len(scored) == len(days)
-    assert all(row["in_train"] == (row["label"] is not None and "" < days[row["example_id"]] < "2025-04-28") for row in scored)
+    for row in scored:
+        assert row["in_train"] == (row["label"] is not None and "" < days[row["example_id"]] < "2025-04-28")
     assert area([row for row in scored if days[row["example_id"]] >= "2025-05-05"]) >= 0.78
 
 
@@ -178,7 +180,8 @@ def test_a_search_on_the_sample_meets_the_target(spark):
 
 
 def test_monthly_retraining_predicts_each_month_of_the_sample(spark):
-    known = [row for row in read_table(data_folder("sf0.01"), "model_examples") if None not in (row["label"], row["feature_date"])]
+    examples = read_table(data_folder("sf0.01"), "model_examples")
+    known = [row for row in examples if None not in (row["label"], row["feature_date"])]
     scored = records(queries.monthly_retrain_backtest(spark, data_folder("sf0.01")))
     months = {(row["month_start"], row["n_train"]) for row in scored}
     assert len(months) == 3
