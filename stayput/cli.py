@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayput.evaluation.metrics import DEFAULT_K
-from stayput.features.labels import HORIZON_DAYS, LabelRule
-from stayput.features.store import backfill_late_arrivals, publish_serving
+from stayput.features.labels import HORIZON_DAYS, LabelRule, with_label
+from stayput.features.snapshots import SNAPSHOT_KEY
+from stayput.features.store import backfill_late_arrivals, merge_labels, publish_serving
 from stayput.functions.risk import RiskThresholds
 from stayput.ingest import csv_load, database, logs, privacy
 from stayput.messaging.compose import gather_briefs, write_messages
@@ -109,6 +110,10 @@ _THRESHOLDS = (
     _optional("--medium", RiskThresholds.medium, "the score at which medium risk begins"),
     _optional("--high", RiskThresholds.high, "the score at which high risk begins"),
 )
+_LABELS = (
+    _required("--observed-through", "the last day whose cancellations are known", type=date.fromisoformat),
+    _optional("--horizon", HORIZON_DAYS, "the label horizon in days"),
+)
 _N_TREES = _optional("--trees", TreeSettings.n_trees, "the number of trees")
 _TRAINING = (
     _N_TREES,
@@ -204,8 +209,7 @@ def _encrypt(spark: SparkSession, args: Arguments) -> None:
     _SOURCES,
     _WAREHOUSE,
     _required("--days", "the snapshot days", type=date.fromisoformat, nargs="+"),
-    _required("--observed-through", "the last day whose cancellations are known", type=date.fromisoformat),
-    _optional("--horizon", HORIZON_DAYS, "the label horizon in days"),
+    *_LABELS,
 )
 def _build_features(spark: SparkSession, args: Arguments) -> None:
     """Build or rebuild snapshot days in the feature store."""
@@ -220,6 +224,15 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return backfill_late_arrivals(store, sources.payments, sources.behavior_logs, sources.plan_events, args.since)
 
 
+@_command("mature-labels", _SOURCES, _WAREHOUSE, *_LABELS)
+def _mature_labels(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fill in the stored labels that have become known, without computing the features again."""
+    store, rule = Warehouse(spark, args.warehouse).features, LabelRule(args.observed_through, args.horizon)
+    unlabelled = store.read().where("label IS NULL").select(*SNAPSHOT_KEY)
+    labels = with_label(unlabelled, Sources(spark, args.sources).subscriptions, "feature_date", rule)
+    return merge_labels(store, labels).groupBy("outcome").count()
+
+
 @_command("publish-serving", _WAREHOUSE, _DAY)
 def _publish_serving(spark: SparkSession, args: Arguments) -> None:
     """Publish each pair's latest snapshot for real-time scoring."""

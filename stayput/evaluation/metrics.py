@@ -6,6 +6,7 @@ over those counts are taken within narrow score ranges, so no task sorts a whole
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from stayput.operators.running import running_totals
 
 DEFAULT_K = 10
 SCORE_RANGES = 1024
-# A decimal score of so few digits has too few distinct values to need dividing into ranges.
+# A decimal score of so few digits has too few distinct values for a group's to need dividing into ranges.
 _FEW_DIGITS = 5
 
 
@@ -42,7 +43,7 @@ def accumulate_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``tp`` and ``fp``, the rows scoring at least as high, and ``tp_total`` and ``fp_total``."""
     kind = counts.schema["score"].dataType
     few = isinstance(kind, DecimalType) and kind.precision <= _FEW_DIGITS
-    ranges = [] if few else [f"floor(-score * {SCORE_RANGES})"]
+    ranges = [] if few and by else [f"floor(-score * {SCORE_RANGES})"]
     return running_totals(counts, by, [F.desc("score")], {"tp": "positives", "fp": "negatives"}, ranges)
 
 
@@ -87,12 +88,13 @@ def precision_at(scored: DataFrame, key: Sequence[str], ks: Sequence[int], by: S
     """For each ``k``, the share of positives in the ``k`` highest scores, ties going to the greater ``key``."""
     if min(ks) < 1:
         raise ValueError(f"k must be at least 1, got {min(ks)}")
-    return (
-        top_per_key(scored, by, [F.desc(column) for column in ("score", *key)], max(ks))
-        .withColumn("k", F.explode(F.lit(sorted(set(ks)))))
-        .where("rank <= k")
-        .groupBy(*by, "k")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(label) AS positives"), F.expr("avg(label) AS precision_at_k"))
+    order, sizes = [F.desc(column) for column in ("score", *key)], sorted(set(ks))
+    if by:
+        tops = top_per_key(scored, by, order, max(sizes)).withColumn("k", F.explode(F.lit(sizes))).where("rank <= k")
+    else:
+        tops = reduce(DataFrame.unionByName, [scored.orderBy(order).limit(k).withColumn("k", F.lit(k)) for k in sizes])
+    return tops.groupBy(*by, "k").agg(
+        F.expr("count(*) AS n"), F.expr("sum(label) AS positives"), F.expr("avg(label) AS precision_at_k")
     )
 
 

@@ -68,7 +68,7 @@ def decile_table(outcomes: DataFrame) -> DataFrame:
         outcomes.select(*_VERSION, "id", "score", "label"),
         _VERSION,
         [F.desc("id")],
-        {"rank": "1L"},
+        {"rank": "1"},
         blocks=["-score", f"-shiftright(id, {ID_BLOCK_BITS})"],
     )
     deciles = ranked.groupBy(*_VERSION, F.expr("int(10 * (rank - 1) DIV rank_total + 1) AS decile")).agg(

@@ -45,7 +45,8 @@ def _count(name: str, measure: str, window: int) -> Feature:
 
 
 def _money(name: str, measure: str, window: int) -> Feature:
-    return _count(name, measure, window)._replace(type="decimal(28,2)")
+    total = f"CAST(coalesce({_sum(measure, window)}, 0) AS decimal(28,2))"
+    return Feature(f"{name}_{window}d", "decimal(28,2)", window, (measure,), total)
 
 
 def _flag(name: str, measure: str, window: int) -> Feature:
@@ -172,7 +173,7 @@ def build_snapshots(
         .groupBy(*SNAPSHOT_KEY)
         .agg(
             F.expr("max(until) AS until"),
-            *[F.expr(f"CAST({feature.aggregate} AS {feature.type}) AS {feature.name}") for feature in features],
+            *[F.expr(f"{feature.aggregate} AS {feature.name}") for feature in features],
         )
         .where("until > feature_date")
         .select(*SNAPSHOT_KEY, rule.label("feature_date", F.col("until")).alias("label"), *names_of(features))

@@ -2,9 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayput.session import checkpointed
+
 # Unique ids that agree in all but this many low bits number about a million, which suits one task.
 ID_BLOCK_BITS = 20
 
@@ -18,16 +22,21 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each ``name: expression`` in ``sums``, the columns ``name`` and ``name_total``.
 
-    ``name`` sums the expression over the group's rows up to and including the current one in ``order``;
-    ``name_total`` sums it over the whole group.
+    ``name`` sums the expression, a whole number, over the group's rows up to and including the current one
+    in ``order``; ``name_total`` sums it over the whole group.
+
+    ``blocks`` are SQL expressions that cut a group into consecutive stretches, coarsest first; rows are
+    ordered by them before ``order``. Each stretch is summed in a window of its own, behind one extra row
+    that carries the sum of all earlier stretches. A task thus sees one stretch, never the group.
 
-    ``blocks`` are SQL expressions that cut a group into consecutive stretches, coarsest first; sorting
-    by them must agree with ``order``. Each stretch is summed in a window of its own, behind one extra
-    row that carries the sum of all earlier stretches. A task thus sees one stretch, never the group.
+    Without ``keys`` the whole table is the group. The first block must then be a number with at most some
+    thousand values, since one sum for each is collected.
     """
+    if not keys and not blocks:
+        raise ValueError("a running total over a whole table needs blocks, or it would run in one task")
     stretch = {f"_block{level}": F.expr(block) for level, block in enumerate(blocks)}
-    values = {name: F.expr(value) for name, value in sums.items()}
-    prepared = rows.withColumns({**stretch, **values})
+    values = {name: F.expr(f"coalesce(bigint({value}), 0)") for name, value in sums.items()}
+    prepared = (rows if keys else checkpointed(rows)).withColumns({**stretch, **values})
     return _accumulate(prepared, list(keys), list(stretch), order, list(sums)).drop(*stretch)
 
 
@@ -36,26 +45,37 @@ def _accumulate(
 ) -> DataFrame:
     """Replace the ``names`` columns by their running totals and add the group totals."""
     stretch = Window.partitionBy(*keys, *blocks)
+    so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if not blocks:
-        so_far = stretch.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {f"{name}_total": F.sum(name).over(stretch) for name in names}
-        return rows.withColumns({**totals, **{name: F.sum(name).over(so_far) for name in names}})
+        return rows.withColumns({**totals, **{name: F.sum(name).over(so_far.orderBy(*order)) for name in names}})
 
-    sizes = rows.groupBy(*keys, *blocks).agg(
-        *[F.sum(name).alias(alias) for name in names for alias in (name, f"_own_{name}")]
-    )
-    carries = _accumulate(sizes, keys, blocks[:-1], blocks[-1:], names).select(
-        *keys,
-        *blocks,
-        *[F.expr(f"{name} - coalesce(_own_{name}, 0) AS {name}") for name in names],
-        *[f"{name}_total" for name in names],
-        F.lit(True).alias("_carry"),
-    )
-    so_far = stretch.orderBy(F.desc("_carry"), *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = rows.groupBy(*keys, *blocks).agg(*[F.sum(name).alias(name) for name in names])
+    whole_table = not keys and len(blocks) == 1
+    carries = _table_carries(sizes, blocks[0], names) if whole_table else _group_carries(sizes, keys, blocks, names)
+    so_far = so_far.orderBy(F.desc("_carry"), *order)
     totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in names}
     return (
-        rows.unionByName(carries, allowMissingColumns=True)
+        rows.unionByName(carries.withColumn("_carry", F.lit(True)), allowMissingColumns=True)
         .withColumns({**totals, **{name: F.sum(name).over(so_far) for name in names}})
         .where("_carry IS NULL")
         .drop("_carry")
     )
+
+
+def _group_carries(sizes: DataFrame, keys: list[str], blocks: list[str], names: list[str]) -> DataFrame:
+    """For each stretch, the sums before it and those of its group: the same problem, one level up."""
+    with_own = sizes.withColumns({f"_own_{name}": F.col(name) for name in names})
+    return _accumulate(with_own, keys, blocks[:-1], blocks[-1:], names).selectExpr(
+        *keys, *blocks, *[f"{name} - _own_{name} AS {name}" for name in names], *[f"{name}_total" for name in names]
+    )
+
+
+def _table_carries(sizes: DataFrame, block: str, names: list[str]) -> DataFrame:
+    """The same for the few coarsest stretches of a whole table."""
+    stretches = sizes.toArrow().sort_by(block, null_placement="at_start")
+    carries = {block: stretches[block]}
+    for name in names:
+        carries[name] = pc.subtract(pc.cumulative_sum(stretches[name]), stretches[name])
+        carries[f"{name}_total"] = pa.repeat(pc.sum(stretches[name]), len(stretches))
+    return sizes.sparkSession.createDataFrame(pa.table(carries))

@@ -56,7 +56,7 @@ def cap_violations(action_log: DataFrame) -> DataFrame:
     blocks = ["floor(unix_seconds(created_at) / 60)", f"struct(created_at, shiftright(id, {ID_BLOCK_BITS}))"]
     suspects = checkpointed(lookup(issues, offended, USER_MONTH, "inner"))
     return (
-        running_totals(suspects, USER_MONTH, ["id"], {"issue_no": "1L"}, blocks)
+        running_totals(suspects, USER_MONTH, ["id"], {"issue_no": "1"}, blocks)
         .where("issue_no > 1")
         .selectExpr("id", *USER_MONTH, "int(issue_no) AS issue_no", "first_id")
     )

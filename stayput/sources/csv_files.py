@@ -31,7 +31,7 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     odd = """(octet_length(body) - octet_length(replace(body, '"'))) % 2"""
     cut = f"({odd} = 1 OR turns % 2 = 1) AND turns <= turns_total - turns_total % 2"
-    lines = read_lines(spark, path, running_sums={"turns": f"bigint({odd})"})
+    lines = read_lines(spark, path, running_sums={"turns": odd})
     lines = checkpointed(lines.selectExpr("file_name", "line_no", "body", f"IF({cut}, (turns + 1) DIV 2, NULL) AS cut"))
     rejoined = (
         lines.where("cut IS NOT NULL")

@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, path: str, running_sums: Mapping[str, str] |
             "monotonically_increasing_id() AS position",
         )
     )
-    sums = {"line_no": "1L", **(running_sums or {})}
+    sums = {"line_no": "1", **(running_sums or {})}
     numbered = running_totals(lines, ["file_name"], ["position"], sums, blocks=["split"])
     return numbered.drop("entry", "split", "position", "line_no_total")
 

@@ -88,8 +88,9 @@ class _CommitFolder:
 
     def _write(self, rows: DataFrame, kind: str, tag: str = "", rebalance: bool = True) -> Commit:
         """Write the table's columns of ``rows``, cast to its types, as a commit that is not yet published."""
-        commit = self._next_commit(kind, tag)
-        rows = rows.selectExpr(*[f"CAST(`{name}` AS {type_}) AS `{name}`" for name, type_ in self._types.items()])
+        commit, rows = self._next_commit(kind, tag), rows.select(self.columns)
+        misfits = [name for name, given in rows.dtypes if given != self._types[name]]
+        rows = rows.withColumns({name: F.col(name).cast(self._types[name]) for name in misfits})
         if self.partition_by and rebalance:
             # Rebalancing gives each partition a few full-sized files and splits the large ones over tasks.
             rows = rows.hint("rebalance", self.partition_by)

@@ -53,6 +53,18 @@ def test_score_and_promote_with_other_thresholds(spark, tmp_path):
     assert warehouse.outbox.read().count() + warehouse.rejected_messages.read().count() == n_issued
 
 
+def test_a_day_is_built_matured_checked_for_late_rows_and_served(spark, tmp_path):
+    folders, warehouse = {"sources": data_folder("sf0.001"), "warehouse": tmp_path}, Warehouse(spark, str(tmp_path))
+    run("build-features", **folders, days="2025-05-01", observed_through="2025-05-20", horizon=30)
+    assert set(tuples(warehouse.features.read(), "label")) == {(None,)}
+    run("mature-labels", **folders, observed_through="2025-06-30", horizon=30)
+    assert set(tuples(warehouse.features.read(), "label")) == {(0,), (1,)}
+    run("backfill", **folders, since="2025-04-01")
+    assert len(warehouse.features.commits()) == 2
+    run("publish-serving", warehouse=tmp_path, day="2025-05-03")
+    assert set(tuples(warehouse.serving.read(), "age_days")) == {(2,)}
+
+
 def test_the_batch_run_picks_up_what_the_stream_left(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     with (tmp_path / "raw" / "made-up.jsonl").open("w") as file:

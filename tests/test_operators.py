@@ -24,13 +24,22 @@ def skewed(spark):
     return spark.range(0, 30_000, numPartitions=5).selectExpr("id", key, "pmod(hash(id), 7) AS value")
 
 
-@pytest.mark.parametrize("blocks", [[], ["id DIV 1000"], ["id DIV 5000", "id DIV 70"]])
-def test_running_totals_equal_a_plain_window(skewed, blocks):
-    group = Window.partitionBy("key")
+@pytest.mark.parametrize(
+    ("keys", "blocks"),
+    [
+        (["key"], []),
+        (["key"], ["id DIV 1000"]),
+        (["key"], ["id DIV 5000", "id DIV 70"]),
+        ([], ["id DIV 1000"]),
+        ([], ["id DIV 5000", "id DIV 70"]),
+    ],
+)
+def test_running_totals_equal_a_plain_window(skewed, keys, blocks):
+    group = Window.partitionBy(*keys)
     expected = skewed.select(
         "*", F.sum("value").over(group.orderBy("id")).alias("sum"), F.sum("value").over(group).alias("sum_total")
     )
-    assert_same(running_totals(skewed, ["key"], ["id"], {"sum": "value"}, blocks), expected)
+    assert_same(running_totals(skewed, keys, ["id"], {"sum": "value"}, blocks), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
