@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayput.evaluation.metrics import DEFAULT_K
+from stayput.features.corrections import backfill_late_arrivals, merge_labels
 from stayput.features.labels import HORIZON_DAYS, LabelRule, with_label
 from stayput.features.snapshots import SNAPSHOT_KEY
-from stayput.features.store import backfill_late_arrivals, merge_labels, publish_serving
+from stayput.features.store import publish_serving
 from stayput.functions.risk import RiskThresholds
 from stayput.ingest import csv_load, database, logs, privacy
 from stayput.messaging.compose import gather_briefs, write_messages

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayput.evaluation.metrics import accumulate_counts, areas_from_counts, areas_under_curves
-from stayput.session import checkpointed
+from stayput.evaluation.metrics import areas_from_counts, areas_under_curves
+from stayput.session import materialized
 
 QUANTILE_ACCURACY = 10_000
 
@@ -18,7 +18,7 @@ def estimate_areas(scored: DataFrame, roc_error: float = 0.005, pr_error: float
     most that the unknown order within bins could change either area. If that is too much, because the
     scores crowd into a few bins, the exact areas are computed instead.
     """
-    bins = checkpointed(
+    bins = (
         scored.groupBy(F.expr("CAST(score AS decimal(5,4)) AS bin"))
         .agg(
             F.expr("count_if(label = 1) AS positives"),
@@ -27,20 +27,15 @@ def estimate_areas(scored: DataFrame, roc_error: float = 0.005, pr_error: float
         )
         .withColumnRenamed("bin", "score")
     )
-    best_precision = "tp / (tp + fp - negatives)"
-    worst_precision = "(tp - positives + 1) / (tp - positives + 1 + fp)"
-    roc_doubt, pr_doubt = (
-        accumulate_counts(bins)
-        .where("mixed AND positives > 0")
-        .selectExpr(
-            "coalesce(sum(positives / tp_total * try_divide(negatives, fp_total)) / 2, 0)",
-            f"coalesce(sum(positives / tp_total * ({best_precision} - {worst_precision})), 0)",
-        )
-        .first()
-    )
-    if roc_doubt <= roc_error and pr_doubt <= pr_error:
-        return areas_from_counts(bins)
-    return areas_under_curves(scored)
+
+    def within(error: float, doubt: str) -> str:
+        return f"coalesce(sum(IF(mixed AND positives > 0, positives / tp_total * ({doubt}), 0)), 0) <= {error}"
+
+    # A positive's precision is highest if it precedes its bin's negatives, and lowest if it follows them all.
+    precision_range = "tp / (tp + fp - negatives) - (tp - positives + 1) / (tp - positives + 1 + fp)"
+    certain = f"{within(roc_error, 'try_divide(negatives, fp_total) / 2')} AND {within(pr_error, precision_range)}"
+    estimate = materialized(areas_from_counts(bins, extra=[F.expr(f"{certain} AS certain")]))
+    return estimate.drop("certain") if estimate.first().certain else areas_under_curves(scored)
 
 
 def estimate_quantiles(scored: DataFrame, quantiles: Sequence[float]) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -69,8 +69,8 @@ def areas_under_curves(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return areas_from_counts(count_by_score(scored, by), by)
 
 
-def areas_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`areas_under_curves` of rows that :func:`count_by_score` has counted."""
+def areas_from_counts(counts: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """:func:`areas_under_curves` of rows that :func:`count_by_score` has counted, and ``extra`` aggregates."""
     pairings = "double(sum(positives)) * sum(negatives)"
     return (
         accumulate_counts(counts, by)
@@ -80,6 +80,7 @@ def areas_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("coalesce(sum(positives), 0) AS positives"),
             F.expr(f"try_divide(sum(negatives * (tp - positives / 2)), {pairings}) AS roc_auc"),
             F.expr("try_divide(sum(positives * (tp / (tp + fp))), sum(positives)) AS pr_auc"),
+            *extra,
         )
     )
 
@@ -99,7 +100,7 @@ def precision_at(scored: DataFrame, key: Sequence[str], ks: Sequence[int], by: S
 
 
 def ranking_metrics(scored: DataFrame, key: Sequence[str], by: Sequence[str] = (), k: int = DEFAULT_K) -> DataFrame:
-    """:func:`areas_under_curves` and ``precision_at_k``. ``scored`` is read twice; checkpoint it if costly."""
+    """:func:`areas_under_curves` and ``precision_at_k``. ``scored`` is read twice; materialize it if costly."""
     areas = areas_under_curves(scored, by)
     top = precision_at(scored, key, [k], by).select(*by, "precision_at_k")
     names = ("n", "positives", "roc_auc", "pr_auc", "precision_at_k")

@@ -7,7 +7,7 @@ from stayput import settings
 from stayput.evaluation import metrics, monitoring, thresholds
 from stayput.evaluation.outcomes import SCORING_KEY, final_scores, outcomes_of, warnings_before_cancellation
 from stayput.features.labels import LabelRule
-from stayput.session import checkpointed
+from stayput.session import materialized
 from stayput.sources.catalog import Sources
 
 LIST_SIZES = (10, 100, 1000)
@@ -93,4 +93,4 @@ def _labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _ranking_metrics(outcomes: DataFrame, group: str) -> DataFrame:
     by = ["model_version", group]
-    return metrics.ranking_metrics(checkpointed(outcomes.select(*by, "id", "score", "label")), ["id"], by)
+    return metrics.ranking_metrics(materialized(outcomes.select(*by, "id", "score", "label")), ["id"], by)

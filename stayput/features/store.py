@@ -1,29 +1,14 @@
-"""The dated feature store, the serving table made from it, and the jobs that keep them right."""
+"""The dated feature store, and the serving table made from it."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayput.features.events import payment_measures, signal_measures
 from stayput.features.labels import LabelRule
-from stayput.features.snapshots import (
-    BEHAVIOR_FEATURES,
-    LONG_WINDOW,
-    MODEL_FEATURES,
-    PAYMENT_FEATURES,
-    SEQUENCE,
-    SHORT_WINDOW,
-    SNAPSHOT_KEY,
-    Feature,
-    build_snapshots,
-    names_of,
-    snapshots_of,
-)
-from stayput.functions.dates import among_days, utc_day
+from stayput.features.snapshots import MODEL_FEATURES, SNAPSHOT_KEY, Feature, snapshots_of
 from stayput.operators.ranking import first_per_key
-from stayput.session import checkpointed
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.sources.tables import DatedTable, Table
@@ -47,7 +32,7 @@ class FeatureStore(DatedTable):
         wanted = set(days) - set(self.days())
         if self.exists():
             unlabelled = self.read(min(days), rule.last_labelled_day).where("label IS NULL")
-            wanted |= set(days) & set(_days_of(unlabelled))
+            wanted |= set(days) & set(days_of(unlabelled))
         if wanted:
             self.build(sources, sorted(wanted), rule)
 
@@ -63,97 +48,8 @@ def publish_serving(store: FeatureStore, serving: Table, as_of: date) -> None:
     serving.replace(latest.withColumn("age_days", F.datediff(F.lit(as_of), "feature_date")))
 
 
-def merge_labels(store: FeatureStore, labels: DataFrame) -> DataFrame:
-    """Fill in stored labels that have become known, and add rows the store lacks.
-
-    A known label never changes, and days without a change are not rewritten. ``labels`` may carry
-    features for the added rows. Returns the merged labels with the ``outcome`` of each.
-    """
-    key, stored = list(SNAPSHOT_KEY), store.read()
-    merged = checkpointed(
-        stored.selectExpr(*key, "label AS stored_label", "true AS stored")
-        .join(labels, key, "full")
-        .withColumns(
-            {
-                "outcome": F.expr(
-                    """CASE WHEN stored IS NULL THEN 'inserted'
-                            WHEN stored_label IS NULL AND label IS NOT NULL THEN 'matured'
-                            ELSE 'kept' END"""
-                ),
-                "label": F.coalesce("stored_label", "label"),
-            }
-        )
-    )
-    days = _days_of(merged.where("outcome <> 'kept'"))
-    if days:
-        changed = among_days("feature_date", days)
-        relabelled = stored.where(changed).drop("label").join(merged.where(changed).select(*key, "label"), key)
-        inserted = merged.where("outcome = 'inserted'").select(labels.columns)
-        store.replace_days(relabelled.unionByName(inserted, allowMissingColumns=True), days)
-    return merged.select(*key, "label", "outcome")
-
-
-def backfill_late_arrivals(
-    store: FeatureStore,
-    payments: DataFrame,
-    logs: DataFrame,
-    plan_events: DataFrame | None = None,
-    received_since: datetime | None = None,
-) -> DataFrame:
-    """Correct the stored rows whose window holds payments or signals that arrived after the snapshot.
-
-    The features of those rows are computed afresh rather than adjusted, so a second run finds nothing to
-    change and writes nothing. ``received_since`` narrows the search to recent arrivals. ``plan_events``
-    is needed only if the store holds sequences. Returns the affected rows as now stored, with
-    ``late_payments`` and ``late_signals``.
-    """
-    key, stored, days = list(SNAPSHOT_KEY), store.read(), store.days()
-    if not days:
-        raise ValueError("the store has no snapshots to correct")
-    delayed = utc_day("received_at") > utc_day("ts")
-    if received_since is not None:
-        delayed &= F.col("received_at") >= received_since
-    span = days[0] - timedelta(days=LONG_WINDOW), days[-1]
-    late_payments = _missed(payment_measures(payments.where(delayed), *span), LONG_WINDOW, "payment")
-    late_signals = _missed(signal_measures(logs.where(delayed), *span), SHORT_WINDOW, "signal")
-    late = checkpointed(
-        late_payments.unionByName(late_signals, allowMissingColumns=True)
-        .where(among_days("feature_date", days))
-        .groupBy(*key)
-        .agg(F.expr("count(payment) AS late_payments"), F.expr("count(signal) AS late_signals"))
-    )
-    days = _days_of(late)
-    if days:
-        features = [one for one in store.features if one in (*PAYMENT_FEATURES, *BEHAVIOR_FEATURES, SEQUENCE)]
-        one_day_periods = late.selectExpr(*PAIR, "feature_date AS sbsc_start_dt", "feature_date + 1 AS sbsc_end_dt")
-        fresh = build_snapshots(
-            one_day_periods, days, LabelRule(max(days)), features, payments=payments, plan_events=plan_events, logs=logs
-        )
-        _correct(store, stored.where(among_days("feature_date", days)), fresh, names_of(features))
-    return late.join(store.read(), key)
-
-
-def _missed(events: DataFrame, window: int, flag: str) -> DataFrame:
-    """One flagged row per event and day whose window holds it but which began before it arrived."""
-    return events.withColumn("arrival", utc_day("received_at")).selectExpr(
-        *PAIR, f"true AS {flag}", f"explode(sequence(day + 1, least(arrival, day + {window}))) AS feature_date"
-    )
-
-
-def _correct(store: FeatureStore, stored: DataFrame, fresh: DataFrame, names: list[str]) -> None:
-    """Put the ``names`` columns of ``fresh`` into the stored rows, rewriting only the days that differ."""
-    merged = checkpointed(
-        stored.join(fresh.select(*SNAPSHOT_KEY, F.struct(*names).alias("fresh")), list(SNAPSHOT_KEY), "left")
-        .withColumn("differs", F.col("fresh") != F.struct(*names))
-        .withColumns({name: F.expr(f"IF(differs, fresh.{name}, {name})") for name in names})
-        .drop("fresh")
-    )
-    days = _days_of(merged.where("differs"))
-    if days:
-        store.replace_days(merged.where(among_days("feature_date", days)), days)
-
-
-def _days_of(rows: DataFrame) -> list[date]:
+def days_of(rows: DataFrame) -> list[date]:
+    """The snapshot days that occur in some rows."""
     return sorted(row.feature_date for row in rows.select("feature_date").distinct().collect())
 
 

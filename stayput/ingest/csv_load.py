@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stayput.functions.dates import parse_database_time
 from stayput.operators.constraints import ConstraintError
 from stayput.operators.lookup import lookup
-from stayput.session import checkpointed
+from stayput.session import materialized
 from stayput.sources.csv_files import read_csv
 from stayput.sources.jdbc import JdbcTable
 from stayput.sources.schemas import PAIR
@@ -64,8 +64,9 @@ def load_score_files(
     """
     _require_table(target)
     extracted = read_csv(spark, path, SCORE_COLUMNS)
-    records = checkpointed(type_score_records(extracted.transform(transform), load_time))
-    report = checkpointed(check_files(records, target.read()))
+    records = materialized(type_score_records(extracted.transform(transform), load_time))
+    current = target.read_by_uuid("user_id") if isinstance(target, JdbcTable) else target.read()
+    report = materialized(check_files(records, current))
     loadable = report.where("reason IS NULL").select("file_name")
     target.append(lookup(records, loadable, ["file_name"], "left_semi").select(*SCORE_COLUMNS))
     return report
@@ -149,7 +150,7 @@ def _bad_header(columns: Sequence[str]) -> Column:
 
 
 def _parse_score(text: str) -> Column:
-    # The size is judged as a double first: rounding "1e-999999999" as a decimal would take hours.
+    # The size is checked as a double first: rounding "1e-999999999" as a decimal would stall the task.
     size = f"abs(try_cast({text} AS double))"
     number = f"CASE WHEN {size} < 1e-5 THEN 0 WHEN {size} < 10 THEN try_cast({text} AS decimal(5,4)) END"
     return F.when(F.col(text).rlike(_NUMERAL), F.expr(f"CAST({number} AS decimal(5,4))"))

@@ -11,7 +11,7 @@ from stayput.messaging.passages import Encoder, lexical_encoder
 from stayput.messaging.retrieval import latest_searches, retrieve_passages
 from stayput.operators.lookup import lookup
 from stayput.reports.dashboard import main_reasons
-from stayput.session import checkpointed, concurrently
+from stayput.session import concurrently, materialized
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.sources.tables import Table
@@ -40,7 +40,7 @@ def gather_briefs(
     """
     pair, passage_key = list(PAIR), ["doc_id", "passage_no"]
     searches = latest_searches(sources.behavior_logs).join(actions, pair, "left_semi")
-    best = checkpointed(retrieve_passages(searches, passages, 1, encoder).select(*pair, *passage_key))
+    best = materialized(retrieve_passages(searches, passages, 1, encoder).select(*pair, *passage_key))
     names = sources.subscriptions.groupBy(pair).agg(F.expr("max_by(holder_name, sbsc_id) AS name"))
     offers = actions.selectExpr(*pair, "rule_id", "coupon_id AS coupon")
     return (
@@ -72,7 +72,7 @@ def write_messages(
     Repeating a run, with the same ``run_time``, appends nothing.
     """
     tag = f"run-{run_time.timestamp()}"
-    messages = checkpointed(writer(briefs).withColumn("verdict", guardrails.verdict()).select(outbox.columns))
+    messages = materialized(writer(briefs).withColumn("verdict", guardrails.verdict()).select(outbox.columns))
     sent, set_aside = concurrently(
         briefs.sparkSession,
         [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stayput.messaging.retrieval import TOP_K, nearest_documents
 from stayput.operators import similarity
 from stayput.operators.nearest import nearest, with_direction
-from stayput.session import checkpointed
+from stayput.session import materialized
 from stayput.sources.files import Folder
 
 # Bounds the centres that every executor holds: 8 MB for vectors of 64 numbers.
@@ -68,7 +68,7 @@ class VectorIndex:
         # Even the smallest cells must together hold k documents, or a question could come up short.
         enough = int(np.searchsorted(np.sort(self.sizes).cumsum(), k)) + 1
         cells = _nearest_cells(self.centres, max(self.probes, enough))
-        visits = checkpointed(with_direction(questions).withColumn("cells", cells))
+        visits = materialized(with_direction(questions).withColumn("cells", cells))
         visits = visits.selectExpr("question_id", "embedding", "explode(cells) AS cell")
         return nearest(visits, self.documents, k, ["question_id"], ["doc_id"], within=["cell"])
 
@@ -85,7 +85,7 @@ def _learn_centres(documents: DataFrame, seed: int) -> np.ndarray:
     else:
         sample = documents.sample(min(1.0, TRAINING_ROWS_PER_CELL * n_cells / n_documents), seed)
         clustering = KMeans(k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=seed)
-        vectors = checkpointed(sample.select(array_to_vector(F.col("embedding")).alias("features")))
+        vectors = materialized(sample.select(array_to_vector(F.col("embedding")).alias("features")))
         centres = np.array(clustering.fit(vectors).clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
@@ -105,7 +105,7 @@ def _probes_needed(questions: DataFrame, filed: DataFrame, centres: Broadcast, r
     """The number of nearest cells that hold the share ``recall`` of some questions' true neighbours."""
     if len(centres.value) < 2:
         return 1
-    sample = checkpointed(questions.orderBy(F.xxhash64("question_id")).limit(CALIBRATION_QUESTIONS))
+    sample = materialized(questions.orderBy(F.xxhash64("question_id")).limit(CALIBRATION_QUESTIONS))
     neighbours = (
         nearest_documents(sample, filed)
         .join(filed.select("doc_id", "cell"), "doc_id")

@@ -11,7 +11,7 @@ from stayput.functions.risk import RiskThresholds, risk_level
 from stayput.models.cells import PROBABILITY_CLIP
 from stayput.models.ensemble import Ensemble
 from stayput.models.examples import labelled
-from stayput.session import checkpointed
+from stayput.session import materialized
 
 
 class Model(Protocol):
@@ -23,7 +23,7 @@ class Model(Protocol):
 def evaluate(model: Model, examples: DataFrame, key: Sequence[str], k: int = DEFAULT_K) -> DataFrame:
     """One row of ranking metrics on the labelled examples. Ties in the top ``k`` go to the greater ``key``."""
     scored = rounded(model.transform(labelled(examples))).select(*key, "score", "label")
-    return ranking_metrics(checkpointed(scored), key, k=k)
+    return ranking_metrics(materialized(scored), key, k=k)
 
 
 def rounded(scored: DataFrame) -> DataFrame:

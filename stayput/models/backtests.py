@@ -16,7 +16,7 @@ from stayput.models.assessment import Model, rounded, score_side_by_side, score_
 from stayput.models.boosting import TreeSettings, TreeTrainer, train_trees
 from stayput.models.ensemble import Ensemble
 from stayput.models.examples import labelled, with_static_input
-from stayput.session import checkpointed, concurrently
+from stayput.session import concurrently, materialized
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def compare_by_month(snapshots: DataFrame, models: Mapping[str, Ensemble]) -> Da
     """Ranking metrics per model version and month, all versions measured on the same labelled snapshots."""
     applied = {version: OnFeatures(model, model.trees.feature_names) for version, model in models.items()}
     scored = rounded(score_versions(labelled(snapshots), applied, [*SNAPSHOT_KEY, "label"]))
-    monthly = checkpointed(scored).withColumn("month_start", F.trunc("feature_date", "month"))
+    monthly = materialized(scored).withColumn("month_start", F.trunc("feature_date", "month"))
     return ranking_metrics(monthly, SNAPSHOT_KEY, ["model_version", "month_start"])
 
 
@@ -62,7 +62,7 @@ def compare_feature_sets(
 
     Returns the scored rows, with one column named after each set, and each set's ROC-AUC and average precision.
     """
-    snapshots = checkpointed(snapshots)
+    snapshots = materialized(snapshots)
 
     def train(names: Sequence[str]) -> OnFeatures:
         training = with_static_input(snapshots.where("split = 'train'"), names)
@@ -70,6 +70,6 @@ def compare_feature_sets(
 
     models = concurrently(snapshots.sparkSession, [partial(train, names) for names in feature_sets.values()])
     scored = score_side_by_side(snapshots.where("split <> 'train'"), dict(zip(feature_sets, models)))
-    scored = checkpointed(scored.select(*SNAPSHOT_KEY, "label", *feature_sets))
+    scored = materialized(scored.select(*SNAPSHOT_KEY, "label", *feature_sets))
     stacked = scored.unpivot("label", list(feature_sets), "feature_set", "score")
     return scored, areas_under_curves(rounded(stacked), ["feature_set"])

@@ -21,7 +21,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     keys (at most ``1 / HOT_SHARE`` keys) are repeated. Adaptive execution cannot do this by itself when
     the dimension comes straight from an aggregation on the join key, as it mostly does here.
 
-    Finding the hot keys reads the facts' key columns once more, so checkpoint facts that are costly.
+    Finding the hot keys reads the facts' key columns once more, so materialize facts that are costly.
     Which keys are taken for hot affects the balance only, never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):

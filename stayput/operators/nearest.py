@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from stayput.operators import similarity
 from stayput.operators.lookup import lookup
 from stayput.operators.ranking import top_per_key
-from stayput.session import checkpointed
+from stayput.session import materialized
 
 # The arithmetic travels inside each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(similarity)
@@ -43,7 +43,7 @@ def nearest(
 
     The queries and the items of a group are each cut into slices. A task multiplies one slice of either as
     matrices, a tile, and keeps only ``k`` matches per query. No row is ever made per query and item, and a
-    task's memory is bounded however large a group is. Both sides are read twice, so checkpoint costly ones.
+    task's memory is bounded however large a group is. Both sides are read twice, so materialize costly ones.
     """
     cuts = (
         queries.selectExpr(*within, "true AS is_query")
@@ -55,7 +55,7 @@ def nearest(
         )
     )
     if within:
-        cuts = checkpointed(cuts.where("query_cuts > 0 AND item_cuts > 0"))
+        cuts = materialized(cuts.where("query_cuts > 0 AND item_cuts > 0"))
         queries, items = (lookup(side, cuts, within, "inner") for side in (queries, items))
     else:
         constants = {name: F.lit(max(count, 1)) for name, count in cuts.first().asDict().items()}

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayput.session import checkpointed
+from stayput.session import materialized
 
 # Unique ids that agree in all but this many low bits number about a million, which suits one task.
 ID_BLOCK_BITS = 20
@@ -36,7 +36,7 @@ def running_totals(
         raise ValueError("a running total over a whole table needs blocks, or it would run in one task")
     stretch = {f"_block{level}": F.expr(block) for level, block in enumerate(blocks)}
     values = {name: F.expr(f"coalesce(bigint({value}), 0)") for name, value in sums.items()}
-    prepared = (rows if keys else checkpointed(rows)).withColumns({**stretch, **values})
+    prepared = (rows if keys else materialized(rows)).withColumns({**stretch, **values})
     return _accumulate(prepared, list(keys), list(stretch), order, list(sums)).drop(*stretch)
 
 

@@ -10,7 +10,7 @@ from stayput.functions.dates import during_days, month_start
 from stayput.promotions.coupons import apply_monthly_cap
 from stayput.promotions.rules import recommend, with_cancel_visits
 from stayput.records.actions import action_payload
-from stayput.session import checkpointed
+from stayput.session import materialized
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.sources.tables import SerialTable
@@ -34,7 +34,7 @@ def decide_actions(
     month = month_start(run_time.astimezone(timezone.utc).date())
     this_month = action_log.where(during_days("created_at", month, month_start(month, 1) - timedelta(days=1)))
     this_run = action_log.where((F.col("created_at") == run_time) & (F.col("result") == "success"))
-    matched = checkpointed(
+    matched = materialized(
         recommend(pairs, rules, rule_set)
         .where("rule_id IS NOT NULL")
         .withColumn("payload", action_payload({name: F.col(name) for name in ("coupon_id", "rule_id")}))
@@ -56,7 +56,7 @@ def run_promotions(
 ) -> DataFrame:
     """Decide the actions, link each to its pair's last scored event, log the issued ones and return them all."""
     links = history.groupBy(*PAIR).agg(F.expr("max(id) AS related_event_id"))
-    actions = checkpointed(decide_actions(pairs, rules, log.read(), run_time, rule_set).join(links, list(PAIR), "left"))
+    actions = materialized(decide_actions(pairs, rules, log.read(), run_time, rule_set).join(links, list(PAIR), "left"))
     issued = actions.where("outcome = 'issued' AND NOT logged")
     log.append_with_ids(issued.withColumns({"result": F.lit("success"), "created_at": F.lit(run_time)}))
     return actions.drop("payload", "logged")

@@ -13,7 +13,7 @@ from stayput.plans.end_to_end import run_end_to_end
 from stayput.plans.promotion import decide_actions, eligible_pairs, run_promotions
 from stayput.plans.refresh import refresh_model
 from stayput.plans.scoring import Scorer, run_scoring, score_documents, snapshots_on
-from stayput.session import checkpointed, concurrently
+from stayput.session import concurrently, materialized
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.warehouse import Warehouse
@@ -66,7 +66,7 @@ def message_generation(spark: SparkSession, sf_dir: str) -> DataFrame:
     def issued_actions() -> DataFrame:
         pairs = eligible_pairs(sources.current_scores, sources, settings.RUN_TIME)
         actions = decide_actions(pairs, sources.promo_rules, sources.action_log, settings.RUN_TIME)
-        return checkpointed(actions.where("outcome = 'issued'"))
+        return materialized(actions.where("outcome = 'issued'"))
 
     jobs = [issued_actions, lambda: embed_corpus(sources.help_docs, warehouse.passages)]
     issued, passages = concurrently(spark, jobs)

@@ -14,7 +14,7 @@ from stayput.models.examples import with_static_input
 from stayput.models.explain import score_and_explain
 from stayput.promotions.rules import VISITS, recommend
 from stayput.records.scores import append_events, upsert_scores
-from stayput.session import checkpointed, concurrently
+from stayput.session import concurrently, materialized
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.warehouse import Warehouse
@@ -59,7 +59,7 @@ def snapshots_on(sources: Sources, day: date) -> DataFrame:
 
 def run_scoring(snapshots: DataFrame, scorer: Scorer, warehouse: Warehouse, day: date, run_time: datetime) -> DataFrame:
     """Score the snapshots of ``day``, upsert the current scores, append to the history and return the scores."""
-    scores = checkpointed(scorer.score(snapshots).withColumn("scored_at", F.lit(run_time)))
+    scores = materialized(scorer.score(snapshots).withColumn("scored_at", F.lit(run_time)))
     concurrently(
         warehouse.spark,
         [

@@ -11,7 +11,7 @@ from stayput.functions.dates import utc_day, utc_month
 from stayput.functions.json_values import json_string_at
 from stayput.operators.lookup import lookup
 from stayput.operators.running import ID_BLOCK_BITS, running_totals
-from stayput.session import checkpointed
+from stayput.session import materialized
 from stayput.sources.schemas import PAIR
 
 USER_MONTH = ("user_id", "month_start")
@@ -54,7 +54,7 @@ def cap_violations(action_log: DataFrame) -> DataFrame:
         .where("issues > 1")
     )
     blocks = ["floor(unix_seconds(created_at) / 60)", f"struct(created_at, shiftright(id, {ID_BLOCK_BITS}))"]
-    suspects = checkpointed(lookup(issues, offended, USER_MONTH, "inner"))
+    suspects = materialized(lookup(issues, offended, USER_MONTH, "inner"))
     return (
         running_totals(suspects, USER_MONTH, ["id"], {"issue_no": "1"}, blocks)
         .where("issue_no > 1")

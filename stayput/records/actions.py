@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayput.operators.lookup import lookup
-from stayput.session import checkpointed, concurrently
+from stayput.session import concurrently, materialized
 from stayput.sources.schemas import PAIR
 from stayput.sources.tables import SerialTable, Table
 
@@ -49,7 +49,7 @@ def append_actions(log: SerialTable, actions: DataFrame, history: DataFrame, orp
         .join(log.read().selectExpr(*key, "true AS logged").distinct(), key, "left")
     )
     # Unlinked actions bypass the joins, where their null keys would all meet in one task.
-    judged = checkpointed(
+    judged = materialized(
         linked.unionByName(actions.where("related_event_id IS NULL"), allowMissingColumns=True)
         .withColumn("outcome", F.expr(outcome))
         .drop("linked", "logged")

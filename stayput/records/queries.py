@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayput.functions.dates import utc_day
 from stayput.functions.risk import RiskThresholds
 from stayput.records.scores import append_events, latest_scores, upsert_scores
-from stayput.session import checkpointed
+from stayput.session import materialized
 from stayput.sources.catalog import Sources
 from stayput.warehouse import Warehouse
 
@@ -15,7 +15,7 @@ def user_metrics_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current-score table after merging in the score history, with what happened to each pair."""
     sources = Sources(spark, sf_dir)
     warehouse = Warehouse.scratch(spark).start_from(sources, "current_scores")
-    return upsert_scores(warehouse.current_scores, checkpointed(latest_scores(sources.score_history)))
+    return upsert_scores(warehouse.current_scores, materialized(latest_scores(sources.score_history)))
 
 
 def scored_event_append(spark: SparkSession, sf_dir: str) -> DataFrame:

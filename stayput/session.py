@@ -24,12 +24,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike INT96, this encoding has Parquet statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Epochs and micro-batches run the same plans again, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With one user per session, a class loader of its own only slows down compiling that code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
 ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 64 << 10
 
 _checkpoint_setup = threading.Lock()
 
@@ -68,8 +73,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder, where the result outlives any executor.
+
+    Later steps read only the columns they need, and Spark knows the true size when it plans their joins.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    """Like :func:`materialized`, for steps that rely on the rows' partitions and order staying as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -90,9 +105,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly work per row: deal an input that may be a single Parquet row group out to all cores."""
-    small = estimated_bytes(rows) <= ROW_GROUP_BYTES
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if small else rows
+    """Before costly work per row: deal an input that may be a single Parquet row group out to the cores."""
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size <= ROW_GROUP_BYTES else rows
 
 
 def concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayput.operators.lookup import lookup
-from stayput.session import checkpointed
+from stayput.session import materialized
 from stayput.sources.lines import read_lines
 
 _FIELD = '("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
@@ -32,7 +32,7 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
     odd = """(octet_length(body) - octet_length(replace(body, '"'))) % 2"""
     cut = f"({odd} = 1 OR turns % 2 = 1) AND turns <= turns_total - turns_total % 2"
     lines = read_lines(spark, path, running_sums={"turns": odd})
-    lines = checkpointed(lines.selectExpr("file_name", "line_no", "body", f"IF({cut}, (turns + 1) DIV 2, NULL) AS cut"))
+    lines = materialized(lines.selectExpr("file_name", "line_no", "body", f"IF({cut}, (turns + 1) DIV 2, NULL) AS cut"))
     rejoined = (
         lines.where("cut IS NOT NULL")
         .groupBy("file_name", "cut")

@@ -8,7 +8,7 @@ from stayput.functions.json_values import json_object, variant_string
 from stayput.operators.lookup import lookup
 from stayput.plans.scoring import Scorer
 from stayput.records.scores import latest_scores
-from stayput.session import checkpointed, concurrently
+from stayput.session import concurrently, materialized
 from stayput.sources.schemas import PAIR, SCHEMAS
 from stayput.sources.tables import KeyedTable, Table
 from stayput.streaming.batches import for_each_batch
@@ -48,7 +48,7 @@ def score_request_stream(
 
     def answer(requests: DataFrame, tag: str) -> None:
         asked = requests.groupBy(*PAIR).agg(F.expr("max(requested_at) AS scored_at"))
-        scores = checkpointed(scorer.score(warehouse.serving.read().join(asked, list(PAIR), "left_semi")))
+        scores = materialized(scorer.score(warehouse.serving.read().join(asked, list(PAIR), "left_semi")))
         answered = lookup(requests, scores, PAIR).withColumn("status", F.expr(status))
         events = answered.where("status = 'scored'").withColumnRenamed("requested_at", "scored_at")
         concurrently(

@@ -78,9 +78,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order, floats to within 1e-9."""
-    assert actual.columns == (expected.column_names if isinstance(expected, pa.Table) else expected.columns)
+    assert actual.schema.names == expected.schema.names
     assert_rows(tuples(actual), tuples(expected))
 
 

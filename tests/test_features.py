@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 
 from stayput.features import duckdb_sql, queries, snapshots
+from stayput.features.corrections import backfill_late_arrivals, merge_labels
 from stayput.features.labels import LabelRule
-from stayput.features.store import FeatureStore, backfill_late_arrivals, merge_labels
+from stayput.features.store import FeatureStore
 from stayput.functions.dates import midnight
 from stayput.sources.catalog import Sources
 from tests.support import (

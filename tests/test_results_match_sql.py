@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stayput.evaluation import duckdb_sql as evaluation_sql
@@ -78,10 +80,23 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The rows and plans of the selected queries. Small jobs leave cores idle, so a few run side by side."""
+
+    def run(query):
+        rows = query(spark, dirtiest_folder())
+        return rows.toArrow(), physical_plan(rows)
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_result_matches_sql(spark, query, sql):
-    result, expected = query(spark, dirtiest_folder()), run_sql(dirtiest_folder(), sql)
+def test_result_matches_sql(results, query, sql):
+    (rows, plan), expected = results[query].result(), run_sql(dirtiest_folder(), sql)
     assert len(expected) > 0
-    assert_same(result, expected)
+    assert_same(rows, expected)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan(result)
+        assert operator not in plan
