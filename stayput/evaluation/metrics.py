@@ -14,9 +14,11 @@ from pyspark.sql.types import DecimalType
 
 from stayput.operators.ranking import top_per_key
 from stayput.operators.running import running_totals
+from stayput.session import materialized
 
 DEFAULT_K = 10
-SCORE_RANGES = 1024
+# About a thousand ranges, highest scores first. Any scores beyond 0 and 1 fall in the outer two.
+_SCORE_RANGE = "floor(-1024 * least(greatest(score, 0), 1))"
 # A decimal score of so few digits has too few distinct values for a group's to need dividing into ranges.
 _FEW_DIGITS = 5
 
@@ -41,10 +43,10 @@ def count_by_score(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def accumulate_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``tp`` and ``fp``, the rows scoring at least as high, and ``tp_total`` and ``fp_total``."""
-    kind = counts.schema["score"].dataType
-    few = isinstance(kind, DecimalType) and kind.precision <= _FEW_DIGITS
-    ranges = [] if few and by else [f"floor(-score * {SCORE_RANGES})"]
-    return running_totals(counts, by, [F.desc("score")], {"tp": "positives", "fp": "negatives"}, ranges)
+    order, sums, kind = [F.desc("score")], {"tp": "positives", "fp": "negatives"}, counts.schema["score"].dataType
+    if by and isinstance(kind, DecimalType) and kind.precision <= _FEW_DIGITS:
+        return running_totals(counts, by, order, sums)
+    return running_totals(materialized(counts), by, order, sums, blocks=[_SCORE_RANGE])
 
 
 def curve_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stayput.evaluation.metrics import count_by_score
 from stayput.operators.running import ID_BLOCK_BITS, running_totals
+from stayput.session import materialized
 
 CANDIDATE_THRESHOLDS = tuple(Decimal(step) / 20 for step in range(1, 20))
 
@@ -65,7 +66,7 @@ def threshold_within_budget(outcomes: DataFrame, budget_share: Decimal = Decimal
 def decile_table(outcomes: DataFrame) -> DataFrame:
     """Calibration, lift and cumulative gain in each tenth of the ranking, ties going to the greater id."""
     ranked = running_totals(
-        outcomes.select(*_VERSION, "id", "score", "label"),
+        materialized(outcomes.select(*_VERSION, "id", "score", "label")),
         _VERSION,
         [F.desc("id")],
         {"rank": "1"},

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stayput.messaging.retrieval import TOP_K, nearest_documents
 from stayput.operators import similarity
 from stayput.operators.nearest import nearest, with_direction
-from stayput.session import materialized
+from stayput.session import materialized, spread
 from stayput.sources.files import Folder
 
 # Bounds the centres that every executor holds: 8 MB for vectors of 64 numbers.
@@ -44,7 +44,7 @@ class VectorIndex:
         How many cells must be visited depends on the data. It is measured by searching exactly for a
         fixed number of the typical ``questions`` and seeing where their neighbours lie.
         """
-        spark, documents = documents.sparkSession, with_direction(documents).select("doc_id", "embedding")
+        spark, documents = documents.sparkSession, with_direction(spread(documents)).select("doc_id", "embedding")
         centres = spark.sparkContext.broadcast(_learn_centres(documents, seed))
         documents.withColumn("cell", _nearest_cells(centres, 1)[0]).write.parquet(f"{path}/documents")
         filed = _read_documents(spark, path)
@@ -68,7 +68,7 @@ class VectorIndex:
         # Even the smallest cells must together hold k documents, or a question could come up short.
         enough = int(np.searchsorted(np.sort(self.sizes).cumsum(), k)) + 1
         cells = _nearest_cells(self.centres, max(self.probes, enough))
-        visits = materialized(with_direction(questions).withColumn("cells", cells))
+        visits = materialized(with_direction(spread(questions)).withColumn("cells", cells))
         visits = visits.selectExpr("question_id", "embedding", "explode(cells) AS cell")
         return nearest(visits, self.documents, k, ["question_id"], ["doc_id"], within=["cell"])
 

@@ -7,7 +7,7 @@ from stayput.messaging.passages import Encoder, lexical_encoder
 from stayput.operators.lookup import lookup
 from stayput.operators.nearest import nearest, with_direction
 from stayput.operators.ranking import first_per_key
-from stayput.session import materialized
+from stayput.session import materialized, spread
 from stayput.sources.schemas import PAIR
 
 TOP_K = 3
@@ -28,7 +28,7 @@ def retrieve_passages(
     matched once per product. ``encoder`` must be the one that encoded the passages.
     """
     searches, query_key = materialized(searches), ["prod_id", "query"]
-    queries = with_direction(materialized(encoder(searches.select(query_key).distinct(), "query")))
+    queries = with_direction(materialized(encoder(spread(searches.select(query_key).distinct()), "query")))
     # Wrapped in a struct, the null product of general passages is a scope like any other.
     matches = nearest(
         queries.withColumn("scope", F.expr("explode(array(struct(prod_id), struct(NULL AS prod_id)))")),

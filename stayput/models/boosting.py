@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from stayput.models.examples import labelled, weighted_examples
 from stayput.models.trees import BoostedTrees, Node
+from stayput.session import checkpointed
 
 # MLlib has no missing values. A feature that has some is offered twice, once with them below and once
 # above all real values, so that every split can learn which way they go.
 _BELOW_ALL, _ABOVE_ALL = -1e300, 1e300
 
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 20_000
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
@@ -67,7 +68,8 @@ class TreeTrainer:
         self._means = [column.mean for column in columns] or [0.0] * len(self._names)
         self._inputs = [(column.position, _BELOW_ALL) for column in columns]
         self._inputs += [(column.position, _ABOVE_ALL) for column in columns if column.present < column.n]
-        self._rows = weighted_examples(rows, "x_static", self.n_rows, _MIN_ROWS_PER_TASK)
+        distinct = weighted_examples(rows, "x_static", self.n_rows, _MIN_ROWS_PER_TASK)
+        self._rows = checkpointed(self._as_vectors(distinct))
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> BoostedTrees:
         """Train from scratch. With one class, or too few rows for two leaves, the model is the base rate."""
@@ -82,12 +84,12 @@ class TreeTrainer:
             maxBins=settings.max_bins,
             minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / self.n_rows,
             seed=settings.seed,
-        ).fit(self._with_vector(self._rows))
+        ).fit(self._rows)
         return BoostedTrees(self._names, self._means, 0.0, self._trees_of(fitted))
 
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
+    def _as_vectors(self, rows: DataFrame) -> DataFrame:
         values = ", ".join(f"coalesce(nanvl(x_static[{index}], NULL), {filler}D)" for index, filler in self._inputs)
-        return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+        return rows.select("label", "weight", array_to_vector(F.expr(f"array({values})")).alias("features"))
 
     def _trees_of(self, fitted: GBTClassificationModel) -> list[list[Node]]:
         """Read the trees from MLlib's listing, which gives each node before its children, at full precision."""

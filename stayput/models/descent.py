@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stayput.models import cells
 from stayput.models.examples import labelled, weighted_examples
 from stayput.models.recurrent import RecurrentNet
-from stayput.session import small_frame
+from stayput.session import checkpointed, small_frame
 from stayput.sources.files import Folder
 
 DEFAULT_EPOCHS = 5
@@ -73,7 +73,7 @@ class NetworkTrainer:
         if narrowest != widest:
             raise ValueError(f"the steps of x_seq must have one width, found {narrowest} and {widest}")
         self.input_size: int = widest or 1
-        self._rows = weighted_examples(labelled(examples), "x_seq", self.n_rows, _MIN_ROWS_PER_TASK)
+        self._rows = checkpointed(weighted_examples(labelled(examples), "x_seq", self.n_rows, _MIN_ROWS_PER_TASK))
 
     def fit(self, networks: Sequence[RecurrentNet], epochs: int, rate: float) -> list[RecurrentNet]:
         """Train the networks independently. They share one pass over the data per epoch."""

@@ -22,7 +22,7 @@ class Ensemble:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``p_gbdt``, ``p_lstm`` (the network's, whichever its cell) and their mean, ``score``."""
-        both = rows.withColumns({"p_gbdt": self.trees.probability(), "p_lstm": self.network.probability()})
+        both = self.trees.transform(rows.withColumn("p_lstm", self.network.probability()), "p_gbdt")
         return both.withColumn("score", F.expr("(p_gbdt + p_lstm) / 2"))
 
 

@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayput.session import checkpointed
-
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -26,7 +24,7 @@ def labelled(examples: DataFrame) -> DataFrame:
 
 
 def weighted_examples(examples: DataFrame, column: str, n_rows: int, min_rows_per_task: int) -> DataFrame:
-    """The distinct ``column, label`` rows with the ``weight`` of their repeats, checkpointed.
+    """The distinct ``column, label`` rows with the ``weight`` of their repeats, laid out for a checkpoint.
 
     Training passes over its data many times, and count features repeat heavily, so one shuffle here saves
     most of that work. The layout follows from the rows' content, not their order, which makes training
@@ -34,7 +32,7 @@ def weighted_examples(examples: DataFrame, column: str, n_rows: int, min_rows_pe
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, n_rows // min_rows_per_task), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return checkpointed(
+    return (
         examples.groupBy(column, "label")
         .agg(F.expr("double(count(*)) AS weight"))
         .repartition(tasks, F.xxhash64(column, "label"))

@@ -24,15 +24,15 @@ def score_and_explain(rows: DataFrame, model: Ensemble, key: Sequence[str], n: i
     variants = (
         rows.withColumn("p_lstm", model.network.probability())
         .selectExpr(*key, "p_lstm", "x_static", f"explode(sequence(-1, {len(trees.feature_means) - 1})) AS altered")
-        .withColumn("x_static", F.expr(f"explode(array(array({altered})))"))
-        .withColumn("p_gbdt", trees.probability())
+        .withColumn("x_static", F.expr(f"array({altered})"))
     )
     ranked = """sort_array(transform(names, (name, index) -> struct(
                     -round((p[0] - p[index + 1]) / 2, 9) AS weakness,
                     name,
                     (p[0] - p[index + 1]) / 2 AS contribution)))"""
     return (
-        variants.groupBy(*key)
+        trees.transform(variants, "p_gbdt")
+        .groupBy(*key)
         .agg(F.expr("max(p_lstm) AS p_lstm"), F.expr("sort_array(collect_list(struct(altered, p_gbdt))).p_gbdt AS p"))
         .withColumn("names", F.lit(list(trees.feature_names)))
         .selectExpr(

@@ -9,12 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from stayput.evaluation.metrics import areas_under_curves
-from stayput.models.assessment import rounded, score_versions
+from stayput.models.assessment import rounded
 from stayput.models.boosting import TreeSettings, TreeTrainer
 from stayput.models.descent import NetworkTrainer
 from stayput.models.ensemble import Ensemble, NetworkSettings
 from stayput.models.examples import labelled
-from stayput.session import MAX_CONCURRENT_JOBS, concurrently, small_frame
+from stayput.session import concurrently, small_frame, spread
 
 # The ranges searched, both ends included, and the network training that all trials share.
 MAX_DEPTH_RANGE = (2, 6)
@@ -81,38 +81,21 @@ def search(
 ) -> SearchResult:
     """Train an ensemble from scratch per trial and measure it on ``validation``, else on its training rows.
 
-    The data is prepared once. Within a group of trials the trees train side by side, while the networks
-    share their passes over the data, and one more pass measures all the ensembles.
+    The data is prepared once. All networks share their passes over it; the trees then train side by side.
     """
     spark, drawn = training.sparkSession, draw_trials(n_trials, seed)
-    held_out = labelled(training if validation is None else validation).select("x_static", "x_seq", "label")
+    held_out = spread(labelled(training if validation is None else validation))
     tree_trainer, network_trainer = concurrently(
         spark, [lambda: TreeTrainer(training, feature_names), lambda: NetworkTrainer(training)]
     )
-    trials, models = [], []
-    for start in range(0, n_trials, MAX_CONCURRENT_JOBS - 1):
-        group = drawn[start : start + MAX_CONCURRENT_JOBS - 1]
-        trained = _train(group, tree_trainer, tree_settings, network_trainer, network_settings)
-        scored = score_versions(held_out, {str(one.trial): model for one, model in zip(group, trained)}, ["label"])
-        measured = areas_under_curves(rounded(scored), ["model_version"])
-        areas = dict(measured.select("model_version", "roc_auc").collect())
-        trials += [one._replace(roc_auc=areas.get(str(one.trial))) for one in group]
-        models += trained
-    return SearchResult(trials, models)
+    untrained = [replace(network_settings, hidden_size=trial.lstm_hidden).untrained(network_trainer) for trial in drawn]
+    networks = network_trainer.fit(untrained, network_settings.epochs, network_settings.rate)
 
+    def finish(trial: Trial) -> tuple[Trial, Ensemble]:
+        trees = tree_trainer.fit(replace(tree_settings, max_depth=trial.max_depth, learning_rate=trial.learning_rate))
+        model = Ensemble(trees, networks[trial.trial])
+        areas = areas_under_curves(rounded(model.transform(held_out))).first()
+        return trial._replace(roc_auc=areas.roc_auc), model
 
-def _train(
-    group: Sequence[Trial],
-    tree_trainer: TreeTrainer,
-    trees: TreeSettings,
-    network_trainer: NetworkTrainer,
-    network: NetworkSettings,
-) -> list[Ensemble]:
-    starts = [replace(network, hidden_size=one.lstm_hidden).untrained(network_trainer) for one in group]
-    tree_jobs = [
-        partial(tree_trainer.fit, replace(trees, max_depth=one.max_depth, learning_rate=one.learning_rate))
-        for one in group
-    ]
-    network_job = partial(network_trainer.fit, starts, network.epochs, network.rate)
-    networks, *forests = concurrently(network_trainer.spark, [network_job, *tree_jobs])
-    return [Ensemble(*pair) for pair in zip(forests, networks)]
+    trials, models = zip(*concurrently(spark, [partial(finish, trial) for trial in drawn]))
+    return SearchResult(trials, models)

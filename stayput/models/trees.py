@@ -31,19 +31,23 @@ class BoostedTrees:
     base_margin: float
     trees: Sequence[Sequence[Node]]
 
-    def probability(self, inputs: str = "x_static") -> Column:
-        """The churn probability. An input array of the wrong length fails the job."""
+    def transform(self, rows: DataFrame, output: str = "score") -> DataFrame:
+        """Add the churn probability of ``x_static``. An array of the wrong length fails the job."""
         width = len(self.feature_names)
-        # The lambda keeps this projection out of whole-stage code generation, which would put all trees
-        # in one method too long for the JIT compiler. On its own it is split up and runs six times faster.
+        # The inputs are unpacked once into plain doubles, NaN for missing, which keeps the code of each node
+        # tiny. Passing them through a generator stops the optimizer from moving that work back into the nodes.
+        inputs = {f"_x{index}": f"coalesce(get(x_static, {index}), double('NaN'))" for index in range(width)}
+        inputs["_width"] = "size(x_static)"
+        unpacked = f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in inputs.items())})))"
+        # The lambda keeps the sum out of whole-stage code generation, which would put all trees in one
+        # method too long for the JIT compiler. On its own it is split up and runs six times faster.
         base = f"aggregate(array(), {_double(self.base_margin)}, (base, _) -> base)"
-        margin = _sum([base, *(_walk(tree, 0, inputs) for tree in self.trees)])
+        margin = _sum([base, *(_walk(tree, 0) for tree in self.trees)])
         misfit = f"raise_error('the trees take {width} static features')"
-        return F.expr(f"IF(size({inputs}) = {width}, 1 / (1 + exp(-{margin})), {misfit})")
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the churn probability as ``score``."""
-        return rows.withColumn("score", self.probability())
+        probability = F.expr(f"IF(_width = {width}, 1 / (1 + exp(-{margin})), {misfit})")
+        return rows.selectExpr("*", unpacked).select(
+            *[f"`{name}`" for name in rows.columns if name != output], probability.alias(output)
+        )
 
     def to_document(self) -> dict[str, Any]:
         return {
@@ -59,13 +63,12 @@ class BoostedTrees:
         return cls(document["feature_names"], document["feature_means"], document["base_margin"], trees)
 
 
-def _walk(tree: Sequence[Node], position: int, inputs: str) -> str:
+def _walk(tree: Sequence[Node], position: int) -> str:
     node = tree[position]
     if node.feature is None:
         return _double(node.leaf_value)
-    value = f"{inputs}[{node.feature}]"
-    left, right = _walk(tree, node.left_node, inputs), _walk(tree, node.right_node, inputs)
-    # Null and NaN are less than nothing, so each test is phrased to fail towards the missing side.
+    value, left, right = f"_x{node.feature}", _walk(tree, node.left_node), _walk(tree, node.right_node)
+    # In Spark NaN is less than nothing, so each test is phrased to fail towards the missing side.
     if node.missing_left:
         return f"IF(-{value} < {_double(-node.threshold)}, {right}, {left})"
     return f"IF({value} <= {_double(node.threshold)}, {left}, {right})"

@@ -45,21 +45,7 @@ def nearest(
     matrices, a tile, and keeps only ``k`` matches per query. No row is ever made per query and item, and a
     task's memory is bounded however large a group is. Both sides are read twice, so materialize costly ones.
     """
-    cuts = (
-        queries.selectExpr(*within, "true AS is_query")
-        .unionByName(items.selectExpr(*within, "false AS is_query"))
-        .groupBy(*within)
-        .agg(
-            F.expr(f"{_cuts('count_if(is_query)', max_tile_rows)} AS query_cuts"),
-            F.expr(f"{_cuts('count_if(NOT is_query)', max_tile_rows)} AS item_cuts"),
-        )
-    )
-    if within:
-        cuts = materialized(cuts.where("query_cuts > 0 AND item_cuts > 0"))
-        queries, items = (lookup(side, cuts, within, "inner") for side in (queries, items))
-    else:
-        constants = {name: F.lit(max(count, 1)) for name, count in cuts.first().asDict().items()}
-        queries, items = queries.withColumns(constants), items.withColumns(constants)
+    queries, items, n_tiles = _with_cuts(queries, items, within, max_tile_rows)
 
     def match(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by([(f"item_{name}", "ascending") for name in item_key])
@@ -77,13 +63,41 @@ def nearest(
         )
 
     keys = [*(queries.schema[name] for name in query_key), *(items.schema[name] for name in item_key)]
-    tiles = _by_tile(queries, "query", query_key, within).cogroup(_by_tile(items, "item", item_key, within))
+    tiles = _by_tile(queries, "query", query_key, within, n_tiles).cogroup(
+        _by_tile(items, "item", item_key, within, n_tiles)
+    )
     candidates = tiles.applyInArrow(match, StructType(keys).add("cosine", "double").toNullable())
     order = [F.round("cosine", similarity.TIE_DECIMALS).desc(), *item_key]
     return top_per_key(candidates, query_key, order, k).select(*query_key, "rank", *item_key, "cosine")
 
 
-def _by_tile(rows: DataFrame, side: str, key: Sequence[str], within: Sequence[str]) -> GroupedData:
+def _with_cuts(
+    queries: DataFrame, items: DataFrame, within: Sequence[str], max_tile_rows: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with their group's ``query_cuts`` and ``item_cuts``, and the tiles of the largest group."""
+
+    def cuts_for(rows: str) -> str:
+        return f"int(greatest(ceil({rows} / {max_tile_rows}), least(ceil({rows} / {_SMALL_TILE_ROWS}), {_SMALL_CUTS})))"
+
+    cuts = (
+        queries.selectExpr(*within, "true AS is_query")
+        .unionByName(items.selectExpr(*within, "false AS is_query"))
+        .groupBy(*within)
+        .agg(
+            F.expr(f"{cuts_for('count_if(is_query)')} AS query_cuts"),
+            F.expr(f"{cuts_for('count_if(NOT is_query)')} AS item_cuts"),
+        )
+    )
+    if not within:
+        query_cuts, item_cuts = (max(count, 1) for count in cuts.first())
+        constants = {"query_cuts": F.lit(query_cuts), "item_cuts": F.lit(item_cuts)}
+        return queries.withColumns(constants), items.withColumns(constants), query_cuts * item_cuts
+    cuts = materialized(cuts.where("query_cuts > 0 AND item_cuts > 0"))
+    (n_tiles,) = cuts.selectExpr("coalesce(max(bigint(query_cuts) * item_cuts), 0)").first()
+    return lookup(queries, cuts, within, "inner"), lookup(items, cuts, within, "inner"), n_tiles
+
+
+def _by_tile(rows: DataFrame, side: str, key: Sequence[str], within: Sequence[str], n_tiles: int) -> GroupedData:
     """Each row in its own slice and against every slice of the other side, its columns named by ``side``."""
     own_slice = f"pmod(hash({', '.join(key)}), {side}_cuts)"
     axes = {
@@ -91,8 +105,9 @@ def _by_tile(rows: DataFrame, side: str, key: Sequence[str], within: Sequence[st
         for axis in ("query", "item")
     }
     renamed = [f"{name} AS {side}_{name}" for name in (*within, *key, "embedding")]
-    return rows.withColumns(axes).selectExpr(*axes, *renamed).groupBy(*[f"{side}_{name}" for name in within], *axes)
-
-
-def _cuts(rows: str, max_tile_rows: int) -> str:
-    return f"int(greatest(ceil({rows} / {max_tile_rows}), least(ceil({rows} / {_SMALL_TILE_ROWS}), {_SMALL_CUTS})))"
+    tiled, tile = rows.withColumns(axes).selectExpr(*axes, *renamed), [*(f"{side}_{name}" for name in within), *axes]
+    if n_tiles > 1:
+        # A full tile is far more work than its bytes suggest. Spare partitions keep two from sharing a task.
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tiled = tiled.repartition(max(usual, min(4 * n_tiles, 16 * usual)), *tile)
+    return tiled.groupBy(*tile)

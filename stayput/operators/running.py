@@ -7,10 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayput.session import materialized
-
-# Unique ids that agree in all but this many low bits number about a million, which suits one task.
-ID_BLOCK_BITS = 20
+# Rows that tie in all but their serial id are cut into blocks by it, dropping this many low bits.
+ID_BLOCK_BITS = 13
 
 
 def running_totals(
@@ -27,7 +25,8 @@ def running_totals(
 
     ``blocks`` are SQL expressions that cut a group into consecutive stretches, coarsest first; rows are
     ordered by them before ``order``. Each stretch is summed in a window of its own, behind one extra row
-    that carries the sum of all earlier stretches. A task thus sees one stretch, never the group.
+    that carries the sum of all earlier stretches. A task thus sees one stretch, never the group. The rows
+    are read twice for this, so materialize costly ones.
 
     Without ``keys`` the whole table is the group. The first block must then be a number with at most some
     thousand values, since one sum for each is collected.
@@ -36,7 +35,7 @@ def running_totals(
         raise ValueError("a running total over a whole table needs blocks, or it would run in one task")
     stretch = {f"_block{level}": F.expr(block) for level, block in enumerate(blocks)}
     values = {name: F.expr(f"coalesce(bigint({value}), 0)") for name, value in sums.items()}
-    prepared = (rows if keys else materialized(rows)).withColumns({**stretch, **values})
+    prepared = rows.withColumns({**stretch, **values})
     return _accumulate(prepared, list(keys), list(stretch), order, list(sums)).drop(*stretch)
 
 

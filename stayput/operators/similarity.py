@@ -21,21 +21,27 @@ def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def best_matches(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each unit query, the positions and cosines of its ``k`` best unit items, earlier ones winning ties."""
-    chunks = [_scan(queries[start : start + _QUERY_CHUNK], items, k) for start in range(0, len(queries), _QUERY_CHUNK)]
-    positions, cosines = map(np.concatenate, zip(*chunks))
-    return positions, cosines
+    rough_items = items.astype(np.float32)
+    chunks = np.array_split(queries, range(_QUERY_CHUNK, len(queries), _QUERY_CHUNK))
+    positions, cosines = zip(*(_scan(chunk, items, rough_items, k) for chunk in chunks))
+    return np.concatenate(positions), np.concatenate(cosines)
+
 
+def _scan(queries: np.ndarray, items: np.ndarray, rough_items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Walk the items chunk by chunk, keeping each query's best ``k`` so far.
 
-def _scan(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Walk the items, and rank again only for the queries whose list a chunk can improve."""
-    step = max(k, _ITEM_CHUNK)
+    Single precision, with room for its greatest possible error, tells which lists a chunk might improve.
+    Only those are computed in double precision and ranked again.
+    """
+    step, rough_queries = max(k, _ITEM_CHUNK), queries.astype(np.float32)
+    rough_error = (items.shape[1] + 2) * np.finfo(np.float32).eps
     first = queries @ items[:step].T
     positions = _best_columns(first, k)
     cosines = np.take_along_axis(first, positions, axis=1)
     for start in range(step, len(items), step):
-        chunk = queries @ items[start : start + step].T
-        rows = np.flatnonzero(chunk.max(axis=1) > cosines[:, -1])
-        merged = np.hstack([cosines[rows], chunk[rows]])
+        rough_best = (rough_items[start : start + step] @ rough_queries.T).max(axis=0)
+        rows = np.flatnonzero(rough_best > cosines[:, -1] - rough_error)
+        merged = np.hstack([cosines[rows], queries[rows] @ items[start : start + step].T])
         columns = _best_columns(merged, k)
         kept = np.take_along_axis(positions[rows], np.minimum(columns, k - 1), axis=1)
         positions[rows] = np.where(columns < k, kept, start + columns - k)

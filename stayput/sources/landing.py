@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINES_PER_PIECE = 100_000
-
 # The log collector wraps each raw line in a JSON object that says where and when it arrived.
 COLLECTED_LINE = "line_id bigint, file_name string, line_no bigint, body string, received_at timestamp"
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -18,8 +16,8 @@ def feed_lines(landing_lines: DataFrame, feed: str) -> DataFrame:
 def unpack_files(lines: DataFrame, folder: str) -> None:
     """Restore the raw files in a new folder. Long files come in pieces, so that no task writes one whole."""
     (
-        lines.withColumn("piece", F.expr(f"lpad(line_no DIV {LINES_PER_PIECE}, 9, '0')"))
-        .repartition("file_name", "piece")
+        lines.repartitionByRange("file_name", "line_no")
+        .withColumn("piece", F.expr("lpad(spark_partition_id(), 9, '0')"))
         .sortWithinPartitions("file_name", "piece", "line_no")
         .select("file_name", "piece", "body")
         .write.partitionBy("file_name", "piece")

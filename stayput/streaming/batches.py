@@ -1,7 +1,9 @@
 """The frame that the streaming jobs share, and the replay of a stored table through them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,6 +36,22 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
+def thin_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch, without a shuffle or state.
+
+    Streaming de-duplication has no map-side step, so a sender stuck repeating one event would otherwise
+    send every copy to the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop. The next call goes on from the checkpoint."""
     # A closing batch without data would only drop old state, which the next call does anyway.
@@ -48,7 +66,7 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
 
 
 def replay(rows: DataFrame, arrival: str, job: StreamingJob, batches: int = REPLAY_BATCHES) -> None:
-    """Feed stored rows to a streaming job in the order of the whole-number expression ``arrival``.
+    """Feed stored rows to a streaming job in the order of ``arrival``, a whole number that is never null.
 
     The rows are written once, in equal stretches of ``arrival``, which are delivered to an inbox one by
     one. After each the job is started from its checkpoint and drained, just as a scheduled stream would be.

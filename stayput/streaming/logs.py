@@ -14,8 +14,9 @@ from stayput.features.snapshots import BEHAVIOR_FEATURES, SHORT_WINDOW, SNAPSHOT
 from stayput.functions.dates import utc_day
 from stayput.ingest.logs import ALLOWED_DELAY_HOURS, DELAY_HOURS, parse_log_lines
 from stayput.session import concurrently
+from stayput.sources.schemas import PAIR
 from stayput.sources.tables import KeyedTable, Table
-from stayput.streaming.batches import for_each_batch
+from stayput.streaming.batches import for_each_batch, thin_repeats
 
 _ON_TIME = f"abs({DELAY_HOURS}) <= {ALLOWED_DELAY_HOURS}"
 # In arrival order, an on-time event is at most two delays older than the newest before it. A third is
@@ -33,10 +34,14 @@ def ingest_log_stream(
     # Lines that are set aside pass through the same operator, under their own id and time of arrival.
     keyed = routed.withColumns(
         {
-            "identity": F.expr("struct(reason IS NULL, IF(reason IS NULL, event_id, line_id))"),
+            "accepted": F.expr("reason IS NULL"),
+            "identity": F.expr("IF(reason IS NULL, event_id, line_id)"),
             "moment": F.expr("IF(reason IS NULL, ts, received_at)"),
+            "body": F.expr("IF(reason IS NULL, NULL, body)"),
         }
     )
+    key = ["accepted", "identity"]
+    once = thin_repeats(keyed, key).withWatermark("moment", _WATERMARK).dropDuplicatesWithinWatermark(key)
 
     def store(batch: DataFrame, tag: str) -> None:
         concurrently(
@@ -48,7 +53,6 @@ def ingest_log_stream(
             ],
         )
 
-    once = keyed.withWatermark("moment", _WATERMARK).dropDuplicatesWithinWatermark(["identity"])
     return for_each_batch(once, checkpoint, store)
 
 
@@ -62,12 +66,12 @@ def count_signal_stream(logs: DataFrame, table: KeyedTable, checkpoint: str) ->
     """Keep the 14-day counts of cancel signals up to date, also for days whose window is still open."""
     table.create_if_missing()
     columns = zip(SIGNAL_MEASURES, names_of(BEHAVIOR_FEATURES), strict=True)
+    signals = logs.where(is_cancel_signal()).where(_ON_TIME).select("event_id", *PAIR, "ts", "kind")
     counts = (
-        logs.where(is_cancel_signal())
-        .where(_ON_TIME)
+        thin_repeats(signals, ["event_id"])
         .withWatermark("ts", _WATERMARK)
         .dropDuplicates(["event_id", "ts"])
-        .groupBy("user_id", "prod_id", F.window("ts", f"{SHORT_WINDOW} days", "1 day"))
+        .groupBy(*PAIR, F.window("ts", f"{SHORT_WINDOW} days", "1 day"))
         .agg(*[F.expr(f"count_if(kind = '{kind}') AS {name}") for kind, name in columns])
         .withColumn("feature_date", utc_day("window.end"))
     )

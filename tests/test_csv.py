@@ -68,10 +68,12 @@ def test_a_single_file_is_read_under_its_name(spark, tmp_path):
     assert tuples(records, "file_name", "line_no", "a") == [("one.csv", 2, "x\ny"), ("one.csv", 4, "z")]
 
 
-def test_landed_lines_survive_being_unpacked_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "LINES_PER_PIECE", 4)
-    lines = [(name, number, f"line {number}") for name in ("_a/b=c 5%+.csv", "해지.csv") for number in range(1, 14)]
-    landing.unpack_files(small_frame(spark, lines, "file_name string, line_no int, body string"), f"{tmp_path}/files")
+def test_landed_lines_survive_being_unpacked_in_pieces(spark, tmp_path):
+    lines = [(name, number, f"line {number}") for name in ("_a/b=c 5%+.csv", "해지.csv") for number in range(1, 40)]
+    landed = small_frame(spark, lines[::-1], "file_name string, line_no int, body string")
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "13"}):
+        landing.unpack_files(landed, f"{tmp_path}/files")
+    assert len(list(tmp_path.glob("files/*/piece=*"))) >= 13
     assert tuples(read_lines(spark, f"{tmp_path}/files"), "file_name", "line_no", "body") == lines
 
 

@@ -13,6 +13,7 @@ from stayput.operators.lookup import lookup
 from stayput.operators.nearest import nearest, with_direction
 from stayput.operators.ranking import top_per_key
 from stayput.operators.running import running_totals
+from stayput.operators.similarity import best_matches
 from stayput.session import scratch_folder, shared_folder, small_frame
 from tests.support import NO_BROADCAST, assert_rows, assert_same, physical_plan, session_conf, tuples
 
@@ -105,6 +106,16 @@ def test_nearest_equals_comparing_everything(spark, tile_rows):
     assert_rows(tuples(nearest(*sides, 3, ["query"], ["item"], ["group"], tile_rows)), expected)
 
 
+def test_the_single_precision_shortcut_loses_no_close_match():
+    chance = np.random.default_rng(0)
+    crowd = chance.normal(size=64) + 3e-4 * chance.normal(size=(2000, 64))
+    items = np.vstack([crowd, crowd, chance.normal(size=(1000, 64))])
+    queries = np.vstack([crowd[:200] + 3e-4 * chance.normal(size=(200, 64)), chance.normal(size=(200, 64))])
+    queries, items = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True) for matrix in (queries, items))
+    expected = np.argsort(-(queries @ items.T).round(9), axis=1, kind="stable")[:, :3]
+    assert best_matches(queries, items, 3)[0].tolist() == expected.tolist()
+
+
 def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir") + "/job-")
 

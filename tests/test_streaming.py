@@ -16,7 +16,7 @@ from stayput.plans.scoring import snapshots_on
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import SCHEMAS
 from stayput.streaming import coupons, duckdb_sql, logs, queries, scores
-from stayput.streaming.batches import drain
+from stayput.streaming.batches import drain, thin_repeats
 from stayput.warehouse import RECORD_TABLES, Warehouse
 from tests.support import (
     arrow_table,
@@ -56,6 +56,11 @@ def run_in_batches(spark, tmp_path):
     return run
 
 
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    rows = spark.range(0, 3000, numPartitions=3).selectExpr("IF(id % 2 = 0, 0, id) AS event_id")
+    assert tuples(thin_repeats(rows, ["event_id"])) == [(0,)] * 3 + [(number,) for number in range(1, 3000, 2)]
+
+
 def test_log_lines_go_to_exactly_one_table(spark, tmp_path, run_in_batches):
     ids = count()
 
