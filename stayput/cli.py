@@ -323,11 +323,13 @@ def _promote(spark: SparkSession, args: Arguments) -> DataFrame:
     _DAY,
     _optional("--history-days", 180, "how far back the training snapshots go"),
     *_TRAINING,
+    *_THRESHOLDS,
 )
 def _end_to_end(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build features, train, score and promote for one day."""
     sources, start = Sources(spark, args.sources), args.day - timedelta(days=args.history_days)
-    return run_end_to_end(sources, Warehouse(spark, args.warehouse), args.day, start, *_training(args))
+    thresholds = RiskThresholds(args.medium, args.high)
+    return run_end_to_end(sources, Warehouse(spark, args.warehouse), args.day, start, *_training(args), thresholds)
 
 
 @_command("stream-logs", *_STREAM)

@@ -45,15 +45,18 @@ def level_transitions(outcomes: DataFrame) -> DataFrame:
 
 def summarize_factors(scores: DataFrame) -> DataFrame:
     """Per model version and factor: how often explanations name it, how strongly, and how often first."""
+    # Pairs with the same features get the same explanation, so each distinct one is parsed only once.
     return (
-        scores.select("model_version", explanation_factors().alias("factors"))
+        scores.groupBy("model_version", "explanation")
+        .agg(F.expr("count(*) AS events"))
+        .withColumn("factors", explanation_factors())
         .withColumn("top", F.array_position("factors", strongest_factor("factors")))
-        .selectExpr("model_version", "top", "posexplode_outer(factors) AS (position, item)")
+        .selectExpr("model_version", "events", "top", "posexplode_outer(factors) AS (position, item)")
         .where("position IS NOT NULL")
         .groupBy("model_version", F.expr("item.name AS factor"))
         .agg(
-            F.expr("count(*) AS mentions"),
-            F.expr("avg(item.contribution) AS mean_contribution"),
-            F.expr("count_if(position + 1 = top) AS times_top"),
+            F.expr("sum(events) AS mentions"),
+            F.expr("sum(item.contribution * events) / sum(events) AS mean_contribution"),
+            F.expr("sum(IF(position + 1 = top, events, 0)) AS times_top"),
         )
     )

@@ -108,9 +108,7 @@ def names_of(features: Sequence[Feature]) -> list[str]:
     return [feature.name for feature in features]
 
 
-def snapshots_of(
-    sources: Sources, days: Sequence[date], rule: LabelRule, features: Sequence[Feature]
-) -> DataFrame:
+def snapshots_of(sources: Sources, days: Sequence[date], rule: LabelRule, features: Sequence[Feature]) -> DataFrame:
     """:func:`build_snapshots` on the tables of a data folder."""
     return build_snapshots(
         sources.subscriptions,
@@ -159,6 +157,7 @@ def build_snapshots(
         measured = measures_of(source, first - timedelta(days=max(windows)), last - timedelta(days=1))
         daily = daily.unionByName(measured.withColumn("reach", F.lit(max(windows))), allowMissingColumns=True)
 
+    # A daily row reaches as many days ahead as its events stay in a window, or its period lasts.
     reach = "max(reach)" if features else "0"
     daily = daily.groupBy(*PAIR, "day").agg(
         F.expr("max(until) AS until"),

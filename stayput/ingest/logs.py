@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayput.functions.dates import parse_zoned_time, utc_day
 from stayput.functions.json_values import json_object, variant_integer
 from stayput.operators.ranking import first_per_key
-from stayput.session import cached, concurrently
+from stayput.session import cached
 from stayput.sources.landing import COLLECTED_LINE, read_collected
 from stayput.sources.lines import read_lines
 from stayput.sources.schemas import SCHEMAS
@@ -63,14 +63,8 @@ def ingest_logs(lines: DataFrame, events: Table, quarantine: Table) -> None:
     # Only rejected lines need their text kept.
     parsed = parse_log_lines(lines).withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
     with cached(parsed):
-        valid, rejected = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
-        concurrently(
-            lines.sparkSession,
-            [
-                lambda: _append_new_events(valid, events),
-                lambda: quarantine.append_missing(rejected, ["file_name", "line_no", "body"]),
-            ],
-        )
+        quarantine.append_missing(parsed.where("reason IS NOT NULL"), ["file_name", "line_no", "body"])
+        _append_new_events(parsed.where("reason IS NULL"), events)
 
 
 def _append_new_events(valid: DataFrame, events: Table) -> None:

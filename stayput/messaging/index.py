@@ -1,7 +1,6 @@
 """An inverted-file vector index: documents are filed under k-means cells, and a question visits a few."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +25,15 @@ TARGET_RECALL = 0.97
 _MANIFEST = "index.json"
 
 
-@dataclass(frozen=True)
 class VectorIndex:
-    """A stored index. ``sizes`` counts each cell's documents; a question visits its ``probes`` nearest cells."""
+    """The index stored in ``path``. One whose build did not finish has no manifest and is not found."""
 
-    documents: DataFrame
-    centres: Broadcast
-    sizes: np.ndarray
-    probes: int
+    def __init__(self, spark: SparkSession, path: str):
+        manifest = Folder(spark, path).read_json(_MANIFEST)
+        self.probes: int = manifest["probes"]
+        self._sizes = np.array(manifest["sizes"])
+        self._centres = spark.sparkContext.broadcast((np.array(manifest["cells"]), np.array(manifest["centres"])))
+        self._documents = _read_documents(spark, path)
 
     @classmethod
     def build(
@@ -45,32 +45,26 @@ class VectorIndex:
         fixed number of the typical ``questions`` and seeing where their neighbours lie.
         """
         spark, documents = documents.sparkSession, with_direction(spread(documents)).select("doc_id", "embedding")
-        centres = spark.sparkContext.broadcast(_learn_centres(documents, seed))
-        documents.withColumn("cell", _nearest_cells(centres, 1)[0]).write.parquet(f"{path}/documents")
+        centres = _learn_centres(documents, seed)
+        every_cell = spark.sparkContext.broadcast((np.arange(len(centres)), centres))
+        documents.withColumn("cell", _nearest_cells(every_cell, 1)[0]).write.parquet(f"{path}/documents")
+
         filed = _read_documents(spark, path)
-        sizes = np.zeros(len(centres.value), dtype=np.int64)
-        for cell, size in filed.groupBy("cell").count().collect():
-            sizes[cell] = size
-        probes = _probes_needed(with_direction(questions), filed, centres, recall)
-        manifest = {"centres": centres.value.tolist(), "sizes": sizes.tolist(), "probes": probes}
+        sizes = dict(sorted(filed.groupBy("cell").count().collect())) or {0: 0}
+        cells = list(sizes)
+        probes = _probes_needed(with_direction(questions), filed, cells, centres[cells], recall)
+        manifest = {"cells": cells, "centres": centres[cells].tolist(), "sizes": list(sizes.values()), "probes": probes}
         Folder(spark, path).write_json(_MANIFEST, manifest)
-        return cls(filed, centres, sizes, probes)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
-        """Open a stored index. One whose build did not finish has no manifest and is not found."""
-        manifest = Folder(spark, path).read_json(_MANIFEST)
-        centres = spark.sparkContext.broadcast(np.array(manifest["centres"]))
-        return cls(_read_documents(spark, path), centres, np.array(manifest["sizes"]), manifest["probes"])
+        return cls(spark, path)
 
     def search(self, questions: DataFrame, k: int = TOP_K) -> DataFrame:
-        """``k`` near documents for each question, with their true cosines."""
+        """``k`` near documents for each question, from its ``probes`` nearest cells, with their true cosines."""
         # Even the smallest cells must together hold k documents, or a question could come up short.
-        enough = int(np.searchsorted(np.sort(self.sizes).cumsum(), k)) + 1
-        cells = _nearest_cells(self.centres, max(self.probes, enough))
+        enough = int(np.searchsorted(np.sort(self._sizes).cumsum(), k)) + 1
+        cells = _nearest_cells(self._centres, max(self.probes, enough))
         visits = materialized(with_direction(spread(questions)).withColumn("cells", cells))
         visits = visits.selectExpr("question_id", "embedding", "explode(cells) AS cell")
-        return nearest(visits, self.documents, k, ["question_id"], ["doc_id"], within=["cell"])
+        return nearest(visits, self._documents, k, ["question_id"], ["doc_id"], within=["cell"])
 
 
 def _read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -90,20 +84,21 @@ def _learn_centres(documents: DataFrame, seed: int) -> np.ndarray:
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
-def _nearest_cells(centres: Broadcast, n: int) -> Column:
-    @F.arrow_udf("array<int>")
+def _nearest_cells(cells_and_centres: Broadcast, n: int) -> Column:
+    @F.arrow_udf("array<bigint>")
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        cells = np.zeros((len(embeddings), 1))
-        if len(centres.value) > 1:
-            cells, _ = similarity.best_matches(similarity.unit_vectors(embeddings), centres.value, n)
-        return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1]), cells.ravel().astype(np.int32))
+        cells, centres = cells_and_centres.value
+        chosen = np.zeros((len(embeddings), 1), dtype=np.int64)
+        if len(cells) > 1:
+            chosen, _ = similarity.best_matches(similarity.unit_vectors(embeddings), centres, n)
+        return pa.ListArray.from_arrays(np.arange(0, chosen.size + 1, chosen.shape[1]), cells[chosen.ravel()])
 
     return nearest_cells("embedding")
 
 
-def _probes_needed(questions: DataFrame, filed: DataFrame, centres: Broadcast, recall: float) -> int:
+def _probes_needed(questions: DataFrame, filed: DataFrame, cells: list[int], centres: np.ndarray, recall: float) -> int:
     """The number of nearest cells that hold the share ``recall`` of some questions' true neighbours."""
-    if len(centres.value) < 2:
+    if len(centres) < 2:
         return 1
     sample = materialized(questions.orderBy(F.xxhash64("question_id")).limit(CALIBRATION_QUESTIONS))
     neighbours = (
@@ -113,7 +108,7 @@ def _probes_needed(questions: DataFrame, filed: DataFrame, centres: Broadcast, r
         .toArrow()
     )
     if not len(neighbours):
-        return math.isqrt(len(centres.value))
-    closeness = similarity.unit_vectors(neighbours["embedding"]) @ centres.value.T
-    own = closeness[np.arange(len(closeness)), neighbours["cell"].to_numpy()]
+        return math.isqrt(len(centres))
+    closeness = similarity.unit_vectors(neighbours["embedding"]) @ centres.T
+    own = closeness[np.arange(len(closeness)), np.searchsorted(cells, neighbours["cell"].to_numpy())]
     return int(np.quantile((closeness >= own[:, None]).sum(axis=1), recall, method="higher"))

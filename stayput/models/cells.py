@@ -112,7 +112,10 @@ def probabilities(cell: type, weights: Weights, batch: Sequences) -> np.ndarray:
     """The churn probability of every sequence. Equal sequences, common among counts, are computed once."""
     batch, copies = _distinct(batch)
     result = np.empty(len(batch.lengths))
-    for rows in _chunks(batch):
+    for chunk in _chunks(batch):
+        # BLAS sums in another order for a lone row. With the longest row doubled there never is one, and
+        # equal sequences get the very same score in whichever batch they are.
+        rows = np.concatenate([chunk[:1], chunk])
         result[rows] = _output(weights, _run(cell, weights, batch, rows))
     return result[copies]
 

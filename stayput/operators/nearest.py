@@ -45,7 +45,12 @@ def nearest(
     matrices, a tile, and keeps only ``k`` matches per query. No row is ever made per query and item, and a
     task's memory is bounded however large a group is. Both sides are read twice, so materialize costly ones.
     """
-    queries, items, n_tiles = _with_cuts(queries, items, within, max_tile_rows)
+    cut_queries, cut_items, n_tiles = _with_cuts(queries, items, within, max_tile_rows)
+    if n_tiles > _SMALL_CUTS**2:
+        # A group this large may be mostly copies, and of equal vectors only the first k can ever be returned.
+        leading = top_per_key(items, [F.xxhash64("embedding"), *within, "embedding"], item_key, k)
+        items = materialized(leading.select(*within, *item_key, "embedding"))
+        cut_queries, cut_items, n_tiles = _with_cuts(queries, items, within, max_tile_rows)
 
     def match(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by([(f"item_{name}", "ascending") for name in item_key])
@@ -63,8 +68,8 @@ def nearest(
         )
 
     keys = [*(queries.schema[name] for name in query_key), *(items.schema[name] for name in item_key)]
-    tiles = _by_tile(queries, "query", query_key, within, n_tiles).cogroup(
-        _by_tile(items, "item", item_key, within, n_tiles)
+    tiles = _by_tile(cut_queries, "query", query_key, within, n_tiles).cogroup(
+        _by_tile(cut_items, "item", item_key, within, n_tiles)
     )
     candidates = tiles.applyInArrow(match, StructType(keys).add("cosine", "double").toNullable())
     order = [F.round("cosine", similarity.TIE_DECIMALS).desc(), *item_key]

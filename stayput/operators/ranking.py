@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 PRESELECTION_SLICES = 256
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, with their ``rank`` from 1.
 
     Spark applies a small limit in every map task, so a huge group sends only ``k`` rows per task into
@@ -27,8 +27,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1).drop("rank")
 
 
-def _ranked(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def _ranked(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {k}")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from stayput.features.labels import LabelRule
 from stayput.features.snapshots import SEQUENCE, STATIC_FEATURES, names_of
 from stayput.functions.dates import mondays
+from stayput.functions.risk import RiskThresholds
 from stayput.models.boosting import TreeSettings
 from stayput.models.ensemble import NetworkSettings, train_ensemble
 from stayput.models.examples import with_static_input
 from stayput.plans.promotion import run_promotions
 from stayput.plans.scoring import Scorer, run_scoring
 from stayput.promotions.rules import NO_ACTION, VISITS
-from stayput.session import concurrently
+from stayput.session import concurrently, spread
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.warehouse import RECORD_TABLES, Warehouse
@@ -30,6 +31,7 @@ def run_end_to_end(
     history_start: date,
     tree_settings: TreeSettings = TreeSettings(),
     network_settings: NetworkSettings = NetworkSettings(),
+    thresholds: RiskThresholds = RiskThresholds(),
 ) -> DataFrame:
     """Train on the weekly snapshots since ``history_start``, then score and promote the pairs active on ``day``.
 
@@ -49,8 +51,8 @@ def run_end_to_end(
         network_settings = replace(network_settings, input_size=len(SEQUENCE.measures))
         warehouse.models.publish(version, train_ensemble(examples, tree_settings, network_settings, names))
 
-    scorer = Scorer(version, warehouse.models.load(version))
-    scores = run_scoring(warehouse.features.read(day, day), scorer, warehouse, day, run_time)
+    scorer = Scorer(version, warehouse.models.load(version), thresholds)
+    scores = run_scoring(spread(warehouse.features.read(day, day)), scorer, warehouse, day, run_time)
     history = warehouse.score_history.read()
     actions = run_promotions(scores, sources.promo_rules, history, warehouse.action_log, run_time)
     return (

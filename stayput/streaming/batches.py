@@ -1,5 +1,7 @@
 """The frame that the streaming jobs share, and the replay of a stored table through them."""
 
+import logging
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stayput.session import cached, scratch_folder
+from stayput.session import ROW_GROUP_BYTES, cached, estimated_bytes, scratch_folder, session_conf
 from stayput.sources.files import Folder
 
 # A streaming job takes its input and a checkpoint folder, and returns a writer that is not yet started.
@@ -17,6 +19,10 @@ StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 REPLAY_BATCHES = 3
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_log = logging.getLogger(__name__)
+_starting = threading.Lock()
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
@@ -52,17 +58,17 @@ def thin_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema)
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
     """Process everything that has arrived, then stop. The next call goes on from the checkpoint."""
     # A closing batch without data would only drop old state, which the next call does anyway.
-    # The stream copies the session's settings as it starts, so the setting is put back at once.
-    before = spark.conf.get(_IDLE_BATCHES)
-    spark.conf.set(_IDLE_BATCHES, False)
-    try:
+    settings = {_IDLE_BATCHES: False, **({_PARTITIONS: partitions} if partitions else {})}
+    # A stream copies the session's settings as it starts, so they are put back at once.
+    with _starting, session_conf(spark, settings):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(_IDLE_BATCHES, before)
     query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        _log.warning("%d rows arrived behind the watermark and are left to the batch run", dropped)
 
 
 def replay(rows: DataFrame, arrival: str, job: StreamingJob, batches: int = REPLAY_BATCHES) -> None:
@@ -80,7 +86,10 @@ def replay(rows: DataFrame, arrival: str, job: StreamingJob, batches: int = REPL
     folder.make_folder("inbox")
     stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox", recursiveFileLookup=True)
     writer = job(stream, f"{folder.path}/checkpoint")
+    # Adaptive execution does not size a stream's partitions, and each one of state costs files per batch.
+    size = estimated_bytes(spark.read.schema(rows.schema).parquet(f"{folder.path}/waiting"))
+    partitions = max(spark.sparkContext.defaultParallelism, size // batches // ROW_GROUP_BYTES)
     for number in range(batches):
         if folder.exists(f"waiting/stretch={number}"):
             folder.rename(f"waiting/stretch={number}", f"inbox/{number}")
-            drain(spark, writer)
+            drain(spark, writer, partitions)

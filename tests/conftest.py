@@ -1,5 +1,7 @@
 """The Spark session of the tests."""
 
+import contextlib
+
 import pytest
 
 from stayput.session import build_session
@@ -7,15 +9,16 @@ from stayput.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The time zone is not UTC on purpose: days and months must come out in UTC all the same.
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "Asia/Seoul",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        # Not UTC on purpose: days and months must come out in UTC all the same.
+        "spark.sql.session.timeZone": "Asia/Seoul",
+        "spark.driver.memory": "4g",
+    }
+    # Started outside the repository, the Python workers are like executors that lack this package.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from stayput.ingest.csv_load import SCORE_COLUMNS, load_csv, load_score_files, type_score_records
 from stayput.operators.constraints import ConstraintError
-from stayput.session import small_frame
+from stayput.session import session_conf, small_frame
 from stayput.sources import landing
 from stayput.sources.csv_files import parse_records, read_csv
 from stayput.sources.lines import read_lines
 from stayput.sources.tables import MissingTableError, Table
 from stayput.warehouse import Warehouse
-from tests.support import frame, session_conf, stopped_before_publishing, tuples, utc
+from tests.support import frame, stopped_before_publishing, tuples, utc
 
 LOAD_TIME = utc("2025-06-30 12:00")
 HEADER = ",".join(SCORE_COLUMNS)

@@ -62,7 +62,7 @@ def test_a_tiny_index_still_answers_later_questions_in_full(spark, tmp_path, n_d
     documents = small_frame(spark, vectors[:n_documents], "doc_id bigint, embedding array<float>")
     questions = small_frame(spark, vectors, "question_id bigint, embedding array<float>")
     VectorIndex.build(documents, questions.limit(0), str(tmp_path))
-    assert VectorIndex.load(spark, str(tmp_path)).search(questions).count() == 5 * min(3, n_documents)
+    assert VectorIndex(spark, str(tmp_path)).search(questions).count() == 5 * min(3, n_documents)
 
 
 def test_guardrails_name_the_first_objection(spark):

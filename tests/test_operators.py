@@ -1,7 +1,7 @@
 """The general operators against plain Spark or NumPy, on skewed rows."""
 
 import random
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,8 +14,8 @@ from stayput.operators.nearest import nearest, with_direction
 from stayput.operators.ranking import top_per_key
 from stayput.operators.running import running_totals
 from stayput.operators.similarity import best_matches
-from stayput.session import scratch_folder, shared_folder, small_frame
-from tests.support import NO_BROADCAST, assert_rows, assert_same, physical_plan, session_conf, tuples
+from stayput.session import scratch_folder, session_conf, shared_folder, small_frame
+from tests.support import NO_BROADCAST, assert_rows, assert_same, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -116,11 +116,17 @@ def test_the_single_precision_shortcut_loses_no_close_match():
     assert best_matches(queries, items, 3)[0].tolist() == expected.tolist()
 
 
-def test_scratch_folders_lie_in_the_configured_folder(spark):
-    assert scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir") + "/job-")
+def cluster_session(conf):
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    return Mock(conf=conf, sparkContext=context)
+
+
+def test_scratch_and_checkpoints_lie_in_the_folder_that_the_cluster_names():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch_folder(session, "job").startswith("hdfs:///shared/job-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(cluster_session({}))

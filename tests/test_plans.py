@@ -8,6 +8,7 @@ from statistics import fmean
 import pytest
 
 from stayput import settings
+from stayput.functions.risk import RiskThresholds
 from stayput.models.queries import COMPACT_TREES
 from stayput.models.registry import model_from_table
 from stayput.plans.end_to_end import run_end_to_end
@@ -32,10 +33,11 @@ def warehouse(spark):
 
 @pytest.fixture(scope="module")
 def result(sources, warehouse):
-    """The whole flow, stopped in its last step and started again."""
+    """The whole flow, stopped in its last step and started again. The thresholds are low enough for coupons."""
+    days, thresholds = (settings.OBSERVED_THROUGH, settings.PERIOD_START), RiskThresholds(0.3, 0.33)
 
     def run():
-        return run_end_to_end(sources, warehouse, settings.OBSERVED_THROUGH, settings.PERIOD_START, COMPACT_TREES)
+        return run_end_to_end(sources, warehouse, *days, COMPACT_TREES, thresholds=thresholds)
 
     with stopped_before_publishing("ai_action_log"):
         run()
@@ -71,7 +73,7 @@ def test_issued_actions_are_logged_once_and_linked_to_the_new_scores(result, sou
     assert actions and all(events[row["related_event_id"]] == pair_of(row) for row in actions)
     assert sorted(map(pair_of, actions)) == sorted(pair_of(row) for row in result if row["outcome"] == "issued")
     assert all((row["outcome"] is None) == (row["action_type"] == "none") for row in result)
-    assert set(Counter(row["user_id"] for row in actions if row["action_type"] == "coupon").values()) <= {1}
+    assert set(Counter(row["user_id"] for row in actions if row["action_type"] == "coupon").values()) == {1}
 
 
 def test_the_monthly_refresh_publishes_a_tested_version_once(result, warehouse):

@@ -9,14 +9,13 @@ from stayput.plans.promotion import run_promotions
 from stayput.promotions import duckdb_sql, queries
 from stayput.promotions.experiments import with_arm
 from stayput.promotions.rules import recommend
-from stayput.session import small_frame
+from stayput.session import session_conf, small_frame
 from stayput.warehouse import Warehouse
 from tests.support import (
     NO_BROADCAST,
     assert_same,
     frame,
     run_sql,
-    session_conf,
     stopped_before_publishing,
     tuples,
     utc,

@@ -13,7 +13,7 @@ from stayput.models.recurrent import RecurrentNet
 from stayput.models.registry import ModelRegistry, UnknownModelError, load_network, model_from_table, save_network
 from stayput.models.trees import BoostedTrees, Node
 from stayput.plans import queries as plans
-from stayput.session import small_frame
+from stayput.session import session_conf, small_frame
 from stayput.sources.catalog import Sources
 from tests import brute_force
 from tests.support import assert_rows, data_folder, dirtiest_folder, read_table, records, run_sql, tuples
@@ -83,6 +83,14 @@ def test_networks_read_whole_sequences_of_any_length(spark, cell, sequences):
     assert_rows(tuples(network.transform(rows), "id", "score"), expected)
 
 
+def test_a_sequence_scores_the_very_same_in_any_batch(spark):
+    examples = Sources(spark, data_folder("sf0.001")).model_examples
+    network = RecurrentNet.initial(3, 16)
+    together = tuples(network.transform(examples), "example_id", "score")
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert tuples(network.transform(examples), "example_id", "score") == together
+
+
 def test_inputs_of_the_wrong_width_fail(spark):
     rows = small_frame(spark, [([1.0], [[1.0]])], "x_static array<double>, x_seq array<array<double>>")
     with pytest.raises(Exception, match="take 2 static features"):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 from itertools import groupby
 
 import numpy as np
@@ -18,7 +19,7 @@ from stayput.models.ensemble import NetworkSettings, train_ensemble
 from stayput.models.recurrent import RecurrentNet
 from stayput.models.search import SearchResult, Trial, draw_trials
 from tests import brute_force
-from tests.support import assert_same, data_folder, frame, read_table, records, tuples
+from tests.support import assert_same, data_folder, frame, read_table, records, tuples, write_sources
 
 FEW_TREES = TreeSettings(n_trees=3, max_depth=2)
 
@@ -193,3 +194,13 @@ def test_monthly_retraining_predicts_each_month_of_the_sample(spark):
 def test_behavior_features_improve_prediction_on_the_sample(spark):
     scored = records(queries.behavior_feature_ablation(spark, data_folder("sf0.01")))
     assert area(scored, "score_all") > max(0.7, area(scored, "score_without_logs"))
+
+
+def test_labels_outside_the_training_rows_influence_no_score(spark, tmp_path):
+    rows = [{**row, "feature_date": date(2025, 4, 26 + row["example_id"] % 3)} for row in random_examples(300)]
+    flipped = [{**row, "label": 1 - row["label"]} if row["feature_date"].day == 28 else row for row in rows[::-1]]
+    first, second = (
+        queries.gbdt_train(spark, write_sources(spark, tmp_path / name, model_examples=examples).folder, FEW_TREES)
+        for name, examples in (("as given", rows), ("flipped", flipped))
+    )
+    assert tuples(first, "example_id", "score") == tuples(second, "example_id", "score")
