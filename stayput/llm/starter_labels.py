@@ -3,6 +3,7 @@
 All of their text is made up. It is laid out by a seeded generator, so the tables are the same in every run.
 """
 
+import re
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,21 +37,21 @@ SMALL_PRINT = (
     "Privacy policy and terms of use",
 )
 
-# Page layouts, from those that mark every part to those that mark none.
+# Page layouts, from those that mark every part to those that mark none. A part in square brackets is often left out.
 LAYOUTS = (
-    "<header><h1>Harbour Post</h1><nav>{menu}</nav></header><div class='cookie-notice'><p>{print}</p></div>"
-    "<main><article>{article}<ul>{menu}</ul></article><section id='comments'>{chatter}</section></main>"
-    "<aside>{chatter}</aside><footer><p>{print}</p></footer>",
-    "<div id='top'>{menu}</div><div>{chatter}</div><div class='post'>{article}<div class='ad'>{chatter}</div></div>"
-    "<div class='box'>{chatter}</div><div>{print}</div>",
-    "<div class='menu'>{menu}</div><div>{article}</div><div class='sidebar'>{chatter}</div>"
-    "<form><p>{print}</p></form><div class='footer'>{chatter}</div>",
-    "<div>Harbour Post</div><ul>{menu}</ul><div>{article}</div><p>{links}</p><div>{print}</div>",
-    "<table><tr><td>{links}</tr><tr><td>{plain_article}</tr><tr><td>{links}<td>{print}</tr></table>",
+    "[<header><h1>Harbour Post</h1></header>][<nav>{menu}</nav>][<div class='cookie-notice'><p>{print}</p></div>]"
+    "<main><article>{article}[<ul>{menu}</ul>]</article>[<section id='comments'>{chatter}</section>]</main>"
+    "[<aside>{chatter}</aside>][<footer><p>{print}</p></footer>]",
+    "[<div id='top'>{menu}</div>][<div>{chatter}</div>]<div class='post'>{article}[<div class='ad'>{chatter}</div>]"
+    "</div>[<div class='box'>{chatter}</div>][<div>{print}</div>]",
+    "[<div class='menu'>{menu}</div>]<div>{article}</div>[<div class='sidebar'>{chatter}</div>]"
+    "[<form><p>{print}</p></form>][<div class='footer'>{chatter}</div>]",
+    "[<div>Harbour Post</div><ul>{menu}</ul>]<div>{article}</div>[<p>{links}</p><div>{print}</div>]",
+    "<table>[<tr><td>{links}</tr>]<tr><td>{plain_article}</tr>[<tr><td>{links}<td>{print}</tr>]</table>",
 )
 
 
-def labelled_pages(spark: SparkSession, per_layout: int = 12) -> DataFrame:
+def labelled_pages(spark: SparkSession, per_layout: int = 24) -> DataFrame:
     """Pages (``html``) with their ``main_text``."""
     chance = Random(0)
     pages = [_page(chance, layout) for layout in LAYOUTS for _ in range(per_layout)]
@@ -77,7 +78,7 @@ def _page(chance: Random, layout: str) -> tuple[str, str]:
     paragraphs = [_prose(chance, 5 if "plain_article" in layout else 1) for _ in range(chance.randint(1, 7))]
     links = [f"<a href='/page'>{name}</a>" for name in chance.sample(LINK_NAMES, chance.randint(2, 5))]
     teaser = f"<a href='/next'>Read on: {chance.choice(SENTENCES)}</a>"
-    html = layout.format(
+    html = re.sub(r"\[(.*?)\]", lambda part: part[1] * (chance.random() < 0.6), layout).format(
         article=f"<h1>{title}</h1>" + "".join(f"<p>{linked(text)}</p>" for text in paragraphs),
         plain_article=f"<h2>{title}</h2>" + "".join(f"<div>{text}</div>" for text in paragraphs),
         menu="".join(f"<li>{link}</li>" for link in [*links, teaser]),
