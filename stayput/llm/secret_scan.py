@@ -47,9 +47,15 @@ IDENTIFIERS = tuple(
     private production project property provider public random redacted refresh replace request required response
     sample secret security server service session settings sha256 shared signature signing source staging storage
     string system template test testing token update user username validation value variable version your
+    access_token client_secret my_secret_key your_api_key_here your_token_here
     0123456789 1234567890 abcdefghijklmnopqrstuvwxyz""".split()
 )
 
+# Zstandard stores a block as it is unless it shrinks enough. With this in front, both blocks compared are compressed.
+_PADDING = " " * 64
+# A value is measured in stretches too short for entropy coding, which would shrink even random hex digits by half.
+_STRETCH = 32
+
 _PLAIN_WORDS = re.compile(r"(?:[^A-Za-z0-9]*+(?:[A-Z]?[a-z]++|[A-Z]++)(?![A-Za-z0-9]))*+[^A-Za-z0-9]*+|[^A-Za-z]*+")
 
 
@@ -133,9 +139,10 @@ class Scanner:
     def novelty(self, text: str, start: int, end: int) -> float:
         """Marginal compressed bytes per byte. Other mentions of the value are removed first, or they would hide it."""
         value, reach = text[start:end], self._rule.context
-        around = f"{text[end : end + reach]}\n{text[max(start - reach, 0) : start]}".replace(value, "").encode()
-        without, including = (len(self._compressor.compress(around + extra)) for extra in (b"", value.encode()))
-        return (including - without) / len(value.encode())
+        around = _PADDING + f"{text[end : end + reach]}\n{text[max(start - reach, 0) : start]}".replace(value, "")
+        stretches = ["", *(value[at : at + _STRETCH] for at in range(0, len(value), _STRETCH))]
+        without, *including = (len(self._compressor.compress((around + stretch).encode())) for stretch in stretches)
+        return sum(size - without for size in including) / len(value)
 
 
 def _spans(rule: NoveltyRule, texts: pa.Array) -> tuple[list[list[Span]]]:
