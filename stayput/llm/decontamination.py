@@ -22,6 +22,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The benchmark's fingerprints are broadcast as a bitmap of at most this many 64-bit rows, whatever its size.
 BITMAP_ROWS = 1 << 20
 
+SEGMENT_WORDS = 512
+
 
 @dataclass(frozen=True)
 class ContaminationRule:
@@ -68,12 +70,12 @@ def find_contamination(
     The texts are read once and never shuffled: only the few words around a likely hit leave their task.
     """
     windows = materialized(_windows(benchmark, rule))
-    longest = dict(windows.groupBy("span").agg(F.max("length")).collect()) or {rule.window: rule.window}
-    scanned = materialized(_likely_hits(_fingerprints(docs, keep, text, longest, rule), windows))
+    spans = [span for (span,) in windows.select("span").distinct().collect()] or [rule.window]
+    scanned = materialized(_likely_hits(_fingerprints(docs, keep, text, spans, rule), windows, rule))
 
     lengths = materialized(windows.groupBy("span", "fingerprint").agg(F.collect_set("length").alias("lengths")))
-    seeds = scanned.where("context IS NOT NULL").select("row", "span", "fingerprint", "start", "context")
-    passages = _extended(lookup(seeds, lengths, ["span", "fingerprint"], "inner"), rule)
+    seeds = scanned.where("context IS NOT NULL").drop("kept", "n_words", "is_first")
+    passages = _extended(lookup(seeds, lengths, ["span", "fingerprint"], "inner"))
     found = (
         lookup(passages, windows.select("passage", "item"), ["passage"], "inner")
         .groupBy("row")
@@ -126,64 +128,64 @@ def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
 
 
 def _fingerprints(
-    docs: DataFrame, keep: Sequence[str], text: str, longest: dict[int, int], rule: ContaminationRule
+    docs: DataFrame, keep: Sequence[str], text: str, spans: Sequence[int], rule: ContaminationRule
 ) -> DataFrame:
-    """The winnowed fingerprints for every span, each with the ``context`` of words that its windows can cover.
+    """The winnowed fingerprints for every span, each with its ``place`` among the ``words`` of its segment.
 
-    Every document has exactly one row that ``is_first``, even if it has no fingerprint.
+    Segments overlap by a window, so that each window lies whole in one, and a row stays small however long the text
+    is. Every document has exactly one row that ``is_first``, even if it has no fingerprint.
     """
-    scales = [F.struct(F.lit(span).alias("span"), F.lit(length).alias("longest")) for span, length in longest.items()]
-    span, gram, width, minima = F.col("span"), F.col("gram"), F.col("width"), F.col("minima")
-
-    def is_selected(start: Column) -> Column:
-        """The minimum is new, or the k-gram that gave it has slid out; so none serves more than ``width`` runs."""
-        before = F.get(minima, start - 2)
-        return (start == 1) | (F.get(minima, start - 1) != before) | (F.get("grams", start - 2) == before)
-
-    def described(start: Column) -> Column:
-        context = F.concat_ws(" ", F.slice("words", start, F.col("longest") + width - 1))
-        return F.struct(start.alias("start"), F.get(minima, start - 1).alias("fingerprint"), context.alias("context"))
-
-    least_of_each_run = F.transform(_starts("grams", width), lambda start: F.array_min(F.slice("grams", start, width)))
-    selected = F.transform(F.filter(_starts("grams", width), is_selected), described)
-    is_first = (span == min(longest)) & (F.coalesce("pos", F.lit(0)) == 0)
+    span, width, place = F.col("span"), F.col("width"), F.col("place")
+    offsets = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(SEGMENT_WORDS))
+    segments = F.transform(offsets, lambda offset: F.slice("words", offset + 1, SEGMENT_WORDS + rule.window - 1))
+    # A run brings a new fingerprint if the least k-gram is the one that has just left or the one that has just come
+    # in. No fingerprint therefore serves more than ``width`` runs.
+    left, stayed, came = F.get("grams", place - 2), F.col("stayed"), F.get("grams", place + width - 2)
+    is_new = F.coalesce((place == 1) | (F.least(left, came) <= stayed), F.lit(True))
+    is_first = (span == min(spans)) & (F.col("segment") == 0) & (F.coalesce(place, F.lit(1)) == 1)
     return (
         docs.select(F.struct(*keep).alias("kept"), _words(text).alias("words"))
         .withColumns({"row": F.monotonically_increasing_id(), "n_words": F.size("words").cast("long")})
-        .select("*", F.inline(F.array(*scales)))
-        .withColumns({"gram": rule.gram_for(span), "width": span - rule.gram_for(span) + 1})
-        .withColumn("grams", _gram_hashes("words", gram))
-        .withColumn("minima", least_of_each_run)
-        .select("row", "kept", "n_words", "span", F.posexplode_outer(selected))
-        .select("row", "kept", "n_words", "span", "col.*", is_first.alias("is_first"))
+        .select("row", "kept", "n_words", F.posexplode_outer(segments).alias("segment", "words"))
+        .withColumn("span", F.explode(F.lit(list(spans))))
+        .withColumns({"width": span - rule.gram_for(span) + 1, "gram": rule.gram_for(span)})
+        .withColumn("grams", _gram_hashes("words", F.col("gram")))
+        .withColumn("place", F.explode_outer(F.slice(_starts("grams", width), 1, SEGMENT_WORDS)))
+        .withColumn("stayed", F.array_min(F.slice("grams", place, width - 1)))
+        .where(is_new)
+        .withColumns({"fingerprint": F.least(stayed, came), "is_first": is_first})
     )
 
 
-def _likely_hits(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
-    """Sift out fingerprints that the benchmark cannot have. A document's first row stays, if without its context."""
+def _likely_hits(fingerprints: DataFrame, windows: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """Sift out the fingerprints that the benchmark cannot have; a document's first row stays all the same.
+
+    The others get the ``context`` of words that their windows can cover, and its ``start`` in the text.
+    """
     slot = F.pmod(F.shiftright("fingerprint", 6), F.lit(BITMAP_ROWS)).alias("slot")
     bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
     bitmap = windows.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
     is_likely = F.col("bits").bitwiseAND(bit) != 0
+    context = F.when(is_likely, F.slice("words", F.col("place"), F.col("width") + rule.window - 1))
+    start = F.col("segment") * SEGMENT_WORDS + F.col("place") - 1
     return (
         fingerprints.select("*", slot)
         .join(F.broadcast(bitmap), "slot", "left")
         .where(is_likely | F.col("is_first"))
-        .withColumn("context", F.when(is_likely, F.col("context")))
-        .drop("slot", "bits")
+        .withColumns({"start": start, "context": context})
+        .select("row", "kept", "n_words", "is_first", "span", "width", "fingerprint", "start", "context")
     )
 
 
-def _extended(seeds: DataFrame, rule: ContaminationRule) -> DataFrame:
+def _extended(seeds: DataFrame) -> DataFrame:
     """Every passage of a document that a matching fingerprint can stand for, with its word positions."""
-    span, length, shift = F.col("span"), F.col("length"), F.col("shift")
-    start = F.col("start") - 1 + shift
-    passage = F.array_join(F.slice("words", shift + 1, length), " ")
+    length, shift = F.col("length"), F.col("shift")
+    start = F.col("start") + shift
+    passage = F.array_join(F.slice("context", shift + 1, length), " ")
     return (
-        seeds.select("row", "span", "start", F.split("context", " ").alias("words"), "lengths")
-        .withColumn("length", F.explode("lengths"))
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), span - rule.gram_for(span))))
-        .where(shift + length <= F.size("words"))
+        seeds.withColumn("length", F.explode("lengths"))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+        .where(shift + length <= F.size("context"))
         .select("row", start.alias("start"), (start + length).alias("end"), passage.alias("passage"))
     )
 
