@@ -10,7 +10,7 @@ from stayput.functions.dates import parse_database_time
 from stayput.operators.constraints import ConstraintError
 from stayput.operators.lookup import lookup
 from stayput.session import materialized
-from stayput.sources.csv_files import read_csv
+from stayput.sources.csv_files import parse_records, read_csv, read_records
 from stayput.sources.jdbc import JdbcTable
 from stayput.sources.schemas import PAIR
 from stayput.sources.tables import MissingTableError, Table
@@ -63,10 +63,10 @@ def load_score_files(
     text and must keep their ``file_name``, ``line_no`` and ``header``. Returns :func:`check_files`' report.
     """
     _require_table(target)
-    extracted = read_csv(spark, path, SCORE_COLUMNS)
-    records = materialized(type_score_records(extracted.transform(transform), load_time))
+    lines = read_records(spark, path)
+    records = materialized(type_score_records(parse_records(lines, SCORE_COLUMNS).transform(transform), load_time))
     current = target.read_by_uuid("user_id") if isinstance(target, JdbcTable) else target.read()
-    report = materialized(check_files(records, current))
+    report = materialized(check_files(lines.where("line_no = 1").select("file_name"), records, current))
     loadable = report.where("reason IS NULL").select("file_name")
     target.append(lookup(records, loadable, ["file_name"], "left_semi").select(*SCORE_COLUMNS))
     return report
@@ -102,8 +102,8 @@ def type_score_records(records: DataFrame, load_time: datetime) -> DataFrame:
     )
 
 
-def check_files(records: DataFrame, current: DataFrame) -> DataFrame:
-    """One row per file with ``n_records`` and the ``reason`` it cannot be loaded, null if it can.
+def check_files(names: DataFrame, records: DataFrame, current: DataFrame) -> DataFrame:
+    """Each file in ``names`` with ``n_records`` and the ``reason`` it cannot be loaded, null if it can.
 
     The reason is the fault of the first bad record (in line ``fault_line``), else ``repeated_pair``,
     ``pair_in_table`` or ``pair_in_earlier_file``. Each pair belongs to the first valid file that has it,
@@ -125,7 +125,9 @@ def check_files(records: DataFrame, current: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_owned"), F.expr("count(known) AS n_known"))
     )
     return (
-        files.join(claimed, "file_name", "left")
+        names.join(files, "file_name", "left")
+        .fillna({"n_records": 0})
+        .join(claimed, "file_name", "left")
         .join(owned, "file_name", "left")
         .selectExpr(
             "file_name",

@@ -7,41 +7,96 @@ therefore read as lines and split with expressions. Quoting follows RFC 4180.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayput.operators.lookup import lookup
+from stayput.operators.running import running_totals
 from stayput.session import materialized
 from stayput.sources.lines import read_lines
 
+MAX_RECORD_BYTES = 64 << 20
+
+_STRETCH_BITS = 16
+_OPEN_AT_END = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _FIELD = '("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"'
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The records of the CSV files at ``path``, as :func:`parse_records` gives them."""
-    return parse_records(_read_records(spark, path), columns)
+    return parse_records(read_records(spark, path), columns)
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Lines, with the records that a quoted line break cut apart put together again.
+def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """Lines (``file_name, line_no, body``), with the records that a quoted line break cut apart put together again.
 
-    A line with an odd number of quotes opens or closes such a record, so the running count of those
-    lines tells which record a line belongs to. A quote that is never closed joins nothing.
+    A quote opens a field only at the field's start; elsewhere it is an ordinary character. A field that is never
+    closed joins nothing, and one that would join more than ``max_record_bytes`` is an error.
     """
-    odd = """(octet_length(body) - octet_length(replace(body, '"'))) % 2"""
-    cut = f"({odd} = 1 OR turns % 2 = 1) AND turns <= turns_total - turns_total % 2"
-    lines = read_lines(spark, path, running_sums={"turns": odd})
-    lines = materialized(lines.selectExpr("file_name", "line_no", "body", f"IF({cut}, (turns + 1) DIV 2, NULL) AS cut"))
-    rejoined = (
-        lines.where("cut IS NOT NULL")
-        .groupBy("file_name", "cut")
-        .agg(
-            F.expr("min(line_no) AS line_no"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line_no, body))).body, '\n') AS body"),
+    lines = read_lines(spark, path).drop("received_at")
+    broken_files = materialized(lines.where(_leaves_field_open(F.col("body"))).select("file_name").distinct())
+    if broken_files.isEmpty():
+        return lines
+    placed = materialized(_with_quote_state(lookup(lines, broken_files, ["file_name"], "left_semi")))
+    record, is_cut = ["file_name", "record"], F.col("starts_open") | F.col("ends_open")
+    cut = running_totals(placed.where(is_cut), ["file_name"], ["line_no"], {"record": "NOT starts_open"}, ["stretch"])
+    extents = materialized(
+        cut.groupBy(record).agg(
+            F.expr("IF(bool_and(ends_open), NULL, min(line_no)) AS first_line"),
+            F.expr("sum(octet_length(body) + 1) AS bytes"),
         )
     )
-    return lines.where("cut IS NULL").unionByName(rejoined).drop("cut")
+    if oversized := extents.where(f"first_line IS NOT NULL AND bytes > {max_record_bytes}").first():
+        raise ValueError(f"the record in line {oversized.first_line} of {oversized.file_name} is too long")
+    rejoined = (
+        lookup(cut, extents, record)
+        .groupBy("file_name", F.coalesce("first_line", "line_no"))
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, body))).body, '\n')"))
+    )
+    untouched = lookup(lines, broken_files, ["file_name"], "left_anti")
+    return untouched.union(placed.where(~is_cut).select(lines.columns)).union(rejoined)
+
+
+def _leaves_field_open(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_OPEN_AT_END)
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_open`` and ``ends_open``, inside a quoted field.
+
+    A line's effect is how it ends from either start. Effects are chained within stretches of lines, and then
+    across the stretches of a file, so no task reads a whole file.
+    """
+    body, stretch = F.col("body"), ["file_name", "stretch"]
+    effect = F.array(_leaves_field_open(body), _leaves_field_open(F.concat(F.lit('"'), body)))
+    chained = lines.withColumns({"effect": effect, "stretch": F.shiftright("line_no", _STRETCH_BITS)}).withColumn(
+        "before", _chained_before(Window.partitionBy(stretch).orderBy("line_no"))
+    )
+    through_line = F.array(*[_applied("effect", F.col("before")[start]) for start in (0, 1)])
+    openings = (
+        chained.groupBy(stretch)
+        .agg(F.max_by(through_line, "line_no").alias("effect"))
+        .select(*stretch, _chained_before(Window.partitionBy("file_name").orderBy("stretch"))[0].alias("opening"))
+    )
+    return (
+        chained.join(openings, stretch)
+        .withColumn("starts_open", _applied("before", F.col("opening")))
+        .select(*lines.columns, "stretch", "starts_open", _applied("effect", F.col("starts_open")).alias("ends_open"))
+    )
+
+
+def _applied(effect: str, starts_open: Column) -> Column:
+    return F.col(effect)[starts_open.cast("int")]
+
+
+def _chained_before(order: WindowSpec) -> Column:
+    """The joint ``effect`` of all earlier rows: the last one that ignores its start, and the flips after it."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    from_closed, from_open = F.col("effect")[0], F.col("effect")[1]
+    flipped = F.coalesce(F.count_if(from_closed & ~from_open).over(earlier), F.lit(0)) % 2 == 1
+    settled = F.last(F.when(from_closed == from_open, from_closed != flipped), ignorenulls=True).over(earlier)
+    return F.array(*[F.coalesce(settled, F.lit(start)) != flipped for start in (False, True)])
 
 
 def parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,8 +128,8 @@ def parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _fields(record: str) -> Column:
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, _QUOTED, ""))).otherwise(field)
 
     quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD)), unquote)
     return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))

@@ -1,43 +1,63 @@
 """Text files as numbered lines, read in parallel however long a file is."""
 
 import re
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from stayput.operators.running import running_totals
+from stayput.operators.lookup import lookup
+from stayput.session import materialized
 from stayput.sources.files import Folder, glob_escaped
 
 # Spark calls the folder of a partitioned write "file_name=<escaped name>".
 _PARTITION_PREFIX = "file_name="
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 
-def read_lines(spark: SparkSession, path: str, running_sums: Mapping[str, str] | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read one file, or every file of a folder, as ``file_name, line_no, body, received_at``.
 
     An entry of the folder may itself be a folder of pieces, which then form one file in name order.
-    ``received_at`` is the time the file was last changed. ``running_sums`` adds running totals of
-    expressions over ``body`` from the start of each file.
+    ``received_at`` is the time the file was last changed. A byte-order mark stays part of its line.
+
+    Lines are numbered within their split, and only the splits' sizes are sorted, to give each its offset.
     """
     root = Folder(spark, path).path
     depth = len(re.findall("[^/]+", root))
-    entry = _unescaped(f"coalesce(get(split(_metadata.file_path, '/+'), {depth}), _metadata.file_name)")
+    entry = _unescaped(f"coalesce(get(split(piece, '/+'), {depth}), substring_index(piece, '/', -1))")
     partition_value = _unescaped(f"substr(entry, {len(_PARTITION_PREFIX) + 1})")
-    lines = (
+    lines = materialized(
         spark.read.options(lineSep="\n", recursiveFileLookup=True)
         .text(glob_escaped(root))
         .selectExpr(
-            f"{entry} AS entry",
-            f"IF(startswith(entry, '{_PARTITION_PREFIX}'), {partition_value}, entry) AS file_name",
-            "value AS body",
+            "_metadata.file_path AS piece",
+            "_metadata.file_block_start AS split",
+            "_metadata.file_size AS piece_bytes",
             "_metadata.file_modification_time AS received_at",
-            "struct(_metadata.file_path, _metadata.file_block_start) AS split",
             "monotonically_increasing_id() AS position",
+            "value AS body",
         )
     )
-    sums = {"line_no": "1", **(running_sums or {})}
-    numbered = running_totals(lines, ["file_name"], ["position"], sums, blocks=["split"])
-    return numbered.drop("entry", "split", "position", "line_no_total")
+    lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("piece", "split"))
+    # Spark's reader skips a byte-order mark, which shows as three bytes that no line accounts for, or as two if
+    # the last line has no line feed.
+    unread = F.col("piece_bytes") - F.sum("bytes").over(Window.partitionBy("file_name", "piece"))
+    had_mark = (F.col("split") == 0) & unread.isin(2, 3) & ~F.col("piece").rlike(_COMPRESSED)
+    splits = materialized(
+        lines.groupBy("piece", "split", "piece_bytes")
+        .agg(*map(F.expr, ["min(position) AS start", "count(*) AS lines", "sum(octet_length(body) + 1) AS bytes"]))
+        .withColumn("entry", F.expr(entry))
+        .withColumn("file_name", F.expr(f"IF(startswith(entry, '{_PARTITION_PREFIX}'), {partition_value}, entry)"))
+        .withColumns({"first_line": lines_through - F.col("lines") + 1, "mark": F.when(had_mark, _BYTE_ORDER_MARK)})
+        .select("piece", "split", "file_name", "start", "first_line", "mark")
+    )
+    return lookup(lines, splits, ["piece", "split"], "inner").selectExpr(
+        "file_name",
+        "first_line + position - start AS line_no",
+        "IF(position = start, concat_ws('', mark, body), body) AS body",
+        "received_at",
+    )
 
 
 def _unescaped(text: str) -> str:

@@ -8,15 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from stayput.ingest import queries
 from stayput.ingest.csv_load import SCORE_COLUMNS, load_csv, load_score_files, type_score_records
 from stayput.operators.constraints import ConstraintError
 from stayput.session import session_conf, small_frame
-from stayput.sources import landing
-from stayput.sources.csv_files import parse_records, read_csv
+from stayput.sources import csv_files, landing
+from stayput.sources.csv_files import parse_records, read_csv, read_records
 from stayput.sources.lines import read_lines
 from stayput.sources.tables import MissingTableError, Table
 from stayput.warehouse import Warehouse
-from tests.support import frame, stopped_before_publishing, tuples, utc
+from tests.support import data_folder, frame, read_table, stopped_before_publishing, tuples, utc, write_sources
 
 LOAD_TIME = utc("2025-06-30 12:00")
 HEADER = ",".join(SCORE_COLUMNS)
@@ -62,6 +63,45 @@ def test_files_cut_into_many_splits_read_like_pythons_csv_module(spark, tmp_path
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
+def test_a_quote_opens_a_field_only_at_its_start(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_STRETCH_BITS", 2)
+    chance, pieces = random.Random(5), ["a", "a", ",", '"', '"', '""', "\n", "\n"]
+    # Each random file ends in a line that closes any open field and opens none.
+    files = {f"{n}.csv": "a,b\n" + "".join(chance.choices(pieces, k=400)) + '\nx"x\n' for n in range(6)}
+    files["inches.csv"] = 'a,b\n1,TV 55" plan\n2,b\n3,c\n4,Tab 10" plan\n5,e\n'
+    expected = [
+        (name, row["a"], row["b"])
+        for name, content in files.items()
+        for row in csv.DictReader(io.StringIO(content, newline=""))
+    ]
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        actual = tuples(read_csv(spark, write_files(tmp_path, files), "ab"), "file_name", "a", "b")
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
+
+
+def test_an_unclosed_field_swallows_no_line_and_an_endless_one_is_an_error(spark, tmp_path):
+    folder = write_files(tmp_path, {"one.csv": 'a\n"x\ny"\n"open\nnext\n'})
+    assert tuples(read_csv(spark, folder, "a"), "line_no", "a") == [(2, "x\ny"), (4, '"open'), (5, "next")]
+    with pytest.raises(ValueError, match="line 2 of one.csv"):
+        read_records(spark, folder, max_record_bytes=5)
+
+
+def test_all_readers_take_a_byte_order_mark_for_part_of_the_header(spark, tmp_path):
+    bodies = ["\ufeffuser_id,prod_id", f"{user(1)},P"]
+    lines = [{"feed": "metrics", "file_name": "a.csv", "line_no": n, "body": body} for n, body in enumerate(bodies, 1)]
+    folder = write_sources(spark, tmp_path, landing_lines=lines).folder
+    assert tuples(queries.csv_extract(spark, folder), "user_id", "prod_id") == [(None, "P")]
+    assert tuples(queries.csv_transform_validate(spark, folder), "fault") == [("header",)]
+    assert tuples(queries.csv_load_report(spark, folder)) == [("a.csv", 1, "bad_header", 2)]
+
+
+def test_the_report_lists_files_without_records_too(spark):
+    folder = data_folder("sf0.01")
+    names = {line["file_name"] for line in read_table(folder, "landing_lines") if line["feed"] == "metrics"}
+    sizes = dict(tuples(queries.csv_load_report(spark, folder), "file_name", "n_records"))
+    assert set(sizes) == names and 0 in sizes.values()
+
+
 def test_a_single_file_is_read_under_its_name(spark, tmp_path):
     folder = write_files(tmp_path, {"one.csv": 'a\n"x\ny"\nz\n', "two.csv": "a\nother\n"})
     records = read_csv(spark, f"{folder}/one.csv", ["a"])
