@@ -37,5 +37,17 @@ def variant_integer(value: str) -> Column:
 
 
 def json_string_at(text: str, path: str) -> Column:
-    """The decoded string at ``path`` of a JSON text; null if something else or nothing is there."""
-    return variant_string(f"try_variant_get(try_parse_json({text}), '{path}')")
+    """The decoded string at a ``path`` like ``$.a.b``; null if something else or nothing is there.
+
+    Of a key that an object repeats, the last counts.
+    """
+    keys, schema = path.split(".")[1:], "variant"
+    for key in reversed(keys):
+        schema = f"struct<{key}: {schema}>"
+    return variant_string(f"{strictly_parsed(text, schema)}.{'.'.join(keys)}")
+
+
+def strictly_parsed(text: str, schema: str) -> str:
+    """SQL for ``from_json`` without its liberties. Unlike ``parse_json``, it accepts repeated keys."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
+    return f"from_json({text}, '{schema}', map({options}))"

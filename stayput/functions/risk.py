@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stayput.functions.json_values import strictly_parsed
+
 
 @dataclass(frozen=True)
 class RiskThresholds:
@@ -30,14 +32,17 @@ def risk_level(score: str = "score", thresholds: RiskThresholds = RiskThresholds
 
 def explanation_factors(explanation: str = "explanation") -> Column:
     """The ``(name, contribution)`` elements of a JSON explanation, leaving out those of other shapes."""
+    fields = "try_variant_get(item, '$.name') AS name, try_variant_get(item, '$.contribution') AS contribution"
+    elements = f"try_variant_get(try_parse_json({explanation}), '$', 'array<variant>')"
+    # A text in which some object repeats a key cannot be a variant, so its elements are parsed one by one.
+    element = strictly_parsed("item", "name variant, contribution variant")
+    one_by_one = f"transform({strictly_parsed(explanation, 'array<string>')}, item -> {element})"
     return F.expr(
         f"""transform(
-                filter(try_variant_get(try_parse_json({explanation}), '$', 'array<variant>'),
-                       item -> schema_of_variant(try_variant_get(item, '$.name')) = 'STRING'
-                           AND schema_of_variant(try_variant_get(item, '$.contribution'))
-                               RLIKE '^(BIGINT|DOUBLE|DECIMAL)'),
-                item -> struct(variant_get(item, '$.name', 'string') AS name,
-                               variant_get(item, '$.contribution', 'double') AS contribution))"""
+                filter(coalesce(transform({elements}, item -> struct({fields})), {one_by_one}),
+                       item -> schema_of_variant(item.name) = 'STRING'
+                           AND schema_of_variant(item.contribution) RLIKE '^(BIGINT|DOUBLE|DECIMAL)'),
+                item -> struct(string(item.name) AS name, double(item.contribution) AS contribution))"""
     )
 
 
