@@ -1,22 +1,31 @@
 """Choosing a benefit for each scored pair from the editable rule table."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
+from itertools import product
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayput.features.events import signal_measures
 from stayput.features.snapshots import SHORT_WINDOW
+from stayput.operators.lookup import lookup
+from stayput.session import materialized
 from stayput.sources.schemas import PAIR
 
 # The one feature that rules can ask about, beside score, risk level and product.
 VISITS = "cancel_page_visit_14d"
 NO_ACTION = "none"
 
-# Rules are written by hand and become part of the query, so a rule set this large is a mistake.
-MAX_RULES = 1000
+MAX_INLINED_RULES = 200
+
+# A rule's conditions: the columns that must equal its own, and those that must reach one of its minima.
+_EQUALS = ("risk_level", "prod_id")
+_MINIMA = {"score": "min_score", VISITS: "min_cancel_visits"}
+_RULE = ("priority", "rule_id", "action_type", "coupon_id", *_EQUALS, *_MINIMA.values())
+_OUTCOME = "struct<rule_id bigint, action_type string, coupon_id string>"
 
 
 def with_cancel_visits(scores: DataFrame, logs: DataFrame, day: date) -> DataFrame:
@@ -30,46 +39,52 @@ def with_cancel_visits(scores: DataFrame, logs: DataFrame, day: date) -> DataFra
     return scores.join(visits, list(PAIR), "left").fillna({VISITS: 0})
 
 
-def winning_rule(rules: DataFrame, rule_set: str) -> Column:
-    """``(rule_id, action_type, coupon_id)`` of the first rule, by priority and id, that a row matches.
+def recommend(scores: DataFrame, rules: DataFrame, rule_set: str = "live") -> DataFrame:
+    """Add ``rule_id``, ``action_type`` and ``coupon_id`` of the first rule, by priority and id, that a row matches.
 
-    The rule set is read now and turned into one CASE expression, so applying it needs no join or shuffle.
-    Without a match the action is ``none``.
+    Without a match the action is ``none``. A short rule set becomes one CASE expression, which needs no join or
+    shuffle; a longer one is joined, with the same result.
     """
-    chosen = rules.where(F.col("rule_set") == rule_set).orderBy("priority", "rule_id").take(MAX_RULES + 1)
-    if len(chosen) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set} has more than {MAX_RULES} rules")
-    no_match = _outcome(Row(rule_id=None, action_type=NO_ACTION, coupon_id=None))
-    decision = F.when(F.lit(False), no_match)
-    for rule in chosen:
-        decision = decision.when(_matches(rule), _outcome(rule))
-    return decision.otherwise(no_match)
-
-
-def recommend(scores: DataFrame, rules: DataFrame, rule_set: str = "live") -> DataFrame:
-    """Add the ``rule_id``, ``action_type`` and ``coupon_id`` that the rule set gives each row."""
-    return scores.withColumn("rule", winning_rule(rules, rule_set)).select(*scores.columns, "rule.*")
+    rules = rules.where(F.col("rule_set") == rule_set).select(*_RULE)
+    listed = rules.orderBy("priority", "rule_id").take(MAX_INLINED_RULES + 1)
+    decided = _by_case(scores, listed) if len(listed) <= MAX_INLINED_RULES else _by_join(scores, rules)
+    action = F.coalesce("rule.action_type", F.lit(NO_ACTION)).alias("action_type")
+    return decided.select(*scores.columns, "rule.rule_id", action, "rule.coupon_id")
 
 
 def compare_rule_sets(scores: DataFrame, rules: DataFrame, before: str = "live", after: str = "draft") -> DataFrame:
     """Pairs, users and mean score for each combination of the actions that two rule sets give."""
-    return scores.groupBy(
-        *[winning_rule(rules, name)["action_type"].alias(f"{name}_action") for name in (before, after)]
-    ).agg(
+    for name in (before, after):
+        scores = recommend(scores, rules, name).select(*scores.columns, F.col("action_type").alias(f"{name}_action"))
+    return scores.groupBy(scores.columns[-2:]).agg(
         F.expr("count(*) AS n_pairs"),
         F.expr("count(DISTINCT user_id) AS n_users"),
         F.expr("avg(IF(score BETWEEN 0 AND 1, double(score), NULL)) AS mean_score"),
     )
 
 
-def _matches(rule: Row) -> Column:
-    conditions = [F.col(name) == rule[name] for name in ("risk_level", "prod_id") if rule[name] is not None]
-    for column, minimum in (("score", rule.min_score), (VISITS, rule.min_cancel_visits)):
-        if minimum is not None:
-            conditions.append(F.col(column) >= minimum)
-    return reduce(and_, conditions, F.lit(True))
-
-
-def _outcome(rule: Row) -> Column:
-    values = F.struct(F.lit(rule.rule_id), F.lit(rule.action_type), F.lit(rule.coupon_id))
-    return values.cast("struct<rule_id bigint, action_type string, coupon_id string>")
+def _by_case(scores: DataFrame, rules: Sequence[Row]) -> DataFrame:
+    decision = F.when(F.lit(False), F.lit(None).cast(_OUTCOME))
+    for rule in rules:
+        conditions = [F.col(name) == rule[name] for name in _EQUALS if rule[name] is not None]
+        conditions += [F.col(name) >= rule[least] for name, least in _MINIMA.items() if rule[least] is not None]
+        outcome = F.struct(F.lit(rule.rule_id), F.lit(rule.action_type), F.lit(rule.coupon_id))
+        decision = decision.when(reduce(and_, conditions, F.lit(True)), outcome.cast(_OUTCOME))
+    return scores.withColumn("rule", decision)
+
+
+def _by_join(scores: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give each distinct situation the rules for its level and product, or for any, and keep the first that holds."""
+    situation = F.struct(*_EQUALS, *_MINIMA).alias("situation")
+    rows = materialized(scores).select("*", situation)
+    scopes = product(*[(F.col(f"situation.{name}"), F.lit(None)) for name in _EQUALS])
+    scope = F.explode(F.array(*[F.array(*values) for values in scopes]))
+    alike = rules.groupBy(F.array(*_EQUALS).alias("scope"), *_MINIMA.values())
+    first_of_alike = materialized(alike.agg(F.min(F.struct(*_RULE)).alias("rule")))
+    winners = (
+        lookup(rows.select("situation").distinct().withColumn("scope", scope), first_of_alike, ["scope"], "inner")
+        .where(" AND ".join(f"({least} IS NULL OR situation.{name} >= {least})" for name, least in _MINIMA.items()))
+        .groupBy("situation")
+        .agg(F.min("rule").alias("rule"))
+    )
+    return lookup(rows, materialized(winners), ["situation"])

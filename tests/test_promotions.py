@@ -5,6 +5,8 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+
 from stayput.plans.promotion import run_promotions
 from stayput.promotions import duckdb_sql, queries
 from stayput.promotions.experiments import with_arm
@@ -35,12 +37,14 @@ def coupon(number, user, created_at, result="success", **more):
     return {"id": number, "user_id": user, "prod_id": "p", **about, **more}
 
 
-def test_the_first_matching_rule_wins(spark):
+@pytest.mark.parametrize("n_idle_rules", [0, 1500])
+def test_the_first_matching_rule_wins(spark, n_idle_rules):
     rules = [
         rule(9, 10, "coupon", risk_level="high", min_cancel_visits=1, coupon_id="it's 10%"),
         rule(3, 20, "message", prod_id="b"),
         rule(2, 20, "plan_offer", min_score=Decimal("0.85")),
         rule(1, 0, "never", rule_set="draft"),
+        *[rule(100 + n, 0, "never", min_cancel_visits=6 + n, prod_id="ab"[n % 2]) for n in range(n_idle_rules)],
     ]
     pairs = [
         ("1", "b", None, "high", 1),
