@@ -2,40 +2,40 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayput.evaluation.metrics import areas_from_counts, areas_under_curves
+from stayput.evaluation.metrics import areas_from_counts
 from stayput.session import materialized
 
 QUANTILE_ACCURACY = 10_000
 
 
-def estimate_areas(scored: DataFrame, roc_error: float = 0.005, pr_error: float = 0.01) -> DataFrame:
-    """``n``, ``positives``, ``roc_auc`` and ``pr_auc`` within the given absolute errors.
+def estimate_areas(scored: DataFrame, cuts: int = 2_000) -> DataFrame:
+    """Exact ``n`` and ``positives``, and ``roc_auc`` and ``pr_auc`` from a histogram whose bins count as ties.
 
-    Scores are counted in bins of width 0.0001 and each bin is treated as a tie. The counts also show the
-    most that the unknown order within bins could change either area. If that is too much, because the
-    scores crowd into a few bins, the exact areas are computed instead.
+    The bins are placed by ``cuts`` quantiles of the positives' scores: one for each quantile's own value, and one
+    between each two. However the scores crowd, a bin of unequal scores holds at most a share
+    ``e = 1 / cuts + 2 / QUANTILE_ACCURACY`` of the positives. ROC-AUC is thus off by at most ``e / 2``, and average
+    precision by about ``e * (3 + ln(1 / e) / 2)`` at worst: by default 0.0004 and 0.005.
     """
+    scored = materialized(scored.select(F.col("score").cast("double"), "label"))
+    shares = np.linspace(0, 1, cuts + 1).tolist()
+    quantiles = np.array(scored.where("label = 1").approxQuantile("score", shares, 1 / QUANTILE_ACCURACY))
+    edges = np.unique([-np.inf, 0.0, *quantiles, *np.nextafter(quantiles, np.inf), np.inf])
     bins = (
-        scored.groupBy(F.expr("CAST(score AS decimal(5,4)) AS bin"))
+        Bucketizer(splits=edges.tolist(), inputCol="score", outputCol="bin")
+        .transform(scored)
+        .groupBy("bin")
         .agg(
+            F.expr("max(score) AS score"),
             F.expr("count_if(label = 1) AS positives"),
             F.expr("count_if(label = 0) AS negatives"),
-            F.expr("min(score) < max(score) AS mixed"),
         )
-        .withColumnRenamed("bin", "score")
     )
-
-    def within(error: float, doubt: str) -> str:
-        return f"coalesce(sum(IF(mixed AND positives > 0, positives / tp_total * ({doubt}), 0)), 0) <= {error}"
-
-    # A positive's precision is highest if it precedes its bin's negatives, and lowest if it follows them all.
-    precision_range = "tp / (tp + fp - negatives) - (tp - positives + 1) / (tp - positives + 1 + fp)"
-    certain = f"{within(roc_error, 'try_divide(negatives, fp_total) / 2')} AND {within(pr_error, precision_range)}"
-    estimate = materialized(areas_from_counts(bins, extra=[F.expr(f"{certain} AS certain")]))
-    return estimate.drop("certain") if estimate.first().certain else areas_under_curves(scored)
+    return areas_from_counts(bins.drop("bin"))
 
 
 def estimate_quantiles(scored: DataFrame, quantiles: Sequence[float]) -> DataFrame:
