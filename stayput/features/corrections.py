@@ -29,7 +29,7 @@ def merge_labels(store: FeatureStore, labels: DataFrame) -> DataFrame:
     """Fill in stored labels that have become known, and add rows the store lacks.
 
     A known label never changes, and days without a change are not rewritten. ``labels`` may carry
-    features for the added rows. Returns the merged labels with the ``outcome`` of each.
+    features for the added rows. Returns the labels as read back from the store, with the ``outcome`` of each.
     """
     key, stored = list(SNAPSHOT_KEY), store.read()
     merged = materialized(
@@ -52,7 +52,7 @@ def merge_labels(store: FeatureStore, labels: DataFrame) -> DataFrame:
         relabelled = stored.where(changed).drop("label").join(merged.where(changed).select(*key, "label"), key)
         inserted = merged.where("outcome = 'inserted'").select(labels.columns)
         store.replace_days(relabelled.unionByName(inserted, allowMissingColumns=True), days)
-    return merged.select(*key, "label", "outcome")
+    return store.read().select(*key, "label").join(merged.select(*key, "outcome"), key, "left")
 
 
 def backfill_late_arrivals(

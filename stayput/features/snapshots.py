@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayput.features import events
 from stayput.features.labels import PERIOD_END, LabelRule
-from stayput.functions.dates import among_days
+from stayput.functions.dates import days_between
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 
@@ -166,9 +166,8 @@ def build_snapshots(
     )
     return (
         daily.repartition(*PAIR)
-        .withColumn("age", F.expr(f"explode(sequence(0, least(reach, datediff(DATE '{last}', day))))"))
-        .withColumn("feature_date", F.expr("date_add(day, age)"))
-        .where(among_days("feature_date", days))
+        .withColumn("feature_date", F.explode(days_between(days, F.col("day"), F.date_add("day", "reach"))))
+        .withColumn("age", F.datediff("feature_date", "day"))
         .groupBy(*SNAPSHOT_KEY)
         .agg(
             F.expr("max(until) AS until"),

@@ -1,5 +1,6 @@
 """Days and months in UTC, whatever the session's time zone."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta, timezone
 
@@ -21,6 +22,11 @@ def utc_month(timestamp: str) -> Column:
     return F.trunc(utc_day(timestamp), "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """The month of a date as a number such as 202506."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def during_days(timestamp: str, first: date, last: date) -> Column:
     """Whether an instant lies on a UTC day from ``first`` to ``last``, in a form that reaches the scan."""
     start, end = midnight(first), midnight(last + timedelta(days=1))
@@ -33,6 +39,20 @@ def among_days(day: str, days: Sequence[date]) -> Column:
     return F.expr(f"{day} IN ({listed})") if days else F.lit(False)
 
 
+def days_between(days: Sequence[date], start: Column, end: Column) -> Column:
+    """The array of those of ``days`` that lie from ``start`` to ``end``, found by position rather than by search."""
+    first = min(days)
+    offsets = sorted({(day - first).days for day in days})
+    before = [bisect_left(offsets, offset) for offset in range(offsets[-1] + 2)]
+
+    def days_before(day: Column) -> Column:
+        offset = F.least(F.greatest(F.datediff(day, F.lit(first)), F.lit(0)), F.lit(len(before) - 1))
+        return F.from_json(F.lit(str(before)), "array<int>")[offset]
+
+    listed = F.split(F.lit(" ".join(map(str, sorted(set(days))))), " ").cast("array<date>")
+    return F.slice(listed, days_before(start) + 1, F.greatest(days_before(end + 1) - days_before(start), F.lit(0)))
+
+
 def parse_zoned_time(text: str) -> Column:
     """An ISO 8601 date and time that ends in ``Z`` or an offset; null for anything else."""
     whole = F.regexp_replace(text, "(?<=T[0-9]{2}:[0-9]{2})(?=[Z+-])", ":00")
