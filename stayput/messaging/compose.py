@@ -11,7 +11,7 @@ from stayput.messaging.passages import Encoder, lexical_encoder
 from stayput.messaging.retrieval import latest_searches, retrieve_passages
 from stayput.operators.lookup import lookup
 from stayput.reports.dashboard import main_reasons
-from stayput.session import concurrently, materialized
+from stayput.session import cached, materialized
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.sources.tables import Table
@@ -72,12 +72,7 @@ def write_messages(
     Repeating a run, with the same ``run_time``, appends nothing.
     """
     tag = f"run-{run_time.timestamp()}"
-    messages = materialized(writer(briefs).withColumn("verdict", guardrails.verdict()).select(outbox.columns))
-    sent, set_aside = concurrently(
-        briefs.sparkSession,
-        [
-            lambda: outbox.append(messages.where("verdict = 'ok'"), tag),
-            lambda: rejected.append(messages.where("verdict <> 'ok'"), tag),
-        ],
-    )
-    return sent.unionByName(set_aside)
+    # Messages hold people's names, so they are cached rather than written to the scratch folder.
+    with cached(writer(briefs).withColumn("verdict", guardrails.verdict()).select(outbox.columns)) as messages:
+        sent = outbox.append(messages.where("verdict = 'ok'"), tag)
+        return sent.unionByName(rejected.append(messages.where("verdict <> 'ok'"), tag))

@@ -10,17 +10,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayput.messaging.retrieval import TOP_K, nearest_documents
+from stayput.messaging.retrieval import TOP_K
 from stayput.operators import similarity
 from stayput.operators.nearest import nearest, with_direction
 from stayput.session import materialized, spread
 from stayput.sources.files import Folder
 
-# Bounds the centres that every executor holds: 8 MB for vectors of 64 numbers.
-MAX_CELLS = 16_384
 TRAINING_ROWS_PER_CELL = 64
-CALIBRATION_QUESTIONS = 512
-TARGET_RECALL = 0.97
+
+# What every executor may be asked to hold. The default cells of a trillion vectors of 64 numbers fit.
+MAX_CENTRE_BYTES = 512 << 20
 
 _MANIFEST = "index.json"
 
@@ -30,38 +29,42 @@ class VectorIndex:
 
     def __init__(self, spark: SparkSession, path: str):
         manifest = Folder(spark, path).read_json(_MANIFEST)
-        self.probes: int = manifest["probes"]
         self._sizes = np.array(manifest["sizes"])
         self._centres = spark.sparkContext.broadcast((np.array(manifest["cells"]), np.array(manifest["centres"])))
         self._documents = _read_documents(spark, path)
 
     @classmethod
     def build(
-        cls, documents: DataFrame, questions: DataFrame, path: str, recall: float = TARGET_RECALL, seed: int = 0
+        cls,
+        documents: DataFrame,
+        path: str,
+        cells: int | None = None,
+        training_rows_per_cell: int = TRAINING_ROWS_PER_CELL,
+        seed: int = 0,
     ) -> "VectorIndex":
-        """File all documents under about the square root of their number of cells, in the new folder ``path``.
+        """File every document under one of the ``cells``, by default the square root of their number, in a new folder.
 
-        How many cells must be visited depends on the data. It is measured by searching exactly for a
-        fixed number of the typical ``questions`` and seeing where their neighbours lie.
+        Only the placing of the centres uses a sample, of about ``training_rows_per_cell`` documents for each.
         """
         spark, documents = documents.sparkSession, with_direction(spread(documents)).select("doc_id", "embedding")
-        centres = _learn_centres(documents, seed)
+        centres = _learn_centres(documents, cells, training_rows_per_cell, seed)
         every_cell = spark.sparkContext.broadcast((np.arange(len(centres)), centres))
         documents.withColumn("cell", _nearest_cells(every_cell, 1)[0]).write.parquet(f"{path}/documents")
 
-        filed = _read_documents(spark, path)
-        sizes = dict(sorted(filed.groupBy("cell").count().collect())) or {0: 0}
-        cells = list(sizes)
-        probes = _probes_needed(with_direction(questions), filed, cells, centres[cells], recall)
-        manifest = {"cells": cells, "centres": centres[cells].tolist(), "sizes": list(sizes.values()), "probes": probes}
+        sizes = dict(sorted(_read_documents(spark, path).groupBy("cell").count().collect())) or {0: 0}
+        manifest = {"cells": list(sizes), "centres": centres[list(sizes)].tolist(), "sizes": list(sizes.values())}
         Folder(spark, path).write_json(_MANIFEST, manifest)
         return cls(spark, path)
 
-    def search(self, questions: DataFrame, k: int = TOP_K) -> DataFrame:
-        """``k`` near documents for each question, from its ``probes`` nearest cells, with their true cosines."""
+    def search(self, questions: DataFrame, k: int = TOP_K, probes: int | None = None) -> DataFrame:
+        """``k`` near documents for each question, from its ``probes`` nearest cells, with their true cosines.
+
+        More probes find more of the true neighbours. The default is twice the square root of the number of cells.
+        """
+        probes = probes or math.ceil(2 * math.sqrt(len(self._sizes)))
         # Even the smallest cells must together hold k documents, or a question could come up short.
         enough = int(np.searchsorted(np.sort(self._sizes).cumsum(), k)) + 1
-        cells = _nearest_cells(self._centres, max(self.probes, enough))
+        cells = _nearest_cells(self._centres, max(probes, enough))
         visits = materialized(with_direction(spread(questions)).withColumn("cells", cells))
         visits = visits.selectExpr("question_id", "embedding", "explode(cells) AS cell")
         return nearest(visits, self._documents, k, ["question_id"], ["doc_id"], within=["cell"])
@@ -71,13 +74,15 @@ def _read_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/documents")
 
 
-def _learn_centres(documents: DataFrame, seed: int) -> np.ndarray:
-    n_documents = documents.count()
-    n_cells = min(math.isqrt(n_documents), MAX_CELLS)
+def _learn_centres(documents: DataFrame, cells: int | None, rows_per_cell: int, seed: int) -> np.ndarray:
+    n_documents, width = documents.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first()
+    n_cells = min(cells or math.isqrt(n_documents), n_documents)
+    if n_cells * width * np.float64().nbytes > MAX_CENTRE_BYTES:
+        raise ValueError(f"{n_cells} centres of {width} numbers are too many to broadcast; ask for fewer cells")
     if n_cells < 2:
         centres = np.array([row.embedding for row in documents.take(1)] or [[1.0]])
     else:
-        sample = documents.sample(min(1.0, TRAINING_ROWS_PER_CELL * n_cells / n_documents), seed)
+        sample = documents.sample(min(1.0, rows_per_cell * n_cells / n_documents), seed)
         clustering = KMeans(k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=5, seed=seed)
         vectors = materialized(sample.select(array_to_vector(F.col("embedding")).alias("features")))
         centres = np.array(clustering.fit(vectors).clusterCenters())
@@ -94,21 +99,3 @@ def _nearest_cells(cells_and_centres: Broadcast, n: int) -> Column:
         return pa.ListArray.from_arrays(np.arange(0, chosen.size + 1, chosen.shape[1]), cells[chosen.ravel()])
 
     return nearest_cells("embedding")
-
-
-def _probes_needed(questions: DataFrame, filed: DataFrame, cells: list[int], centres: np.ndarray, recall: float) -> int:
-    """The number of nearest cells that hold the share ``recall`` of some questions' true neighbours."""
-    if len(centres) < 2:
-        return 1
-    sample = materialized(questions.orderBy(F.xxhash64("question_id")).limit(CALIBRATION_QUESTIONS))
-    neighbours = (
-        nearest_documents(sample, filed)
-        .join(filed.select("doc_id", "cell"), "doc_id")
-        .join(sample, "question_id")
-        .toArrow()
-    )
-    if not len(neighbours):
-        return math.isqrt(len(centres))
-    closeness = similarity.unit_vectors(neighbours["embedding"]) @ centres.T
-    own = closeness[np.arange(len(closeness)), np.searchsorted(cells, neighbours["cell"].to_numpy())]
-    return int(np.quantile((closeness >= own[:, None]).sum(axis=1), recall, method="higher"))

@@ -36,8 +36,7 @@ def vector_topk(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_topk_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three near help documents for every question, found through a stored vector index."""
     help_docs, path = Sources(spark, sf_dir).help_docs, scratch_folder(spark, "vector-index")
-    questions = retrieval.questions_of(help_docs)
-    return VectorIndex.build(corpus(help_docs), questions, path).search(questions)
+    return VectorIndex.build(corpus(help_docs), path).search(retrieval.questions_of(help_docs))
 
 
 def message_guardrails(spark: SparkSession, sf_dir: str) -> DataFrame:

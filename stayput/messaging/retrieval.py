@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stayput.messaging.passages import Encoder, lexical_encoder
 from stayput.operators.lookup import lookup
 from stayput.operators.nearest import nearest, with_direction
-from stayput.operators.ranking import first_per_key
+from stayput.operators.ranking import first_per_key, top_per_key
+from stayput.operators.similarity import TIE_DECIMALS
 from stayput.session import materialized, spread
 from stayput.sources.schemas import PAIR
 
@@ -24,22 +25,27 @@ def retrieve_passages(
 ) -> DataFrame:
     """For each pair's ``query``, the ``k`` most similar passages on its product or on all products.
 
-    Only positive cosines count. Many subscribers type the same thing, so each text is encoded and
-    matched once per product. ``encoder`` must be the one that encoded the passages.
+    Only positive cosines count. Many subscribers type the same thing, so each text is encoded once, matched once
+    with the general passages and once with those of each product. ``encoder`` must be the one that encoded them.
     """
-    searches, query_key = materialized(searches), ["prod_id", "query"]
-    queries = with_direction(materialized(encoder(spread(searches.select(query_key).distinct()), "query")))
+    searches, passage_key = materialized(searches), ["doc_id", "passage_no"]
     # Wrapped in a struct, the null product of general passages is a scope like any other.
+    scoped = searches.withColumn("scope", F.expr("explode(array(struct(prod_id), struct(NULL AS prod_id)))"))
+    texts = with_direction(materialized(encoder(spread(searches.select("query").distinct()), "query")))
+    queries = lookup(scoped.select("query", "scope").distinct(), texts, ["query"], "inner")
     matches = nearest(
-        queries.withColumn("scope", F.expr("explode(array(struct(prod_id), struct(NULL AS prod_id)))")),
+        queries.select("*", "scope.prod_id"),
         with_direction(passages.drop("passage")).withColumn("scope", F.struct("prod_id")),
         k,
-        query_key,
-        ["doc_id", "passage_no"],
+        ["query", "prod_id"],
+        passage_key,
         within=["scope"],
+        positive_only=True,
     )
-    found = lookup(searches, matches.where("cosine > 0"), query_key, "inner")
-    return found.select(*PAIR, "rank", "doc_id", "passage_no", "cosine")
+    by_scope = materialized(matches).select("query", F.struct("prod_id").alias("scope"), *passage_key, "cosine")
+    found = lookup(scoped, by_scope, ["query", "scope"], "inner")
+    best = top_per_key(found, PAIR, [F.round("cosine", TIE_DECIMALS).desc(), *passage_key], k)
+    return best.select(*PAIR, "rank", *passage_key, "cosine")
 
 
 def questions_of(help_docs: DataFrame) -> DataFrame:

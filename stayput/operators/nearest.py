@@ -35,11 +35,13 @@ def nearest(
     item_key: Sequence[str],
     within: Sequence[str] = (),
     max_tile_rows: int = MAX_TILE_ROWS,
+    positive_only: bool = False,
 ) -> DataFrame:
     """Each query's ``k`` nearest items with ``rank`` and ``cosine``, ties going to the smaller item key.
 
     Both sides have their key, an ``embedding`` with a direction, and the non-null columns ``within``, in
-    which a query and its items must agree. A query may appear once for each of several groups.
+    which a query and its items must agree. A query may appear once for each of several groups. With
+    ``positive_only`` other cosines are left out, which lets sparse queries skip most items.
 
     The queries and the items of a group are each cut into slices. A task multiplies one slice of either as
     matrices, a tile, and keeps only ``k`` matches per query. No row is ever made per query and item, and a
@@ -52,12 +54,14 @@ def nearest(
         items = materialized(leading.select(*within, *item_key, "embedding"))
         cut_queries, cut_items, n_tiles = _with_cuts(queries, items, within, max_tile_rows)
 
+    best_matches = similarity.best_positive_matches if positive_only else similarity.best_matches
+
     def match(asked: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by([(f"item_{name}", "ascending") for name in item_key])
         positions, cosines = np.empty((0, 0), dtype=np.int64), np.empty(0)
         if len(asked) and len(offered):
             vectors = map(similarity.unit_vectors, (asked["query_embedding"], offered["item_embedding"]))
-            positions, cosines = similarity.best_matches(*vectors, k)
+            positions, cosines = best_matches(*vectors, k)
         askers = np.repeat(np.arange(len(positions)), positions.shape[1])
         return pa.table(
             {
@@ -72,6 +76,7 @@ def nearest(
         _by_tile(cut_items, "item", item_key, within, n_tiles)
     )
     candidates = tiles.applyInArrow(match, StructType(keys).add("cosine", "double").toNullable())
+    candidates = candidates.where("cosine > 0") if positive_only else candidates
     order = [F.round("cosine", similarity.TIE_DECIMALS).desc(), *item_key]
     return top_per_key(candidates, query_key, order, k).select(*query_key, "rank", *item_key, "cosine")
 

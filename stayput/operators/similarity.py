@@ -1,5 +1,7 @@
 """Cosine arithmetic on blocks of vectors, as the executors run it."""
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,9 @@ TIE_DECIMALS = 9
 # So many queries are multiplied with so many items at a time, which fits the CPU caches.
 _QUERY_CHUNK, _ITEM_CHUNK = 256, 512
 
+# Queries with a greater share of non-zero numbers than this are matched faster as matrices.
+_SPARSE_SHARE = 0.1
+
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long, non-zero vectors as a matrix whose rows have length one."""
@@ -27,6 +32,36 @@ def best_matches(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.nda
     return np.concatenate(positions), np.concatenate(cosines)
 
 
+def best_positive_matches(queries: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`best_matches` for callers that drop cosines of 0 and less, which here fill the unused places.
+
+    Short bags of words are matched through one list per position of the items that have it, heaviest first. The
+    heads of a query's lists give a cosine that its ``k`` best must reach. To reach it, an item must weigh at least
+    that cosine over the sum of the query's weights in one of those lists, so the rest of each list is skipped.
+    """
+    if min(queries.min(), items.min()) < 0 or np.count_nonzero(queries) > _SPARSE_SHARE * queries.size:
+        return best_matches(queries, items, k)
+
+    @cache
+    def posting(position: int) -> tuple[np.ndarray, np.ndarray]:
+        holders = np.flatnonzero(items[:, position])
+        holders = holders[np.argsort(-items[holders, position])]
+        return holders, -items[holders, position]
+
+    positions, cosines = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k))
+    for row, query in enumerate(queries):
+        support = np.flatnonzero(query)
+        weights, lists = query[support], list(map(posting, support.tolist()))
+        heads = np.unique(np.concatenate([holders[:k] for holders, _ in lists]))
+        floor = np.sort(items[heads[:, None], support] @ weights)[-k] if len(heads) >= k else 0
+        least = (floor - 2 * 10**-TIE_DECIMALS) / weights.sum()
+        rivals = np.unique(np.concatenate([holders[: lightness.searchsorted(-least)] for holders, lightness in lists]))
+        found = items[rivals[:, None], support] @ weights
+        best = np.argsort(-np.rint(found * 10**TIE_DECIMALS), kind="stable")[:k]
+        positions[row, : len(best)], cosines[row, : len(best)] = rivals[best], found[best]
+    return positions, cosines
+
+
 def _scan(queries: np.ndarray, items: np.ndarray, rough_items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Walk the items chunk by chunk, keeping each query's best ``k`` so far.
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from stayput.functions.risk import explanation_factors, strongest_factor
 from stayput.messaging import duckdb_sql, queries
 from stayput.messaging.compose import write_messages
-from stayput.messaging.guardrails import Guardrails
+from stayput.messaging.guardrails import Guardrails, check_logged_messages
 from stayput.messaging.index import VectorIndex
 from stayput.messaging.passages import cut_passages, lexical_encoder
+from stayput.operators.similarity import best_matches, best_positive_matches
 from stayput.session import small_frame
 from stayput.warehouse import Warehouse
 from tests.support import data_folder, dirtiest_folder, frame, read_table, run_sql, tuples, utc
@@ -61,7 +62,7 @@ def test_a_tiny_index_still_answers_later_questions_in_full(spark, tmp_path, n_d
     vectors = list(enumerate(np.eye(5).tolist()))
     documents = small_frame(spark, vectors[:n_documents], "doc_id bigint, embedding array<float>")
     questions = small_frame(spark, vectors, "question_id bigint, embedding array<float>")
-    VectorIndex.build(documents, questions.limit(0), str(tmp_path))
+    VectorIndex.build(documents, str(tmp_path))
     assert VectorIndex(spark, str(tmp_path)).search(questions).count() == 5 * min(3, n_documents)
 
 
@@ -105,3 +106,29 @@ def test_only_well_formed_factors_explain_a_score(spark):
         mixed: {"name": "", "contribution": 0.5},
         **dict.fromkeys(useless),
     }
+
+
+def test_of_a_repeated_json_key_the_last_counts(spark):
+    verdicts = {
+        '{"a":1,"a":2,"params":{"text":"guaranteed win"}}': "banned",
+        '{"params":{"text":"guaranteed","text":"fine"}}': "ok",
+        '{"params":[1],"params":{"text":"fine"}}': "ok",
+        '{"params":{"text":"fine","text":7}}': "empty",
+        '{"params":"{\\"text\\":\\"fine\\"}"}': "empty",
+        '[{"params":{"text":"fine"}}]': "empty",
+    }
+    log = [{"id": number, "action_type": "message", "payload": text} for number, text in enumerate(verdicts)]
+    checked = check_logged_messages(frame(spark, "ai_action_log", log))
+    assert tuples(checked, "id", "verdict") == list(enumerate(verdicts.values()))
+    rows = small_frame(spark, [('[7, {"name": "a", "name": "b", "contribution": 1}]',)], "explanation string")
+    assert tuples(rows.select(explanation_factors().alias("factors"))) == [([{"name": "b", "contribution": 1.0}],)]
+
+
+def test_skipping_most_of_each_list_changes_no_positive_match():
+    chance = np.random.default_rng(0)
+    bags = [chance.multinomial(chance.integers(1, words, n), [1 / 64] * 64) for n, words in ((300, 6), (500, 12))]
+    questions, passages = (bag / np.linalg.norm(bag, axis=1, keepdims=True) for bag in bags)
+    for items in (passages, passages[:3]):
+        found, cosines = best_positive_matches(questions, items, 3)
+        wanted, true_cosines = best_matches(questions, items, 3)
+        assert np.allclose(cosines, true_cosines) and np.array_equal(found[cosines > 0], wanted[cosines > 0])
