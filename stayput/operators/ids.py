@@ -1,9 +1,10 @@
 """Serial ids for rows about to be appended."""
 
 import json
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayput.session import checkpointed
@@ -12,14 +13,20 @@ from stayput.session import checkpointed
 _ROW_BITS = 33
 
 
-def with_serial_ids(rows: DataFrame, after: int) -> DataFrame:
-    """Add ``id``, running without gaps from ``after + 1``, with no shuffle or sort.
+def with_serial_ids(rows: DataFrame, after: int, key: Sequence[str] = ()) -> DataFrame:
+    """Add ``id``, running without gaps from ``after + 1``, so that a task run again gives out the same ids.
 
-    Each partition numbers its own rows, behind the rows of all earlier partitions; only one count per
-    partition is collected. A checkpoint pins the partitions, so a task run again gives out the same ids.
+    Each slice numbers its own rows, behind the rows of all earlier slices; only one count per slice is collected.
+    Rows that a ``key`` tells apart are sliced and ordered by it. They are read twice and nothing is stored, which
+    suits a stream. Other rows are sliced by partition, with no shuffle or sort, once a checkpoint has pinned them.
     """
-    pinned = checkpointed(rows)
-    sizes = dict(pinned.groupBy(F.spark_partition_id()).count().collect())
+    if key:
+        row_slice = F.pmod(F.hash(*key), F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        place = F.row_number().over(Window.partitionBy(row_slice).orderBy(*key)) - 1
+    else:
+        rows, row_slice = checkpointed(rows), F.spark_partition_id()
+        place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    sizes = dict(rows.groupBy(row_slice).count().collect())
     first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_id = F.from_json(F.lit(json.dumps(list(first_ids))), "array<bigint>")[F.spark_partition_id()]
-    return pinned.select((first_id + F.monotonically_increasing_id() % (1 << _ROW_BITS)).alias("id"), "*")
+    first_id = F.from_json(F.lit(json.dumps(list(first_ids))), "array<bigint>")[row_slice]
+    return rows.select((first_id + place).alias("id"), "*")

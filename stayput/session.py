@@ -22,6 +22,7 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike INT96, this encoding has Parquet statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Epochs and micro-batches run the same plans again, so their generated code is worth keeping.
@@ -37,6 +38,7 @@ ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 64 << 10
 
 _checkpoint_setup = threading.Lock()
+_job_folders: list[str] = []
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -83,7 +85,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_job_folders[-1] if _job_folders else shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch files of a block, from all threads, in one new folder, and remove that folder afterwards.
+
+    Results are read from those files, so write or collect them within the block.
+    """
+    folder = scratch_folder(spark, "job")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    _job_folders.append(folder)
+    try:
+        yield
+    finally:
+        _job_folders.remove(folder)
+        file_system.delete(path, True)
 
 
 def materialized(rows: DataFrame) -> DataFrame:

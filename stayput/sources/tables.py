@@ -3,21 +3,24 @@
 Every write is an ordinary Spark write to a new numbered subfolder. It is checked there, and counts only
 once an empty marker file names it::
 
-    commit=000001-full/                  the whole table
-    commit=000002-add-<tag>/             rows added later
-    commit=000003-add/                   a stopped write: without a marker, readers ignore it
-    _published/commit=000001-full
-    _published/commit=000002-add-<tag>
+    commit=000001-<attempt>-full/           the whole table
+    commit=000002-<attempt>-add-<tag>/      rows added later
+    commit=000003-<attempt>-add/            a stopped write: without a marker, readers ignore it
+    commit=000018-<attempt>-merge-2/        the rows of commits 2 to 17 in fewer files
+    _published/0/commit=000001-<attempt>-full
+    _published/0/commit=000002-<attempt>-add-<tag>
 
 Nothing is overwritten or removed, so a job may read the table it is writing, and object stores work like
 any other file system. A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +31,10 @@ from stayput.session import small_frame
 from stayput.sources.files import Folder, glob_escaped
 
 _MARKERS = "_published"
+_MARKERS_PER_FOLDER = 100
+
+# The name of a partition column that is computed from the table's own columns, and hidden from its readers.
+_PART = "part"
 
 
 class MissingTableError(LookupError):
@@ -38,26 +45,34 @@ class Commit(NamedTuple):
     """One write to a table. The ``tag`` lets its writer recognise it after a restart."""
 
     number: int
+    attempt: str
     kind: str
     tag: str = ""
 
     @classmethod
     def of(cls, path: str) -> "Commit":
-        number, *rest = path.partition("commit=")[2].split("/")[0].split("-", 2)
+        number, *rest = path.partition("commit=")[2].split("/")[0].split("-", 3)
         return cls(int(number), *rest)
 
     @property
     def folder(self) -> str:
-        return f"commit={self.number:06d}-{self.kind}" + (f"-{self.tag}" if self.tag else "")
+        return f"commit={self.number:06d}-{self.attempt}-{self.kind}" + (f"-{self.tag}" if self.tag else "")
+
+    @property
+    def first_covered(self) -> int:
+        """The commit takes the place of all from this number up to its own."""
+        return 1 if self.kind == "full" else int(self.tag) if self.kind == "merge" else self.number
 
 
 class _CommitFolder:
-    """What the kinds of table share: listing, writing, publishing and scanning commits."""
+    """What the kinds of table share. ``partition_by`` is a column's name, or a whole number made from the columns."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | Column | None = None):
         self.spark = spark
         self.schema = schema
-        self.partition_by = partition_by
+        self.part = partition_by if isinstance(partition_by, Column) else None
+        self.partition_by = partition_by if self.part is None else _PART
+        self._settled: list[Commit] = []
         self._folder = Folder(spark, path)
         self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
@@ -70,8 +85,14 @@ class _CommitFolder:
         return list(self._types)
 
     def commits(self) -> list[Commit]:
-        """The published commits, oldest first."""
-        return sorted(map(Commit.of, self._folder.glob(f"{_MARKERS}/commit=*")))
+        """The published commits, oldest first. A folder of markers that is full is listed only once."""
+        commits = self._settled
+        while True:
+            markers = self._folder.glob(f"{_MARKERS}/{len(commits) // _MARKERS_PER_FOLDER}/commit=*")
+            commits = commits + sorted(map(Commit.of, markers))
+            if len(markers) < _MARKERS_PER_FOLDER:
+                return commits
+            self._settled = commits
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -83,14 +104,15 @@ class _CommitFolder:
         return commits
 
     def _next_commit(self, kind: str, tag: str = "") -> Commit:
-        attempts = [Commit.of(path).number for path in self._folder.glob("commit=*")]
-        return Commit(max(attempts, default=0) + 1, kind, tag)
+        return Commit(len(self.commits()) + 1, uuid.uuid4().hex[:8], kind, tag)
 
     def _write(self, rows: DataFrame, kind: str, tag: str = "", rebalance: bool = True) -> Commit:
         """Write the table's columns of ``rows``, cast to its types, as a commit that is not yet published."""
         commit, rows = self._next_commit(kind, tag), rows.select(self.columns)
         misfits = [name for name, given in rows.dtypes if given != self._types[name]]
         rows = rows.withColumns({name: F.col(name).cast(self._types[name]) for name in misfits})
+        if self.part is not None:
+            rows = rows.withColumn(_PART, self.part)
         if self.partition_by and rebalance:
             # Rebalancing gives each partition a few full-sized files and splits the large ones over tasks.
             rows = rows.hint("rebalance", self.partition_by)
@@ -98,12 +120,12 @@ class _CommitFolder:
         return commit
 
     def _publish(self, commit: Commit) -> Commit:
-        self._folder.touch(f"{_MARKERS}/{commit.folder}")
+        self._folder.touch(f"{_MARKERS}/{(commit.number - 1) // _MARKERS_PER_FOLDER}/{commit.folder}")
         return commit
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some subfolders, with the name of their ``commit`` as a further column."""
-        schema = f"{self.schema}, commit string"
+        schema = f"{self.schema}, commit string" + ("" if self.part is None else f", {_PART} bigint")
         paths = [glob_escaped(f"{self.path}/{folder}") for folder in folders]
         if not paths:
             return small_frame(self.spark, [], schema)
@@ -111,11 +133,29 @@ class _CommitFolder:
 
 
 class Table(_CommitFolder):
-    """A table that is appended to or replaced whole."""
+    """A table that is appended to or replaced whole.
+
+    Every ``MERGE_WIDTH`` appends are merged into one, as many of those merges again, and so on. A reader thus opens
+    few commits and a row is copied a few times in its life, while what ``replace`` wrote is never rewritten.
+    """
+
+    MERGE_WIDTH = 16
+
+    def read(self, parts: Iterable[date | int] | None = None) -> DataFrame:
+        """The table, or only some of its partitions, as it is now; later writes do not change what is returned."""
+        return self._rows_of(self._live(), parts)
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change what the returned DataFrame holds."""
-        return self._rows_of(self._live())
+    def appended(self, after: int, through: int) -> DataFrame:
+        """The rows that were appended by the commits in a range of numbers."""
+        return self._rows_of([commit for commit in self.commits()[after:through] if commit.kind == "add"])
+
+    def tagged(self, tag: str) -> DataFrame:
+        """The rows that were appended under a tag."""
+        return self._rows_of([commit for commit in self.commits() if (commit.kind, commit.tag) == ("add", tag)])
+
+    def tags(self) -> set[str]:
+        """The tags of all appends."""
+        return {commit.tag for commit in self.commits() if commit.kind == "add"}
 
     def create_if_missing(self) -> None:
         """Make the table exist, without rows."""
@@ -133,8 +173,11 @@ class Table(_CommitFolder):
 
         An append under a ``tag`` that the table already has adds nothing and returns the earlier rows.
         """
-        earlier = [commit for commit in self.commits() if commit.tag == tag] if tag else []
-        return self._rows_of(earlier or [self._publish(self._write(rows, "add", tag))])
+        if tag and tag in self.tags():
+            return self.tagged(tag)
+        commit = self._publish(self._write(rows, "add", tag))
+        self._merge_newest()
+        return self._rows_of([commit])
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose ``key`` the table does not hold yet. Here null equals null."""
@@ -144,62 +187,82 @@ class Table(_CommitFolder):
         return self.append(rows)
 
     def _live(self) -> list[Commit]:
+        """The commits that no later one covers, newest first."""
         commits = self._required_commits()
-        last_full = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        return [commit for commit in commits if commit.number >= last_full]
+        live = commits[-1:]
+        while live[-1].first_covered > 1:
+            live.append(commits[live[-1].first_covered - 2])
+        return live
+
+    def _merge_newest(self) -> None:
+        span = self.MERGE_WIDTH
+
+        def is_small(commit: Commit) -> bool:
+            return commit.kind != "full" and commit.number - commit.first_covered < span
+
+        while len(small := list(takewhile(is_small, self._live()))) >= self.MERGE_WIDTH:
+            self._publish(self._write(self._rows_of(small), "merge", str(small[-1].first_covered)))
+            span *= self.MERGE_WIDTH
+
+    def _rows_of(self, commits: Sequence[Commit], parts: Iterable[date | int] | None = None) -> DataFrame:
+        rows = self._scan(commit.folder for commit in commits)
+        if parts is not None:
+            rows = rows.where(F.col(self.partition_by).isin(list(parts)))
+        return (self._combined(rows) if len(commits) > 1 else rows).select(self.columns)
 
-    def _rows_of(self, commits: Iterable[Commit]) -> DataFrame:
-        return self._scan(commit.folder for commit in commits).select(self.columns)
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several commits amount to."""
+        return rows
 
 
 class SerialTable(Table):
     """A table whose appended rows can be given an ``id`` that continues the table's own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | Column | None = None):
+        super().__init__(spark, path, schema, partition_by)
         self._last_id = self._last_commit_seen = 0
 
-    def append_with_ids(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """:meth:`append` under new ids. Later calls, as in a stream, read only the commits since the last."""
+    def append_with_ids(self, rows: DataFrame, tag: str = "", key: Sequence[str] = ()) -> DataFrame:
+        """:meth:`append` under new ids, given by ``key`` if ``rows`` have one. Later calls read only newer commits."""
         unseen = [commit for commit in self._live() if commit.number > self._last_commit_seen]
         if unseen:
             self._last_id = max(self._last_id, self._rows_of(unseen).agg(F.max("id")).first()[0] or 0)
-            self._last_commit_seen = unseen[-1].number
-        values = rows.select([column for column in self.columns if column != "id"])
-        return self.append(with_serial_ids(values, self._last_id), tag)
+            self._last_commit_seen = unseen[0].number
+        values = rows.select([column for column in dict.fromkeys([*self.columns, *key]) if column != "id"])
+        return self.append(with_serial_ids(values, self._last_id, key), tag)
 
 
 class KeyedTable(Table):
     """A table with one row per ``key``: that with the greatest ``version``, then the one written last."""
 
-    MAX_PENDING_UPSERTS = 16
-
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: Sequence[str] = ()):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.version = list(version)
 
-    def read(self) -> DataFrame:
-        live = self._live()
-        rows = self._scan(commit.folder for commit in live)
-        if len(live) > 1:
-            written = F.expr("int(substring_index(commit, '-', 1))")
-            rows = first_per_key(rows, self.key, [*map(F.desc, self.version), written.desc()])
-        return rows.select(self.columns)
-
     def replace(self, rows: DataFrame) -> None:
         commit = self._write(rows, "full")
         require_primary_key(self._rows_of([commit]), self.key)
         self._publish(commit)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert or update ``rows``, one per key, at a cost that follows them rather than the table.
-
-        They are stored beside the table and win on reading. Now and then they are folded into it.
-        """
+        """Insert or update ``rows``, one per key. They are stored beside the table and win on reading."""
         self.append(rows, tag)
-        if len(self._live()) > self.MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        written = F.expr("int(substring_index(commit, '-', 1))")
+        return first_per_key(rows, self.key, [*map(F.desc, self.version), written.desc()])
+
+
+class CounterTable(Table):
+    """A table with one row of counts per ``key``. An append adds its counts to them, without reading any."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], day: str | None = None):
+        super().__init__(spark, path, schema, partition_by=day)
+        self.key = list(key)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(*[F.sum(name).alias(name) for name in self.columns if name not in self.key])
 
 
 class DatedTable(_CommitFolder):

@@ -7,7 +7,8 @@ import pytest
 
 from stayput.operators.constraints import ConstraintError
 from stayput.session import small_frame
-from stayput.sources.tables import DatedTable, KeyedTable, MissingTableError, Table
+from stayput.sources import tables
+from stayput.sources.tables import CounterTable, DatedTable, KeyedTable, MissingTableError, Table
 from tests.support import stopped_before_publishing, tuples
 
 SCHEMA = "name string, version int, day date"
@@ -49,15 +50,15 @@ def test_a_reader_keeps_the_version_it_opened(spark, tmp_path, rows):
     assert (tuples(before), tuples(table.read())) == ([("a", 1, None)], [("a", 2, None)])
 
 
-def test_upserts_keep_the_greatest_version_and_are_folded_in(spark, tmp_path, rows):
+def test_upserts_keep_the_greatest_version_also_when_merged(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], version=["version"])
-    table.MAX_PENDING_UPSERTS = 2
+    table.MERGE_WIDTH = 2
     table.replace(rows(("newer", 5, MONDAY), ("tied", 5, MONDAY), ("unknown", None, MONDAY)))
     table.upsert(rows(("newer", 4, TUESDAY), ("tied", 5, TUESDAY), ("unknown", 0, TUESDAY)))
     expected = [("newer", 5, MONDAY), ("tied", 5, TUESDAY), ("unknown", 0, TUESDAY)]
     assert tuples(table.read()) == expected
     table.upsert(rows(("added", 1, None)))
-    assert table.commits()[-1].kind == "full"
+    assert table.commits()[-1].kind == "merge"
     assert tuples(table.read()) == [("added", 1, None), *expected]
 
 
@@ -84,3 +85,15 @@ def test_replacing_a_day_leaves_the_others(spark, tmp_path, rows):
     assert table.read(TUESDAY).isEmpty()
     with pytest.raises(ConstraintError, match="outside"):
         table.replace_days(rows(("a", 3, MONDAY)), [TUESDAY])
+
+
+def test_merges_of_merges_keep_every_count_and_every_tag(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_MARKERS_PER_FOLDER", 3)
+    monkeypatch.setattr(Table, "MERGE_WIDTH", 2)
+    table, reader = (CounterTable(spark, str(tmp_path), SCHEMA, ["name", "day"], day="day") for _ in range(2))
+    for number in (1, 2, 4, 8, 16, 2):
+        table.append(rows(("a", number, MONDAY), ("a", 1, TUESDAY)), f"batch-{number}")
+        assert reader.commits() == table.commits()
+    assert tuples(reader.read()) == [("a", 5, TUESDAY), ("a", 31, MONDAY)]
+    assert tuples(reader.read([MONDAY])) == [("a", 31, MONDAY)]
+    assert len(reader.read().inputFiles()) == 4
