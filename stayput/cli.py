@@ -5,6 +5,7 @@ import importlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from typing import Any
@@ -24,22 +25,25 @@ from stayput.messaging.neural import sentence_encoder
 from stayput.messaging.passages import Encoder, embed_corpus, lexical_encoder
 from stayput.models.assessment import evaluate
 from stayput.models.boosting import TreeSettings
-from stayput.models.ensemble import Ensemble, NetworkSettings, train_ensemble
+from stayput.models.ensemble import CONVERGED_NETWORK, Ensemble, NetworkSettings, train_ensemble
 from stayput.models.registry import ModelRegistry, model_from_table
 from stayput.models.search import search
+from stayput.plans.deploy import deploy
 from stayput.plans.end_to_end import RUN_TIME_OF_DAY, run_end_to_end
+from stayput.plans.fresh_logs import score_with_new_logs
 from stayput.plans.promotion import eligible_pairs, run_promotions
 from stayput.plans.refresh import refresh_model
 from stayput.plans.scoring import Scorer, run_scoring, snapshots_on
-from stayput.session import build_session
+from stayput.session import build_session, job_scratch
 from stayput.sources.catalog import Sources
 from stayput.sources.jdbc import JdbcTable
-from stayput.sources.landing import COLLECTED_LINE
+from stayput.sources.landing import COLLECTED_LINE, stream_lines
 from stayput.sources.schemas import SCHEMAS
 from stayput.streaming import coupons as coupon_stream
 from stayput.streaming import logs as log_stream
 from stayput.streaming import scores as score_stream
 from stayput.streaming.batches import drain
+from stayput.streaming.retention import LiveRetention
 from stayput.warehouse import RECORD_TABLES, Warehouse
 
 Arguments = argparse.Namespace
@@ -63,11 +67,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig()
     logging.getLogger("stayput").setLevel(logging.INFO)
-    result = arguments.job(SparkSession.getActiveSession() or build_session(), arguments)
-    if result is not None and arguments.result:
-        result.write.parquet(arguments.result)
-    elif result is not None:
-        result.show(truncate=60)
+    spark = SparkSession.getActiveSession() or build_session()
+    with job_scratch(spark):
+        result = arguments.job(spark, arguments)
+        if result is not None and arguments.result:
+            result.write.parquet(arguments.result)
+        elif result is not None:
+            result.show(truncate=60)
 
 
 def _command(name: str, *options: Option) -> Callable[[Job], Job]:
@@ -98,6 +104,12 @@ def _instant(text: str) -> datetime:
 
 
 _SOURCES = _required("--sources", "the folder of input tables")
+_INPUTS = (
+    _SOURCES,
+    _optional("--ingested", None, "TABLE=FOLDER: add what an ingest job wrote to an input table", action="append"),
+)
+_COLLECTED = _switch("--collected", "the lines are wrapped in the collector's format")
+_RULE_SET = _optional("--rule-set", "live", "the rules to apply")
 _WAREHOUSE = _required("--warehouse", "the folder of output tables")
 _DAY = _required("--day", "the day to run for", type=date.fromisoformat)
 _EXAMPLES = _required("--examples", "Parquet with x_static, x_seq and label")
@@ -105,8 +117,9 @@ _CONNECTION = _optional("--connection-file", None, "a JSON file of connection pr
 _DATABASE = (_required("--jdbc-url", "the database"), _required("--table", "the table's name"), _CONNECTION)
 _MODEL = (
     _required("--registry", "a folder of published models, or a registry table ending in .parquet"),
-    _required("--model-version", "the version's name"),
+    _optional("--model-version", None, "the version's name; in a folder, the one in service if left out"),
 )
+_NEW_MODEL = (_required("--registry", "a folder of published models"), _required("--model-version", "the version"))
 _THRESHOLDS = (
     _optional("--medium", RiskThresholds.medium, "the score at which medium risk begins"),
     _optional("--high", RiskThresholds.high, "the score at which high risk begins"),
@@ -122,8 +135,11 @@ _TRAINING = (
     _optional("--learning-rate", TreeSettings.learning_rate, "the trees' learning rate"),
     _optional("--cell", NetworkSettings.cell, "the network's cell", choices=["lstm", "gru"]),
     _optional("--hidden-size", NetworkSettings.hidden_size, "the network's hidden units"),
+)
+_DESCENT = (
     _optional("--epochs", NetworkSettings.epochs, "the network's gradient steps"),
     _optional("--rate", NetworkSettings.rate, "the network's learning rate"),
+    _switch("--converge", "size the steps adaptively, and stop before --epochs if the loss levels off"),
 )
 _SEARCH = (_optional("--trials", 5, "the number of trials"), _optional("--seed", 0, "the search's seed"), _N_TREES)
 _ENCODER = _optional("--encoder", None, "the folder of an ONNX sentence encoder; the lexical one if left out")
@@ -187,13 +203,12 @@ def _extract_database(spark: SparkSession, args: Arguments) -> None:
     "ingest-logs",
     _required("--source", "the folder of JSON-lines files"),
     _required("--target", "the folder for the event and quarantine tables"),
-    _switch("--collected", "the lines are wrapped in the collector's format"),
+    _COLLECTED,
 )
 def _ingest_logs(spark: SparkSession, args: Arguments) -> None:
     """Turn raw log files into the event table and set bad lines aside."""
-    events = logs.event_table(spark, f"{args.target}/events")
-    quarantine = logs.quarantine_table(spark, f"{args.target}/quarantine")
-    logs.ingest_logs(logs.read_log_files(spark, args.source, args.collected), events, quarantine)
+    target = Warehouse(spark, args.target)
+    logs.ingest_logs(logs.read_log_files(spark, args.source, args.collected), target.log_events, target.log_quarantine)
 
 
 @_command(
@@ -207,7 +222,7 @@ def _encrypt(spark: SparkSession, args: Arguments) -> None:
 
 @_command(
     "build-features",
-    _SOURCES,
+    *_INPUTS,
     _WAREHOUSE,
     _required("--days", "the snapshot days", type=date.fromisoformat, nargs="+"),
     *_LABELS,
@@ -215,13 +230,13 @@ def _encrypt(spark: SparkSession, args: Arguments) -> None:
 def _build_features(spark: SparkSession, args: Arguments) -> None:
     """Build or rebuild snapshot days in the feature store."""
     rule = LabelRule(args.observed_through, args.horizon)
-    Warehouse(spark, args.warehouse).features.build(Sources(spark, args.sources), args.days, rule)
+    Warehouse(spark, args.warehouse).features.build(_sources(spark, args), args.days, rule)
 
 
-@_command("backfill", _SOURCES, _WAREHOUSE, _optional("--since", None, "ignore earlier arrivals", type=_instant))
+@_command("backfill", *_INPUTS, _WAREHOUSE, _optional("--since", None, "ignore earlier arrivals", type=_instant))
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Correct stored snapshots for payments and log events that arrived late."""
-    sources, store = Sources(spark, args.sources), Warehouse(spark, args.warehouse).features
+    sources, store = _sources(spark, args), Warehouse(spark, args.warehouse).features
     return backfill_late_arrivals(store, sources.payments, sources.behavior_logs, sources.plan_events, args.since)
 
 
@@ -241,11 +256,12 @@ def _publish_serving(spark: SparkSession, args: Arguments) -> None:
     publish_serving(warehouse.features, warehouse.serving, args.day)
 
 
-@_command("train", _EXAMPLES, *_MODEL, *_TRAINING)
+@_command("train", _EXAMPLES, *_NEW_MODEL, *_TRAINING, *_DESCENT)
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train an ensemble and publish it as a model version."""
-    model = train_ensemble(spark.read.parquet(args.examples), *_training(args))
-    ModelRegistry(spark, args.registry).publish(args.model_version, model)
+    network = NetworkSettings(args.hidden_size, args.epochs, args.rate, args.cell, converge=args.converge)
+    model = train_ensemble(spark.read.parquet(args.examples), _trees(args), network)
+    ModelRegistry(spark, args.registry).publish(args.model_version, model, {"trees_grown": len(model.trees.trees)})
 
 
 @_command(
@@ -257,7 +273,8 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 )
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure a model version's ROC-AUC, average precision and precision at k."""
-    return evaluate(_model(spark, args), spark.read.parquet(args.examples), [args.key], args.k)
+    model = _model(spark, args.registry, _version(spark, args))
+    return evaluate(model, spark.read.parquet(args.examples), [args.key], args.k)
 
 
 @_command("search", _EXAMPLES, _optional("--validation", None, "held-out examples to measure on"), *_SEARCH)
@@ -280,10 +297,44 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh_model(warehouse.features, warehouse.models, args.month, args.trials, args.seed, trees)
 
 
-@_command("score", _SOURCES, _WAREHOUSE, _DAY, *_MODEL, *_THRESHOLDS)
+@_command(
+    "deploy",
+    _WAREHOUSE,
+    *_NEW_MODEL,
+    _required("--test-from", "the first stored snapshot day to test on", type=date.fromisoformat),
+)
+def _deploy(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put a version, or its 8-bit copy, into service if it meets the KPIs on the feature store's latest labels."""
+    test_rows = Warehouse(spark, args.warehouse).features.read(first=args.test_from)
+    return deploy(ModelRegistry(spark, args.registry), args.model_version, test_rows)
+
+
+@_command("put-into-service", *_NEW_MODEL)
+def _put_into_service(spark: SparkSession, args: Arguments) -> None:
+    """Put a published version into service without a test, for instance to roll back."""
+    ModelRegistry(spark, args.registry).put_into_service(args.model_version)
+
+
+@_command(
+    "score-new-logs",
+    _required("--logs", "the folder of JSON-lines files"),
+    _COLLECTED,
+    *_INPUTS,
+    _WAREHOUSE,
+    _DAY,
+    *_MODEL,
+    *_THRESHOLDS,
+)
+def _score_new_logs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Ingest raw logs, store the day's features with them, and show the scores before and after."""
+    lines, warehouse = logs.read_log_files(spark, args.logs, args.collected), Warehouse(spark, args.warehouse)
+    return score_with_new_logs(lines, _sources(spark, args), warehouse, args.day, _scorer(spark, args))
+
+
+@_command("score", *_INPUTS, _WAREHOUSE, _DAY, *_MODEL, *_THRESHOLDS)
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score every active pair, and record the current scores and the history."""
-    snapshots = snapshots_on(Sources(spark, args.sources), args.day)
+    snapshots = snapshots_on(_sources(spark, args), args.day)
     run_time = datetime.combine(args.day, RUN_TIME_OF_DAY)
     return run_scoring(snapshots, _scorer(spark, args), Warehouse(spark, args.warehouse), args.day, run_time)
 
@@ -296,16 +347,16 @@ def _embed_corpus(spark: SparkSession, args: Arguments) -> None:
 
 @_command(
     "promote",
-    _SOURCES,
+    *_INPUTS,
     _WAREHOUSE,
     _required("--run-time", "the time of the run; give the same again to repeat a stopped one", type=_instant),
-    _optional("--rule-set", "live", "the rules to apply"),
+    _RULE_SET,
     _switch("--messages", "also write a message for each issued action; needs embed-corpus"),
     _ENCODER,
 )
 def _promote(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn the current scores into logged actions, holding the monthly coupon cap."""
-    sources, warehouse = Sources(spark, args.sources), Warehouse(spark, args.warehouse)
+    sources, warehouse = _sources(spark, args), Warehouse(spark, args.warehouse)
     pairs = eligible_pairs(warehouse.current_scores.read(), sources, args.run_time)
     history = warehouse.score_history.read()
     actions = run_promotions(pairs, sources.promo_rules, history, warehouse.action_log, args.run_time, args.rule_set)
@@ -318,7 +369,7 @@ def _promote(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command(
     "end-to-end",
-    _SOURCES,
+    *_INPUTS,
     _WAREHOUSE,
     _DAY,
     _optional("--history-days", 180, "how far back the training snapshots go"),
@@ -327,33 +378,40 @@ def _promote(spark: SparkSession, args: Arguments) -> DataFrame:
 )
 def _end_to_end(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build features, train, score and promote for one day."""
-    sources, start = Sources(spark, args.sources), args.day - timedelta(days=args.history_days)
+    sources, start = _sources(spark, args), args.day - timedelta(days=args.history_days)
+    network = replace(CONVERGED_NETWORK, hidden_size=args.hidden_size, cell=args.cell)
     thresholds = RiskThresholds(args.medium, args.high)
-    return run_end_to_end(sources, Warehouse(spark, args.warehouse), args.day, start, *_training(args), thresholds)
+    return run_end_to_end(sources, Warehouse(spark, args.warehouse), args.day, start, _trees(args), network, thresholds)
 
 
 @_command("stream-logs", *_STREAM)
 def _stream_logs(spark: SparkSession, args: Arguments) -> None:
-    """Parse and de-duplicate collected log lines as they arrive."""
-    folder = f"{args.warehouse}/live_logs"
-    events = logs.event_table(spark, f"{folder}/events")
-    aside = [logs.quarantine_table(spark, f"{folder}/{name}") for name in ("quarantine", "deferred")]
-    lines = _arrivals(spark, args, COLLECTED_LINE)
-    _run(spark, log_stream.ingest_log_stream(lines, events, *aside, _checkpoint(args, "logs")), args)
+    """Parse, de-duplicate and count log lines, bare or collected, as they arrive."""
+    log = log_stream.LiveLog(spark, f"{args.warehouse}/live_logs")
+    _run(spark, log.ingest(_arriving_lines(spark, args), _checkpoint(args, "logs")), args)
+
+
+@_command("merge-deferred", _WAREHOUSE)
+def _merge_deferred(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the events that stream-logs set aside into its tables, and account for all of its lines."""
+    log = log_stream.LiveLog(spark, f"{args.warehouse}/live_logs")
+    log.merge_deferred()
+    return log.ledger.read()
 
 
 @_command("stream-behavior", *_STREAM)
 def _stream_behavior(spark: SparkSession, args: Arguments) -> None:
     """Keep the 14-day behaviour counts up to date from arriving log events."""
-    table = log_stream.behavior_table(spark, f"{args.warehouse}/live_behavior")
+    signals = logs.event_table(spark, f"{args.warehouse}/live_behavior/signals")
+    counts = log_stream.behavior_table(spark, f"{args.warehouse}/live_behavior/counts")
     events = _arrivals(spark, args, SCHEMAS["behavior_logs"])
-    _run(spark, log_stream.count_signal_stream(events, table, _checkpoint(args, "behavior")), args)
+    _run(spark, log_stream.count_signal_stream(events, signals, counts, _checkpoint(args, "behavior")), args)
 
 
 @_command("stream-requests", *_STREAM, *_MODEL, *_THRESHOLDS)
 def _stream_requests(spark: SparkSession, args: Arguments) -> None:
-    """Score collected request lines as they arrive; needs publish-serving."""
-    lines, warehouse = _arrivals(spark, args, COLLECTED_LINE), Warehouse(spark, args.warehouse)
+    """Score request lines as they arrive; needs publish-serving."""
+    lines, warehouse = _arriving_lines(spark, args), Warehouse(spark, args.warehouse)
     responses = score_stream.response_table(spark, f"{args.warehouse}/responses")
     checkpoint = _checkpoint(args, "requests")
     _run(spark, score_stream.score_request_stream(lines, _scorer(spark, args), warehouse, responses, checkpoint), args)
@@ -367,13 +425,24 @@ def _stream_scores(spark: SparkSession, args: Arguments) -> None:
     _run(spark, score_stream.upsert_score_stream(events, table, _checkpoint(args, "scores")), args)
 
 
-@_command("stream-coupons", _SOURCES, *_STREAM)
+@_command("stream-coupons", *_INPUTS, *_STREAM)
 def _stream_coupons(spark: SparkSession, args: Arguments) -> None:
-    """Issue coupons as high scores arrive, judged by the cancel-page visits known at the start."""
-    visit_days = coupon_stream.visit_day_table(spark, f"{args.warehouse}/visit_days")
-    visit_days.replace(coupon_stream.cancel_visit_days(Sources(spark, args.sources).behavior_logs))
+    """Issue coupons as high scores arrive, judged by the stored log and the live counts of both log streams."""
+    folders = "stored_behavior", "live_logs/counts", "live_behavior/counts"
+    behavior = [log_stream.behavior_table(spark, f"{args.warehouse}/{folder}") for folder in folders]
+    behavior[0].replace(log_stream.counts_of_log(_sources(spark, args).behavior_logs))
     events, log = _arrivals(spark, args, SCHEMAS["ai_scored_event"]), Warehouse(spark, args.warehouse).action_log
-    _run(spark, coupon_stream.trigger_coupons(events, visit_days, log, _checkpoint(args, "coupons")), args)
+    _run(spark, coupon_stream.trigger_coupons(events, behavior, log, _checkpoint(args, "coupons")), args)
+
+
+@_command("stream-retention", *_INPUTS, *_STREAM, _DAY, *_MODEL, *_THRESHOLDS, _RULE_SET)
+def _stream_retention(spark: SparkSession, args: Arguments) -> None:
+    """From one stream of landing lines: count behaviour, score requests on it and issue capped coupons."""
+    sources = _sources(spark, args)
+    warehouse = Warehouse(spark, args.warehouse).start_from(sources, "score_history", "action_log")
+    flow = LiveRetention(sources, warehouse, args.day, _scorer(spark, args), args.rule_set)
+    lines = _arrivals(spark, args, SCHEMAS["landing_lines"])
+    _run(spark, flow.stream(lines, _checkpoint(args, "retention")), args)
 
 
 @_command("query", ("name", {"help": "package and function, such as evaluation.score_drift"}), _SOURCES)
@@ -392,21 +461,35 @@ def _encoder(args: Arguments) -> Encoder:
     return sentence_encoder(args.encoder) if args.encoder else lexical_encoder
 
 
-def _model(spark: SparkSession, args: Arguments) -> Ensemble:
-    if args.registry.endswith(".parquet"):
-        return model_from_table(spark.read.parquet(args.registry), args.model_version)
-    return ModelRegistry(spark, args.registry).load(args.model_version)
+def _sources(spark: SparkSession, args: Arguments) -> Sources:
+    sources = Sources(spark, args.sources)
+    for addition in args.ingested or ():
+        name, _, path = addition.partition("=")
+        sources = sources.with_ingested(name, path)
+    return sources
+
+
+def _version(spark: SparkSession, args: Arguments) -> str:
+    return args.model_version or ModelRegistry(spark, args.registry).in_service()
+
+
+def _model(spark: SparkSession, registry: str, version: str) -> Ensemble:
+    if registry.endswith(".parquet"):
+        return model_from_table(spark.read.parquet(registry), version)
+    return ModelRegistry(spark, registry).load(version)
 
 
 def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
-    return Scorer(args.model_version, _model(spark, args), RiskThresholds(args.medium, args.high))
+    version = _version(spark, args)
+    return Scorer(version, _model(spark, args.registry, version), RiskThresholds(args.medium, args.high))
+
+
+def _trees(args: Arguments) -> TreeSettings:
+    return TreeSettings(args.trees, args.max_depth, args.learning_rate)
 
 
-def _training(args: Arguments) -> tuple[TreeSettings, NetworkSettings]:
-    return (
-        TreeSettings(args.trees, args.max_depth, args.learning_rate),
-        NetworkSettings(args.hidden_size, args.epochs, args.rate, args.cell),
-    )
+def _arriving_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_lines(spark, args.inbox) if args.format == "json" else _arrivals(spark, args, COLLECTED_LINE)
 
 
 def _arrivals(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:

@@ -13,6 +13,8 @@ from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.sources.tables import DatedTable, Table
 
+SERVING_BUCKETS = 16
+
 _KEY_SCHEMA = "user_id string, prod_id string, feature_date date"
 
 
@@ -37,9 +39,17 @@ class FeatureStore(DatedTable):
             self.build(sources, sorted(wanted), rule)
 
 
-def serving_table(spark: SparkSession, path: str, features: Sequence[Feature] = MODEL_FEATURES) -> Table:
-    """One row of ``features`` per pair, without the label."""
-    return Table(spark, path, _schema("age_days int", features))
+def serving_table(
+    spark: SparkSession, path: str, features: Sequence[Feature] = MODEL_FEATURES, buckets: int = SERVING_BUCKETS
+) -> Table:
+    """One row of ``features`` per pair, without the label, in buckets of users. Readers must know their number."""
+    return Table(spark, path, _schema("age_days int", features), F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
+
+
+def served_rows(serving: Table, pairs: DataFrame) -> DataFrame:
+    """The serving rows of some distinct pairs. Only their buckets are read."""
+    buckets = [bucket for (bucket,) in pairs.select(serving.part).distinct().collect()]
+    return serving.read(buckets).join(pairs, list(PAIR), "left_semi")
 
 
 def publish_serving(store: FeatureStore, serving: Table, as_of: date) -> None:

@@ -15,6 +15,7 @@ from stayput.sources.tables import Table
 # The id is read as a variant to tell the number 7 from the string "7".
 EVENT_FIELDS = "event_id variant, ts string, user_id string, prod_id string, kind string, detail string"
 REJECTION_REASONS = ("malformed", "bad_id", "bad_time")
+_FIRST_LINE = ("line_id", "received_at", "file_name", "line_no")
 
 # An event is late if it reaches the collector more than this long after it happened.
 ALLOWED_DELAY_HOURS = 24
@@ -64,17 +65,16 @@ def ingest_logs(lines: DataFrame, events: Table, quarantine: Table) -> None:
     parsed = parse_log_lines(lines).withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
     with cached(parsed):
         quarantine.append_missing(parsed.where("reason IS NOT NULL"), ["file_name", "line_no", "body"])
-        _append_new_events(parsed.where("reason IS NULL"), events)
+        valid = parsed.where("reason IS NULL")
+        events.append(without_stored(first_per_key(valid, ["event_id"], _FIRST_LINE), events))
 
 
-def _append_new_events(valid: DataFrame, events: Table) -> None:
-    new = first_per_key(valid, ["event_id"], ["line_id", "received_at", "file_name", "line_no"])
-    if events.exists():
-        # A repeat has the day of its original, so only those days of the table are read.
-        first, last = valid.agg(F.min("event_date"), F.max("event_date")).first()
-        stored = events.read().where(F.col("event_date").between(first, last))
-        new = new.join(stored, "event_id", "left_anti")
-    events.append(new)
+def without_stored(candidates: DataFrame, events: Table) -> DataFrame:
+    """The events that the table lacks. A repeat has the day of its original, so only those days are read."""
+    if not events.exists():
+        return candidates
+    days, low, high = candidates.selectExpr("collect_set(event_date)", "min(event_id)", "max(event_id)").first()
+    return candidates.join(events.read(days).where(F.col("event_id").between(low, high)), "event_id", "left_anti")
 
 
 def account_for_lines(lines: DataFrame) -> DataFrame:

@@ -49,12 +49,16 @@ def retrain_monthly(
 
 def compare_by_month(snapshots: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
     """Ranking metrics per model version and month, all versions measured on the same labelled snapshots."""
-    applied = {version: OnFeatures(model, model.trees.feature_names) for version, model in models.items()}
-    scored = rounded(score_versions(labelled(snapshots), applied, [*SNAPSHOT_KEY, "label"]))
-    monthly = materialized(scored).withColumn("month_start", F.trunc("feature_date", "month"))
+    monthly = rounded(score_labelled(snapshots, models)).withColumn("month_start", F.trunc("feature_date", "month"))
     return ranking_metrics(monthly, SNAPSHOT_KEY, ["model_version", "month_start"])
 
 
+def score_labelled(snapshots: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
+    """Every version's score of every labelled snapshot, stored for measuring."""
+    applied = {version: OnFeatures(model, model.trees.feature_names) for version, model in models.items()}
+    return materialized(score_versions(labelled(snapshots), applied, [*SNAPSHOT_KEY, "label"]))
+
+
 def compare_feature_sets(
     snapshots: DataFrame, feature_sets: Mapping[str, Sequence[str]], settings: TreeSettings
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 """Training boosted trees with MLlib."""
 
+import logging
 import math
 import re
 from collections.abc import Iterator, Sequence
@@ -21,6 +22,8 @@ _BELOW_ALL, _ABOVE_ALL = -1e300, 1e300
 _MIN_ROWS_PER_TASK = 20_000
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -75,6 +78,7 @@ class TreeTrainer:
         """Train from scratch. With one class, or too few rows for two leaves, the model is the base rate."""
         negatives = self.n_rows - self._positives
         if self.n_rows < 2 * settings.min_leaf_rows or not (self._positives and negatives):
+            _log.warning("no trees are grown on %d rows with %d positives", self.n_rows, self._positives)
             return BoostedTrees(self._names, self._means, math.log((self._positives + 0.5) / (negatives + 0.5)), [])
         fitted = GBTClassifier(
             weightCol="weight",

@@ -4,6 +4,7 @@ The loss is a mean over rows, so its gradient is a sum that Spark can split. In
 sums the gradient of its own rows, an aggregation adds up those sums, and the weights take one step.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,10 @@ DEFAULT_RATE = 0.01
 
 _MIN_ROWS_PER_TASK = 2_000
 
+# The loss has levelled off once so many epochs lower it by less than this share.
+_PATIENCE, _LEVEL = 6, 0.005
+_FIRST_STEP, _PRIOR_PRECISION = 0.03, 1.0
+
 
 class Slope(NamedTuple):
     """The mean log loss at some weights, and its gradient."""
@@ -81,6 +86,32 @@ class NetworkTrainer:
             networks = [_step(one, slope, rate) for one, slope in zip(networks, self.slopes(networks))]
         return list(networks)
 
+    def converge(self, network: RecurrentNet, max_epochs: int) -> RecurrentNet:
+        """Start the output at the base rate, and train until the loss levels off or ``max_epochs`` are done.
+
+        Plain descent would need thousands of passes on rare labels. Here each weight has its own step, which grows
+        while its slope keeps its sign (Riedmiller and Braun, 1993), and a normal prior holds back overfitting.
+        """
+        positives = self._rows.selectExpr("coalesce(sum(label * weight), 0)").first()[0]
+        log_odds = math.log((positives + 0.5) / (self.n_rows - positives + 0.5))
+        weights = best = network.weights._replace(by=np.array([log_odds]))
+        decay = [_PRIOR_PRECISION / max(self.n_rows, 1) * (name != "by") for name in weights._fields]
+        steps, signs = ([np.full_like(tensor, start) for tensor in weights] for start in (_FIRST_STEP, 0))
+        least_losses = [math.inf] * _PATIENCE
+        for _ in range(max_epochs if self.n_rows else 0):
+            (slope,) = self.slopes([RecurrentNet(network.cell, weights)])
+            loss = slope.loss + sum(rate * np.square(tensor).sum() / 2 for rate, tensor in zip(decay, weights))
+            best = weights if loss < least_losses[-1] else best
+            least_losses.append(min(loss, least_losses[-1]))
+            if least_losses[-1] > (1 - _LEVEL) * least_losses[-1 - _PATIENCE]:
+                break
+            for step, sign, rate, tensor, derivative in zip(steps, signs, decay, weights, slope.gradient):
+                now = np.sign(derivative + rate * tensor)
+                step *= np.select([now * sign > 0, now * sign < 0], [1.2, 0.5], 1)
+                sign[:] = np.where(now * sign < 0, 0, now)
+            weights = cells.Weights(*[tensor - step * sign for tensor, step, sign in zip(weights, steps, signs)])
+        return RecurrentNet(network.cell, best)
+
     def slopes(self, networks: Sequence[RecurrentNet]) -> list[Slope]:
         """Each network's loss and gradient over all rows. Without rows there is no loss, and no slope."""
         if not self.n_rows:

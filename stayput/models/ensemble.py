@@ -28,7 +28,10 @@ class Ensemble:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Size and training of the recurrent network. The width of a step is found in the data unless given."""
+    """Size and training of the recurrent network. The width of a step is found in the data unless given.
+
+    Training takes ``epochs`` plain steps at ``rate``. With ``converge`` it sizes its own steps and stops early.
+    """
 
     hidden_size: int = 16
     epochs: int = DEFAULT_EPOCHS
@@ -36,11 +39,16 @@ class NetworkSettings:
     cell: str = "lstm"
     seed: int = 0
     input_size: int | None = None
+    converge: bool = False
 
     def untrained(self, trainer: NetworkTrainer) -> RecurrentNet:
         return RecurrentNet.initial(self.input_size or trainer.input_size, self.hidden_size, self.cell, self.seed)
 
 
+# For scores that are read as probabilities: a few plain steps would leave the network near one half.
+CONVERGED_NETWORK = NetworkSettings(epochs=200, converge=True)
+
+
 def train_ensemble(
     examples: DataFrame,
     tree_settings: TreeSettings = TreeSettings(),
@@ -53,6 +61,8 @@ def train_ensemble(
     def train_network() -> RecurrentNet:
         trainer = NetworkTrainer(examples)
         network = start or network_settings.untrained(trainer)
+        if network_settings.converge:
+            return trainer.converge(network, network_settings.epochs)
         return trainer.fit([network], network_settings.epochs, network_settings.rate)[0]
 
     jobs = [lambda: train_trees(examples, tree_settings, feature_names), train_network]

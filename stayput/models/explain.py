@@ -10,34 +10,26 @@ from stayput.models.ensemble import Ensemble
 N_FACTORS = 3
 
 
-def score_and_explain(rows: DataFrame, model: Ensemble, key: Sequence[str], n: int = N_FACTORS) -> DataFrame:
-    """``key``, which must identify the rows, with each row's ``score`` and ``top_factors``.
+def score_and_explain(rows: DataFrame, model: Ensemble, keep: Sequence[str], n: int = N_FACTORS) -> DataFrame:
+    """The ``keep`` columns with each row's ``score`` and ``top_factors``, in one Arrow pass and without a shuffle.
 
     A feature's contribution is the score minus the score with that one feature at its training mean.
     The factors are the ``n`` greatest ``(name, contribution)``, ties at nine decimals going by name.
     Only the trees see static features, so the network runs once per row and cancels out.
     """
-    trees = model.trees
-    altered = ", ".join(
-        f"IF(altered = {index}, {float(mean)!r}D, x_static[{index}])" for index, mean in enumerate(trees.feature_means)
-    )
-    variants = (
-        rows.withColumn("p_lstm", model.network.probability())
-        .selectExpr(*key, "p_lstm", "x_static", f"explode(sequence(-1, {len(trees.feature_means) - 1})) AS altered")
-        .withColumn("x_static", F.expr(f"array({altered})"))
-    )
     ranked = """sort_array(transform(names, (name, index) -> struct(
                     -round((p[0] - p[index + 1]) / 2, 9) AS weakness,
                     name,
                     (p[0] - p[index + 1]) / 2 AS contribution)))"""
-    return (
-        trees.transform(variants, "p_gbdt")
-        .groupBy(*key)
-        .agg(F.expr("max(p_lstm) AS p_lstm"), F.expr("sort_array(collect_list(struct(altered, p_gbdt))).p_gbdt AS p"))
-        .withColumn("names", F.lit(list(trees.feature_names)))
-        .selectExpr(
-            *key,
-            "(p[0] + p_lstm) / 2 AS score",
-            f"transform(slice({ranked}, 1, {n}), factor -> struct(factor.name, factor.contribution)) AS top_factors",
-        )
+    return rows.select(
+        *keep,
+        model.network.probability().alias("p_lstm"),
+        model.trees.probabilities(with_means=True).alias("p"),
+        F.lit(list(model.trees.feature_names)).alias("names"),
+    ).selectExpr(
+        *keep,
+        # As a generator of one row, the result cannot be pushed into a later filter and computed there again.
+        f"""inline(array(struct(
+                (p[0] + p_lstm) / 2 AS score,
+                transform(slice({ranked}, 1, {n}), one -> struct(one.name, one.contribution)) AS top_factors)))""",
     )

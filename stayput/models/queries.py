@@ -1,7 +1,5 @@
 """Scoring, training and comparing models on the tables of a data folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +18,9 @@ from stayput.models.search import search
 from stayput.session import scratch_folder, spread
 from stayput.sources.catalog import Sources
 
-# Every level of every tree is one pass over the data. Held-out ROC-AUC levels off at about this size.
-COMPACT_TREES = TreeSettings(n_trees=20, max_depth=3, max_bins=64)
-
 SCORE_QUANTILES = (0.5, 0.7, 0.8, 0.9, 0.95, 0.99)
 LAB_MODELS = (settings.UNTRAINED_LAB_MODEL, settings.LAB_MODEL)
 
-_log = logging.getLogger(__name__)
-
 
 def gbdt_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every example's churn probability from the stored boosted trees."""
@@ -96,7 +89,7 @@ def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assessment.score_versions(spread(sources.model_examples), loaded, ["example_id"])
 
 
-def gbdt_train(spark: SparkSession, sf_dir: str, trees: TreeSettings = COMPACT_TREES) -> DataFrame:
+def gbdt_train(spark: SparkSession, sf_dir: str, trees: TreeSettings = TreeSettings()) -> DataFrame:
     """All examples scored by trees that were fitted to the early labelled ones, saved and loaded again."""
     early = f"feature_date + {HORIZON_DAYS} < DATE '{settings.VALIDATION_START}'"
     in_train = F.expr(f"coalesce(label IS NOT NULL AND {early}, false)")
@@ -127,7 +120,7 @@ def lstm_train_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curve
 
 
-def ensemble_train(spark: SparkSession, sf_dir: str, trees: TreeSettings = COMPACT_TREES) -> DataFrame:
+def ensemble_train(spark: SparkSession, sf_dir: str, trees: TreeSettings = TreeSettings()) -> DataFrame:
     """All examples scored by an ensemble that was trained on the labelled ones, published and loaded again."""
     examples, untrained = _lab(spark, sf_dir, settings.UNTRAINED_LAB_MODEL)
     registry = ModelRegistry(spark, scratch_folder(spark, "models"))
@@ -136,15 +129,17 @@ def ensemble_train(spark: SparkSession, sf_dir: str, trees: TreeSettings = COMPA
     return registry.load("trained").transform(examples).select("example_id", "label", "p_gbdt", "p_lstm", "score")
 
 
-def ensemble_finetune(spark: SparkSession, sf_dir: str, n_trials: int = 5, seed: int = 0) -> DataFrame:
+def ensemble_finetune(
+    spark: SparkSession, sf_dir: str, n_trials: int = 5, seed: int = 0, trees: TreeSettings = TreeSettings()
+) -> DataFrame:
     """The trials of a search over tree depth, tree learning rate and LSTM size, the best one marked."""
     examples = Sources(spark, sf_dir).model_examples
-    return search(examples, n_trials=n_trials, seed=seed, tree_settings=COMPACT_TREES).to_frame(spark)
+    return search(examples, n_trials=n_trials, seed=seed, tree_settings=trees).to_frame(spark)
 
 
-def monthly_retrain_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def monthly_retrain_backtest(spark: SparkSession, sf_dir: str, trees: TreeSettings = TreeSettings()) -> DataFrame:
     """Each recent month's labelled examples, scored by trees fitted to what was known before that month."""
-    scored = backtests.retrain_monthly(Sources(spark, sf_dir).model_examples, settings.BACKTEST_MONTHS, COMPACT_TREES)
+    scored = backtests.retrain_monthly(Sources(spark, sf_dir).model_examples, settings.BACKTEST_MONTHS, trees)
     return scored.select("example_id", "month_start", "n_train", "label", "score")
 
 
@@ -155,16 +150,20 @@ def challenger_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backtests.compare_by_month(weekly_snapshots(spark, sf_dir, snapshots.MODEL_FEATURES), models)
 
 
-def behavior_feature_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Held-out snapshots scored by trees with and without the behaviour features; the metrics are logged."""
+def behavior_feature_ablation(
+    spark: SparkSession, sf_dir: str, trees: TreeSettings = TreeSettings(), report: str | None = None
+) -> DataFrame:
+    """Held-out snapshots scored by trees with and without the behaviour features.
+
+    Both models' ROC-AUC and average precision are stored as Parquet in the new folder ``report``, or a scratch one.
+    """
     feature_sets = {
         "score_all": snapshots.names_of(snapshots.STATIC_FEATURES),
         "score_without_logs": snapshots.names_of((*snapshots.PAYMENT_FEATURES, *snapshots.PLAN_FEATURES)),
     }
     rows = split_snapshots(spark, sf_dir, snapshots.STATIC_FEATURES)
-    scored, areas = backtests.compare_feature_sets(rows, feature_sets, COMPACT_TREES)
-    for row in areas.collect():
-        _log.info("%s: ROC-AUC %s, average precision %s", row.feature_set, row.roc_auc, row.pr_auc)
+    scored, areas = backtests.compare_feature_sets(rows, feature_sets, trees)
+    areas.write.parquet(report or scratch_folder(spark, "ablation-report"))
     return scored
 
 

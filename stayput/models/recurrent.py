@@ -1,5 +1,6 @@
 """A one-layer recurrent network whose last hidden state gives the churn probability."""
 
+from base64 import b64decode, b64encode
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -49,7 +50,7 @@ class RecurrentNet:
     @classmethod
     def from_records(cls, cell: str, records: Iterable[Mapping[str, Any]]) -> "RecurrentNet":
         """From ``name, shape, weights`` records that list each tensor in row-major order."""
-        return cls.from_tensors(cell, {one["name"]: np.reshape(one["weights"], one["shape"]) for one in records})
+        return cls.from_tensors(cell, {one["name"]: np.reshape(_decoded(one), one["shape"]) for one in records})
 
     @property
     def input_size(self) -> int:
@@ -81,25 +82,21 @@ class RecurrentNet:
 
     def quantized(self) -> "RecurrentNet":
         """The network as 8-bit weights would have it: symmetric steps per tensor, biases unchanged."""
-        tensors = self.tensors
-        for name, tensor in tensors.items():
-            step = np.abs(tensor).max() / INT8_LEVELS
-            if step and not name.startswith("b"):
-                tensors[name] = np.sign(tensor) * np.floor(np.abs(tensor) / step + 0.5) * step
-        return self.from_tensors(self.cell, tensors)
+        return self.from_document(self.to_document(int8=True))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per number: its ``tensor``, its row-major ``pos`` and its ``weight``."""
         rows = [(name, *entry) for name, tensor in self.tensors.items() for entry in enumerate(tensor.ravel())]
         return small_frame(spark, rows, "tensor string, pos int, weight double")
 
-    def to_document(self) -> dict[str, Any]:
+    def to_document(self, int8: bool = False) -> dict[str, Any]:
+        """With ``int8``, all tensors but the biases are rounded to one signed byte per weight."""
         return {
             "cell": self.cell,
             "input_size": self.input_size,
             "hidden_size": self.hidden_size,
             "tensors": [
-                {"name": name, "shape": tensor.shape, "weights": tensor.ravel().tolist()}
+                {"name": name, "shape": tensor.shape, **_encoded(tensor.ravel(), int8 and not name.startswith("b"))}
                 for name, tensor in self.tensors.items()
             ],
         }
@@ -109,6 +106,20 @@ class RecurrentNet:
         return cls.from_records(document["cell"], document["tensors"])
 
 
+def _encoded(weights: np.ndarray, int8: bool) -> dict[str, Any]:
+    if not int8:
+        return {"weights": weights.tolist()}
+    step = np.abs(weights).max() / INT8_LEVELS
+    levels = np.sign(weights) * np.floor(np.abs(weights) / (step or 1) + 0.5)
+    return {"step": step, "int8": b64encode(levels.astype(np.int8)).decode()}
+
+
+def _decoded(record: Mapping[str, Any]) -> np.ndarray:
+    if "int8" in record:
+        return np.frombuffer(b64decode(record["int8"]), np.int8) * float(record["step"])
+    return np.array(record["weights"])
+
+
 def _shapes(cell: str, input_size: int, hidden_size: int) -> dict[str, tuple[int, ...]]:
     of_kind = {"W": (hidden_size, input_size), "U": (hidden_size, hidden_size), "b": (hidden_size,)}
     gates = {kind + gate: shape for gate in cells.CELLS[cell].gates for kind, shape in of_kind.items()}

@@ -14,6 +14,7 @@ from stayput.models.trees import BoostedTrees
 from stayput.sources.files import Folder
 
 _MANIFEST = "manifest.json"
+_DEPLOYMENTS = "_deployments"
 
 
 class UnknownModelError(LookupError):
@@ -33,8 +34,13 @@ class ModelRegistry:
     def versions(self) -> list[str]:
         return [path.split("/")[0] for path in self._folder.glob(f"*/{_MANIFEST}")]
 
-    def publish(self, version: str, model: Ensemble, report: Mapping[str, Any] | None = None) -> None:
-        """Store both models, and any JSON ``report`` on how they came about, as a new version."""
+    def publish(
+        self, version: str, model: Ensemble, report: Mapping[str, Any] | None = None, int8: bool = False
+    ) -> None:
+        """Store both models, and any JSON ``report`` on how they came about, as a new version.
+
+        With ``int8`` the network's weights are rounded to 8-bit integers and stored as such.
+        """
         if not re.fullmatch(r"[A-Za-z0-9][\w.+-]*", version):
             raise ValueError(f"{version!r} cannot name a model version")
         if version in self.versions():
@@ -42,7 +48,7 @@ class ModelRegistry:
         attempt = uuid.uuid4().hex[:8]
         files = {"trees": f"trees-{attempt}.json", "network": f"{model.network.cell}-{attempt}.json"}
         self._folder.write_json(f"{version}/{files['trees']}", model.trees.to_document())
-        self._folder.write_json(f"{version}/{files['network']}", model.network.to_document())
+        self._folder.write_json(f"{version}/{files['network']}", model.network.to_document(int8))
         self._folder.write_json(f"{version}/{_MANIFEST}", {**files, "report": report or {}})
 
     def load(self, version: str) -> Ensemble:
@@ -55,6 +61,23 @@ class ModelRegistry:
     def report(self, version: str) -> dict[str, Any]:
         return self._read(version, _MANIFEST)["report"]
 
+    def deployments(self) -> list[dict[str, Any]]:
+        """Oldest first, every decision on which ``version`` is in service, with the ``previous`` one."""
+        return [self._folder.read_json(name) for name in self._folder.glob(f"{_DEPLOYMENTS}/*.json")]
+
+    def in_service(self) -> str:
+        """The version that scoring is to use."""
+        if not (deployments := self.deployments()):
+            raise UnknownModelError("no model version has been put into service")
+        return deployments[-1]["version"]
+
+    def put_into_service(self, version: str, **grounds: Any) -> None:
+        """Record the decision, and any JSON ``grounds`` for it, in one file. This also serves to roll back."""
+        self._read(version, _MANIFEST)
+        earlier = self.deployments()
+        record = {**grounds, "version": version, "previous": earlier[-1]["version"] if earlier else None}
+        self._folder.write_json(f"{_DEPLOYMENTS}/{len(earlier):06d}.json", record)
+
     def _read(self, version: str, name: str) -> Any:
         try:
             return self._folder.read_json(f"{version}/{name}")

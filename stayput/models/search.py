@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayput.evaluation.metrics import areas_under_curves
 from stayput.models.assessment import rounded
@@ -81,21 +82,28 @@ def search(
 ) -> SearchResult:
     """Train an ensemble from scratch per trial and measure it on ``validation``, else on its training rows.
 
-    The data is prepared once. All networks share their passes over it; the trees then train side by side.
+    The data is prepared once. The trees train side by side, and all networks share their passes over it. One pass
+    over the held-out rows then scores every trial.
     """
     spark, drawn = training.sparkSession, draw_trials(n_trials, seed)
-    held_out = spread(labelled(training if validation is None else validation))
     tree_trainer, network_trainer = concurrently(
         spark, [lambda: TreeTrainer(training, feature_names), lambda: NetworkTrainer(training)]
     )
     untrained = [replace(network_settings, hidden_size=trial.lstm_hidden).untrained(network_trainer) for trial in drawn]
-    networks = network_trainer.fit(untrained, network_settings.epochs, network_settings.rate)
+    tried = [replace(tree_settings, max_depth=trial.max_depth, learning_rate=trial.learning_rate) for trial in drawn]
+    networks, *trees = concurrently(
+        spark,
+        [
+            lambda: network_trainer.fit(untrained, network_settings.epochs, network_settings.rate),
+            *[partial(tree_trainer.fit, settings) for settings in tried],
+        ],
+    )
+    models = list(map(Ensemble, trees, networks))
+    areas = _roc_areas(models, spread(labelled(training if validation is None else validation)))
+    return SearchResult([trial._replace(roc_auc=areas.get(trial.trial)) for trial in drawn], models)
 
-    def finish(trial: Trial) -> tuple[Trial, Ensemble]:
-        trees = tree_trainer.fit(replace(tree_settings, max_depth=trial.max_depth, learning_rate=trial.learning_rate))
-        model = Ensemble(trees, networks[trial.trial])
-        areas = areas_under_curves(rounded(model.transform(held_out))).first()
-        return trial._replace(roc_auc=areas.roc_auc), model
 
-    trials, models = zip(*concurrently(spark, [partial(finish, trial) for trial in drawn]))
-    return SearchResult(trials, models)
+def _roc_areas(models: Sequence[Ensemble], rows: DataFrame) -> dict[int, float | None]:
+    scores = F.array(*[(model.trees.probabilities()[0] + model.network.probability()) / 2 for model in models])
+    scored = rows.select("label", F.posexplode_outer(scores).alias("trial", "score"))
+    return dict(areas_under_curves(rounded(scored), ["trial"]).select("trial", "roc_auc").collect())

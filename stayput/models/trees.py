@@ -4,9 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayput.models import forest
+
+# The arithmetic travels inside each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(forest)
+
 
 class Node(NamedTuple):
     """A leaf has only ``leaf_value``. Any other node sends values up to ``threshold`` to its left child."""
@@ -49,6 +57,20 @@ class BoostedTrees:
             *[f"`{name}`" for name in rows.columns if name != output], probability.alias(output)
         )
 
+    def probabilities(self, with_means: bool = False) -> Column:
+        """An array of the probability of ``x_static`` and, ``with_means``, of it with each feature at its mean.
+
+        Unlike :meth:`transform` this compiles nothing, and shares one Arrow pass with other models beside it.
+        """
+        arrays = forest.Forest(list(map(forest.Tree.of, self.trees)), self.base_margin, np.array(self.feature_means))
+
+        @F.arrow_udf("array<double>")
+        def tree_probabilities(inputs: pa.Array) -> pa.Array:
+            values = arrays.probabilities(inputs, with_means)
+            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+
+        return tree_probabilities(F.col("x_static").cast("array<double>"))
+
     def to_document(self) -> dict[str, Any]:
         return {
             "feature_names": list(self.feature_names),

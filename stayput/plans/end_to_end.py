@@ -10,7 +10,7 @@ from stayput.features.snapshots import SEQUENCE, STATIC_FEATURES, names_of
 from stayput.functions.dates import mondays
 from stayput.functions.risk import RiskThresholds
 from stayput.models.boosting import TreeSettings
-from stayput.models.ensemble import NetworkSettings, train_ensemble
+from stayput.models.ensemble import CONVERGED_NETWORK, NetworkSettings, train_ensemble
 from stayput.models.examples import with_static_input
 from stayput.plans.promotion import run_promotions
 from stayput.plans.scoring import Scorer, run_scoring
@@ -30,7 +30,7 @@ def run_end_to_end(
     day: date,
     history_start: date,
     tree_settings: TreeSettings = TreeSettings(),
-    network_settings: NetworkSettings = NetworkSettings(),
+    network_settings: NetworkSettings = CONVERGED_NETWORK,
     thresholds: RiskThresholds = RiskThresholds(),
 ) -> DataFrame:
     """Train on the weekly snapshots since ``history_start``, then score and promote the pairs active on ``day``.
@@ -49,7 +49,8 @@ def run_end_to_end(
     if version not in warehouse.models.versions():
         examples = with_static_input(warehouse.features.read(history_start, rule.last_labelled_day), names)
         network_settings = replace(network_settings, input_size=len(SEQUENCE.measures))
-        warehouse.models.publish(version, train_ensemble(examples, tree_settings, network_settings, names))
+        model = train_ensemble(examples, tree_settings, network_settings, names)
+        warehouse.models.publish(version, model, {"trees_grown": len(model.trees.trees)})
 
     scorer = Scorer(version, warehouse.models.load(version), thresholds)
     scores = run_scoring(spread(warehouse.features.read(day, day)), scorer, warehouse, day, run_time)

@@ -1,19 +1,28 @@
 """The scheduled jobs, run on a data folder. They write to a scratch warehouse and leave the folder as it is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayput import settings
-from stayput.features.queries import LABEL_RULE, SNAPSHOT_DAYS
-from stayput.features.snapshots import SNAPSHOT_KEY
+from stayput.features.queries import LABEL_RULE, SNAPSHOT_DAYS, weekly_snapshots
+from stayput.features.snapshots import MODEL_FEATURES, SNAPSHOT_KEY, snapshots_of
+from stayput.functions.dates import mondays
+from stayput.functions.risk import risk_level
+from stayput.ingest.logs import read_log_files
 from stayput.messaging.compose import gather_briefs, write_messages
 from stayput.messaging.passages import embed_corpus
-from stayput.models.queries import COMPACT_TREES
-from stayput.models.registry import model_from_table
+from stayput.models.backtests import OnFeatures
+from stayput.models.examples import labelled
+from stayput.models.registry import model_from_table, models_from_table
+from stayput.plans.deploy import deploy
 from stayput.plans.end_to_end import run_end_to_end
+from stayput.plans.fresh_logs import score_with_new_logs
 from stayput.plans.promotion import decide_actions, eligible_pairs, run_promotions
 from stayput.plans.refresh import refresh_model
 from stayput.plans.scoring import Scorer, run_scoring, score_documents, snapshots_on
+from stayput.promotions.backtest import replay_rule_sets
 from stayput.session import concurrently, materialized
+from stayput.sources import landing
 from stayput.sources.catalog import Sources
 from stayput.sources.schemas import PAIR
 from stayput.warehouse import Warehouse
@@ -78,15 +87,49 @@ def monthly_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test rows as scored by the month's newly tuned and published model, with its KPI verdict."""
     warehouse = Warehouse.scratch(spark)
     warehouse.features.build(Sources(spark, sf_dir), SNAPSHOT_DAYS, LABEL_RULE)
-    return refresh_model(warehouse.features, warehouse.models, settings.REFRESH_MONTH, tree_settings=COMPACT_TREES)
+    return refresh_model(warehouse.features, warehouse.models, settings.REFRESH_MONTH)
 
 
 def churn_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every active pair's score from a freshly trained ensemble, and the promotion that follows from it."""
-    return run_end_to_end(
-        Sources(spark, sf_dir),
-        Warehouse.scratch(spark),
-        settings.OBSERVED_THROUGH,
-        settings.PERIOD_START,
-        COMPACT_TREES,
+    sources, warehouse = Sources(spark, sf_dir), Warehouse.scratch(spark)
+    return run_end_to_end(sources, warehouse, settings.OBSERVED_THROUGH, settings.PERIOD_START)
+
+
+def ingest_to_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every active pair's behaviour counts and score once the newly landed logs count, beside its score before."""
+    sources, warehouse = Sources(spark, sf_dir), Warehouse.scratch(spark)
+    landing.write_collected(landing.feed_lines(sources.landing_lines, "logs"), f"{warehouse.folder}/raw")
+    lines = read_log_files(spark, f"{warehouse.folder}/raw", collected=True)
+    return score_with_new_logs(lines, sources, warehouse, settings.OBSERVED_THROUGH, scorer_in_service(sources))
+
+
+def model_deploy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The KPI test of the challenger, its 8-bit copy and the old model, and the day's scoring by the one that won."""
+    sources, warehouse, day = Sources(spark, sf_dir), Warehouse.scratch(spark), settings.OBSERVED_THROUGH
+    old, candidate = settings.MODEL_IN_SERVICE, settings.CHALLENGER_MODEL
+    for version, model in models_from_table(sources.model_registry, [old, candidate]).items():
+        warehouse.models.publish(version, model)
+    warehouse.models.put_into_service(old)
+    test_days = mondays(settings.TEST_START, LABEL_RULE.last_labelled_day)
+    tests = deploy(warehouse.models, candidate, snapshots_of(sources, test_days, LABEL_RULE, MODEL_FEATURES))
+
+    for table in (warehouse.current_scores, warehouse.score_history):
+        table.create_if_missing()
+    scorer = Scorer.in_service(warehouse.models)
+    served = (
+        run_scoring(snapshots_on(sources, day), scorer, warehouse, day, settings.RUN_TIME)
+        .groupBy("model_version")
+        .agg(F.expr("count(*) AS pairs"), F.expr("count_if(risk_level = 'high') AS high"), F.expr("avg(score) AS mean"))
     )
+    counts = [f"IF(in_service, coalesce({name}, 0), NULL) AS served_{name}" for name in ("pairs", "high")]
+    return tests.join(served, "model_version", "left").selectExpr(*tests.columns, *counts, "mean AS served_mean_score")
+
+
+def promotion_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Month by month, what each rule set would have sent on the scores of the model in service, and whom it reached."""
+    sources = Sources(spark, sf_dir)
+    history = labelled(weekly_snapshots(spark, sf_dir, MODEL_FEATURES))
+    model = scorer_in_service(sources).model
+    scored = OnFeatures(model, model.trees.feature_names).transform(history)
+    return replay_rule_sets(scored.withColumn("risk_level", risk_level()), sources.promo_rules)

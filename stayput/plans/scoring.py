@@ -1,5 +1,6 @@
 """The daily scoring job: explained scores for all active pairs, recorded as current and as history."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -12,6 +13,7 @@ from stayput.functions.risk import RiskThresholds, risk_level
 from stayput.models.ensemble import Ensemble
 from stayput.models.examples import with_static_input
 from stayput.models.explain import score_and_explain
+from stayput.models.registry import ModelRegistry
 from stayput.promotions.rules import VISITS, recommend
 from stayput.records.scores import append_events, upsert_scores
 from stayput.session import concurrently, materialized
@@ -34,10 +36,16 @@ class Scorer:
         if self.model.network.input_size != len(SEQUENCE.measures):
             raise ValueError(f"model {self.version} does not read steps of {len(SEQUENCE.measures)} daily counts")
 
-    def score(self, snapshots: DataFrame) -> DataFrame:
-        """``score``, ``top_factors``, ``risk_level`` and ``model_version``, beside what the promotion rules read."""
+    @classmethod
+    def in_service(cls, registry: ModelRegistry, thresholds: RiskThresholds = RiskThresholds()) -> "Scorer":
+        """The version that the registry's last deployment names."""
+        version = registry.in_service()
+        return cls(version, registry.load(version), thresholds)
+
+    def score(self, snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``score``, ``top_factors``, ``risk_level`` and ``model_version``, beside ``keep`` and what the rules read."""
         inputs = with_static_input(snapshots, self.model.trees.feature_names)
-        return score_and_explain(inputs, self.model, [*SNAPSHOT_KEY, VISITS]).withColumns(
+        return score_and_explain(inputs, self.model, list(dict.fromkeys([*SNAPSHOT_KEY, VISITS, *keep]))).withColumns(
             {"risk_level": risk_level("score", self.thresholds), "model_version": F.lit(self.version)}
         )
 

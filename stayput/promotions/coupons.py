@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayput.features.labels import coverage, covered_until
-from stayput.functions.dates import utc_day, utc_month
+from stayput.functions.dates import month_number, utc_day, utc_month
 from stayput.functions.json_values import json_string_at
 from stayput.operators.lookup import lookup
 from stayput.operators.running import ID_BLOCK_BITS, running_totals
 from stayput.session import materialized
 from stayput.sources.schemas import PAIR
+from stayput.sources.tables import Table
 
 USER_MONTH = ("user_id", "month_start")
 DISCOUNTED_PAYMENT = "status = 'success' AND coupon_amt > 0"
@@ -27,6 +28,11 @@ def issued_coupons(action_log: DataFrame) -> DataFrame:
     ).withColumn("month_start", utc_month("created_at"))
 
 
+def months_of_log(log: Table, candidates: DataFrame) -> DataFrame:
+    """The part of the action log that bears on some candidates: the months of their ``month_start``."""
+    return log.read([month for (month,) in candidates.select(month_number("month_start")).distinct().collect()])
+
+
 def apply_monthly_cap(candidates: DataFrame, action_log: DataFrame, preference: Sequence[str]) -> DataFrame:
     """Add a ``decision`` to candidates that have a ``user_id`` and a ``month_start``.
 

@@ -1,10 +1,13 @@
 """The input tables of one data folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayput.sources.files import Folder
 from stayput.sources.schemas import SCHEMAS
+from stayput.sources.tables import Table
 
 
 def _table(name: str) -> property:
@@ -13,13 +16,30 @@ def _table(name: str) -> property:
 
 @dataclass(frozen=True)
 class Sources:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema.
+
+    ``ingested`` names for a table the folders that the log ingest, the log stream or a database extract has written.
+    Their rows are added to it, or stand in for it if it is absent. An id that is already there stays as it is.
+    """
 
     spark: SparkSession
     folder: str
+    ingested: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def with_ingested(self, name: str, path: str) -> "Sources":
+        if name not in SCHEMAS:
+            raise ValueError(f"there is no input table {name}")
+        return Sources(self.spark, self.folder, {**self.ingested, name: [*self.ingested.get(name, ()), path]})
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        tables = [Table(self.spark, path, SCHEMAS[name]).read() for path in self.ingested.get(name, ())]
+        if not tables or Folder(self.spark, self.folder).exists(f"{name}.parquet"):
+            tables.insert(0, self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))
+        rows, *later = tables
+        row_id = rows.columns[0]
+        for table in later:
+            rows = rows.unionByName(table.join(rows.select(row_id).distinct(), row_id, "left_anti"))
+        return rows
 
     subscriptions = _table("subscriptions")
     payments = _table("payments")

@@ -30,6 +30,21 @@ def write_collected(lines: DataFrame, folder: str) -> None:
     lines.write.json(folder, timestampFormat=_EXACT_TIME)
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that arrive in a folder, in the collector's columns.
+
+    A line that the collector has not wrapped is its own body, received when its file was last changed.
+    """
+    is_wrapped = F.col("wrapper.body").isNotNull() & F.col("wrapper.received_at").isNotNull()
+    bare = F.expr("struct(NULL, file.file_name, NULL, value, file.file_modification_time)")
+    line = F.when(is_wrapped, F.col("wrapper")).otherwise(bare.cast(f"struct<{COLLECTED_LINE}>"))
+    return (
+        spark.readStream.text(folder, lineSep="\n")
+        .select("value", F.col("_metadata").alias("file"), F.from_json("value", COLLECTED_LINE).alias("wrapper"))
+        .select(F.inline(F.array(line)))
+    )
+
+
 def read_collected(spark: SparkSession, folder: str) -> DataFrame:
     """Read the collector's JSON-lines files. The wrappers are our own, so a broken one is an error."""
     return spark.read.schema(COLLECTED_LINE).json(folder, mode="FAILFAST")

@@ -1,11 +1,8 @@
 """The frame that the streaming jobs share, and the replay of a stored table through them."""
 
-import logging
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,10 +15,8 @@ StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 
 REPLAY_BATCHES = 3
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 
@@ -35,40 +30,18 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
 
     def run(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            # Counting runs the whole batch once, which stateful operators need in order to commit.
             if batch.count():
                 handle(batch, f"{folder.read_json('metadata')['id']}-{number}")
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
-def thin_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per ``key`` in each Arrow batch, without a shuffle or state.
-
-    Streaming de-duplication has no map-side step, so a sender stuck repeating one event would otherwise
-    send every copy to the same task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema)
-
-
 def drain(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
     """Process everything that has arrived, then stop. The next call goes on from the checkpoint."""
-    # A closing batch without data would only drop old state, which the next call does anyway.
-    settings = {_IDLE_BATCHES: False, **({_PARTITIONS: partitions} if partitions else {})}
     # A stream copies the session's settings as it starts, so they are put back at once.
-    with _starting, session_conf(spark, settings):
+    with _starting, session_conf(spark, {_PARTITIONS: partitions} if partitions else {}):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        _log.warning("%d rows arrived behind the watermark and are left to the batch run", dropped)
 
 
 def replay(rows: DataFrame, arrival: str, job: StreamingJob, batches: int = REPLAY_BATCHES) -> None:
@@ -86,7 +59,7 @@ def replay(rows: DataFrame, arrival: str, job: StreamingJob, batches: int = REPL
     folder.make_folder("inbox")
     stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox", recursiveFileLookup=True)
     writer = job(stream, f"{folder.path}/checkpoint")
-    # Adaptive execution does not size a stream's partitions, and each one of state costs files per batch.
+    # Adaptive execution does not size a stream's partitions, and each one costs files per batch.
     size = estimated_bytes(spark.read.schema(rows.schema).parquet(f"{folder.path}/waiting"))
     partitions = max(spark.sparkContext.defaultParallelism, size // batches // ROW_GROUP_BYTES)
     for number in range(batches):

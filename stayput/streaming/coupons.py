@@ -1,19 +1,22 @@
 """Coupons issued as high scores arrive."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stayput.features.events import is_cancel_signal
-from stayput.features.snapshots import SHORT_WINDOW
-from stayput.functions.dates import midnight, utc_day, utc_month
+from stayput.features.snapshots import SNAPSHOT_KEY
+from stayput.features.store import days_of
+from stayput.functions.dates import utc_month
 from stayput.functions.risk import RiskThresholds
 from stayput.operators.ranking import first_per_key
-from stayput.promotions.coupons import USER_MONTH, issued_coupons
+from stayput.promotions.coupons import USER_MONTH, issued_coupons, months_of_log
+from stayput.promotions.rules import VISITS
 from stayput.records.actions import action_payload
 from stayput.records.scores import without_known
+from stayput.session import cached
 from stayput.sources.schemas import PAIR
 from stayput.sources.tables import SerialTable, Table
 from stayput.streaming.batches import for_each_batch
@@ -23,46 +26,38 @@ DEFAULT_COUPON = "SAVE10"
 _EARLIEST = ("scored_at", "id")
 
 
-def cancel_visit_days(logs: DataFrame) -> DataFrame:
-    """One row per pair and ``day`` on which it visited a cancel page."""
-    visits = logs.where("kind = 'page_view'").where(is_cancel_signal())
-    return visits.select(*PAIR, utc_day("ts").alias("day")).distinct()
-
-
-def visit_day_table(spark: SparkSession, path: str) -> Table:
-    """The stored form of :func:`cancel_visit_days`."""
-    return Table(spark, path, "user_id string, prod_id string, day date")
-
-
 def trigger_coupons(
     events: DataFrame,
-    visit_days: Table,
+    behavior: Sequence[Table],
     log: SerialTable,
     checkpoint: str,
     coupon_id: str = DEFAULT_COUPON,
     thresholds: RiskThresholds = RiskThresholds(),
 ) -> DataStreamWriter:
-    """Issue a coupon for a high score whose pair visited a cancel page in the 14 days before.
+    """Issue a coupon for a high score whose pair has a cancel-page visit in any of the ``behavior`` tables.
 
-    The action log is the only state. The monthly cap therefore holds across batches and restarts, counts
-    the coupons of the batch job too, and needs no watermark, so late events still trigger. A coupon is
-    dated by its event. ``visit_days`` is read anew for each batch.
+    Each batch reads its own days of those tables as they are then; only the first must exist from the start.
+
+    The action log is the only state. The monthly cap therefore holds across batches and restarts, counts the coupons
+    of the batch job too, and needs no watermark, so late events still trigger. A coupon is dated by its event.
     """
 
     def issue(batch: DataFrame, tag: str) -> None:
-        first_day, first_month = batch.agg(F.min("feature_date"), F.min("month_start")).first()
-        visits = visit_days.read().where(F.col("day") >= first_day - timedelta(days=SHORT_WINDOW))
-        issued = issued_coupons(log.read().where(F.col("created_at") >= midnight(first_month)))
-        triggers = (
-            first_per_key(batch, [*PAIR, "feature_date", "month_start"], _EARLIEST)
-            .join(visits, list(PAIR))
-            .where(f"datediff(feature_date, day) BETWEEN 1 AND {SHORT_WINDOW}")
-        )
-        granted = without_known(first_per_key(triggers, USER_MONTH, _EARLIEST), issued, USER_MONTH)
-        actions = granted.selectExpr(
-            *PAIR, "'coupon' AS action_type", "'success' AS result", "id AS related_event_id", "scored_at AS created_at"
-        )
-        log.append_with_ids(actions.withColumn("payload", action_payload({"coupon_id": F.lit(coupon_id)})), tag)
-
-    high = events.where(f"score >= {thresholds.high}").select("id", *PAIR, "feature_date", "scored_at").dropna()
+        days = days_of(batch)
+        counts = [behavior[0].read(days), *(table.read(days) for table in behavior[1:] if table.exists())]
+        visitors = reduce(DataFrame.unionByName, counts).where(f"{VISITS} > 0")
+        candidates = first_per_key(batch, [*SNAPSHOT_KEY, "month_start"], _EARLIEST)
+        triggers = first_per_key(candidates.join(visitors, list(SNAPSHOT_KEY), "left_semi"), USER_MONTH, _EARLIEST)
+        granted = without_known(triggers, issued_coupons(months_of_log(log, batch)), USER_MONTH)
+        log_coupons(log, granted.withColumns({"related_event_id": F.col("id"), "coupon_id": F.lit(coupon_id)}), tag)
+
+    high = events.where(f"score >= {thresholds.high}").select("id", *SNAPSHOT_KEY, "scored_at").dropna()
     return for_each_batch(high.withColumn("month_start", utc_month("scored_at")), checkpoint, issue)
+
+
+def log_coupons(log: SerialTable, granted: DataFrame, tag: str) -> None:
+    """Append a batch's coupons, each with its pair, ``coupon_id``, ``related_event_id`` and ``scored_at``."""
+    fixed = {"action_type": F.lit("coupon"), "result": F.lit("success"), "created_at": F.col("scored_at")}
+    actions = granted.withColumns(fixed).withColumn("payload", action_payload({"coupon_id": F.col("coupon_id")}))
+    with cached(actions):
+        log.append_with_ids(actions, tag, [*PAIR, "created_at"])

@@ -6,6 +6,9 @@ from stayput.ingest.duckdb_sql import PARSED_LOG_LINES_SQL
 from stayput.promotions.duckdb_sql import ISSUED_COUPONS_SQL
 
 _ON_TIME = "received_at BETWEEN ts - INTERVAL 24 HOUR AND ts + INTERVAL 24 HOUR"
+_COUNTS = """count(*) FILTER (kind = 'search') AS cancel_keyword_search_14d,
+             count(*) FILTER (kind = 'faq_view') AS faq_cancel_views_14d,
+             count(*) FILTER (kind = 'page_view') AS cancel_page_visit_14d"""
 
 ON_TIME_EVENTS_SQL = f"""
 SELECT DISTINCT event_id, user_id, prod_id, ts, kind, detail, event_date
@@ -13,14 +16,21 @@ FROM ({PARSED_LOG_LINES_SQL}) WHERE reason IS NULL AND {_ON_TIME}
 """
 
 ON_TIME_BEHAVIOR_COUNTS_SQL = f"""
-SELECT user_id, prod_id, feature_date, count(*) FILTER (kind = 'search') AS cancel_keyword_search_14d,
-       count(*) FILTER (kind = 'faq_view') AS faq_cancel_views_14d,
-       count(*) FILTER (kind = 'page_view') AS cancel_page_visit_14d
+SELECT user_id, prod_id, feature_date, {_COUNTS}
 FROM (SELECT *, day + unnest(range(1, 15))::INTEGER AS feature_date
       FROM ({CANCEL_SIGNALS_SQL}) WHERE {_ON_TIME})
 GROUP BY ALL
 """
 
+MERGED_BEHAVIOR_COUNTS_SQL = f"""
+WITH behavior_logs AS (
+    SELECT event_id, user_id, prod_id, ts, kind, detail, NOT bool_or({_ON_TIME}) AS was_set_aside
+    FROM ({PARSED_LOG_LINES_SQL}) WHERE reason IS NULL GROUP BY ALL)
+SELECT user_id, prod_id, feature_date, {_COUNTS}, count(*) FILTER (was_set_aside) AS recovered
+FROM (SELECT *, day + unnest(range(1, 15))::INTEGER AS feature_date FROM ({CANCEL_SIGNALS_SQL}))
+GROUP BY ALL
+"""
+
 # Every event that could earn its user the month's coupon. Which one does depends on the order of arrival.
 COUPON_TRIGGERS_SQL = f"""
 SELECT * FROM (

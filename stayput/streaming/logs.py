@@ -1,8 +1,10 @@
 """The live log stream: the event table and the running behaviour counts.
 
-An event is on time if it arrives within 24 hours of its own time, before or after. That test needs no
-clock, so results do not depend on where batches are cut, and it keeps wrong device clocks from dragging
-the watermark ahead. The other events are left to the batch run.
+An event is on time if it arrives within 24 hours of its own time, before or after. That test needs no clock, so
+results do not depend on where batches are cut. The other events are set aside, and a batch run merges them in.
+
+Repeats are recognised by the stored events of their day rather than by state behind a watermark. A file may thus be
+delivered any time after the others without losing a line, and the stream and the batch run know each other's events.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,67 +14,125 @@ from pyspark.sql.streaming import DataStreamWriter
 from stayput.features.events import SIGNAL_MEASURES, is_cancel_signal
 from stayput.features.snapshots import BEHAVIOR_FEATURES, SHORT_WINDOW, SNAPSHOT_KEY, names_of
 from stayput.functions.dates import utc_day
-from stayput.ingest.logs import ALLOWED_DELAY_HOURS, DELAY_HOURS, parse_log_lines
-from stayput.session import concurrently
+from stayput.ingest import logs
+from stayput.operators.ranking import first_per_key
+from stayput.session import cached, concurrently, small_frame
 from stayput.sources.schemas import PAIR
-from stayput.sources.tables import KeyedTable, Table
-from stayput.streaming.batches import for_each_batch, thin_repeats
-
-_ON_TIME = f"abs({DELAY_HOURS}) <= {ALLOWED_DELAY_HOURS}"
-# In arrival order, an on-time event is at most two delays older than the newest before it. A third is
-# slack for a source that is itself somewhat out of order. State older than this is dropped.
-_WATERMARK = f"{3 * ALLOWED_DELAY_HOURS} hours"
-
-
-def ingest_log_stream(
-    lines: DataFrame, events: Table, quarantine: Table, deferred: Table, checkpoint: str
-) -> DataStreamWriter:
-    """Append each on-time event once, rejected lines to ``quarantine`` and untimely ones to ``deferred``."""
-    for table in (events, quarantine, deferred):
-        table.create_if_missing()
-    routed = parse_log_lines(lines).withColumn("reason", F.expr(f"coalesce(reason, IF({_ON_TIME}, NULL, 'untimely'))"))
-    # Lines that are set aside pass through the same operator, under their own id and time of arrival.
-    keyed = routed.withColumns(
-        {
-            "accepted": F.expr("reason IS NULL"),
-            "identity": F.expr("IF(reason IS NULL, event_id, line_id)"),
-            "moment": F.expr("IF(reason IS NULL, ts, received_at)"),
-            "body": F.expr("IF(reason IS NULL, NULL, body)"),
-        }
-    )
-    key = ["accepted", "identity"]
-    once = thin_repeats(keyed, key).withWatermark("moment", _WATERMARK).dropDuplicatesWithinWatermark(key)
-
-    def store(batch: DataFrame, tag: str) -> None:
-        concurrently(
-            batch.sparkSession,
-            [
-                lambda: events.append(batch.where("reason IS NULL"), tag),
-                lambda: deferred.append(batch.where("reason = 'untimely'"), tag),
-                lambda: quarantine.append(batch.where("reason <> 'untimely'"), tag),
-            ],
-        )
+from stayput.sources.tables import CounterTable, Table
+from stayput.streaming.batches import for_each_batch
+
+ARRIVAL = ("received_at", "line_id")
 
-    return for_each_batch(once, checkpoint, store)
+# The behaviour count that each kind of cancel signal adds to.
+COUNT_OF_KIND = dict(zip(SIGNAL_MEASURES, names_of(BEHAVIOR_FEATURES), strict=True))
 
+_ON_TIME = f"abs({logs.DELAY_HOURS}) <= {logs.ALLOWED_DELAY_HOURS}"
+_MERGE_TAG = "deferred-through-"
 
-def behavior_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The three behaviour counts per pair and day."""
-    counts = ", ".join(f"{feature.name} {feature.type}" for feature in BEHAVIOR_FEATURES)
-    return KeyedTable(spark, path, f"user_id string, prod_id string, feature_date date, {counts}", SNAPSHOT_KEY)
 
+def behavior_table(spark: SparkSession, path: str) -> CounterTable:
+    """The three behaviour counts per pair and day, and how many of their signals a batch run ``recovered``."""
+    counts = ", ".join(f"{name} bigint" for name in (*COUNT_OF_KIND.values(), "recovered"))
+    schema = f"user_id string, prod_id string, feature_date date, {counts}"
+    return CounterTable(spark, path, schema, SNAPSHOT_KEY, day="feature_date")
 
-def count_signal_stream(logs: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """Keep the 14-day counts of cancel signals up to date, also for days whose window is still open."""
-    table.create_if_missing()
-    columns = zip(SIGNAL_MEASURES, names_of(BEHAVIOR_FEATURES), strict=True)
-    signals = logs.where(is_cancel_signal()).where(_ON_TIME).select("event_id", *PAIR, "ts", "kind")
-    counts = (
-        thin_repeats(signals, ["event_id"])
-        .withWatermark("ts", _WATERMARK)
-        .dropDuplicates(["event_id", "ts"])
-        .groupBy(*PAIR, F.window("ts", f"{SHORT_WINDOW} days", "1 day"))
-        .agg(*[F.expr(f"count_if(kind = '{kind}') AS {name}") for kind, name in columns])
-        .withColumn("feature_date", utc_day("window.end"))
+
+def window_counts(events: DataFrame, recovered: bool = False) -> DataFrame:
+    """What some distinct log events add to the behaviour table: each cancel signal counts on the next 14 days."""
+    per_day = events.where(is_cancel_signal()).groupBy(*PAIR, utc_day("ts").alias("day"), "kind").count()
+    return (
+        per_day.withColumn("feature_date", F.expr(f"explode(sequence(day + 1, day + {SHORT_WINDOW}))"))
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            *[F.expr(f"sum(IF(kind = '{kind}', count, 0)) AS {name}") for kind, name in COUNT_OF_KIND.items()],
+            (F.sum("count") * int(recovered)).alias("recovered"),
+        )
     )
-    return for_each_batch(counts.select(table.columns), checkpoint, table.upsert).outputMode("update")
+
+
+def counts_of_log(events: DataFrame) -> DataFrame:
+    """The behaviour table of a stored log that may hold repeats."""
+    return window_counts(first_per_key(events.where(is_cancel_signal()), ["event_id"], ["received_at"]))
+
+
+class LiveLog:
+    """The tables of the log stream, under one folder. Do not merge while the stream is running.
+
+    ``ledger`` counts every line under one outcome: ``event``, ``repeat``, ``quarantined`` or, until it is merged,
+    ``deferred``. Each step appends under the tag of its batch, so after a stop only the missing steps take effect.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.events = logs.event_table(spark, f"{folder}/events")
+        self.quarantine = logs.quarantine_table(spark, f"{folder}/quarantine")
+        self.deferred = logs.quarantine_table(spark, f"{folder}/deferred")
+        self.counts = behavior_table(spark, f"{folder}/counts")
+        self.ledger = CounterTable(spark, f"{folder}/ledger", "outcome string, lines bigint", ["outcome"])
+        for table in (self.events, self.quarantine, self.deferred, self.counts, self.ledger):
+            table.create_if_missing()
+
+    def ingest(self, lines: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """The stream that calls :meth:`store` for every batch of raw lines."""
+        return for_each_batch(lines, checkpoint, self.store)
+
+    def store(self, lines: DataFrame, tag: str) -> DataFrame:
+        """Set rejected and untimely lines aside, add each on-time event once, and count it.
+
+        Returns the added events, each with the ``line_id`` that brought it.
+        """
+        reason = F.expr(f"coalesce(reason, IF({_ON_TIME}, NULL, 'untimely'))")
+        with cached(logs.parse_log_lines(lines).withColumn("reason", reason)) as parsed:
+            sizes = dict(parsed.groupBy("reason").count().collect())
+            firsts = first_per_key(parsed.where("reason IS NULL"), ["event_id"], ARRIVAL)
+            added, *_ = concurrently(
+                self.spark,
+                [
+                    lambda: self._add(firsts, tag),
+                    lambda: self.deferred.append(parsed.where("reason = 'untimely'"), tag),
+                    lambda: self.quarantine.append(parsed.where("reason <> 'untimely'"), tag),
+                ],
+            )
+        on_time, deferred = sizes.pop(None, 0), sizes.pop("untimely", 0)
+        self._book(tag, on_time, added, deferred=deferred, quarantined=sum(sizes.values()))
+        return firsts.join(added, "event_id", "left_semi")
+
+    def merge_deferred(self) -> None:
+        """Add and count the events of the lines set aside since the last merge, after finishing any stopped merge."""
+        done = max(_merge_marks(self.ledger), default=0)
+        newest = [commit.number for commit in self.deferred.commits() if commit.kind == "add"][-1:]
+        for mark in sorted(mark for mark in {*_merge_marks(self.events), *newest} if mark > done):
+            lines, tag = self.deferred.appended(done, mark), f"{_MERGE_TAG}{mark}"
+            with cached(first_per_key(logs.parse_log_lines(lines), ["event_id"], ARRIVAL)) as firsts:
+                added = self._add(firsts, tag, recovered=True)
+            n_lines, done = lines.count(), mark
+            self._book(tag, n_lines, added, deferred=-n_lines)
+
+    def _add(self, events: DataFrame, tag: str, recovered: bool = False) -> DataFrame:
+        added = self.events.append(logs.without_stored(events, self.events), tag)
+        self.counts.append(window_counts(added, recovered), tag)
+        return added
+
+    def _book(self, tag: str, valid_lines: int, added: DataFrame, **others: int) -> None:
+        n_events = added.count()
+        entries = {"event": n_events, "repeat": valid_lines - n_events, **others}
+        self.ledger.append(small_frame(self.spark, list(entries.items()), self.ledger.schema).coalesce(1), tag)
+
+
+def count_signal_stream(events: DataFrame, signals: Table, counts: CounterTable, checkpoint: str) -> DataStreamWriter:
+    """Keep the 14-day counts up to date from typed log events, also for days whose window is still open.
+
+    ``signals`` is an event table that remembers which cancel signals have been counted.
+    """
+    counts.create_if_missing()
+
+    def add(batch: DataFrame, tag: str) -> None:
+        new = logs.without_stored(first_per_key(batch, ["event_id"], ["received_at"]), signals)
+        counts.append(window_counts(signals.append(new, tag)), tag)
+
+    on_time = events.where(is_cancel_signal()).where(_ON_TIME)
+    return for_each_batch(on_time.withColumn("event_date", utc_day("ts")), checkpoint, add)
+
+
+def _merge_marks(table: Table) -> list[int]:
+    return [int(tag.removeprefix(_MERGE_TAG)) for tag in table.tags() if tag.startswith(_MERGE_TAG)]

@@ -6,7 +6,7 @@ from stayput import settings
 from stayput.features.labels import LabelRule
 from stayput.features.store import publish_serving
 from stayput.functions.json_values import json_string_at
-from stayput.ingest.logs import event_table, quarantine_table
+from stayput.ingest.logs import event_table
 from stayput.plans.queries import scorer_in_service
 from stayput.promotions.coupons import issued_coupons
 from stayput.session import concurrently, scratch_folder
@@ -14,6 +14,7 @@ from stayput.sources.catalog import Sources
 from stayput.sources.landing import feed_lines
 from stayput.streaming import coupons, logs, scores
 from stayput.streaming.batches import replay
+from stayput.streaming.retention import LiveRetention
 from stayput.warehouse import Warehouse
 
 _BY_RECEIPT = "unix_micros(received_at)"
@@ -21,26 +22,26 @@ _BY_RECEIPT = "unix_micros(received_at)"
 
 def stream_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table that the log stream builds: every on-time event, once."""
-    folder = scratch_folder(spark, "log-stream")
-    events = event_table(spark, f"{folder}/events")
-    quarantine, deferred = (quarantine_table(spark, f"{folder}/{name}") for name in ("quarantine", "deferred"))
-    replay(
-        feed_lines(Sources(spark, sf_dir).landing_lines, "logs"),
-        _BY_RECEIPT,
-        lambda lines, checkpoint: logs.ingest_log_stream(lines, events, quarantine, deferred, checkpoint),
-    )
-    return events.read().drop("received_at")
+    return _streamed_log(spark, sf_dir).events.read().drop("received_at")
+
+
+def deferred_event_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log stream's behaviour counts after a batch run has merged in the events that it set aside."""
+    log = _streamed_log(spark, sf_dir)
+    log.merge_deferred()
+    return log.counts.read()
 
 
 def stream_behavior_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 14-day behaviour counts per pair and day, as the log stream keeps them."""
-    table = logs.behavior_table(spark, scratch_folder(spark, "live-behavior"))
+    folder = scratch_folder(spark, "live-behavior")
+    signals, counts = event_table(spark, f"{folder}/signals"), logs.behavior_table(spark, f"{folder}/counts")
     replay(
         Sources(spark, sf_dir).behavior_logs,
         _BY_RECEIPT,
-        lambda events, checkpoint: logs.count_signal_stream(events, table, checkpoint),
+        lambda events, checkpoint: logs.count_signal_stream(events, signals, counts, checkpoint),
     )
-    return table.read()
+    return counts.read().drop("recovered")
 
 
 def stream_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,18 +72,18 @@ def stream_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_coupon_trigger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The coupons that the stream of scored events adds to the action log, at most one per user and month."""
     sources, warehouse = Sources(spark, sf_dir), Warehouse.scratch(spark)
-    visit_days, log = coupons.visit_day_table(spark, f"{warehouse.folder}/visit_days"), warehouse.action_log
+    behavior, log = logs.behavior_table(spark, f"{warehouse.folder}/behavior"), warehouse.action_log
     concurrently(
         spark,
         [
             lambda: warehouse.start_from(sources, "action_log"),
-            lambda: visit_days.replace(coupons.cancel_visit_days(sources.behavior_logs)),
+            lambda: behavior.replace(logs.counts_of_log(sources.behavior_logs)),
         ],
     )
     replay(
         sources.score_history,
         "id",
-        lambda events, checkpoint: coupons.trigger_coupons(events, visit_days, log, checkpoint),
+        lambda events, checkpoint: coupons.trigger_coupons(events, [behavior], log, checkpoint),
     )
     return (
         issued_coupons(log.read().join(sources.action_log, "id", "left_anti"))
@@ -100,3 +101,18 @@ def stream_user_metrics_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
         lambda events, checkpoint: scores.upsert_score_stream(events, table, checkpoint),
     )
     return table.read()
+
+
+def stream_live_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every request for an active pair, scored on the behaviour streamed before it, with its action and coupon."""
+    sources = Sources(spark, sf_dir)
+    warehouse = Warehouse.scratch(spark).start_from(sources, "score_history", "action_log")
+    flow = LiveRetention(sources, warehouse, settings.OBSERVED_THROUGH, scorer_in_service(sources))
+    replay(sources.landing_lines.where("feed IN ('logs', 'requests')"), _BY_RECEIPT, flow.stream)
+    return flow.decisions.read().drop("scored_at", "feature_date", "model_version", "top_factors")
+
+
+def _streamed_log(spark: SparkSession, sf_dir: str) -> logs.LiveLog:
+    log = logs.LiveLog(spark, scratch_folder(spark, "log-stream"))
+    replay(feed_lines(Sources(spark, sf_dir).landing_lines, "logs"), _BY_RECEIPT, log.ingest)
+    return log

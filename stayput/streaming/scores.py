@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stayput.features.store import served_rows
 from stayput.functions.json_values import json_object, variant_string
 from stayput.operators.lookup import lookup
 from stayput.plans.scoring import Scorer
 from stayput.records.scores import latest_scores
-from stayput.session import concurrently, materialized
+from stayput.session import cached, concurrently
 from stayput.sources.schemas import PAIR, SCHEMAS
 from stayput.sources.tables import KeyedTable, Table
 from stayput.streaming.batches import for_each_batch
 from stayput.warehouse import Warehouse
 
+# What tells scored requests apart, also if they came as bare lines without an id.
+REQUEST_KEY = ("line_id", *PAIR, "scored_at")
+
 _RESPONSE = """line_id bigint, user_id string, prod_id string, requested_at timestamp, status string,
                score double, risk_level string, model_version string"""
 
@@ -48,17 +52,20 @@ def score_request_stream(
 
     def answer(requests: DataFrame, tag: str) -> None:
         asked = requests.groupBy(*PAIR).agg(F.expr("max(requested_at) AS scored_at"))
-        scores = materialized(scorer.score(warehouse.serving.read().join(asked, list(PAIR), "left_semi")))
-        answered = lookup(requests, scores, PAIR).withColumn("status", F.expr(status))
-        events = answered.where("status = 'scored'").withColumnRenamed("requested_at", "scored_at")
-        concurrently(
-            requests.sparkSession,
-            [
-                lambda: responses.append(answered, tag),
-                lambda: warehouse.current_scores.upsert(scores.join(asked, list(PAIR)), tag),
-                lambda: warehouse.score_history.append_with_ids(scorer.as_events(events, "realtime"), tag),
-            ],
-        )
+        with cached(scorer.score(served_rows(warehouse.serving, asked))) as scores:
+            # Once filled, the cache knows its size, and a small one is broadcast.
+            scores.count()
+            answered = lookup(requests, scores, PAIR).withColumn("status", F.expr(status))
+            scored = answered.where("status = 'scored'").withColumnRenamed("requested_at", "scored_at")
+            events = scorer.as_events(scored, "realtime")
+            concurrently(
+                requests.sparkSession,
+                [
+                    lambda: responses.append(answered, tag),
+                    lambda: warehouse.current_scores.upsert(scores.join(asked, list(PAIR)), tag),
+                    lambda: warehouse.score_history.append_with_ids(events, tag, REQUEST_KEY),
+                ],
+            )
 
     return for_each_batch(parse_requests(lines), checkpoint, answer)
 

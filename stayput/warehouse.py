@@ -6,6 +6,8 @@ from functools import cached_property, partial
 from pyspark.sql import SparkSession
 
 from stayput.features.store import FeatureStore, serving_table
+from stayput.functions.dates import month_number, utc_day
+from stayput.ingest.logs import event_table, quarantine_table
 from stayput.messaging.compose import message_table
 from stayput.messaging.passages import passage_table
 from stayput.models.registry import ModelRegistry
@@ -53,14 +55,25 @@ class Warehouse:
 
     @cached_property
     def action_log(self) -> SerialTable:
-        """The audit log of coupons, offers and messages."""
-        return SerialTable(self.spark, f"{self.folder}/ai_action_log", SCHEMAS["ai_action_log"])
+        """The audit log of coupons, offers and messages, divided by month."""
+        month = month_number(utc_day("created_at"))
+        return SerialTable(self.spark, f"{self.folder}/ai_action_log", SCHEMAS["ai_action_log"], month)
 
     @cached_property
     def orphan_actions(self) -> Table:
         """Actions kept out of the log because no scored event stands behind them."""
         return Table(self.spark, f"{self.folder}/orphan_actions", SCHEMAS["ai_action_log"])
 
+    @cached_property
+    def log_events(self) -> Table:
+        """The events that the batch ingest has made of raw log lines."""
+        return event_table(self.spark, f"{self.folder}/events")
+
+    @cached_property
+    def log_quarantine(self) -> Table:
+        """The raw log lines that it has rejected."""
+        return quarantine_table(self.spark, f"{self.folder}/quarantine")
+
     @cached_property
     def features(self) -> FeatureStore:
         """Dated snapshots of label, features and daily sequence."""

@@ -79,3 +79,13 @@ def ranking_metrics(rows: Sequence[tuple], k: int = 10) -> tuple:
     scored = [(score, label) for score, _, label in rows]
     top = [label for *_, label in sorted(rows, reverse=True)[:k]]
     return len(rows), sum(row[2] for row in rows), roc_auc(scored), average_precision(scored), fmean(top)
+
+
+def recommendation(rules: Sequence[Mapping], rule_set: str, row: Mapping) -> tuple[str, str | None]:
+    """The action and coupon of the first rule that a scored row matches."""
+    for rule in sorted(rules, key=lambda rule: (rule["priority"], rule["rule_id"])):
+        fits = rule["rule_set"] == rule_set and all(rule[key] in (None, row[key]) for key in ("risk_level", "prod_id"))
+        visits = row["cancel_page_visit_14d"]
+        if fits and row["score"] >= (rule["min_score"] or 0) and visits >= (rule["min_cancel_visits"] or 0):
+            return rule["action_type"], rule["coupon_id"]
+    return "none", None

@@ -1,14 +1,17 @@
 """The command-line entry points, used the way an operator would."""
 
 import json
+from datetime import date
 
 import pytest
 
 from stayput.cli import main
 from stayput.ingest.logs import event_table
 from stayput.models.registry import ModelRegistry
+from stayput.session import shared_folder
+from stayput.sources.files import Folder
 from stayput.warehouse import Warehouse
-from tests.support import data_folder, tuples
+from tests.support import data_folder, tuples, write_sources
 
 
 def run(command, **options):
@@ -77,6 +80,30 @@ def test_the_batch_run_picks_up_what_the_stream_left(spark, tmp_path):
     assert tuples(event_table(spark, f"{tmp_path}/logs/events").read(), "event_id") == [(0,), (1,)]
 
 
+def test_bare_lines_are_streamed_merged_and_reach_the_features(spark, tmp_path):
+    pair = {"user_id": "u", "prod_id": "p"}
+    visit = {**pair, "ts": "2025-06-28T10:00:00Z", "kind": "page_view", "detail": "/cancel"}
+    lines = [json.dumps({**visit, "event_id": number}) for number in (1, 2, 3, 3)] + ["junk", "junk"]
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "made-up.jsonl").write_text("\n".join(lines))
+    run("stream-logs", inbox=tmp_path / "raw", warehouse=tmp_path)
+    run("merge-deferred", warehouse=tmp_path, result=tmp_path / "ledger")
+    ledger = dict(tuples(spark.read.parquet(f"{tmp_path}/ledger")))
+    assert ledger == {"event": 3, "repeat": 1, "deferred": 0, "quarantined": 2}
+
+    sources = write_sources(spark, tmp_path / "in", subscriptions=[{**pair, "sbsc_start_dt": date(2025, 1, 1)}])
+    inputs = {"sources": sources.folder, "ingested": f"behavior_logs={tmp_path}/live_logs/events"}
+    run("build-features", **inputs, warehouse=tmp_path, days="2025-06-30", observed_through="2025-06-30")
+    assert tuples(Warehouse(spark, str(tmp_path)).features.read(), "cancel_page_visit_14d") == [(3,)]
+
+
 def test_a_ready_made_query_is_shown(spark, capsys):
     run("query promotions.ab_assign", sources=data_folder("sf0.001"))
     assert "treatment" in capsys.readouterr().out
+
+
+def test_a_command_takes_its_scratch_files_away(spark):
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.glob("*")
+    run("query messaging.corpus_embed", sources=data_folder("sf0.001"))
+    assert scratch.glob("*") == before

@@ -2,23 +2,27 @@
 
 import json
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from statistics import fmean
 
 import pytest
 
 from stayput import settings
+from stayput.functions.dates import midnight
 from stayput.functions.risk import RiskThresholds
-from stayput.models.queries import COMPACT_TREES
+from stayput.models.boosting import TreeSettings
+from stayput.models.ensemble import NetworkSettings
 from stayput.models.registry import model_from_table
 from stayput.plans.end_to_end import run_end_to_end
-from stayput.plans.queries import score_response
+from stayput.plans.queries import churn_end_to_end, monthly_model_refresh, score_response
 from stayput.plans.refresh import refresh_model
 from stayput.plans.scoring import Scorer
 from stayput.sources.catalog import Sources
 from stayput.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same, data_folder, read_table, records, stopped_before_publishing
+from tests.support import assert_same, data_folder, read_table, records, stopped_before_publishing, write_sources
+
+SMALL_TREES = TreeSettings(n_trees=20, max_depth=3, max_bins=64)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +41,7 @@ def result(sources, warehouse):
     days, thresholds = (settings.OBSERVED_THROUGH, settings.PERIOD_START), RiskThresholds(0.3, 0.33)
 
     def run():
-        return run_end_to_end(sources, warehouse, *days, COMPACT_TREES, thresholds=thresholds)
+        return run_end_to_end(sources, warehouse, *days, SMALL_TREES, NetworkSettings(), thresholds)
 
     with stopped_before_publishing("ai_action_log"):
         run()
@@ -78,7 +82,7 @@ def test_issued_actions_are_logged_once_and_linked_to_the_new_scores(result, sou
 
 def test_the_monthly_refresh_publishes_a_tested_version_once(result, warehouse):
     def refresh():
-        return refresh_model(warehouse.features, warehouse.models, date(2025, 7, 1), 2, tree_settings=COMPACT_TREES)
+        return refresh_model(warehouse.features, warehouse.models, date(2025, 7, 1), 2, tree_settings=SMALL_TREES)
 
     scored = refresh()
     rows, report = records(scored), warehouse.models.report("2025-07")
@@ -107,3 +111,43 @@ def test_a_response_holds_score_factors_and_recommendation(spark):
     assert coupons[0]["recommendation"]["params"] == {"coupon_id": "SAVE10"}
     lowest = min(responses, key=lambda response: response["score"])
     assert lowest["recommendation"] == {"action": "none", "params": {}} and len(lowest["top_factors"]) == 3
+
+
+@pytest.fixture(scope="module")
+def clear_churners(spark, tmp_path_factory):
+    """Made-up subscribers, all of whom visit the cancel page a week before they leave.
+
+    Two users are about to, one of them on two products.
+    """
+    ends = {(f"left {n}", "p"): date(2025, 1, 14) + timedelta(days=7 * (n % 24)) for n in range(240)}
+    ends |= {(f"stays {n}", "p"): None for n in range(300)}
+    ends |= dict.fromkeys([("one", "p"), ("two", "p"), ("two", "q")], date(2025, 7, 1))
+    periods = [
+        {"sbsc_id": n, "user_id": user, "prod_id": product, "sbsc_start_dt": date(2024, 1, 1), "sbsc_end_dt": end}
+        for n, ((user, product), end) in enumerate(ends.items())
+    ]
+    visit = {"kind": "page_view", "detail": "/cancel"}
+    visits = [
+        {**period, **visit, "event_id": period["sbsc_id"], "ts": midnight(period["sbsc_end_dt"] - timedelta(days=7))}
+        for period in periods
+        if period["sbsc_end_dt"]
+    ]
+    rule = {"rule_id": 1, "rule_set": "live", "priority": 1, "risk_level": "high", "action_type": "coupon"}
+    folder = tmp_path_factory.mktemp("churners")
+    return write_sources(spark, folder, subscriptions=periods, behavior_logs=visits, promo_rules=[rule]).folder
+
+
+def test_at_its_default_settings_the_flow_issues_and_caps_coupons(spark, clear_churners):
+    rows = records(churn_end_to_end(spark, clear_churners))
+    assert fmean(row["score"] for row in rows) == pytest.approx(3 / len(rows), abs=0.02)
+    assert sorted((*pair_of(row), row["risk_level"], row["outcome"]) for row in rows if row["outcome"]) == [
+        ("one", "p", "high", "issued"),
+        ("two", "p", "high", "issued"),
+        ("two", "q", "high", "capped"),
+    ]
+
+
+def test_at_its_default_settings_the_refresh_passes_on_clear_churners(spark, clear_churners):
+    rows = records(monthly_model_refresh(spark, clear_churners))
+    assert brute_force.roc_auc([(row["score"], row["label"]) for row in rows]) >= 0.78
+    assert {(row["model_version"], row["kpi_passed"]) for row in rows} == {("2025-07", True)}

@@ -75,6 +75,7 @@ CASES = [
     (plans.promotion_run, plans_sql.PROMOTION_RUN_SQL),
     (plans.message_generation, plans_sql.MESSAGE_GENERATION_SQL),
     (streaming.stream_log_ingest, streaming_sql.ON_TIME_EVENTS_SQL),
+    (streaming.deferred_event_merge, streaming_sql.MERGED_BEHAVIOR_COUNTS_SQL),
     (streaming.stream_behavior_features, streaming_sql.ON_TIME_BEHAVIOR_COUNTS_SQL),
     (streaming.stream_user_metrics_upsert, records_sql.LATEST_SCORES_SQL),
 ]

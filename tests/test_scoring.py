@@ -1,22 +1,28 @@
 """Stored models score the sample tables as their definitions say."""
 
-from collections import defaultdict
-from itertools import groupby
+import json
+from collections import Counter, defaultdict
+from itertools import groupby, product
 
 import numpy as np
 import pytest
 
+from stayput.evaluation.metrics import KpiTargets
 from stayput.features import duckdb_sql as features_sql
+from stayput.features.queries import weekly_snapshots
+from stayput.features.snapshots import MODEL_FEATURES
+from stayput.ingest.duckdb_sql import LOG_INGEST_SQL
 from stayput.models import queries
 from stayput.models.ensemble import Ensemble
 from stayput.models.recurrent import RecurrentNet
 from stayput.models.registry import ModelRegistry, UnknownModelError, load_network, model_from_table, save_network
 from stayput.models.trees import BoostedTrees, Node
 from stayput.plans import queries as plans
+from stayput.plans.deploy import deploy
 from stayput.session import session_conf, small_frame
 from stayput.sources.catalog import Sources
 from tests import brute_force
-from tests.support import assert_rows, data_folder, dirtiest_folder, read_table, records, run_sql, tuples
+from tests.support import assert_rows, data_folder, dirtiest_folder, read_table, records, run_sql, tuples, write_sources
 
 STUMPS = BoostedTrees(
     ["a", "b"],
@@ -56,10 +62,18 @@ def ranked(examples):
     return [(round(row["score"], 9), row["example_id"], row["label"]) for row in examples if row["label"] is not None]
 
 
+def snapshots_in(folder):
+    both = f"SELECT * FROM ({features_sql.FEATURE_TABLE_SQL}) NATURAL JOIN ({features_sql.SEQUENCE_FEATURES_SQL})"
+    return run_sql(folder, both).to_pylist()
+
+
+def score_of(model, row):
+    return brute_force.ensemble_probability(model, [row[name] for name in model["feature_names"]], row["x_seq"])
+
+
 @pytest.fixture(scope="module")
 def snapshots():
-    both = f"SELECT * FROM ({features_sql.FEATURE_TABLE_SQL}) NATURAL JOIN ({features_sql.SEQUENCE_FEATURES_SQL})"
-    return run_sql(data_folder("sf0.001"), both).to_pylist()
+    return snapshots_in(data_folder("sf0.001"))
 
 
 def test_trees_send_edge_and_missing_values_the_right_way(spark):
@@ -217,8 +231,7 @@ def test_challenger_backtest(spark, stored, snapshots):
     labelled = sorted((row for row in snapshots if row["label"] is not None), key=lambda row: row["feature_date"])
 
     def ranked_row(model, row):
-        score = brute_force.ensemble_probability(model, [row[name] for name in model["feature_names"]], row["x_seq"])
-        return round(score, 9), (row["user_id"], row["prod_id"], row["feature_date"]), row["label"]
+        return round(score_of(model, row), 9), (row["user_id"], row["prod_id"], row["feature_date"]), row["label"]
 
     expected = [
         (version, month, *brute_force.ranking_metrics([ranked_row(stored[version], row) for row in rows]))
@@ -226,3 +239,80 @@ def test_challenger_backtest(spark, stored, snapshots):
         for month, rows in groupby(labelled, key=lambda row: row["feature_date"].replace(day=1))
     ]
     assert_rows(tuples(queries.challenger_backtest(spark, data_folder("sf0.001"))), expected)
+
+
+def test_landed_logs_change_features_and_scores(spark, tmp_path, stored, snapshots):
+    names = ("subscriptions", "payments", "plan_events", "behavior_logs", "landing_lines", "model_registry")
+    tables = {name: read_table(data_folder("sf0.001"), name) for name in names}
+    before = {(row["user_id"], row["prod_id"]): row for row in snapshots if str(row["feature_date"]) == "2025-06-30"}
+    # Made-up visits of one pair: a new one twice, one under a known id, and one too late for the day.
+    (user, plan), known = min(before), tables["behavior_logs"][0]["event_id"]
+    for number, (event_id, day) in enumerate([(-1, 29), (-1, 29), (known, 29), (-2, 30)]):
+        event = {"event_id": event_id, "ts": f"2025-06-{day}T10:00:00Z", "kind": "page_view", "detail": "/cancel"}
+        body = json.dumps({**event, "user_id": user, "prod_id": plan})
+        tables["landing_lines"].append({**tables["landing_lines"][0], "line_id": ~number, "feed": "logs", "body": body})
+    folder = write_sources(spark, tmp_path / "landed", **tables).folder
+
+    landed = run_sql(folder, f"SELECT * FROM ({LOG_INGEST_SQL}) ANTI JOIN behavior_logs USING (event_id)").to_pylist()
+    full = write_sources(spark, tmp_path / "full", **{**tables, "behavior_logs": tables["behavior_logs"] + landed})
+    counts, expected = ("cancel_keyword_search_14d", "faq_cancel_views_14d", "cancel_page_visit_14d"), {}
+    for row in (row for row in snapshots_in(full.folder) if str(row["feature_date"]) == "2025-06-30"):
+        old = before[pair := (row["user_id"], row["prod_id"])]
+        scores = [score_of(stored["v2.0.0"], one) for one in (old, row)]
+        expected[pair] = (*pair, *map(row.get, counts), sum(row[n] - old[n] for n in counts), *scores, level(scores[1]))
+    assert_rows(tuples(plans.ingest_to_risk_score(spark, folder)), list(expected.values()))
+    *_, new_signals, score_before, score, _ = expected[user, plan]
+    assert new_signals >= 1 and score > score_before
+
+
+def test_promotion_backtest(spark, stored, snapshots):
+    rows = [{**row, "score": score_of(stored["v2.0.0"], row)} for row in snapshots if row["label"] is not None]
+    rows.sort(key=lambda row: (row["feature_date"], -round(row["score"], 9), row["prod_id"]))
+    rules, totals, used = read_table(data_folder("sf0.001"), "promo_rules"), defaultdict(Counter), set()
+    for rule_set, row in product({rule["rule_set"] for rule in rules}, rows):
+        month = rule_set, row["feature_date"].replace(day=1)
+        action, _ = brute_force.recommendation(rules, rule_set, {**row, "risk_level": level(row["score"])})
+        capped = action == "coupon" and (*month, row["user_id"]) in used
+        used.update([(*month, row["user_id"])] * (action == "coupon"))
+        sent = action != "none" and not capped
+        totals[month].update(n=1, churners=row["label"], sends=sent, coupons=sent and action == "coupon")
+        totals[month].update(capped=capped, reached=sent and row["label"])
+    assert tuples(plans.promotion_backtest(spark, data_folder("sf0.001"))) == sorted(
+        (*month, *counts.values()) for month, counts in totals.items()
+    )
+
+
+def test_model_deploy(spark, stored, snapshots):
+    def light(tensor):
+        weights, step = np.array(tensor["weights"]), np.abs(tensor["weights"]).max() / 127
+        return {**tensor, "weights": np.round(weights / step) * step} if tensor["name"][0] in "WU" else tensor
+
+    models = {"v2.1.0-int8": {**stored["v2.1.0"], "lstm": list(map(light, stored["v2.1.0"]["lstm"]))}}
+    models |= {version: stored[version] for version in ("v2.1.0", "v2.0.0")}
+    test, tested = [row for row in snapshots if row["label"] is not None and row["feature_date"].month == 6], {}
+    for version, model in models.items():
+        scores = [score_of(model, row) for row in test]
+        keyed = [(round(score, 9), tuple(row.values())[:3], row["label"]) for score, row in zip(scores, test)]
+        n, positives, roc_auc, pr_auc, precision = metrics = brute_force.ranking_metrics(keyed)
+        passed = (roc_auc or 0) >= 0.78 and pr_auc >= 1.3 * positives / n and precision >= 0.35
+        tested[version] = (*metrics, np.mean(scores), passed)
+    winner = next((version for version in models if tested[version][-1]), "v2.0.0")
+    served = [score_of(models[winner], row) for row in snapshots if row["label"] is None]
+    serving = True, len(served), sum(score >= 0.7 for score in served), np.mean(served)
+    expected = [(name, *tested[name], *(serving if name == winner else (False, None, None, None))) for name in models]
+    assert_rows(tuples(plans.model_deploy(spark, data_folder("sf0.001"))), expected)
+
+
+def test_a_light_copy_that_passes_goes_into_service_once(spark, tmp_path):
+    registry, folder = ModelRegistry(spark, str(tmp_path)), data_folder("sf0.001")
+    for version in ("old", "new"):
+        registry.publish(version, model_from_table(Sources(spark, folder).model_registry, "v2.1.0"))
+    with pytest.raises(UnknownModelError):
+        registry.in_service()
+    registry.put_into_service("old")
+    rows = weekly_snapshots(spark, folder, MODEL_FEATURES)
+    first, again = (tuples(deploy(registry, "new", rows, KpiTargets(0, 0, 0))) for _ in range(2))
+    assert first == again and [row[0] for row in first if row[-1]] == ["new-int8"]
+    assert [(one["previous"], one["version"]) for one in registry.deployments()] == [(None, "old"), ("old", "new-int8")]
+    full, light = (next(tmp_path.glob(f"{name}/lstm-*.json")).stat().st_size for name in ("new", "new-int8"))
+    assert light < full / 3

@@ -10,18 +10,24 @@ import pytest
 
 from stayput.features.labels import LabelRule
 from stayput.features.store import publish_serving
-from stayput.ingest.logs import event_table, quarantine_table
+from stayput.ingest.logs import event_table
 from stayput.plans.queries import scorer_in_service
 from stayput.plans.scoring import snapshots_on
+from stayput.session import shared_folder
 from stayput.sources.catalog import Sources
+from stayput.sources.files import Folder
 from stayput.sources.schemas import SCHEMAS
 from stayput.streaming import coupons, duckdb_sql, logs, queries, scores
-from stayput.streaming.batches import drain, thin_repeats
+from stayput.streaming.batches import drain
+from stayput.streaming.retention import LiveRetention
 from stayput.warehouse import RECORD_TABLES, Warehouse
+from tests import brute_force
 from tests.support import (
     arrow_table,
+    assert_rows,
     data_folder,
     dirtiest_folder,
+    frame,
     read_table,
     records,
     run_sql,
@@ -56,11 +62,6 @@ def run_in_batches(spark, tmp_path):
     return run
 
 
-def test_copies_are_thinned_before_they_are_shuffled(spark):
-    rows = spark.range(0, 3000, numPartitions=3).selectExpr("IF(id % 2 = 0, 0, id) AS event_id")
-    assert tuples(thin_repeats(rows, ["event_id"])) == [(0,)] * 3 + [(number,) for number in range(1, 3000, 2)]
-
-
 def test_log_lines_go_to_exactly_one_table(spark, tmp_path, run_in_batches):
     ids = count()
 
@@ -68,19 +69,39 @@ def test_log_lines_go_to_exactly_one_table(spark, tmp_path, run_in_batches):
         body = json.dumps({"event_id": event_id, "ts": later(happened).isoformat()})
         return {"line_id": next(ids), "body": body, "received_at": later(received)}
 
-    events = event_table(spark, f"{tmp_path}/events")
-    quarantine, deferred = (quarantine_table(spark, f"{tmp_path}/{name}") for name in ("quarantine", "deferred"))
+    log = logs.LiveLog(spark, f"{tmp_path}/log")
     run_in_batches(
         "landing_lines",
-        lambda lines, checkpoint: logs.ingest_log_stream(lines, events, quarantine, deferred, checkpoint),
+        log.ingest,
         "deferred",
         [line(1, 24, 0), line(1, 24, 0), line(2, 60, 0), line(3, 9000, 1), line("bad", 9000, 1)],
-        [line(4, 72, 48)],
-        [line(1, 24, 48), line(5, 24, 48), line(2, 60, 48), line(6, 23.9, 48)],
+        [line(4, 72, 48), line(7, 200, 200)],
+        # This file comes more than four days behind the one before.
+        [line(1, 24, 48), line(5, 24, 48), line(2, 60, 48), line(6, 23.9, 48), line("junk", 0, 48)],
     )
-    assert tuples(events.read(), "event_id") == [(1,), (2,), (4,), (5,)]
-    assert tuples(quarantine.read(), "line_id", "reason") == [(4, "bad_id")]
-    assert tuples(deferred.read(), "line_id") == [(2,), (3,), (9,)]
+    assert tuples(log.events.read(), "event_id") == [(1,), (2,), (4,), (5,), (7,)]
+    assert tuples(log.quarantine.read(), "line_id", "reason") == [(4, "bad_id"), (11, "bad_id")]
+    assert tuples(log.deferred.read(), "line_id") == [(2,), (3,), (10,)]
+    assert dict(tuples(log.ledger.read())) == {"event": 5, "repeat": 2, "deferred": 3, "quarantined": 2}
+
+
+def test_a_stopped_merge_is_finished_before_newer_lines_are_merged(spark, tmp_path):
+    def store(tag, *arrivals):
+        event = {**PAIR, "ts": START.isoformat(), "kind": "search", "detail": "cancel"}
+        lines = [{"body": json.dumps({**event, "event_id": key}), "received_at": later(late)} for key, late in arrivals]
+        log.store(frame(spark, "landing_lines", lines), tag)
+
+    log = logs.LiveLog(spark, str(tmp_path))
+    store("first", (1, 0), (1, 50), (2, 50), (2, -50))
+    with stopped_before_publishing("counts"):
+        log.merge_deferred()
+    store("second", (2, 0), (3, 50))
+    log.merge_deferred()
+    commits = log.counts.commits()
+    log.merge_deferred()
+    assert log.counts.commits() == commits
+    assert tuples(log.counts.read(), "cancel_keyword_search_14d", "recovered") == [(3, 2)] * 14
+    assert dict(tuples(log.ledger.read())) == {"event": 3, "repeat": 3, "deferred": 0, "quarantined": 0}
 
 
 def test_behavior_counts_take_each_on_time_signal_once(spark, tmp_path, run_in_batches):
@@ -88,15 +109,15 @@ def test_behavior_counts_take_each_on_time_signal_once(spark, tmp_path, run_in_b
         times = {"ts": later(happened), "received_at": later(received)}
         return {**PAIR, "event_id": event_id, "kind": kind, "detail": "cancel", **times}
 
-    table = logs.behavior_table(spark, f"{tmp_path}/counts")
+    signals, table = event_table(spark, f"{tmp_path}/signals"), logs.behavior_table(spark, f"{tmp_path}/counts")
     run_in_batches(
         "behavior_logs",
-        lambda events, checkpoint: logs.count_signal_stream(events, table, checkpoint),
+        lambda events, checkpoint: logs.count_signal_stream(events, signals, table, checkpoint),
         "counts",
         [signal(1, 0, 0), signal(2, 48, 24, "page_view"), signal(3, 9000, 24)],
         [signal(1, 0, 0), signal(4, 0, 24), signal(5, 0, 25)],
     )
-    assert [row[2:] for row in tuples(table.read())] == [
+    assert [row[2:6] for row in tuples(table.read())] == [
         (DAY + timedelta(days=age), 2 * (age <= 14), 0, int(age >= 3)) for age in range(1, 17)
     ]
 
@@ -125,11 +146,18 @@ def test_the_coupon_cap_holds_across_batches(spark, tmp_path, run_in_batches):
     issued = [{"id": 7, "user_id": "b", "action_type": "coupon", "result": "success", "created_at": later(48)}]
     sources = write_sources(spark, tmp_path, behavior_logs=visits, ai_action_log=issued)
     log = Warehouse(spark, f"{tmp_path}/out").start_from(sources, "action_log").action_log
-    visit_days = coupons.visit_day_table(spark, f"{tmp_path}/visits")
-    visit_days.replace(coupons.cancel_visit_days(sources.behavior_logs))
+    stored, live = (logs.behavior_table(spark, f"{tmp_path}/{name}") for name in ("stored", "live"))
+    stored.create_if_missing()
+
+    def job(events, checkpoint):
+        """The visits are counted only after the stream has been set up."""
+        writer = coupons.trigger_coupons(events, [stored, live], log, checkpoint)
+        live.append(logs.window_counts(sources.behavior_logs), "visits")
+        return writer
+
     run_in_batches(
         "ai_scored_event",
-        lambda events, checkpoint: coupons.trigger_coupons(events, visit_days, log, checkpoint),
+        job,
         "ai_action_log",
         [event(1, "a"), event(2, "a"), event(3, "b"), event(4, "c", day=DAY - timedelta(days=1))],
         [event(5, "a", -1), event(6, "a", -24 * 30), event(7, "no visit")],
@@ -179,3 +207,75 @@ def test_the_sample_history_earns_one_coupon_per_eligible_month(spark):
     issued = tuples(queries.stream_coupon_trigger(spark, dirtiest_folder()))
     assert [row[:2] for row in issued] == sorted({row[:2] for row in triggers})
     assert issued and set(issued) <= set(triggers)
+
+
+def test_forty_batches_neither_rewrite_the_table_nor_leave_many_commits_to_read(spark, tmp_path):
+    table = scores.live_score_table(spark, f"{tmp_path}/scores")
+    table.replace(frame(spark, "ai_user_metrics", [{**PAIR, "user_id": "old"}]).selectExpr("*", "0 AS event_id"))
+    (tmp_path / "inbox").mkdir()
+    for number in range(40):
+        event = {**PAIR, "id": number, "scored_at": later(number), "score": Decimal(1)}
+        pq.write_table(arrow_table("ai_scored_event", [event]), tmp_path / "inbox" / f"{number}.parquet")
+    stream = spark.readStream.schema(SCHEMAS["ai_scored_event"]).option("maxFilesPerTrigger", 1)
+    drain(spark, scores.upsert_score_stream(stream.parquet(f"{tmp_path}/inbox"), table, f"{tmp_path}/checkpoint"), 1)
+
+    assert tuples(table.read(), "user_id", "event_id") == [("old", 0), ("u", 39)]
+    files = [pq.ParquetFile(path).read()["user_id"].to_pylist() for path in tmp_path.glob("scores/*/*.parquet")]
+    assert sum("old" in users for users in files) == 1
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1 + 2 + 8
+
+
+def test_requests_see_exactly_the_signals_that_arrived_before_them(spark, tmp_path, run_in_batches):
+    ids = count(1)
+
+    def line(feed, hours, **body):
+        return {"line_id": next(ids), "feed": feed, "body": json.dumps({**PAIR, **body}), "received_at": later(hours)}
+
+    def visit(event_id, hours, happened=0):
+        return line("logs", hours, event_id=event_id, ts=later(happened).isoformat(), kind="page_view", detail="cancel")
+
+    periods = [{"user_id": user, "prod_id": product, "sbsc_start_dt": DAY} for user, product in ("up", "uq", "vp")]
+    periods[0]["sbsc_end_dt"] = DAY + timedelta(days=1)
+    rule = {"rule_id": 1, "rule_set": "live", "priority": 1, "min_cancel_visits": 1, "action_type": "coupon"}
+    sources = write_sources(
+        spark,
+        tmp_path,
+        subscriptions=periods,
+        behavior_logs=[{"event_id": 99}],
+        promo_rules=[{**rule, "coupon_id": "C"}],
+        ai_action_log=[{"id": 7, "user_id": "v", "action_type": "coupon", "result": "success", "created_at": START}],
+    )
+    warehouse = Warehouse(spark, f"{tmp_path}/out").start_from(sources, "score_history", "action_log")
+    flow = LiveRetention(sources, warehouse, DAY, scorer_in_service(Sources(spark, data_folder("sf0.001"))))
+    scratch = Folder(spark, shared_folder(spark))
+    scratch_before = scratch.glob("*/*")
+    run_in_batches(
+        "landing_lines",
+        flow.stream,
+        "signals",
+        [line("requests", 0), visit(1, 0), line("requests", 0), visit(99, 1), visit(2, 1, -50), visit(3, 1, -20)],
+        [visit(1, 2), line("requests", 2), visit(4, 2), *[line("requests", 3, prod_id=one) for one in ("q", "r", 1)]],
+    )
+    assert set(scratch.glob("*/*")) <= set(scratch_before)
+
+    (model,) = (row for row in read_table(data_folder("sf0.001"), "model_registry") if row["model_version"] == "v2.0.0")
+
+    def score(yesterday, today):
+        values = {"cancel_page_visit_14d": yesterday + today, "avg_amt_14d": None, "avg_amt_30d": None}
+        sequence = [[0] * 5 + [visits] for visits in [0] * 12 + [yesterday, today]]
+        static = [values.get(name, 0) for name in model["feature_names"]]
+        return brute_force.ensemble_probability(model, static, sequence)
+
+    assert_rows(
+        tuples(flow.decisions.read(), "line_id", "cancel_page_visit_14d", "score", "coupon_id", "outcome"),
+        [
+            (1, 0, score(0, 0), None, None),
+            (3, 1, score(0, 1), "C", "issued"),
+            (8, 2, score(1, 1), "C", "capped"),
+            (10, 0, score(0, 0), None, None),
+        ],
+    )
+    history = {row["id"]: row for row in records(warehouse.score_history.read())}
+    (coupon,) = records(warehouse.action_log.read().where("id > 7"))
+    assert sorted(history) == [1, 2, 3, 4]
+    assert float(history[coupon["related_event_id"]]["score"]) == round(score(0, 1), 4)

@@ -22,6 +22,7 @@ from tests import brute_force
 from tests.support import assert_same, data_folder, frame, read_table, records, tuples, write_sources
 
 FEW_TREES = TreeSettings(n_trees=3, max_depth=2)
+SMALL_TREES = TreeSettings(n_trees=20, max_depth=3, max_bins=64)
 
 
 def random_examples(count, seed=0):
@@ -171,11 +172,11 @@ def test_trees_predict_later_examples_of_the_sample(spark):
 
 
 def test_an_ensemble_trained_on_the_sample_meets_the_target(spark):
-    assert area(records(queries.ensemble_train(spark, data_folder("sf0.01")))) >= 0.78
+    assert area(records(queries.ensemble_train(spark, data_folder("sf0.01"), SMALL_TREES))) >= 0.78
 
 
 def test_a_search_on_the_sample_meets_the_target(spark):
-    trials = records(queries.ensemble_finetune(spark, data_folder("sf0.01"), n_trials=2))
+    trials = records(queries.ensemble_finetune(spark, data_folder("sf0.01"), n_trials=2, trees=SMALL_TREES))
     assert [trial["roc_auc"] for trial in trials if trial["is_best"]] == [max(trial["roc_auc"] for trial in trials)]
     assert len(trials) == 2 and max(trial["roc_auc"] for trial in trials) >= 0.78
 
@@ -183,7 +184,7 @@ def test_a_search_on_the_sample_meets_the_target(spark):
 def test_monthly_retraining_predicts_each_month_of_the_sample(spark):
     examples = read_table(data_folder("sf0.01"), "model_examples")
     known = [row for row in examples if None not in (row["label"], row["feature_date"])]
-    scored = records(queries.monthly_retrain_backtest(spark, data_folder("sf0.01")))
+    scored = records(queries.monthly_retrain_backtest(spark, data_folder("sf0.01"), SMALL_TREES))
     months = {(row["month_start"], row["n_train"]) for row in scored}
     assert len(months) == 3
     for month, n_train in months:
@@ -191,9 +192,12 @@ def test_monthly_retraining_predicts_each_month_of_the_sample(spark):
         assert area([row for row in scored if row["month_start"] == month]) >= 0.75
 
 
-def test_behavior_features_improve_prediction_on_the_sample(spark):
-    scored = records(queries.behavior_feature_ablation(spark, data_folder("sf0.01")))
+def test_behavior_features_improve_prediction_on_the_sample(spark, tmp_path):
+    scored = records(queries.behavior_feature_ablation(spark, data_folder("sf0.01"), SMALL_TREES, f"{tmp_path}/report"))
     assert area(scored, "score_all") > max(0.7, area(scored, "score_without_logs"))
+    assert tuples(spark.read.parquet(f"{tmp_path}/report").where("pr_auc > 0"), "feature_set", "roc_auc") == [
+        (name, pytest.approx(area(scored, name))) for name in ("score_all", "score_without_logs")
+    ]
 
 
 def test_labels_outside_the_training_rows_influence_no_score(spark, tmp_path):
@@ -204,3 +208,16 @@ def test_labels_outside_the_training_rows_influence_no_score(spark, tmp_path):
         for name, examples in (("as given", rows), ("flipped", flipped))
     )
     assert tuples(first, "example_id", "score") == tuples(second, "example_id", "score")
+
+
+def test_a_converged_network_predicts_the_rates_of_rare_labels(spark):
+    rates = {0.0: (980, 20), 1.0: (20, 60)}
+    rows = [
+        {"x_seq": [[0.0], [value]], "label": label}
+        for value, counts in rates.items()
+        for label, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    tensors = NetworkTrainer(frame(spark, "model_examples", rows)).converge(RecurrentNet.initial(1, 4), 200).tensors
+    quiet, active = (brute_force.network_probability(tensors, [[0.0], [value]]) for value in rates)
+    assert quiet == pytest.approx(0.02, abs=0.01) and active == pytest.approx(0.75, abs=0.1)
