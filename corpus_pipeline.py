@@ -4,13 +4,15 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the columns that they were given, whatever those are, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayput.llm import cleaning, starter_labels
 from stayput.llm.mixing import mix_sources
 from stayput.llm.quality_rules import train_line_labeller
 from stayput.llm.queries import read_table
-from stayput.session import materialized
+from stayput.session import build_session, job_scratch, materialized
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("sources", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("result", help="a new folder to write the mix to as Parquet")
+    arguments, spark = parser.parse_args(), build_session()
+    with job_scratch(spark):
+        run(spark, arguments.sources).write.parquet(arguments.result)
+
+
+if __name__ == "__main__":
+    main()
