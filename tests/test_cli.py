@@ -106,4 +106,4 @@ def test_a_command_takes_its_scratch_files_away(spark):
     scratch = Folder(spark, shared_folder(spark))
     before = scratch.glob("*")
     run("query messaging.corpus_embed", sources=data_folder("sf0.001"))
-    assert scratch.glob("*") == before
+    assert set(scratch.glob("*")) <= set(before)

@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayput.features import duckdb_sql, queries, snapshots
 from stayput.features.corrections import backfill_late_arrivals, merge_labels
 from stayput.features.labels import LabelRule
 from stayput.features.store import FeatureStore
-from stayput.functions.dates import midnight
+from stayput.functions.dates import days_between, midnight
+from stayput.session import small_frame
 from stayput.sources.catalog import Sources
 from tests.support import (
     assert_same,
@@ -169,6 +171,24 @@ def test_labels_mature_but_never_change(spark, tmp_path):
     assert len(store.commits()) == 2
 
 
+def test_a_merge_whose_write_is_lost_does_not_claim_its_labels(spark, tmp_path, monkeypatch):
+    sources = write_sources(spark, tmp_path, subscriptions=SUBSCRIBED)
+    store = FeatureStore(spark, f"{tmp_path}/store", features=())
+    store.build(sources, [DAY], LabelRule(DAY))
+    monkeypatch.setattr(store, "replace_days", lambda rows, days: None)
+    labels = snapshots.build_snapshots(sources.subscriptions, [DAY], RULE)
+    assert tuples(merge_labels(store, labels), "label", "outcome") == [(None, "matured")]
+
+
+def test_only_the_snapshot_days_within_reach_are_generated(spark):
+    days = [day(10), DAY, day(3), day(3)]
+    spans = [(day(start), day(end)) for start in range(-2, 13) for end in range(start, 13)]
+    reached = days_between(days, F.col("start"), F.col("end")).alias("reached")
+    assert tuples(small_frame(spark, spans, "start date, end date").select("*", reached)) == [
+        (start, end, sorted({one for one in days if start <= one <= end})) for start, end in spans
+    ]
+
+
 def test_completing_a_store_builds_only_what_is_missing(spark, tmp_path):
     sources = write_sources(spark, tmp_path, subscriptions=SUBSCRIBED)
     store = FeatureStore(spark, f"{tmp_path}/store", features=())

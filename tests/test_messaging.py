@@ -13,7 +13,8 @@ from stayput.messaging.guardrails import Guardrails, check_logged_messages
 from stayput.messaging.index import VectorIndex
 from stayput.messaging.passages import cut_passages, lexical_encoder
 from stayput.operators.similarity import best_matches, best_positive_matches
-from stayput.session import small_frame
+from stayput.session import shared_folder, small_frame
+from stayput.sources.files import Folder
 from stayput.warehouse import Warehouse
 from tests.support import data_folder, dirtiest_folder, frame, read_table, run_sql, tuples, utc
 
@@ -88,9 +89,11 @@ def test_inserted_text_is_literal_and_rejected_messages_are_set_aside(spark, tmp
     briefs = small_frame(spark, templates, "rule_id long, message_template string").withColumns(
         {name: F.lit(values.get(name)) for name in (*values, "factor", "doc_id", "passage_no")}
     )
-    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse, scratch = Warehouse(spark, str(tmp_path)), Folder(spark, shared_folder(spark))
+    scratch_before = set(scratch.glob("*"))
     for _ in range(2):
         assert write_messages(briefs, warehouse.outbox, warehouse.rejected_messages, utc("2025-06-30")).count() == 2
+    assert set(scratch.glob("*")) <= scratch_before
     assert tuples(warehouse.outbox.read(), "message") == [("{ {coupon}$1\\ }\nSAVE10 {other} {name}{",)]
     assert tuples(warehouse.rejected_messages.read(), "message", "verdict") == [("Guaranteed!", "banned")]
 
