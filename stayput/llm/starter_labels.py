@@ -37,25 +37,29 @@ SMALL_PRINT = (
     "Privacy policy and terms of use",
 )
 
-# Page layouts, from those that mark every part to those that mark none. A part in square brackets is often left out.
-LAYOUTS = (
+# Page layouts whose markup names the article, and others. A part in square brackets is often left out.
+MARKED_LAYOUTS = (
     "[<header><h1>Harbour Post</h1></header>][<nav>{menu}</nav>][<div class='cookie-notice'><p>{print}</p></div>]"
     "<main><article>{article}[<ul>{menu}</ul>]</article>[<section id='comments'>{chatter}</section>]</main>"
     "[<aside>{chatter}</aside>][<footer><p>{print}</p></footer>]",
     "[<div id='top'>{menu}</div>][<div>{chatter}</div>]<div class='post'>{article}[<div class='ad'>{chatter}</div>]"
     "</div>[<div class='box'>{chatter}</div>][<div>{print}</div>]",
-    "[<div class='menu'>{menu}</div>]<div>{article}</div>[<div class='sidebar'>{chatter}</div>]"
+)
+UNMARKED_LAYOUTS = (
+    "[<div class='menu'>{menu}</div>][<div>{print}</div>]<div>{article}</div>[<div class='sidebar'>{chatter}</div>]"
     "[<form><p>{print}</p></form>][<div class='footer'>{chatter}</div>]",
-    "[<div>Harbour Post</div><ul>{menu}</ul>]<div>{article}</div>[<p>{links}</p><div>{print}</div>]",
-    "<table>[<tr><td>{links}</tr>]<tr><td>{plain_article}</tr>[<tr><td>{links}<td>{print}</tr>]</table>",
+    "[<div>Harbour Post</div>][<p>{print}</p><ul>{menu}</ul>]<div>{article}</div>[<div>{print}</div>]"
+    "[<p>{links}</p><p>{print}</p>]",
+    "<table>[<tr><td>{links}][<td>{print}]<tr><td>{article}[<td>{links}<h3>Most read</h3>{menu}][<td>{print}]</table>",
 )
 
 
-def labelled_pages(spark: SparkSession, per_layout: int = 24) -> DataFrame:
+def labelled_pages(spark: SparkSession, per_layout: int = 30) -> DataFrame:
     """Pages (``html``) with their ``main_text``."""
     chance = Random(0)
-    pages = [_page(chance, layout) for layout in LAYOUTS for _ in range(per_layout)]
-    return small_frame(spark, pages, "html string, main_text string").coalesce(1)
+    pages = [_page(chance, layout) for layout in MARKED_LAYOUTS + UNMARKED_LAYOUTS for _ in range(per_layout)]
+    notes = [(f"<p>{sentence}</p>", sentence) for sentence in SENTENCES]
+    return small_frame(spark, pages + notes, "html string, main_text string").coalesce(1)
 
 
 def labelled_lines(spark: SparkSession, documents: int = 300) -> DataFrame:
@@ -69,28 +73,35 @@ def _prose(chance: Random, least: int = 1) -> str:
 
 
 def _page(chance: Random, layout: str) -> tuple[str, str]:
-    def linked(paragraph: str) -> str:
-        words = paragraph.split()
-        cut = chance.choice((0, 0, 0, len(words) // 5, len(words) // 2))
-        return f"<a href='/more'>{' '.join(words[:cut])}</a> {' '.join(words[cut:])}"
-
-    title = chance.choice(SENTENCES)[:-1]
-    paragraphs = [_prose(chance, 5 if "plain_article" in layout else 1) for _ in range(chance.randint(1, 7))]
+    blocks = _article(chance, layout in MARKED_LAYOUTS)
     links = [f"<a href='/page'>{name}</a>" for name in chance.sample(LINK_NAMES, chance.randint(2, 5))]
     teaser = f"<a href='/next'>Read on: {chance.choice(SENTENCES)}</a>"
     html = re.sub(r"\[(.*?)\]", lambda part: part[1] * (chance.random() < 0.6), layout).format(
-        article=f"<h1>{title}</h1>" + "".join(f"<p>{linked(text)}</p>" for text in paragraphs),
-        plain_article=f"<h2>{title}</h2>" + "".join(f"<div>{text}</div>" for text in paragraphs),
+        article="".join(markup for markup, _ in blocks),
         menu="".join(f"<li>{link}</li>" for link in [*links, teaser]),
         links=" ".join(links),
         chatter="".join(f"<p>A reader says: {_prose(chance)}</p>" for _ in range(chance.randint(1, 3))),
         print=chance.choice(SMALL_PRINT),
     )
-    if "<article>" in layout or "'post'" in layout:
-        items = [f"{chance.randint(2, 9)} {name}" for name in ("eggs", "cups of flour")]
-        html = html.replace(f"<h1>{title}</h1>", f"<h1>{title}</h1><ul><li>{items[0]}<li>{items[1]}</ul>")
-        paragraphs = items + paragraphs
-    return html, "\n".join([title, *paragraphs])
+    return html, "\n".join(text for _, text in blocks)
+
+
+def _article(chance: Random, is_marked: bool) -> list[tuple[str, str]]:
+    """Each block's markup and text. Only where the article is marked could a reader tell its scraps from notices."""
+
+    def block(tag: str, text: str, linked_share: float = 0) -> tuple[str, str]:
+        words = text.split()
+        cut = int(len(words) * linked_share)
+        return f"<{tag}><a href='/more'>{' '.join(words[:cut])}</a> {' '.join(words[cut:])}</{tag}>", text
+
+    tag = chance.choice(("p", "p", "div"))
+    least_sentences = 1 if is_marked or tag == "p" else 4
+    shares = (0, 0, 0, 0.2, 0.5, float(is_marked and tag == "p"))
+    blocks = [block(tag, _prose(chance, least_sentences), chance.choice(shares)) for _ in range(chance.randint(1, 7))]
+    if is_marked:
+        blocks.insert(chance.randint(0, len(blocks)), block("li", f"{chance.randint(2, 9)} cups of flour"))
+    title = [block(chance.choice(("h1", "h2")), chance.choice(SENTENCES)[:-1])]
+    return title * (chance.random() < 0.8) + blocks
 
 
 def _document(chance: Random) -> tuple[str, list[bool]]:

@@ -60,6 +60,11 @@ def test_the_article_is_found_in_unseen_layouts(spark, tree):
     assert extracted(spark, tree, pages) == [EXPECTED] * len(pages)
 
 
+def test_without_helpful_markup_length_and_neighbours_decide(spark, tree):
+    pages = [FIRST, f"{MENU}<div>Buy now and save</div><div>{FIRST}</div>{MENU}<p>Small print</p>"]
+    assert extracted(spark, tree, pages) == [FIRST, FIRST]
+
+
 def test_odd_and_very_long_pages(spark, tree):
     long = "<article>" + f"<p>{FIRST}</p>" * 5000 + "</article>"
     pages = [None, "", "<html></html>", f"<nav>{MENU}</nav>", "<p>Just this.</p>", "<p>Just this.</p>", long]
