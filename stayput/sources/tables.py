@@ -120,6 +120,8 @@ class _CommitFolder:
         return commit
 
     def _publish(self, commit: Commit) -> Commit:
+        if len(self.commits()) >= commit.number:
+            raise RuntimeError(f"another job has written to {self.path} in the meantime")
         self._folder.touch(f"{_MARKERS}/{(commit.number - 1) // _MARKERS_PER_FOLDER}/{commit.folder}")
         return commit
 

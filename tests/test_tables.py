@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stayput.operators.constraints import ConstraintError
 from stayput.session import small_frame
@@ -42,6 +43,14 @@ def test_stopped_writes_are_invisible_and_can_be_repeated(spark, tmp_path, rows)
     assert tuples(table.read()) == [("a", 1, MONDAY), ("b", 2, TUESDAY)]
 
 
+def test_a_write_that_another_has_overtaken_is_refused(spark, tmp_path, rows, monkeypatch):
+    slow, fast = (Table(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_, **__: fast.create_if_missing())
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.append(rows(("a", 1, MONDAY)))
+    assert len(slow.commits()) == 1
+
+
 def test_a_reader_keeps_the_version_it_opened(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.replace(rows(("a", 1, None)))
