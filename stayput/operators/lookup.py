@@ -32,8 +32,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     is_hot = _hot_keys(facts, keys)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(max(partitions, MIN_SALTS), MAX_SALTS)
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition is part of the salt, so that even exact copies of one row are dealt out.
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
