@@ -63,7 +63,8 @@ def test_each_source_fills_its_budget_with_whole_epochs_and_blocks(spark):
     assert second and first[: len(second)] != second
 
     with session_conf(spark, NO_BROADCAST):
-        assert tuples(mix_sources(docs.repartition(5), policy), "doc_id", "epoch") == tuples(mixed, "doc_id", "epoch")
+        again = mix_sources(docs.repartition(5).selectExpr("*", "map('a', 1) AS `odd.name`"), policy)
+        assert tuples(again, "doc_id", "epoch") == tuples(mixed, "doc_id", "epoch")
 
 
 def test_the_query_evens_out_the_sources_at_the_size_of_the_corpus(spark):
