@@ -2,7 +2,10 @@
 
 import json
 from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import timedelta
 from itertools import groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -11,7 +14,7 @@ from stayput.evaluation.metrics import KpiTargets
 from stayput.features import duckdb_sql as features_sql
 from stayput.features.queries import weekly_snapshots
 from stayput.features.snapshots import MODEL_FEATURES
-from stayput.ingest.duckdb_sql import LOG_INGEST_SQL
+from stayput.ingest.duckdb_sql import LOG_INGEST_SQL, PARSED_LOG_LINES_SQL
 from stayput.models import queries
 from stayput.models.ensemble import Ensemble
 from stayput.models.recurrent import RecurrentNet
@@ -19,10 +22,22 @@ from stayput.models.registry import ModelRegistry, UnknownModelError, load_netwo
 from stayput.models.trees import BoostedTrees, Node
 from stayput.plans import queries as plans
 from stayput.plans.deploy import deploy
+from stayput.promotions.duckdb_sql import ISSUED_COUPONS_SQL
 from stayput.session import session_conf, small_frame
 from stayput.sources.catalog import Sources
+from stayput.streaming.queries import stream_live_retention
 from tests import brute_force
-from tests.support import assert_rows, data_folder, dirtiest_folder, read_table, records, run_sql, tuples, write_sources
+from tests.support import (
+    assert_rows,
+    data_folder,
+    dirtiest_folder,
+    read_table,
+    records,
+    run_sql,
+    tuples,
+    utc,
+    write_sources,
+)
 
 STUMPS = BoostedTrees(
     ["a", "b"],
@@ -316,3 +331,47 @@ def test_a_light_copy_that_passes_goes_into_service_once(spark, tmp_path):
     assert [(one["previous"], one["version"]) for one in registry.deployments()] == [(None, "old"), ("old", "new-int8")]
     full, light = (next(tmp_path.glob(f"{name}/lstm-*.json")).stat().st_size for name in ("new", "new-int8"))
     assert light < full / 3
+
+
+def test_the_live_flow_equals_a_walk_through_its_lines(spark, tmp_path, stored):
+    folder, midnight = data_folder("sf0.001"), utc("2025-06-30")
+    # Moved back by a day, the events before 30 June give that Monday's snapshot the features of 1 July.
+    tables = {name: read_table(folder, name) for name in ("payments", "plan_events", "behavior_logs")}
+    moved = {
+        name: [{**row, "ts": row["ts"] - timedelta(days=1)} for row in rows if row["ts"] and row["ts"] < midnight]
+        for name, rows in tables.items()
+    }
+    opening = write_sources(spark, tmp_path, subscriptions=read_table(folder, "subscriptions"), **moved)
+    pairs = {(row["user_id"], row["prod_id"]): row for row in snapshots_in(opening.folder) if row["label"] is None}
+    signals = run_sql(
+        folder,
+        f"""WITH behavior_logs AS ({PARSED_LOG_LINES_SQL}) SELECT * FROM ({features_sql.CANCEL_SIGNALS_SQL})
+            WHERE reason IS NULL AND abs(epoch(received_at) - epoch(ts)) <= 86400 AND day <= '2025-06-30'""",
+    )
+    signals = {row["line_id"]: row for row in signals.to_pylist()}
+    seen = {row["event_id"] for row in tables["behavior_logs"]}
+    used = {(row["user_id"], row["month_start"]) for row in run_sql(folder, ISSUED_COUPONS_SQL).to_pylist()}
+    counts = {"search": "cancel_keyword_search", "faq_view": "faq_cancel_views", "page_view": "cancel_page_visit"}
+    rules, expected = read_table(folder, "promo_rules"), []
+    for line in sorted(read_table(folder, "landing_lines"), key=lambda line: (line["received_at"], line["line_id"])):
+        if (signal := signals.get(line["line_id"])) and signal["event_id"] not in seen:
+            seen.add(signal["event_id"])
+            if row := pairs.get((signal["user_id"], signal["prod_id"])):
+                row[f"{counts[signal['kind']]}_14d"] += 1
+                row["x_seq"][13 + (signal["day"] - midnight.date()).days][3 + list(counts).index(signal["kind"])] += 1
+        if line["feed"] == "requests" and (row := pairs.get(pair := requested_pair(line["body"]))):
+            score = score_of(stored["v2.0.0"], row)
+            action = brute_force.recommendation(rules, "live", {**row, "score": score, "risk_level": level(score)})
+            month, outcome = (pair[0], line["received_at"].date().replace(day=1)), None
+            if action[0] == "coupon":
+                outcome = "capped" if month in used else "issued"
+                used.add(month)
+            visits = row["cancel_page_visit_14d"]
+            expected.append((line["line_id"], *pair, visits, score, level(score), *action, outcome))
+    assert_rows(tuples(stream_live_retention(spark, folder)), expected)
+
+
+def requested_pair(body):
+    with suppress(ValueError, TypeError, KeyError):
+        pair = itemgetter("user_id", "prod_id")(json.loads(body))
+        return pair if all(isinstance(value, str) for value in pair) else None
