@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stayput.functions.dates import parse_zoned_time, utc_day
 from stayput.functions.json_values import json_object, variant_integer
+from stayput.operators.lookup import without_known_ids
 from stayput.operators.ranking import first_per_key
 from stayput.session import cached
 from stayput.sources.landing import COLLECTED_LINE, read_collected
@@ -65,16 +66,16 @@ def ingest_logs(lines: DataFrame, events: Table, quarantine: Table) -> None:
     parsed = parse_log_lines(lines).withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
     with cached(parsed):
         quarantine.append_missing(parsed.where("reason IS NOT NULL"), ["file_name", "line_no", "body"])
-        valid = parsed.where("reason IS NULL")
-        events.append(without_stored(first_per_key(valid, ["event_id"], _FIRST_LINE), events))
+        with cached(first_per_key(parsed.where("reason IS NULL"), ["event_id"], _FIRST_LINE)) as firsts:
+            events.append(without_stored(firsts, events))
 
 
 def without_stored(candidates: DataFrame, events: Table) -> DataFrame:
     """The events that the table lacks. A repeat has the day of its original, so only those days are read."""
     if not events.exists():
         return candidates
-    days, low, high = candidates.selectExpr("collect_set(event_date)", "min(event_id)", "max(event_id)").first()
-    return candidates.join(events.read(days).where(F.col("event_id").between(low, high)), "event_id", "left_anti")
+    (days,) = candidates.agg(F.collect_set("event_date")).first()
+    return without_known_ids(candidates, events.read(days), "event_id")
 
 
 def account_for_lines(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A many-to-one join that tolerates hot keys."""
+"""Many-to-one joins that tolerate hot keys and lopsided sizes."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,7 @@ HOT_SHARE = 0.005
 SAMPLE_FRACTION = 0.05
 MIN_SALTS = 64
 MAX_SALTS = 2048
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,6 +44,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     )
 
 
+def without_known_ids(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """The ``rows`` whose whole-number id is not in ``stored``, a table that may be far larger.
+
+    The range of their ids reaches its scan. If they are few they are also broadcast, and the table is not shuffled.
+    """
+    ids = rows.select(id_column)
+    n_rows, low, high = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
+    known = stored.select(id_column).where(F.col(id_column).between(low, high))
+    if n_rows <= MAX_BROADCAST_IDS:
+        known = known.join(F.broadcast(ids), id_column, "left_semi")
+    return rows.join(known.distinct(), id_column, "left_anti")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is low enough for it to broadcast ``rows``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayput.operators.lookup import without_known_ids
 from stayput.sources.files import Folder
 from stayput.sources.schemas import SCHEMAS
 from stayput.sources.tables import Table
@@ -36,9 +37,8 @@ class Sources:
         if not tables or Folder(self.spark, self.folder).exists(f"{name}.parquet"):
             tables.insert(0, self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))
         rows, *later = tables
-        row_id = rows.columns[0]
         for table in later:
-            rows = rows.unionByName(table.join(rows.select(row_id).distinct(), row_id, "left_anti"))
+            rows = rows.unionByName(without_known_ids(table, rows, rows.columns[0]))
         return rows
 
     subscriptions = _table("subscriptions")

@@ -82,9 +82,11 @@ class LiveLog:
         Returns the added events, each with the ``line_id`` that brought it.
         """
         reason = F.expr(f"coalesce(reason, IF({_ON_TIME}, NULL, 'untimely'))")
-        with cached(logs.parse_log_lines(lines).withColumn("reason", reason)) as parsed:
+        with (
+            cached(logs.parse_log_lines(lines).withColumn("reason", reason)) as parsed,
+            cached(first_per_key(parsed.where("reason IS NULL"), ["event_id"], ARRIVAL)) as firsts,
+        ):
             sizes = dict(parsed.groupBy("reason").count().collect())
-            firsts = first_per_key(parsed.where("reason IS NULL"), ["event_id"], ARRIVAL)
             added, *_ = concurrently(
                 self.spark,
                 [
@@ -127,8 +129,9 @@ def count_signal_stream(events: DataFrame, signals: Table, counts: CounterTable,
     counts.create_if_missing()
 
     def add(batch: DataFrame, tag: str) -> None:
-        new = logs.without_stored(first_per_key(batch, ["event_id"], ["received_at"]), signals)
-        counts.append(window_counts(signals.append(new, tag)), tag)
+        with cached(first_per_key(batch, ["event_id"], ["received_at"])) as firsts:
+            added = signals.append(logs.without_stored(firsts, signals), tag)
+        counts.append(window_counts(added), tag)
 
     on_time = events.where(is_cancel_signal()).where(_ON_TIME)
     return for_each_batch(on_time.withColumn("event_date", utc_day("ts")), checkpoint, add)

@@ -16,7 +16,7 @@ from stayput.features.labels import LabelRule, active_pairs
 from stayput.features.snapshots import MODEL_FEATURES, SEQUENCE, SHORT_WINDOW, build_snapshots
 from stayput.features.store import served_rows, serving_table
 from stayput.functions.dates import midnight, utc_month
-from stayput.operators.lookup import lookup
+from stayput.operators.lookup import lookup, without_known_ids
 from stayput.operators.running import ID_BLOCK_BITS, running_totals
 from stayput.plans.scoring import Scorer
 from stayput.promotions.coupons import apply_monthly_cap, months_of_log
@@ -81,7 +81,7 @@ class LiveRetention:
         """The counts are written last: a batch that is run again finds in them only the batches before it."""
         events = self.log.store(feed_lines(lines, "logs"), tag)
         requests = parse_requests(feed_lines(lines, "requests")).where("user_id IS NOT NULL")
-        with cached(self._new_signals(events)) as signals, cached(requests):
+        with cached(events), cached(self._new_signals(events)) as signals, cached(requests):
             if tag not in self.decisions.tags():
                 self._decide(requests.withColumnRenamed("requested_at", "received_at"), signals, tag)
             self._record(self.decisions.tagged(tag), tag)
@@ -92,10 +92,8 @@ class LiveRetention:
         step = SHORT_WINDOW - 1 - F.datediff(F.lit(self._day), "event_date")
         place = F.coalesce(*[F.when(F.col("kind") == kind, place) for kind, place in _PLACE_OF_KIND.items()])
         signals = events.where(is_cancel_signal() & step.between(0, SHORT_WINDOW - 1))
-        low, high = signals.agg(F.min("event_id"), F.max("event_id")).first()
-        known = self._sources.behavior_logs.select("event_id").where(F.col("event_id").between(low, high)).distinct()
         slot = (step * _STEP + place).alias("slot")
-        return signals.join(known, "event_id", "left_anti").select(*PAIR, *ARRIVAL, slot)
+        return without_known_ids(signals, self._sources.behavior_logs, "event_id").select(*PAIR, *ARRIVAL, slot)
 
     def _decide(self, requests: DataFrame, signals: DataFrame, tag: str) -> None:
         asked = requests.select(*PAIR).distinct()
