@@ -1,4 +1,8 @@
-"""Operators that turn raw pages and documents into training data for language models."""
+"""Operators that turn raw pages and documents into training data for language models.
+
+All of them read every text whole, however long it is, give no rows for an empty table, and ignore or pass on columns
+that they were not asked about, whatever their names. Nulls, ties and repeated rows are described with each operator.
+"""
 
 import sys
 

@@ -64,10 +64,11 @@ def find_contamination(
     - ``items``, the distinct ids of the items found, as sorted strings;
     - ``contaminated``.
 
-    Words are runs of digits, letters a-z in either case and characters beyond ASCII. A null text has none, so it
-    neither hits nor is hit. An item with a null id hits words but is not listed.
+    Words are runs of digits, letters a-z in either case and characters beyond ASCII. A null or empty text has none,
+    so it neither hits nor is hit. An item with a null id hits words but is not listed, a repeated item is listed
+    once, and an empty benchmark hits nothing. Other columns of either table are ignored.
 
-    The texts are read once and never shuffled: only the few words around a likely hit leave their task.
+    Texts of any length are read whole, once, and never shuffled: only the words around a likely hit leave a task.
     """
     windows = materialized(_windows(benchmark, rule))
     spans = [span for (span,) in windows.select("span").distinct().collect()] or [rule.window]

@@ -36,7 +36,8 @@ class BlockTree:
         """The content blocks of the whole page, in order and joined by line feeds.
 
         Character references are decoded, and white space or ``<br>`` within a block becomes one space. A page that
-        is null or has no content gives the empty string.
+        is null or has no content gives the empty string. No page is too long, and the result depends on no other
+        row or column, so repeated rows get the same text.
         """
 
         def content(blocks: Column, has_main: Column) -> Column:

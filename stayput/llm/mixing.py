@@ -83,7 +83,8 @@ def mix_sources(
 
     A source's last epoch stops at the document boundary nearest to its budget. Null is a source like any other.
     A null text or count is no tokens; such a row is drawn with its block, unless its source has no token at all.
-    Rows that agree in source, id and length, such as repeated rows, are drawn or left together.
+    Rows that agree in source, id and length, such as repeated rows, are drawn or left together. A document
+    is never cut, however long, and a table without tokens gives no draws.
 
     The draws depend on the seed but not on partitioning. Texts are not shuffled while the sources fit a broadcast.
     """

@@ -73,7 +73,10 @@ class QualityClassifier:
     network: Network
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability of label 1, from the whole text. A null or blank text is scored as the zero vector."""
+        """The probability of label 1, from the whole text however long, and from no other row or column.
+
+        A null or blank text is scored as the zero vector.
+        """
         return per_text(partial(_score, self.vectors, self.network), "score double", text)["score"]
 
 

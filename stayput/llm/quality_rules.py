@@ -66,7 +66,8 @@ class LineLabeller:
         - ``boilerplate_lines``, numbered from 0, and the ``content_share`` of ``word_chars`` in the other lines;
         - ``kept``, if it has not failed and has enough content.
 
-        A null or blank text has all counts 0 and fails. Each verdict depends on its own text alone.
+        A null or blank text has all counts 0 and fails. A line whose labels tie is content. Each verdict depends on
+        its own text alone, however long, and on no other row or column.
         """
         return per_text(partial(_judge, self.crf, limits), VERDICT_FIELDS, text)
 

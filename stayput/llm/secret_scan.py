@@ -85,7 +85,7 @@ def find_secrets(text: Column | str = "text", rule: NoveltyRule = NoveltyRule())
 
     A span covers the secret itself, without the name before it. Each fixed kind is matched on its own, leftmost
     first, so spans of different kinds may overlap. A ``novel`` span is added unless a fixed one already covers it.
-    A null text has no spans.
+    A null or empty text has no spans. The spans depend on no other row or column, so repeated rows get the same.
     """
     return per_text(partial(_spans, rule), "spans array<struct<kind: string, start: int, end: int>>", text)["spans"]
 

@@ -69,7 +69,8 @@ def near_duplicate_groups(
     """One row for each row of ``docs``: its id, its ``fingerprint``, and the least id it reaches, ``component_id``.
 
     Texts without words link like any other. Repeated rows are copies of each other. A null id is never a group's
-    least, so ``component_id`` is null only if the whole group has no id. Other columns are ignored.
+    least, so ``component_id`` is null only if the whole group has no id. Other columns are ignored, and an empty
+    table gives no rows.
 
     Only fingerprints are shuffled. Copies are folded into one point before the search, and a task reports no more
     links than it has points, however many of them are near each other.

@@ -46,7 +46,8 @@ def write_archives(
 
     The payload is the html in UTF-8, empty for null. Of pages with equal payloads of ``min_revisit_bytes`` or more,
     the one with the least id is a response and the others are revisits of it; a null id is never the least. Repeated
-    rows give repeated records. A null url is written as ``about:blank``. Other columns are ignored.
+    rows give repeated records. A null url is written as ``about:blank``. Other columns are ignored. A page is never
+    cut: an archive ends with the record that fills ``archive_bytes``. An empty table writes no archive.
 
     The returned captures name all archives that count. Pages are not shuffled while the digests that occur more
     than once fit a broadcast, and otherwise the most frequent digests are salted.
