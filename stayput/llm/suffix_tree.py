@@ -9,8 +9,8 @@ of each token that has followed it, and shares that mass out as its parent does.
     P(token | node) = backoff(node) * (P(token | root) + the token's boosts at the node and its ancestors)
 
 The number of nodes has a fixed bound, so the tree is broadcast. The tokens with their counts and boosts grow with
-the corpus and stay in a table. Only the most frequent of them, up to a fixed size, are also broadcast: that answers
-most tokens where they stand, and leaves just the rare ones to a join.
+the corpus and stay in a table. Only the frequent ones are also broadcast: that answers most tokens where they stand,
+and leaves no hot key to the join that answers the rest.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +31,9 @@ from stayput.session import materialized
 
 ROOT = 0
 
-# Counts and boosts to broadcast, 16 bytes each. This moves work between the tasks and the join, never the scores.
+# Tokens with this share of the corpus are broadcast, as far as their counts and boosts, 16 bytes each, fit in so many
+# entries. This moves work between the tasks and the join, and never changes a score.
+BROADCAST_SHARE = 1e-6
 BROADCAST_ENTRIES = 2_000_000
 
 _PARTIAL_SCORE_FIELDS = (
@@ -113,7 +115,8 @@ class SuffixTreeModel:
         A null or empty text is the end mark alone. A model trained on nothing scores every text 0.
         """
         spark, mass = docs.sparkSession, self.train_tokens + 0.5 * (self.distinct_tokens + 1)
-        frequent = _most_frequent(self.tokens, len(self.nodes.keys), broadcast_entries)
+        common = self.tokens.where(F.col("n") >= BROADCAST_SHARE * self.train_tokens)
+        frequent = _most_frequent(common, len(self.nodes.keys), broadcast_entries)
         kernel = partial(_score_frequent, self.nodes, spark.sparkContext.broadcast(tuple(frequent)), mass)
         sums = per_text(kernel, _PARTIAL_SCORE_FIELDS, text)
         begun = materialized(
