@@ -1,7 +1,7 @@
 """Finds credentials in texts: by three fixed patterns, and by how badly a value compresses.
 
 What stands where a secret could, such as after ``key =`` or ``Bearer``, is a candidate. Its *novelty* is the number
-of bytes by which it lengthens the compressed text around it, per byte of its own, when Zstandard is primed with a
+of compressed bytes that it adds, per byte of its own, when Zstandard is primed with the text around it and a
 dictionary of identifiers. Variable names and placeholders are made of known pieces and cost little; keys are not.
 """
 
@@ -51,10 +51,12 @@ IDENTIFIERS = tuple(
     0123456789 1234567890 abcdefghijklmnopqrstuvwxyz""".split()
 )
 
-# Zstandard stores a block as it is unless it shrinks enough. With this in front, both blocks compared are compressed.
-_PADDING = " " * 64
+# Zstandard seeks no match in a block's last bytes, and stores the block as it is unless it shrinks enough. With this at
+# their end, the blocks that are compared are treated alike.
+_PADDING = bytes(64)
 # A value is measured in stretches too short for entropy coding, which would shrink even random hex digits by half.
 _STRETCH = 32
+_LEVEL = 7
 
 _PLAIN_WORDS = re.compile(r"(?:[^A-Za-z0-9]*+(?:[A-Z]?[a-z]++|[A-Z]++)(?![A-Za-z0-9]))*+[^A-Za-z0-9]*+|[^A-Za-z]*+")
 
@@ -96,7 +98,7 @@ def redact_secrets(text: Column | str = "text", rule: NoveltyRule = NoveltyRule(
 
 
 class Scanner:
-    """The compiled patterns and the primed compressor."""
+    """The compiled patterns and the identifiers in their usual spellings."""
 
     def __init__(self, rule: NoveltyRule = NoveltyRule()):
         self._rule = rule
@@ -106,9 +108,8 @@ class Scanner:
         self._any = "|".join([*(pattern for pattern, _ in PATTERNS.values()), self._candidate.pattern])
 
         words = rule.identifiers
-        primer = " ".join(["_".join(words), "_".join(words).upper(), "-".join(words), "".join(map(str.title, words))])
-        dictionary = zstandard.ZstdCompressionDict(primer.encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+        spellings = "_".join(words), "_".join(words).upper(), "-".join(words), "".join(map(str.title, words))
+        self._identifiers = " ".join(spellings)
 
     def scan_all(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
         """The row, text and spans of each text that has some. One automaton first rules out most of the others."""
@@ -137,11 +138,15 @@ class Scanner:
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """Marginal compressed bytes per byte. Other mentions of the value are removed first, or they would hide it."""
+        """Marginal compressed bytes per byte. Other mentions of the value are blanked first, or they would hide it."""
         value, reach = text[start:end], self._rule.context
-        around = _PADDING + f"{text[end : end + reach]}\n{text[max(start - reach, 0) : start]}".replace(value, "")
+        sides = text[max(start - reach - len(value), 0) : start], text[end : end + reach + len(value)]
+        before, after = (side.replace(value, " " * len(value)) for side in sides)
+        known = f"{self._identifiers}\n{after[:reach]}\n{before[max(len(before) - reach, 0) :]}"
+        dictionary = zstandard.ZstdCompressionDict(known.encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False).compress
         stretches = ["", *(value[at : at + _STRETCH] for at in range(0, len(value), _STRETCH))]
-        without, *including = (len(self._compressor.compress((around + stretch).encode())) for stretch in stretches)
+        without, *including = (len(compress(stretch.encode() + _PADDING)) for stretch in stretches)
         return sum(size - without for size in including) / len(value)
 
 
