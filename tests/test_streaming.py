@@ -1,6 +1,7 @@
 """Streams lose and repeat nothing when a batch is stopped halfway. The lines here are made up for the tests."""
 
 import json
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import count
@@ -45,10 +46,19 @@ def later(hours):
     return START + timedelta(hours=hours)
 
 
+@contextmanager
+def nothing_left_in_scratch(spark):
+    scratch = Folder(spark, shared_folder(spark))
+    before = set(scratch.glob("*/*"))
+    yield
+    assert set(scratch.glob("*/*")) <= before
+
+
 @pytest.fixture
 def run_in_batches(spark, tmp_path):
     """Deliver batches to a job, stopping it while it writes the last one to the named table."""
 
+    @nothing_left_in_scratch(spark)
     def run(schema, job, stop_at, *batches):
         (tmp_path / "inbox").mkdir()
         stream = spark.readStream.schema(SCHEMAS[schema]).parquet(f"{tmp_path}/inbox")
@@ -217,7 +227,9 @@ def test_forty_batches_neither_rewrite_the_table_nor_leave_many_commits_to_read(
         event = {**PAIR, "id": number, "scored_at": later(number), "score": Decimal(1)}
         pq.write_table(arrow_table("ai_scored_event", [event]), tmp_path / "inbox" / f"{number}.parquet")
     stream = spark.readStream.schema(SCHEMAS["ai_scored_event"]).option("maxFilesPerTrigger", 1)
-    drain(spark, scores.upsert_score_stream(stream.parquet(f"{tmp_path}/inbox"), table, f"{tmp_path}/checkpoint"), 1)
+    writer = scores.upsert_score_stream(stream.parquet(f"{tmp_path}/inbox"), table, f"{tmp_path}/checkpoint")
+    with nothing_left_in_scratch(spark):
+        drain(spark, writer, partitions=1)
 
     assert tuples(table.read(), "user_id", "event_id") == [("old", 0), ("u", 39)]
     files = [pq.ParquetFile(path).read()["user_id"].to_pylist() for path in tmp_path.glob("scores/*/*.parquet")]
@@ -247,8 +259,6 @@ def test_requests_see_exactly_the_signals_that_arrived_before_them(spark, tmp_pa
     )
     warehouse = Warehouse(spark, f"{tmp_path}/out").start_from(sources, "score_history", "action_log")
     flow = LiveRetention(sources, warehouse, DAY, scorer_in_service(Sources(spark, data_folder("sf0.001"))))
-    scratch = Folder(spark, shared_folder(spark))
-    scratch_before = scratch.glob("*/*")
     run_in_batches(
         "landing_lines",
         flow.stream,
@@ -256,7 +266,6 @@ def test_requests_see_exactly_the_signals_that_arrived_before_them(spark, tmp_pa
         [line("requests", 0), visit(1, 0), line("requests", 0), visit(99, 1), visit(2, 1, -50), visit(3, 1, -20)],
         [visit(1, 2), line("requests", 2), visit(4, 2), *[line("requests", 3, prod_id=one) for one in ("q", "r", 1)]],
     )
-    assert set(scratch.glob("*/*")) <= set(scratch_before)
 
     (model,) = (row for row in read_table(data_folder("sf0.001"), "model_registry") if row["model_version"] == "v2.0.0")
 
