@@ -1,6 +1,5 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +17,7 @@ from stayput.llm.texts import as_numpy, as_text, per_text, pieces
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 << 20
 MAX_HASH_BITS = 20
+STRETCH_CHARACTERS = 1 << 17
 
 # A training task hands its counts over to Spark once they take this much memory.
 TASK_COUNT_BYTES = 64 << 20
@@ -45,19 +45,23 @@ class NgramHasher:
         if self.longest < 1 or not 1 <= self.bits <= MAX_HASH_BITS:
             raise ValueError(f"n-grams need a length of 1 or more and 1 to {MAX_HASH_BITS} hash bits")
 
-    def count(self, texts: pa.Array) -> SparseCounts:
-        lowered = pc.utf8_lower(texts)
-        gap = " " * self.longest
-        characters = np.frombuffer((gap.join(lowered.to_pylist()) + gap).encode(f"utf-32-{sys.byteorder[0]}e"), "U1")
+    def count(self, texts: pa.Array) -> Iterator[SparseCounts]:
+        """The texts' counts as matrices that add up, one for each stretch of characters."""
+        lowered, gap = pc.utf8_lower(texts), " " * self.longest
+        characters = np.array([gap.join(["", *lowered.to_pylist(), ""])]).view("U1")
+        rows = np.repeat(np.arange(len(texts), dtype=np.uint32), as_numpy(pc.utf8_length(lowered)) + len(gap))
+        for start in range(0, len(rows), STRETCH_CHARACTERS):
+            stop = start + STRETCH_CHARACTERS
+            yield self._count_stretch(characters[start : stop + len(gap)], rows[start:stop])
+
+    def _count_stretch(self, characters: np.ndarray, rows: np.ndarray) -> SparseCounts:
+        """Count the n-grams that end at all but the first ``longest`` characters, which only lead up to them."""
         has_letter = np.strings.isalpha(characters)
         letters = characters.view(np.uint32) * has_letter
-        lengths = as_numpy(pc.utf8_length(lowered)) + len(gap)
-        row_bits = np.repeat(np.arange(len(texts), dtype=np.uint32) << self.bits, lengths)
-
-        cells, hashes = [], np.zeros_like(letters)
+        cells, hashes, own = [], np.zeros_like(letters), slice(self.longest, None)
         for _ in range(self.longest):
             hashes = (np.roll(hashes ^ (hashes >> 15), 1) + letters + 1) * np.uint32(0x9E3779B1)
-            cells.append((row_bits | (hashes >> (32 - self.bits)))[has_letter])
+            cells.append((rows << self.bits | hashes[own] >> (32 - self.bits))[has_letter[own]])
             has_letter = has_letter | np.roll(has_letter, 1)
         distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
         return SparseCounts(*np.divmod(distinct.astype(np.int64), 1 << self.bits), counts)
@@ -134,8 +138,8 @@ def _count_by_language(hasher: NgramHasher, batches: Iterator[pa.RecordBatch]) -
                     if len(totals) * (8 << hasher.bits) >= TASK_COUNT_BYTES:
                         yield from handed_over()
                     totals[language] = np.zeros(1 << hasher.bits, np.int64)
-                cells = hasher.count(texts.filter(pc.equal(labels, language)))
-                np.add.at(totals[language], cells.buckets, cells.counts)
+                for cells in hasher.count(texts.filter(pc.equal(labels, language))):
+                    np.add.at(totals[language], cells.buckets, cells.counts)
     yield from handed_over()
 
 
@@ -143,10 +147,10 @@ def _predict(hasher: NgramHasher, weights: Broadcast, texts: pa.Array) -> tuple[
     languages, log_priors, log_likelihoods = weights.value
     if not languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    rows, buckets, counts = hasher.count(texts)
-    evidence = [np.bincount(rows, counts * language[buckets], len(texts)) for language in log_likelihoods]
-    joint = np.column_stack(evidence) + log_priors
+    joint, has_letter = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
+    for rows, buckets, counts in hasher.count(texts):
+        joint += np.column_stack([np.bincount(rows, counts * own[buckets], len(texts)) for own in log_likelihoods])
+        has_letter[rows] = True
     posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    has_letter = np.bincount(rows, minlength=len(texts)) > 0
     names = [languages[best] if known else UNDETERMINED for best, known in zip(joint.argmax(axis=1), has_letter)]
     return names, posterior * has_letter

@@ -31,10 +31,15 @@ def predictions(spark, model, texts):
     return [row[1:] for row in tuples(guesses)]
 
 
-def test_hashed_counts_are_those_of_the_ngrams_whatever_stands_beside_the_text():
+@pytest.mark.parametrize("stretch", [1, 5, 1000])
+def test_hashed_counts_are_those_of_the_ngrams_wherever_the_texts_are_cut(monkeypatch, stretch):
+    monkeypatch.setattr(language, "STRETCH_CHARACTERS", stretch)
     texts = ["Abab, ab!", "", "12", "größer 😀 als"]
-    rows, _, counts = NgramHasher().count(pa.array(texts))
-    assert [sorted(counts[rows == row]) for row in range(4)] == [sorted(ngrams(text).values()) for text in texts]
+    totals = [Counter() for _ in texts]
+    for cells in NgramHasher().count(pa.array(texts)):
+        for row, bucket, n in zip(*cells):
+            totals[row][bucket] += n
+    assert [sorted(total.values()) for total in totals] == [sorted(ngrams(text).values()) for text in texts]
 
 
 def test_scores_are_the_naive_bayes_posterior(spark):
