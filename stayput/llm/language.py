@@ -95,7 +95,7 @@ def train_language_model(
     Tasks add up their own counts first, so a dominant language shuffles no more than a rare one. The matrix
     depends on the number of languages, not of documents, and must fit in ``MAX_MODEL_BYTES``.
     """
-    labelled = docs.select(docs[label].cast("string").alias("lang"), as_text(text).alias("text")).dropna()
+    labelled = docs.dropna(subset=label).select(docs[label].cast("string").alias("lang"), as_text(text).alias("text"))
     most = MAX_MODEL_BYTES // (np.float32().nbytes << hasher.bits)
     sizes = dict(sorted(labelled.groupBy("lang").count().take(most + 1)))
     if len(sizes) > most:
