@@ -31,10 +31,10 @@ from stayput.session import materialized
 
 ROOT = 0
 
-# Tokens with this share of the corpus are broadcast, as far as their counts and boosts, 16 bytes each, fit in so many
-# entries. This moves work between the tasks and the join, and never changes a score.
+# The counts of the tokens with this share of the corpus are broadcast, and at most so many of their boosts, at 16 bytes
+# each. This moves work between the tasks and the join, and never changes a score.
 BROADCAST_SHARE = 1e-6
-BROADCAST_ENTRIES = 2_000_000
+BROADCAST_BOOSTS = 2_000_000
 
 _PARTIAL_SCORE_FIELDS = (
     "n_tokens long, n_known long, base_score double, score double, rest array<struct<token: long, node: int>>"
@@ -70,10 +70,14 @@ class _Tokens(NamedTuple):
 
 
 class _Frequent(NamedTuple):
-    """The broadcast tokens, sorted. A boost's cell is ``place of the token * number of nodes + node``."""
+    """The broadcast tokens, sorted. A boost's cell is ``place of the token * number of nodes + node``.
+
+    A token whose boosts did not fit is not ``complete``, and can be answered only where its state is the root.
+    """
 
     tokens: np.ndarray
     counts: np.ndarray
+    complete: np.ndarray
     cells: np.ndarray
     boosts: np.ndarray
 
@@ -104,7 +108,7 @@ class SuffixTreeModel:
         docs: DataFrame,
         keep: Sequence[str] = ("doc_id",),
         text: str = "text",
-        broadcast_entries: int = BROADCAST_ENTRIES,
+        broadcast_boosts: int = BROADCAST_BOOSTS,
     ) -> DataFrame:
         """One row for each row of ``docs``, even where ids are null or repeated: the ``keep`` columns and
 
@@ -112,11 +116,12 @@ class SuffixTreeModel:
         - ``base_score``, the text's log10 probability at the root alone;
         - ``score``, its log10 probability when each token is predicted by its longest retained context.
 
-        A null or empty text is the end mark alone. A model trained on nothing scores every text 0.
+        A null or empty text is the end mark alone. A model trained on nothing scores every text 0. Texts of any
+        length are scored whole, and other columns are ignored.
         """
         spark, mass = docs.sparkSession, self.train_tokens + 0.5 * (self.distinct_tokens + 1)
         common = self.tokens.where(F.col("n") >= BROADCAST_SHARE * self.train_tokens)
-        frequent = _most_frequent(common, len(self.nodes.keys), broadcast_entries)
+        frequent = _most_frequent(common, len(self.nodes.keys), broadcast_boosts)
         kernel = partial(_score_frequent, self.nodes, spark.sparkContext.broadcast(tuple(frequent)), mass)
         sums = per_text(kernel, _PARTIAL_SCORE_FIELDS, text)
         begun = materialized(
@@ -244,18 +249,19 @@ def _sums_by_node(rows: DataFrame, n_nodes: int, *expressions: str) -> np.ndarra
 
 
 def _most_frequent(tokens: DataFrame, n_nodes: int, room: int) -> _Frequent:
-    """Collect tokens by falling count, a quarter of a doubling at a time, for as long as their entries fit."""
+    """Collect all counts, and boosts by falling count, a quarter of a doubling at a time, for as long as they fit."""
     grade = F.floor(F.log2("n") * 4)
     chosen = []
-    for value, entries in sorted(tokens.groupBy(grade).agg(F.sum(F.size("boosts") + 1)).collect(), reverse=True):
+    for value, entries in sorted(tokens.groupBy(grade).agg(F.sum(F.size("boosts"))).collect(), reverse=True):
         if (room := room - entries) < 0:
             break
         chosen.append(value)
-    table = tokens.where(grade.isin(chosen)).select("token", "n", F.map_keys("boosts"), F.map_values("boosts"))
-    hashes, counts, nodes, boosts = table.toArrow().sort_by("token").columns
+    fitting = F.when(grade.isin(chosen) | (F.size("boosts") == 0), F.col("boosts"))
+    table = tokens.select("token", "n", fitting.isNotNull(), F.map_keys(fitting), F.map_values(fitting))
+    *by_token, nodes, boosts = table.toArrow().sort_by("token").columns
     cells = as_numpy(pc.list_parent_indices(nodes)) * n_nodes + as_numpy(pc.list_flatten(nodes))
     order = np.argsort(cells)
-    return _Frequent(as_numpy(hashes), as_numpy(counts), cells[order], as_numpy(pc.list_flatten(boosts))[order])
+    return _Frequent(*map(as_numpy, by_token), cells[order], as_numpy(pc.list_flatten(boosts))[order])
 
 
 def _tokenize(texts: pa.Array, depth: int) -> _Tokens:
@@ -322,10 +328,10 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.
 
 
 def _score_frequent(tree: Nodes, broadcast: Broadcast, mass: float, texts: pa.Array) -> tuple:
-    """Each text's sums over its broadcast tokens, and the list of its other tokens with their nodes."""
+    """Each text's sums over the tokens that the broadcast answers, and its other tokens with their nodes."""
     frequent, tokens = _Frequent(*broadcast.value), _tokenize(texts, tree.depth)
     ranks, counts = (found[tokens.codes] for found in _find(frequent.tokens, frequent.counts, tokens.hashes))
-    answered, at_root = counts > 0, (counts + 0.5) / mass
+    at_root = (counts + 0.5) / mass
 
     states, boosted = np.full(len(counts), ROOT, np.int32), at_root.copy()
     for places, nodes in _descend(tokens, tree.keys):
@@ -334,6 +340,8 @@ def _score_frequent(tree: Nodes, broadcast: Broadcast, mass: float, texts: pa.Ar
         states[places] = nodes
         boosted[places] += _find(frequent.cells, frequent.boosts, ranks[places] * len(tree.keys) + nodes)[1]
 
+    answered = counts > 0
+    answered[answered] = frequent.complete[ranks[answered]] | (states[answered] == ROOT)
     total = partial(np.bincount, tokens.owners, minlength=len(texts))
     n_tokens, n_known = total(), total(answered).astype(np.int64)
     base_score = total(np.log10(at_root) * answered)
