@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from stayput.llm import queries
+from stayput.llm import queries, suffix_tree
 from stayput.llm.suffix_tree import TreeGrowth, train_suffix_tree
 from stayput.session import session_conf
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, words_of
@@ -76,12 +76,13 @@ def test_only_contexts_that_predict_better_than_their_suffix_are_retained(model)
         assert sum(plain.probability(token, node) for token in [*plain.after[()], "unseen"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("broadcast_entries", [0, 25, 10_000])
-def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, broadcast_entries):
+@pytest.mark.parametrize("share, boosts", [(1, 0), (0.001, 25), (0, 10_000)])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, monkeypatch, share, boosts):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", share)
     texts = [*TRAINING[-20:], "b x left never seen", "one", "one", "two", "a x " * 5000]
     ids = [*range(20), None, 7, 7, 7, 8]
     with session_conf(spark, NO_BROADCAST):
-        scored = tuples(model.score(documents(spark, texts, ids), broadcast_entries=broadcast_entries))
+        scored = tuples(model.score(documents(spark, texts, ids), broadcast_boosts=boosts))
     assert_rows(scored, list(map(PlainTree(TRAINING).row, ids, texts)))
 
 
