@@ -40,7 +40,9 @@ def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_REC
         return lines
     placed = materialized(_with_quote_state(lookup(lines, broken_files, ["file_name"], "left_semi")))
     record, is_cut = ["file_name", "record"], F.col("starts_open") | F.col("ends_open")
-    cut = running_totals(placed.where(is_cut), ["file_name"], ["line_no"], {"record": "NOT starts_open"}, ["stretch"])
+    cut = materialized(
+        running_totals(placed.where(is_cut), ["file_name"], ["line_no"], {"record": "NOT starts_open"}, ["stretch"])
+    )
     extents = materialized(
         cut.groupBy(record).agg(
             F.expr("IF(bool_and(ends_open), NULL, min(line_no)) AS first_line"),
@@ -49,7 +51,7 @@ def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_REC
     )
     if oversized := extents.where(f"first_line IS NOT NULL AND bytes > {max_record_bytes}").first():
         raise ValueError(f"the record in line {oversized.first_line} of {oversized.file_name} is too long")
-    rejoined = (
+    rejoined = materialized(
         lookup(cut, extents, record)
         .groupBy("file_name", F.coalesce("first_line", "line_no"))
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, body))).body, '\n')"))
