@@ -87,28 +87,40 @@ def near_duplicate_groups(
 
 
 def spanning_links(nodes: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
-    """Links (``node``, smaller ``parent``) that connect distinct fingerprints exactly as all their near pairs would.
+    """Links (``node``, smaller ``parent``) that connect distinct fingerprints exactly as all their near pairs would."""
+    return (
+        tiled_points(nodes, rule)
+        .repartition(*TILE)
+        .sortWithinPartitions(*TILE)
+        .withColumn("point", _embedded(F.col("node")))
+        .mapInArrow(partial(_link_partition, rule.max_distance), "node long, parent long")
+    )
+
+
+def tiled_points(nodes: DataFrame, rule: SimHashRule = SimHashRule()) -> DataFrame:
+    """Each ``node`` in every tile where it is compared. Any two near fingerprints share a tile.
 
-    The points of a crowded cell are dealt into stripes, and each two stripes meet in a tile of their own.
+    One is the likeliest count, so the middle cells of a grid fill up with fingerprints that are far apart. A crowded
+    cell is therefore split by the very bits of its axes. That loses no link, since some grid leaves out every segment
+    in which a near pair differs. A part that is still crowded is dealt into stripes, each two of which make a tile.
     """
-    masks = F.array(*[F.lit(mask).cast("long") for mask in grid_masks(nodes.count(), rule.max_distance)])
-    points = (
-        nodes.select("node", _embedded(F.col("node")).alias("point"), F.explode(masks).alias("mask"))
-        .withColumn("cell", F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))))
-        .drop("mask", "point")
-    )
-    stripes = F.ceil(F.count("*") / rule.stripe_points).cast("int")
-    crowded = materialized(points.groupBy("cell").agg(stripes.alias("stripes")).where("stripes > 1"))
+
+    def crowded(points: DataFrame) -> DataFrame:
+        stripes = F.ceil(F.count("*") / rule.stripe_points).cast("int")
+        return materialized(points.groupBy("cell").agg(stripes.alias("stripes")).where("stripes > 1"))
+
+    node, mask = F.col("node"), F.col("mask")
+    masks = F.array(*[F.lit(bits).cast("long") for bits in grid_masks(nodes.count(), rule.max_distance)])
+    points = nodes.select(node, F.explode(masks).alias("mask"))
+    points = points.withColumn("cell", F.xxhash64(mask, _embedded(node).bitwiseAND(mask)))
+    part = F.when(F.col("stripes") > 1, F.xxhash64("cell", node.bitwiseAND(mask)))
+    split = lookup(points, crowded(points), ["cell"]).withColumn("cell", F.coalesce(part, "cell"))
     return (
-        lookup(points, crowded, ["cell"])
+        lookup(split.select("node", "cell"), crowded(split.where("stripes > 1")), ["cell"])
         .fillna({"stripes": 1})
         .withColumn("own", F.pmod(F.hash("node"), "stripes"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
         .select("node", "own", "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .repartition(*TILE)
-        .sortWithinPartitions(*TILE)
-        .withColumn("point", _embedded(F.col("node")))
-        .mapInArrow(partial(_link_partition, rule.max_distance), "node long, parent long")
     )
 
 

@@ -9,7 +9,7 @@ import xxhash
 
 from stayput.llm import queries
 from stayput.llm.components import component_roots
-from stayput.llm.simhash import SimHashRule, grid_masks, near_duplicate_groups, spanning_links
+from stayput.llm.simhash import SimHashRule, grid_masks, near_duplicate_groups, spanning_links, tiled_points
 from stayput.session import session_conf, small_frame
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, words_of
 from tests.support import NO_BROADCAST, dirtiest_folder, read_table, tuples
@@ -72,6 +72,16 @@ def test_links_connect_what_all_near_pairs_would(spark, distance, stripe_points)
     assert least_reached(nodes, links) == least_reached(nodes, near_pairs(nodes, distance))
 
 
+def test_far_fingerprints_with_equal_bit_counts_are_not_all_compared(spark):
+    chance, rule = Random(0), SimHashRule(stripe_points=16)
+    crowd = [sum(chance.choice((0b01, 0b10)) << 2 * axis for axis in range(32)) for _ in range(800)]
+    swapped = [bits ^ 0b11 << 2 * chance.randrange(32) ^ 1 << chance.randrange(64) for bits in crowd[:100]]
+    nodes = list(map(signed, {*crowd, *swapped}))
+    rows = small_frame(spark, [(node,) for node in nodes], "node long")
+    assert tiled_points(rows, rule).count() == len(nodes) * len(grid_masks(len(nodes), rule.max_distance))
+    assert least_reached(nodes, tuples(spanning_links(rows, rule))) == least_reached(nodes, near_pairs(nodes))
+
+
 def test_components_of_chains_and_hubs(spark):
     shuffled = Random(0).sample(range(100, 160), 60)
     links = [*pairwise(range(40)), *pairwise(shuffled), *((leaf, 999) for leaf in range(200, 600))]
