@@ -81,7 +81,8 @@ def find_contamination(
         lookup(passages, windows.select("passage", "item"), ["passage"], "inner")
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "end")).alias("hits"), F.collect_set("item").alias("items"))
-        .select("row", F.array_sort("items").alias("items"), _merged(F.array_sort("hits")).alias("spans"))
+        .select("row", F.array_sort("items").alias("items"), _covered("hits").alias("positions"))
+        .select("row", "items", _runs("positions").alias("spans"))
     )
 
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -191,15 +192,16 @@ def _extended(seeds: DataFrame) -> DataFrame:
     )
 
 
-def _merged(hits: Column) -> Column:
-    """Join sorted intervals that touch or overlap."""
+def _covered(hits: str) -> Column:
+    """The distinct word positions inside any of the intervals, in order."""
+    positions = F.flatten(F.transform(hits, lambda hit: F.sequence(hit["start"], hit["end"] - 1)))
+    return F.sort_array(F.array_distinct(positions))
 
-    def add(state: Column, hit: Column) -> Column:
-        current = state["current"]
-        longer = state.withField("current.end", F.greatest(current["end"], hit["end"]))
-        another = F.struct(F.array_append(state["closed"], current).alias("closed"), hit.alias("current"))
-        return F.when(hit["start"] <= current["end"], longer).otherwise(another)
 
-    interval = "struct<start: int, end: int>"
-    initial = F.struct(F.array(), F.get(hits, 0)).cast(f"struct<closed: array<{interval}>, current: {interval}>")
-    return F.aggregate(hits, initial, add, lambda state: F.array_append(state["closed"], state["current"]))
+def _runs(positions: str) -> Column:
+    """The maximal runs of sorted positions. Each is compared with its neighbours only, however many runs there are."""
+
+    def edges(side: int) -> Column:
+        return F.filter(positions, lambda position, index: ~F.get(positions, index + side).eqNullSafe(position + side))
+
+    return F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))

@@ -78,3 +78,9 @@ def test_the_query_matches_its_sql(spark):
     found = queries.benchmark_contamination(spark, dirtiest_folder()).toArrow()
     assert_same(found, run_sql(dirtiest_folder(), BENCHMARK_CONTAMINATION_SQL))
     assert any(found["contaminated"].to_pylist())
+
+
+def test_a_text_with_very_many_separate_hits(spark):
+    benchmark = small_frame(spark, [("short", "needle")], "item_id string, text string")
+    (found,) = find_contamination(documents(spark, ["needle hay " * 150_000]), benchmark).collect()
+    assert found.n_hit == 150_000 and found.spans == [(start, start + 1) for start in range(0, 300_000, 2)]
