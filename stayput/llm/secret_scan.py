@@ -1,14 +1,16 @@
 """Finds credentials in texts: by three fixed patterns, and by how badly a value compresses.
 
-What stands where a secret could, such as after ``key =`` or ``Bearer``, is a candidate. Its *novelty* is the number
-of compressed bytes that it adds, per byte of its own, when Zstandard is primed with the text around it and a
-dictionary of identifiers. Variable names and placeholders are made of known pieces and cost little; keys are not.
+A candidate is what stands where a secret could: after ``key =`` or ``Bearer``, in a private-key block, or behind the
+prefix of an issued token. Its *novelty* is the number of compressed bytes that it adds, per byte of its own, when
+Zstandard is primed with the text around it and a dictionary of identifiers. Variable names and placeholders are made
+of known pieces and cost little; keys are not.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,13 +32,23 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 
-# What comes just before a candidate: a sensitive name and its assignment, an HTTP scheme, or the user of a URL.
+SENSITIVE_NAME = r"(?:auth|credential|key|pass|pwd|secret|session|signature|token)[a-z0-9_]{0,24}"
+
+# What comes just before a candidate: a sensitive name as a variable, a command-line option or an XML element, an HTTP
+# scheme, or the user of a URL.
 SENSITIVE_CONTEXT = (
-    r"(?i:(?:auth|credential|key|pass|pwd|secret|session|signature|token)[a-z0-9_]{0,24}"
-    r"""["']?(?:[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}| is | )|bearer |basic |://[a-z0-9_.-]{1,64}:)["'`]?"""
+    rf"""(?i:{SENSITIVE_NAME}["']?\]?(?:[ \t]{{0,8}}(?::=|=>|[:=])[ \t]{{0,8}}| is | |>)"""
+    r"""|bearer |basic |://[a-z0-9_.-]{0,64}:)["'`]?"""
 )
 CANDIDATE_CHARACTER = r"[A-Za-z0-9+/_.=~!#$%^&*-]"
 
+# Candidates that announce themselves: the lines of a PEM private key, also as a string literal, and tokens with the
+# prefix of a common issuer or of a JSON Web Token.
+KEY_BLOCK = r"PRIVATE KEY-----(?:\s|\\[rn])+((?:[A-Za-z0-9+/]{16,}(?:\s|\\[rn])+)*[A-Za-z0-9+/=]+)"
+PREFIXED_TOKEN = (
+    r"\b((?:AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k_live_|sk-|xox[abprs]-)[A-Za-z0-9_.-]{20,})"
+)
+
 # Words from which programmers build identifiers and placeholders.
 IDENTIFIERS = tuple(
     """access account address admin application authentication authorization backend base64 bearer bucket cache callback
@@ -104,8 +116,9 @@ class Scanner:
         self._rule = rule
         self._patterns = [(kind, re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in PATTERNS.items()]
         value = f"({CANDIDATE_CHARACTER}{{{rule.min_length},}})"
-        self._candidate = re.compile(SENSITIVE_CONTEXT + value, re.ASCII)
-        self._any = "|".join([*(pattern for pattern, _ in PATTERNS.values()), self._candidate.pattern])
+        candidates = KEY_BLOCK, SENSITIVE_CONTEXT + value, PREFIXED_TOKEN
+        self._candidates = [re.compile(pattern, re.ASCII) for pattern in candidates]
+        self._any = "|".join([*(pattern for pattern, _ in PATTERNS.values()), *candidates])
 
         words = rule.identifiers
         spellings = "_".join(words), "_".join(words).upper(), "-".join(words), "".join(map(str.title, words))
@@ -128,13 +141,14 @@ class Scanner:
         covered = np.zeros(len(text), bool)
         for span in spans:
             covered[span.start : span.end] = True
-        for match in self._candidate.finditer(text):
+        for match in chain.from_iterable(pattern.finditer(text) for pattern in self._candidates):
             value = match[1].rstrip(".")
             start, end = match.start(1), match.start(1) + len(value)
             if len(value) < self._rule.min_length or covered[start:end].all() or _PLAIN_WORDS.fullmatch(value):
                 continue
             if self.novelty(text, start, end) >= self._rule.min_novelty:
                 spans.append(Span("novel", start, end))
+                covered[start:end] = True
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:
