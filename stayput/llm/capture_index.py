@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from stayput.llm.blobs import MemberReader, MemberWriter
 from stayput.llm.rows import map_rows
 from stayput.llm.texts import as_text
-from stayput.llm.warc import CAPTURE_FIELDS
+from stayput.llm.warc import CAPTURE_FIELDS, NO_URL, read_records
+from stayput.operators.lookup import lookup
+from stayput.session import materialized
 from stayput.sources.files import Folder, glob_escaped
 
 BLOCK_CAPTURES = 1024
@@ -35,8 +37,12 @@ _LAST_CHARACTER = "\U0010ffff"
 
 
 def url_key(url: Column | str) -> Column:
-    """``https://www.Example.org:443/a?b#c`` becomes ``org,example)/a?b``. Null has the key of the empty url."""
-    host, port, path = (F.regexp_extract(as_text(url), _URL, group) for group in (1, 2, 3))
+    """``https://www.Example.org:443/a?b#c`` becomes ``org,example)/a?b``. Null has the key of the empty url.
+
+    A url has the same key whether it is given plainly or percent-encoded, as the archives' headers have it.
+    """
+    written = F.regexp_replace(_percent_encoded(as_text(url)), f"^{NO_URL}$", "")
+    host, port, path = (F.regexp_extract(written, _URL, group) for group in (1, 2, 3))
     labels = F.split(F.regexp_replace(F.lower(host), r"^www\.|\.$", ""), r"\.")
     unusual_port = F.regexp_replace(port, "^:(80|443)?$", "")
     return F.concat(F.array_join(F.reverse(labels), ","), unusual_port, F.lit(")/"), F.regexp_replace(path, "^/", ""))
@@ -80,6 +86,28 @@ class CaptureIndex:
         captures = map_rows(by_block, partial(_search, root), CAPTURE_FIELDS)
         return captures.distinct() if prefix else captures
 
+    def read_pages(self, urls: DataFrame, archives: str, url: str = "url", prefix: bool = False) -> DataFrame:
+        """The ``page_id``, ``url`` and ``html`` of every capture that :meth:`find` gives, from the folder ``archives``.
+
+        A revisit gets the html of its response, which is read once for all of its revisits, or null if this index
+        lacks that response. Html that was archived as null comes back empty.
+        """
+        is_response = F.col("record_type") == "response"
+        records = materialized(read_records(self.find(urls, url, prefix), archives))
+        revisits = records.where(~is_response).drop("html")
+        responses = read_records(self.find(revisits, "refers_to_url"), archives).where(is_response)
+        payloads = materialized(responses.select("payload_digest", "html").dropDuplicates(["payload_digest"]))
+        resolved = lookup(revisits, payloads, ["payload_digest"])
+        return records.where(is_response).unionByName(resolved).select("page_id", "url", "html")
+
+
+def _percent_encoded(url: Column) -> Column:
+    def encoded(run: Column) -> Column:
+        return F.when(run.rlike("[!-~]"), run).otherwise(F.regexp_replace(F.hex(run), "..", "%$0"))
+
+    runs = F.regexp_extract_all(url, F.lit("[!-~]+|[^!-~]+"), 0)
+    return F.when(url.rlike("[^!-~]"), F.array_join(F.transform(runs, encoded), "")).otherwise(url)
+
 
 def _write_shard(folder: str, block_captures: int, captures: Iterator[dict]) -> Iterator[tuple]:
     if (first := next(captures, None)) is None:

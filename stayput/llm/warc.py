@@ -23,6 +23,7 @@ from stayput.sources.files import Folder
 
 ARCHIVE_BYTES = 1 << 30
 MIN_REVISIT_BYTES = 100
+NO_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # Records are read in stretches of 2 ** STRETCH_BITS bytes of an archive, so that reads are near each other.
@@ -31,7 +32,7 @@ STRETCH_BITS = 18
 CAPTURE_FIELDS = "page_id long, url string, archive string, offset long, length long"
 RECORD_FIELDS = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string,"
-    " html string, archive string, offset long"
+    " html string, archive string, offset long, refers_to_url string"
 )
 
 
@@ -72,7 +73,8 @@ def read_records(captures: DataFrame, folder: str, with_html: bool = True) -> Da
     """Read and parse the record of each capture, by one range read each.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256 in hex) describe the full payload. A response's are computed from
-    what was read and checked against its header. A revisit has no ``html``, and ``refers_to`` its response's page.
+    what was read and checked against its header. A revisit has no ``html``, and ``refers_to`` its response's page,
+    which was captured from ``refers_to_url``.
     """
     places = captures.select("url", "archive", "offset", "length")
     stretches = places.repartition("archive", F.shiftright("offset", STRETCH_BITS))
@@ -102,7 +104,7 @@ def _record_id(*identity: Any) -> str:
 
 def _target(url: str | None) -> str:
     """The url without anything that could end a header line."""
-    return quote(url, safe=string.punctuation) if url else "about:blank"
+    return quote(url, safe=string.punctuation) if url else NO_URL
 
 
 def _page_record(page: Mapping[str, Any], date: str) -> bytes:
@@ -157,4 +159,5 @@ def _read_captures(folder: str, with_html: bool, captures: Iterator[dict]) -> It
             ids = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
             page_id, refers_to = (value and int(value) for value in ids)
             html = payload.decode() if with_html and is_response else None
-            yield page_id, capture["url"], fields["WARC-Type"], refers_to, size, digest, html, *place
+            refers_to_url = fields.get("WARC-Refers-To-Target-URI")
+            yield page_id, capture["url"], fields["WARC-Type"], refers_to, size, digest, html, *place, refers_to_url

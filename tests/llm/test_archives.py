@@ -70,6 +70,21 @@ def test_every_page_comes_back_through_the_index(spark, archived):
     assert sorted(found, key=str) == sorted((expected(*page) for page in PAGES), key=str)
 
 
+def test_pages_are_restored_with_their_html(spark, archived):
+    folder, index = archived
+    restored = tuples(index.read_pages(pages(spark, PAGES), f"{folder}/warc"))
+    assert sorted(restored, key=str) == sorted(((page_id, url, html or "") for page_id, url, html in PAGES), key=str)
+    assert index.read_pages(urls(spark), f"{folder}/warc").isEmpty()
+
+
+def test_a_revisit_finds_its_response_under_any_other_url(spark, tmp_path):
+    firsts = [(key, url, prose(key)) for key, url in enumerate([None, "http://Bücher.example/😀 100%25\r\n"])]
+    copies = [(10 + key, f"https://mirror.example/{key}", html) for key, _, html in firsts]
+    captures = write_archives(pages(spark, firsts + copies), f"{tmp_path}/warc", NOON)
+    index = CaptureIndex.build(captures, f"{tmp_path}/index")
+    assert tuples(index.read_pages(urls(spark, "mirror.example"), f"{tmp_path}/warc", prefix=True)) == copies
+
+
 def test_lookups_by_url_and_by_prefix(spark, archived):
     index = CaptureIndex(spark, archived[1].folder)
     exact = index.find(urls(spark, "example.net/a", "http://example.net/a", "example.net/b", "a.aaa", "z.zzz"))
