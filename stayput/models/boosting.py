@@ -1,40 +1,59 @@
-"""Training boosted trees with MLlib."""
+"""Training boosted trees on histograms of the log loss's derivatives.
+
+In each pass the tasks sum their rows' derivatives by leaf and bin, and those sums decide the next splits. Growing one
+tree after the other would take a pass for every level of every tree. Here the trees overlap: a pass starts one tree,
+deepens those under way, and finishes the oldest. A tree's upper splits are thus chosen a few trees early, but its last
+splits and all its leaf values are fitted to the exact residuals of every tree before it.
+"""
 
 import logging
 import math
-import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayput.models import histograms
 from stayput.models.examples import labelled, weighted_examples
+from stayput.models.forest import Tree
+from stayput.models.histograms import MAX_BINS, ROW_FIELDS, SUM_FIELDS, Bins, Progress
 from stayput.models.trees import BoostedTrees, Node
 from stayput.session import checkpointed
 
-# MLlib has no missing values. A feature that has some is offered twice, once with them below and once
-# above all real values, so that every split can learn which way they go.
-_BELOW_ALL, _ABOVE_ALL = -1e300, 1e300
+# The arithmetic travels inside each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(histograms)
 
 _MIN_ROWS_PER_TASK = 20_000
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+# The rows' margins are checkpointed after this many trees, so that a pass never walks more of them.
+_TREES_PER_CHECKPOINT = 16
+
+# The tasks' sums are added up in tiers, about this many at a time.
+_FAN_IN = 8
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Hyperparameters of log-loss gradient boosting."""
+    """Hyperparameters of log-loss gradient boosting. ``l2`` shrinks the value of a leaf that has little evidence."""
 
     n_trees: int = 100
     max_depth: int = 5
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
-    max_bins: int = 255
-    seed: int = 0
+    max_bins: int = MAX_BINS
+    max_leaves: int = 64
+    l2: float = 1.0
+
+    def __post_init__(self):
+        if min(self.max_depth, self.min_leaf_rows, self.max_leaves, self.l2) <= 0 or not 2 <= self.max_bins <= MAX_BINS:
+            raise ValueError(f"depth, leaf rows, leaves and l2 must be positive, and max_bins from 2 to {MAX_BINS}")
 
 
 def train_trees(
@@ -48,14 +67,13 @@ class TreeTrainer:
     """Checks and prepares the labelled examples once, for any number of fits."""
 
     def __init__(self, examples: DataFrame, feature_names: Sequence[str] | None = None):
-        rows = labelled(examples).select("x_static", "label")
+        rows = labelled(examples).select(F.col("x_static").cast("array<double>"), "label")
         columns = (
             rows.selectExpr("label", "posexplode_outer(x_static) AS (position, value)")
             .groupBy("position")
             .agg(
                 F.expr("count(*) AS n"),
                 F.expr("sum(label) AS positives"),
-                F.expr("count(nanvl(value, NULL)) AS present"),
                 F.expr("coalesce(avg(nanvl(value, NULL)), 0) AS mean"),
             )
             .collect()
@@ -69,50 +87,131 @@ class TreeTrainer:
         self.n_rows, self._positives = (columns[0].n, columns[0].positives) if columns else (0, 0)
         self._names = list(feature_names or (f"x{index}" for index in range(len(columns) or _width(examples))))
         self._means = [column.mean for column in columns] or [0.0] * len(self._names)
-        self._inputs = [(column.position, _BELOW_ALL) for column in columns]
-        self._inputs += [(column.position, _ABOVE_ALL) for column in columns if column.present < column.n]
-        distinct = weighted_examples(rows, "x_static", self.n_rows, _MIN_ROWS_PER_TASK)
-        self._rows = checkpointed(self._as_vectors(distinct))
+        self._rows = checkpointed(weighted_examples(rows, "x_static", self.n_rows, _MIN_ROWS_PER_TASK))
 
     def fit(self, settings: TreeSettings = TreeSettings()) -> BoostedTrees:
-        """Train from scratch. With one class, or too few rows for two leaves, the model is the base rate."""
+        """Train from the base rate. With one class, or too few rows for two leaves, the model stays at it."""
+        return self.fit_all([settings])[0]
+
+    def fit_all(self, trials: Sequence[TreeSettings]) -> list[BoostedTrees]:
+        """Train one model for each of the settings, independently. They share their bins and their passes."""
+        if len({settings.max_bins for settings in trials}) != 1:
+            raise ValueError("models that are trained together need the same max_bins")
         negatives = self.n_rows - self._positives
-        if self.n_rows < 2 * settings.min_leaf_rows or not (self._positives and negatives):
+        base = math.log((self._positives + 0.5) / (negatives + 0.5))
+        boosters = list(map(_Booster, trials))
+        rows_to_split = self.n_rows if self._positives and negatives else 0
+        able = [booster for booster in boosters if rows_to_split >= 2 * booster.settings.min_leaf_rows]
+        if len(able) < len(boosters):
             _log.warning("no trees are grown on %d rows with %d positives", self.n_rows, self._positives)
-            return BoostedTrees(self._names, self._means, math.log((self._positives + 0.5) / (negatives + 0.5)), [])
-        fitted = GBTClassifier(
-            weightCol="weight",
-            maxIter=settings.n_trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            maxBins=settings.max_bins,
-            minWeightFractionPerNode=(settings.min_leaf_rows - 0.5) / self.n_rows,
-            seed=settings.seed,
-        ).fit(self._rows)
-        return BoostedTrees(self._names, self._means, 0.0, self._trees_of(fitted))
-
-    def _as_vectors(self, rows: DataFrame) -> DataFrame:
-        values = ", ".join(f"coalesce(nanvl(x_static[{index}], NULL), {filler}D)" for index, filler in self._inputs)
-        return rows.select("label", "weight", array_to_vector(F.expr(f"array({values})")).alias("features"))
-
-    def _trees_of(self, fitted: GBTClassificationModel) -> list[list[Node]]:
-        """Read the trees from MLlib's listing, which gives each node before its children, at full precision."""
-        lines = _NODE_LINE.finditer(fitted.toDebugString)
-        # MLlib's probability is the logistic function of twice the weighted sum of the leaves.
-        return [self._subtree(lines, 2 * weight, 0) for weight in fitted.treeWeights]
-
-    def _subtree(self, lines: Iterator[re.Match], scale: float, position: int) -> list[Node]:
-        column, threshold, leaf = next(lines).groups()
-        if leaf:
-            return [Node(leaf_value=scale * float(leaf))]
-        feature, filler = self._inputs[int(column)]
-        if (feature, _ABOVE_ALL) not in self._inputs:
-            # Never missing in training: a missing value follows the typical one.
-            filler = self._means[feature]
-        left = self._subtree(lines, scale, position + 1)
-        right = self._subtree(lines, scale, position + 1 + len(left))
-        split = Node(feature, float(threshold), filler <= float(threshold), position + 1, position + 1 + len(left))
-        return [split, *left, *right]
+        if able:
+            self._boost(able, self._bins(trials[0].max_bins), base)
+        return [BoostedTrees(self._names, self._means, base, booster.trees) for booster in boosters]
+
+    def _bins(self, max_bins: int) -> Bins:
+        """Quantiles of the distinct rows, so that one very common row cannot use up a feature's bins."""
+        shares = ", ".join(f"{share}D" for share in np.linspace(0, 1, max_bins))
+        values = [f"nanvl(x_static[{index}], NULL)" for index in range(len(self._names))]
+        quantiles = self._rows.selectExpr(*[f"percentile_approx({value}, array({shares})) AS q" for value in values])
+        return Bins.around(quantiles.first())
+
+    def _boost(self, boosters: Sequence["_Booster"], bins: Bins, base: float) -> None:
+        rows = checkpointed(self._rows.mapInArrow(partial(histograms.binned, bins, [base] * len(boosters)), ROW_FIELDS))
+        tasks = rows.rdd.getNumPartitions()
+        while sizes := [len(tree.leaves) for booster in boosters for tree in booster.growing]:
+            models = [booster.progress() for booster in boosters]
+            sums = _added_up(rows.mapInArrow(partial(histograms.histograms, bins, models), SUM_FIELDS), tasks)
+            by_tree = iter(np.split(sums.reshape(3, sum(sizes), -1), np.cumsum(sizes), axis=1))
+            for booster in boosters:
+                booster.step(bins, by_tree)
+            if any(len(booster.unstored) >= _TREES_PER_CHECKPOINT for booster in boosters):
+                models = [booster.progress() for booster in boosters]
+                rows = checkpointed(rows.mapInArrow(partial(histograms.advanced, bins, models), ROW_FIELDS))
+                for booster in boosters:
+                    booster.unstored = []
+
+
+class _Booster:
+    """One model in training. ``unstored`` are those of its finished ``trees`` that the rows' margins still lack."""
+
+    def __init__(self, settings: TreeSettings):
+        self.settings = settings
+        self.trees: list[list[Node]] = []
+        self.unstored: list[Tree] = []
+        self.growing: deque[_GrowingTree] = deque()
+        self._plant()
+
+    def progress(self) -> Progress:
+        return Progress(self.unstored, [Tree.of(tree.nodes) for tree in self.growing])
+
+    def step(self, bins: Bins, sums: Iterator[np.ndarray]) -> None:
+        for tree in self.growing:
+            tree.deepen(bins, next(sums))
+        if self.growing and self.growing[0].levels == self.settings.max_depth:
+            self.trees.append(self.growing.popleft().nodes)
+            self.unstored.append(Tree.of(self.trees[-1]))
+        self._plant()
+
+    def _plant(self) -> None:
+        if len(self.trees) + len(self.growing) < self.settings.n_trees:
+            self.growing.append(_GrowingTree(self.settings))
+
+
+class _GrowingTree:
+    def __init__(self, settings: TreeSettings):
+        self._settings = settings
+        self.nodes, self.levels = [Node(leaf_value=0.0)], 0
+
+    @property
+    def leaves(self) -> list[int]:
+        return [position for position, node in enumerate(self.nodes) if node.feature is None]
+
+    def deepen(self, bins: Bins, sums: np.ndarray) -> None:
+        """Given gradient, curvature and weight by leaf and bin, refit every leaf and split those that gain by it."""
+        leaves, totals = self.leaves, sums[:, :, bins.feature == 0].sum(axis=2)
+        splits = [self._best_split(bins, sums[:, slot], totals[:, slot]) for slot in range(len(leaves))]
+        room = self._settings.max_leaves - len(leaves)
+        for rank, slot in enumerate(sorted(range(len(leaves)), key=lambda slot: -splits[slot][0])):
+            gain, test, left = splits[slot]
+            if gain > 0 and rank < room:
+                self.nodes[leaves[slot]] = test._replace(left_node=len(self.nodes), right_node=len(self.nodes) + 1)
+                self.nodes += [self._leaf(left), self._leaf(totals[:, slot] - left)]
+            else:
+                self.nodes[leaves[slot]] = self._leaf(totals[:, slot])
+        self.levels += 1
+
+    def _best_split(self, bins: Bins, sums: np.ndarray, total: np.ndarray) -> tuple[float, Node, np.ndarray]:
+        """The gain, test and left sums of the best cut after an occupied bin, with missing values on either side."""
+        cuts = np.flatnonzero((sums[2] > 0) & ~np.isnan(bins.upper))
+        if total[2] < 2 * self._settings.min_leaf_rows or not len(cuts):
+            return 0.0, Node(), total
+        through, firsts = np.cumsum(sums, axis=1), bins.first[bins.feature[cuts]]
+        below, missing = through.take(cuts, axis=1) - through.take(firsts, axis=1), sums.take(firsts, axis=1)
+        left = np.hstack([below, below + missing])
+        right = total[:, None] - left
+        gains = self._fit(left) + self._fit(right) - self._fit(total)
+        gains[np.minimum(left[2], right[2]) < self._settings.min_leaf_rows] = 0
+        best = int(gains.argmax())
+        with_missing, cut = divmod(best, len(cuts))
+        # Where training met no missing value, one follows the majority.
+        missing_left = with_missing if missing[2, cut] else left[2, best] >= right[2, best]
+        test = Node(int(bins.feature[cuts[cut]]), float(bins.upper[cuts[cut]]), bool(missing_left))
+        return gains[best], test, left[:, best]
+
+    def _fit(self, sums: np.ndarray) -> np.ndarray:
+        """Twice the loss that a Newton step would save on rows with these sums."""
+        return np.square(sums[0]) / (sums[1] + self._settings.l2)
+
+    def _leaf(self, sums: np.ndarray) -> Node:
+        return Node(leaf_value=float(-self._settings.learning_rate * sums[0] / (sums[1] + self._settings.l2)))
+
+
+def _added_up(sums: DataFrame, tasks: int) -> np.ndarray:
+    """At most ``_FAN_IN`` rows are collected, whose size follows from the settings and not from the data's."""
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        sums = sums.repartition(tasks).mapInArrow(histograms.added_up, SUM_FIELDS)
+    return sum(np.frombuffer(row.as_buffer()) for row in sums.toArrow()["sums"])
 
 
 def _width(examples: DataFrame) -> int:

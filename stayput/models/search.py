@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -82,7 +81,7 @@ def search(
 ) -> SearchResult:
     """Train an ensemble from scratch per trial and measure it on ``validation``, else on its training rows.
 
-    The data is prepared once. The trees train side by side, and all networks share their passes over it. One pass
+    The data is prepared once. The trees of all trials share their passes over it, and so do the networks. One pass
     over the held-out rows then scores every trial.
     """
     spark, drawn = training.sparkSession, draw_trials(n_trials, seed)
@@ -91,11 +90,11 @@ def search(
     )
     untrained = [replace(network_settings, hidden_size=trial.lstm_hidden).untrained(network_trainer) for trial in drawn]
     tried = [replace(tree_settings, max_depth=trial.max_depth, learning_rate=trial.learning_rate) for trial in drawn]
-    networks, *trees = concurrently(
+    networks, trees = concurrently(
         spark,
         [
             lambda: network_trainer.fit(untrained, network_settings.epochs, network_settings.rate),
-            *[partial(tree_trainer.fit, settings) for settings in tried],
+            lambda: tree_trainer.fit_all(tried),
         ],
     )
     models = list(map(Ensemble, trees, networks))

@@ -11,9 +11,9 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from stayput.models import queries
+from stayput.models import boosting, queries
 from stayput.models.assessment import evaluate
-from stayput.models.boosting import TreeSettings, train_trees
+from stayput.models.boosting import TreeSettings, TreeTrainer, train_trees
 from stayput.models.descent import NetworkTrainer, train_network, train_resumably
 from stayput.models.ensemble import NetworkSettings, train_ensemble
 from stayput.models.recurrent import RecurrentNet
@@ -84,13 +84,69 @@ def test_resumed_training_equals_one_run(spark, tmp_path):
     assert last == (2, 30, pytest.approx(brute_force.log_loss(resumed.tensors, rows)))
 
 
-def test_converted_trees_score_like_mllib(spark):
-    examples = frame(spark, "model_examples", random_examples(300) * 2)
-    trees = train_trees(examples, replace(FEW_TREES, max_depth=3))
-    vectors = examples.withColumn("features", array_to_vector(F.col("x_static")))
-    fitted = GBTClassifier(maxIter=3, maxDepth=3, maxBins=255, minInstancesPerNode=20).fit(vectors)
-    expected = fitted.transform(vectors).select("example_id", vector_to_array(F.col("probability"))[1].alias("score"))
-    assert_same(trees.transform(examples).select("example_id", "score"), expected)
+def residuals(trees, rows):
+    """For each tree: its nodes, every row's leaf, and the loss's two derivatives after all earlier trees."""
+    labels, margins = np.array([row["label"] for row in rows]), np.full(len(rows), trees.base_margin)
+    for nodes in trees.to_document()["trees"]:
+        churn = 1 / (1 + np.exp(-margins))
+        leaves = np.array([brute_force.leaf_of(nodes, row["x_static"]) for row in rows])
+        yield nodes, leaves, churn - labels, churn * (1 - churn)
+        margins += [nodes[leaf]["leaf_value"] for leaf in leaves]
+
+
+def test_every_leaf_is_a_newton_step_from_all_earlier_trees(spark):
+    rows = random_examples(300) * 2
+    rows += [{**row, "x_static": [None, 0.0, float("nan")]} for row in rows[:60]]
+    trees = train_trees(frame(spark, "model_examples", rows), TreeSettings(n_trees=20, max_depth=4, max_leaves=7))
+    assert len(trees.trees) == 20 and max(map(len, trees.trees)) == 2 * 7 - 1
+    for nodes, leaves, gradient, curvature in residuals(trees, rows):
+        for leaf in set(leaves):
+            step = -0.1 * gradient[leaves == leaf].sum() / (curvature[leaves == leaf].sum() + 1)
+            assert nodes[leaf]["leaf_value"] == pytest.approx(step, abs=1e-6)
+
+
+def test_stumps_split_where_an_exhaustive_search_would(spark):
+    rows = random_examples(200)
+    inputs = np.array([row["x_static"] for row in rows])
+    cuts = [values <= cut for values in inputs.T for cut in set(values) if 20 <= (values <= cut).sum() <= 180]
+    trees = train_trees(frame(spark, "model_examples", rows), TreeSettings(n_trees=5, max_depth=1, learning_rate=1.0))
+    for _, leaves, gradient, curvature in residuals(trees, rows):
+        chosen, *possible = (
+            sum(gradient[side].sum() ** 2 / (curvature[side].sum() + 1) for side in (left, ~left))
+            for left in [leaves == 1, *cuts]
+        )
+        assert chosen == pytest.approx(max(possible))
+
+
+def test_trees_are_the_same_in_shared_passes_and_over_many_tasks(spark, monkeypatch):
+    examples = frame(spark, "model_examples", random_examples(300))
+    trials = [FEW_TREES, TreeSettings(n_trees=2, max_depth=4, learning_rate=0.3), TreeSettings(min_leaf_rows=200)]
+    alone = list(map(TreeTrainer(examples).fit, trials))
+    monkeypatch.setattr("stayput.models.examples.MAX_ROWS_PER_TASK", 30)
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    assert TreeTrainer(examples).fit_all(trials) == alone
+
+
+def test_trees_fit_held_out_rare_labels_better_than_mllib(spark):
+    training, held_out = (
+        frame(spark, "model_examples", random_examples(2000, seed))
+        .where("label = 0 OR example_id % 20 = 0")
+        .withColumn("features", array_to_vector(F.col("x_static")))
+        for seed in (1, 2)
+    )
+    fitted = GBTClassifier(maxIter=3, maxDepth=2, maxBins=255, minInstancesPerNode=20).fit(training)
+    both = fitted.transform(train_trees(training, FEW_TREES).transform(held_out))
+    labels, *scores = np.array(both.select("label", "score", vector_to_array(F.col("probability"))[1]).collect()).T
+    own, other = (-np.log(np.where(labels, score, 1 - score)).mean() for score in scores)
+    assert own < other and scores[0].mean() == pytest.approx(labels.mean(), abs=0.015)
+
+
+def test_being_missing_can_be_the_only_signal(spark):
+    values = [None, -1.0, 0.0, 1e308] * 30
+    examples = frame(spark, "model_examples", [{"x_static": [None, x], "label": int(x is None)} for x in values])
+    scored = train_trees(examples, FEW_TREES).transform(examples)
+    (_, stays), (_, leaves) = tuples(scored.select("label", "score").distinct())
+    assert stays < 0.25 < leaves
 
 
 def test_trees_learn_where_missing_values_go_and_keep_their_leaves_large(spark):
