@@ -1,16 +1,15 @@
 """A language model of words: the probabilistic suffix tree of Ron, Singer and Tishby (1996).
 
-A text's tokens are its words, with A-Z lower-cased, and then one end mark. They are known by their 64-bit hashes.
-Each node of the tree is a context of preceding tokens, and its parent is that context without its oldest token.
+A text's tokens are its words, with A-Z lower-cased, and then one end mark. Each node of the tree is a context of
+preceding tokens, and its parent is that context without its oldest token. Both are known by their 64-bit hashes.
 
 The root predicts ``(count + 0.5) / (tokens + 0.5 * (distinct tokens + 1))``. Any other node takes one off the count
-of each token that has followed it, and shares that mass out as its parent does. Unrolled, this is
+of each token that has followed it, and shares that mass out as its parent does:
 
-    P(token | node) = backoff(node) * (P(token | root) + the token's boosts at the node and its ancestors)
+    P(token | node) = boost(node, token) + backoff(node) * P(token | parent)
 
-The number of nodes has a fixed bound, so the tree is broadcast. The tokens with their counts and boosts grow with
-the corpus and stay in a table. Only the frequent ones are also broadcast: that answers most tokens where they stand,
-and leaves no hot key to the join that answers the rest.
+Nodes, boosts and tokens all grow with the corpus and stay in tables. Only the frequent ones are also broadcast: that
+answers most tokens where they stand, and joins answer the rest.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,84 +20,98 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayput.llm.texts import as_numpy, as_text, hash_strings, numbered, per_text, pieces, scramble, split_words
 from stayput.operators.lookup import lookup
-from stayput.session import materialized
+from stayput.session import materialized, small_frame
 
 ROOT = 0
 
-# The counts of the tokens with this share of the corpus are broadcast, and at most so many of their boosts, at 16 bytes
-# each. This moves work between the tasks and the join, and never changes a score.
+# The counts of the tokens with this share of the corpus are broadcast, and at most so many nodes and boosts, at about
+# 16 bytes each. This moves work between the tasks and the joins, and never changes a score.
 BROADCAST_SHARE = 1e-6
+BROADCAST_NODES = 500_000
 BROADCAST_BOOSTS = 2_000_000
 
+# A context with this share of the corpus is hot, and counted where it stands. The occurrences of all others are brought
+# together in buckets of about so many tokens. This too only moves work, and never changes the tree.
+HOT_SHARE = 2e-4
+BUCKET_TOKENS = 500_000
+
 _PARTIAL_SCORE_FIELDS = (
-    "n_tokens long, n_known long, base_score double, score double, rest array<struct<token: long, node: int>>"
+    "n_tokens long, n_known long, base_score double, score double, "
+    "rest array<struct<token: long, steps: array<struct<node: long, backoff: double>>>>"
 )
 
+# What follows a context: a row for each token seen more than once, and one without a token for the ``n`` seen once.
+# That last row also has the ``path``, the keys of the context's suffixes from the root to itself.
+_FOLLOWER_FIELDS = "node long, parent long, total long, kinds long, token long, n long, path array<long>"
+
 
 @dataclass(frozen=True)
 class TreeGrowth:
     """Which contexts become nodes.
 
-    A context of up to ``depth`` tokens is tested if it precedes at least ``min_share`` of all tokens and at least
-    ``min_count`` of them, so no level has more than ``1 / min_share`` nodes. It is retained, with its suffixes, if
-    its next-token distribution diverges from its parent's by at least ``min_divergence`` nats.
+    A context of up to ``depth`` tokens is tested if it precedes at least ``min_count`` tokens, however large the
+    corpus. It is retained, with its suffixes, if its next-token distribution diverges from its parent's by at least
+    ``min_divergence`` nats.
     """
 
     depth: int = 3
-    min_share: float = 2e-4
     min_count: int = 5
     min_divergence: float = 0.02
 
     def __post_init__(self):
-        if self.depth < 1 or self.min_count < 2 or not 1e-6 <= self.min_share <= 1:
-            raise ValueError("a tree needs depth >= 1, min_count >= 2 and a min_share from 1e-6 to 1")
+        if self.depth < 1 or self.min_count < 2:
+            raise ValueError("a tree needs depth >= 1 and min_count >= 2")
 
 
 class _Tokens(NamedTuple):
-    """The tokens of some texts in order, as places in ``hashes``, and the keys of their contexts by length."""
+    """The tokens of some texts in order, as places in ``hashes``, and the keys of their contexts by length.
+
+    ``before`` has the codes of the tokens one place back, two places back, and so on.
+    """
 
     hashes: np.ndarray
     codes: np.ndarray
     owners: np.ndarray
+    before: list[np.ndarray]
     contexts: list[np.ndarray]
 
 
 class _Frequent(NamedTuple):
-    """The broadcast tokens, sorted. A boost's cell is ``place of the token * number of nodes + node``.
+    """The broadcast tokens and nodes, sorted. A boost's cell is ``token's place * number of nodes + node's place``.
 
     A token whose boosts did not fit is not ``complete``, and can be answered only where its state is the root.
+    A node ``has_more`` if some of its children did not fit.
     """
 
     tokens: np.ndarray
     counts: np.ndarray
     complete: np.ndarray
+    nodes: np.ndarray
+    backoff: np.ndarray
+    has_more: np.ndarray
     cells: np.ndarray
     boosts: np.ndarray
 
 
-class Nodes(NamedTuple):
-    """The tested contexts, parents before children. ``backoff`` is 0 for those that were not retained."""
-
-    depth: int
-    keys: np.ndarray
-    parents: np.ndarray
-    backoff: np.ndarray
-
-    def lineage(self, node: int) -> list[int]:
-        return [] if node == ROOT else [node, *self.lineage(int(self.parents[node]))]
-
-
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``tokens`` has a row for each distinct training token: its hash, its count ``n`` and its ``boosts`` by node."""
+    """The tree as three tables.
+
+    - ``nodes``: each retained ``node`` and the root, with its ``parent``, ``total`` occurrences and ``backoff``;
+    - ``boosts``: the ``boost`` of each ``token`` that followed a ``node`` more than once, with the node's ``total``;
+    - ``tokens``: each distinct training ``token`` with its count ``n``.
+    """
 
-    nodes: Nodes
+    depth: int
+    nodes: DataFrame
+    boosts: DataFrame
     tokens: DataFrame
     train_tokens: int
     distinct_tokens: int
@@ -109,6 +122,7 @@ class SuffixTreeModel:
         keep: Sequence[str] = ("doc_id",),
         text: str = "text",
         broadcast_boosts: int = BROADCAST_BOOSTS,
+        broadcast_nodes: int = BROADCAST_NODES,
     ) -> DataFrame:
         """One row for each row of ``docs``, even where ids are null or repeated: the ``keep`` columns and
 
@@ -120,9 +134,8 @@ class SuffixTreeModel:
         length are scored whole, and other columns are ignored.
         """
         spark, mass = docs.sparkSession, self.train_tokens + 0.5 * (self.distinct_tokens + 1)
-        common = self.tokens.where(F.col("n") >= BROADCAST_SHARE * self.train_tokens)
-        frequent = _most_frequent(common, len(self.nodes.keys), broadcast_boosts)
-        kernel = partial(_score_frequent, self.nodes, spark.sparkContext.broadcast(tuple(frequent)), mass)
+        frequent = _most_frequent(self, broadcast_nodes, broadcast_boosts)
+        kernel = partial(_score_frequent, self.depth, spark.sparkContext.broadcast(tuple(frequent)), mass)
         sums = per_text(kernel, _PARTIAL_SCORE_FIELDS, text)
         begun = materialized(
             docs.select(F.struct(*keep).alias("kept"), sums.alias("sums")).select(
@@ -130,19 +143,14 @@ class SuffixTreeModel:
             )
         )
 
-        lineages = [self.nodes.lineage(node) for node in range(len(self.nodes.keys))]
         at_root = (F.coalesce("n", F.lit(0)) + 0.5) / mass
-        boosted = F.aggregate(
-            "lineage", at_root, lambda total, node: total + F.coalesce(F.try_element_at("boosts", node), F.lit(0.0))
-        )
         rest = (
-            lookup(begun.select("row", F.inline("rest")), self.tokens, ["token"])
-            .join(_by_node(spark, lineage=pa.array(lineages, pa.list_(pa.int32()))), "node")
+            lookup(self._unanswered(begun), self.tokens, ["token"])
             .groupBy("row")
             .agg(
                 F.count("n").alias("more_n_known"),
                 F.sum(F.log10(at_root)).alias("more_base_score"),
-                F.sum(F.log10(boosted)).alias("more_score"),
+                F.sum(F.log10(F.col("boost") + F.col("backoff") * at_root)).alias("more_score"),
             )
         )
         n_known, base_score, score = (
@@ -152,116 +160,159 @@ class SuffixTreeModel:
         train_tokens = F.lit(self.train_tokens).cast("long").alias("train_tokens")
         return begun.join(rest, "row", "left").select("kept.*", "n_tokens", n_known, train_tokens, base_score, score)
 
+    def _unanswered(self, begun: DataFrame) -> DataFrame:
+        """Each token that the broadcast left open, with the ``boost`` and ``backoff`` of all its nodes together."""
+        rest = begun.select("row", F.posexplode("rest").alias("place", "open")).select("row", "place", "open.*")
+        steps = rest.select("row", "place", "token", F.posexplode("steps").alias("length", "step"))
+        steps = steps.select("row", "place", "token", "length", "step.*")
+        unknown = steps.where("backoff IS NULL").drop("backoff")
+        # A context that is no node hands everything on to its parent.
+        joined = lookup(unknown, self.nodes.select("node", "backoff"), ["node"]).fillna({"backoff": 1.0})
+        steps = steps.where("backoff IS NOT NULL").unionByName(materialized(joined))
+
+        def descend(above: Column, step: Column) -> Column:
+            boost = F.coalesce(step["boost"], F.lit(0.0)) + step["backoff"] * above["boost"]
+            return F.struct(boost.alias("boost"), (step["backoff"] * above["backoff"]).alias("backoff"))
+
+        root = F.lit(0.0).alias("boost"), F.lit(1.0).alias("backoff")
+        path = F.sort_array(F.collect_list(F.struct("length", "boost", "backoff")))
+        in_context = (
+            lookup(steps, self.boosts.drop("total"), ["node", "token"])
+            .groupBy("row", "place", "token")
+            .agg(F.aggregate(path, F.struct(*root), descend).alias("state"))
+            .select("row", "token", "state.*")
+        )
+        return rest.where(F.size("steps") == 0).select("row", "token", *root).unionByName(materialized(in_context))
+
 
 def train_suffix_tree(docs: DataFrame, text: str = "text", growth: TreeGrowth = TreeGrowth()) -> SuffixTreeModel:
-    """Learn from every token of every row in two passes: one finds frequent contexts, one counts what follows them.
+    """Learn from every token of every row. One pass finds the hot contexts, and two count what follows any context.
 
     A null text counts as empty, and a repeated row counts again.
     """
     spark, texts = docs.sparkSession, docs.select(as_text(text).alias("text"))
-    keys, parents = _candidate_contexts(texts, growth)
+    paths = _hot_contexts(texts, growth.depth)
+    hot = np.array(list(paths), np.int64)
     counts = materialized(
-        texts.mapInArrow(partial(_count_followers, keys, growth.depth), "node int, token long, n long")
-        .groupBy("node", "token")
+        texts.mapInArrow(partial(_count_followers, hot, growth.depth), "place int, token long, n long")
+        .groupBy("place", "token")
         .agg(F.sum("n").alias("n"))
     )
-    totals, distinct, once, twice = _sums_by_node(counts, len(keys), "n", "1", "int(n = 1)", "int(n = 2)")
-
-    tested = totals >= max(growth.min_count, growth.min_share * totals[ROOT])
-    retained = tested & (_divergences(counts, parents, totals, distinct, once, twice) >= growth.min_divergence)
-    for node in range(len(keys) - 1, ROOT, -1):
-        retained[parents[node]] |= retained[node]
-    backoff = np.ones(len(keys))
-    for node in range(ROOT + 1, len(keys)):
-        backoff[node] = backoff[parents[node]] * distinct[node] / totals[node] if retained[node] else 0
-
-    is_root = F.col("node") == ROOT
-    boost = F.struct("node", (F.col("n") - 1) / F.col("divisor"))
-    tokens = (
-        counts.join(_by_node(spark, divisor=totals * backoff), "node")
-        .where(is_root | ((F.col("n") > 1) & (F.col("divisor") > 0)))
-        .groupBy("token")
-        .agg(F.max("n").alias("n"), F.map_from_entries(F.collect_list(F.when(~is_root, boost))).alias("boosts"))
+    tokens = materialized(counts.where("place = 0").drop("place"))
+    train_tokens, distinct_tokens = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    common = tokens.where(F.col("n") >= BROADCAST_SHARE * train_tokens).toArrow().sort_by([("n", "descending")])
+    vocabulary = spark.sparkContext.broadcast(as_numpy(common["token"]))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(train_tokens // BUCKET_TOKENS, 4 * partitions)
+    others = (
+        texts.mapInArrow(partial(_deal_out, hot, vocabulary, growth.depth, buckets), "bucket long, grams binary")
+        .repartition(partitions, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _count_bucket(hot, vocabulary.value, growth, bucket), _FOLLOWER_FIELDS)
+    )
+    followers = materialized(_hot_followers(counts, list(paths.values()), growth.min_count).unionByName(others))
+
+    passed = _divergences(followers, tokens, train_tokens).where(F.col("divergence") >= growth.min_divergence)
+    retained = passed.select(F.explode("path").alias("node")).distinct()
+    root = small_frame(spark, [(ROOT, None, train_tokens, 1.0)], "node long, parent long, total long, backoff double")
+    nodes = materialized(
+        followers.where("token IS NULL")
+        .join(retained, "node", "left_semi")
+        .selectExpr("node", "parent", "total", "kinds / total AS backoff")
+        .unionByName(root)
     )
-    nodes = Nodes(growth.depth, keys, parents, backoff)
-    return SuffixTreeModel(nodes, materialized(tokens), int(totals[ROOT]), int(distinct[ROOT]))
+    repeated = followers.where("token IS NOT NULL").selectExpr("node", "total", "token", "(n - 1) / total AS boost")
+    boosts = materialized(lookup(repeated, nodes.select("node"), ["node"], "left_semi"))
+    return SuffixTreeModel(growth.depth, nodes, boosts, tokens, train_tokens, distinct_tokens)
 
 
-def _candidate_contexts(texts: DataFrame, growth: TreeGrowth) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and parents of at most ``2 / min_share`` contexts per length, among them all frequent ones.
+def _hot_contexts(texts: DataFrame, depth: int) -> dict[int, list[int]]:
+    """The paths, by key, of the root and then at most ``2 / HOT_SHARE`` contexts per length, among them all hot ones.
 
-    Each piece reports the contexts that hold half of ``min_share`` within it. What goes unreported is less than
-    that half of all tokens, so a frequent context still reaches the other half.
+    Each piece reports the contexts that hold half of ``HOT_SHARE`` within it. What goes unreported is less than
+    that half of all tokens, so a hot context still reaches the other half.
     """
-    share = growth.min_share / 2
+    share = HOT_SHARE / 2
     reported = materialized(
-        texts.mapInArrow(partial(_report_contexts, growth.depth, share), "length long, key long, parent long, n long")
+        texts.mapInArrow(partial(_report_contexts, depth, share), "length long, key long, parent long, n long")
         .groupBy("length", "key", "parent")
         .agg(F.sum("n").alias("n"))
     )
     tokens = reported.where("length = 0").agg(F.sum("n")).first()[0] or 0
     found = sorted(reported.where((F.col("length") > 0) & (F.col("n") >= share * tokens)).collect())
-    keys = [ROOT, *(context.key for context in found)]
-    node_of = {key: node for node, key in enumerate(keys)}
-    return np.array(keys), np.array([ROOT, *(node_of[context.parent] for context in found)], np.int32)
-
-
-def _divergences(
-    counts: DataFrame,
-    parents: np.ndarray,
-    totals: np.ndarray,
-    distinct: np.ndarray,
-    once: np.ndarray,
-    twice: np.ndarray,
-) -> np.ndarray:
+    paths = {ROOT: [ROOT]}
+    for context in found:
+        paths[context.key] = [*paths[context.parent], context.key]
+    return paths
+
+
+def _hot_followers(counts: DataFrame, paths: Sequence[list[int]], min_count: int) -> DataFrame:
+    """The ``_FOLLOWER_FIELDS`` of the hot contexts, which ``counts`` knows by their places in ``paths``."""
+    sums = counts.where("place > 0").groupBy("place").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1))
+    tested = [
+        (place, paths[place][-1], paths[place][-2], total, kinds, None, once, paths[place])
+        for place, total, kinds, once in sums.collect()
+        if total >= min_count
+    ]
+    contexts = small_frame(counts.sparkSession, tested, f"place int, {_FOLLOWER_FIELDS}")
+    repeated = counts.where("n > 1").join(F.broadcast(contexts.drop("token", "n", "path")), "place")
+    return contexts.unionByName(repeated, allowMissingColumns=True).drop("place")
+
+
+def _divergences(followers: DataFrame, tokens: DataFrame, train_tokens: int) -> DataFrame:
     """Each context's Kullback-Leibler divergence from its parent, estimated by leaving one occurrence out.
 
     With a large vocabulary the plain estimate finds every context different, by chance alone. Here each occurrence
     is predicted from the others. A token seen once or twice then has only the mass handed to the parent, so just
     the remaining tokens need the parent's count.
     """
-    others = np.maximum(totals - 1, 1)
-    handed_on = np.maximum(distinct, 1) / others
-    gains = once * np.log(np.maximum(distinct - 1, 1) / others) + 2 * twice * np.log(handed_on)
-
-    repeated = counts.where("n > 2")
-    facts = _by_node(counts.sparkSession, parent=parents, handed_on=handed_on, scale=others[parents] / others)
-    beside_parent = (
-        repeated.where(F.col("node") != ROOT)
-        .join(facts, "node")
-        .join(repeated.selectExpr("node AS parent", "token", "n AS n_parent"), ["parent", "token"])
+    repeated = followers.where("token IS NOT NULL AND n > 2")
+    at_root = tokens.where("n > 2").withColumns({"node": F.lit(ROOT), "total": F.lit(train_tokens)})
+    as_parent = "node AS parent", "token", "(n - 1) / (total - 1) AS at_parent"
+    parents = repeated.selectExpr(*as_parent).unionByName(at_root.selectExpr(*as_parent))
+    ratio = """CASE WHEN token IS NULL THEN greatest(kinds - 1, 1) WHEN n = 2 THEN kinds
+                    ELSE kinds + (n - 2) / at_parent END / (total - 1)"""
+    return (
+        lookup(repeated, parents, ["parent", "token"], "inner")
+        .unionByName(followers.where("token IS NULL OR n = 2"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr(f"sum(n * ln({ratio})) / max(total)").alias("divergence"))
+        .join(followers.where("token IS NULL").select("node", "path"), "node")
     )
-    (more,) = _sums_by_node(beside_parent, len(parents), "n * ln(handed_on + scale * (n - 2) / (n_parent - 1))")
-    return (gains + more) / np.maximum(totals, 1)
-
-
-def _by_node(spark: SparkSession, **columns: np.ndarray | pa.Array) -> DataFrame:
-    """A table with a row for each node, which is small enough to broadcast because the tree is."""
-    table = pa.table(columns)
-    return F.broadcast(spark.createDataFrame(table.append_column("node", [np.arange(len(table), dtype=np.int32)])))
-
 
-def _sums_by_node(rows: DataFrame, n_nodes: int, *expressions: str) -> np.ndarray:
-    table = rows.groupBy("node").agg(*[F.expr(f"double(sum({value}))") for value in expressions]).toArrow()
-    sums = np.zeros((len(expressions), n_nodes))
-    sums[:, as_numpy(table["node"])] = [as_numpy(column) for column in table.columns[1:]]
-    return sums
 
-
-def _most_frequent(tokens: DataFrame, n_nodes: int, room: int) -> _Frequent:
-    """Collect all counts, and boosts by falling count, a quarter of a doubling at a time, for as long as they fit."""
-    grade = F.floor(F.log2("n") * 4)
+def _fitting(rows: DataFrame, count: str, size: Column, room: int) -> Column:
+    """A condition that takes rows by falling ``count``, a quarter of a doubling at a time, for as long as they fit."""
+    grade = F.floor(F.log2(count) * 4)
     chosen = []
-    for value, entries in sorted(tokens.groupBy(grade).agg(F.sum(F.size("boosts"))).collect(), reverse=True):
+    for value, entries in sorted(rows.groupBy(grade).agg(F.sum(size)).collect(), reverse=True):
         if (room := room - entries) < 0:
             break
         chosen.append(value)
-    fitting = F.when(grade.isin(chosen) | (F.size("boosts") == 0), F.col("boosts"))
-    table = tokens.select("token", "n", fitting.isNotNull(), F.map_keys(fitting), F.map_values(fitting))
-    *by_token, nodes, boosts = table.toArrow().sort_by("token").columns
-    cells = as_numpy(pc.list_parent_indices(nodes)) * n_nodes + as_numpy(pc.list_flatten(nodes))
+    return grade.isin(chosen)
+
+
+def _most_frequent(model: SuffixTreeModel, node_room: int, boost_room: int) -> _Frequent:
+    """Collect the nodes that fit, the counts of the common tokens, and those of their boosts there that fit."""
+    is_root = F.col("node") == ROOT
+    node_fits = is_root | _fitting(model.nodes.where(~is_root), "total", F.lit(1), node_room)
+    with_more = model.nodes.where(~node_fits).selectExpr("parent AS node", "true AS more").distinct()
+    chosen = model.nodes.where(node_fits).join(with_more, "node", "left")
+    by_node = chosen.selectExpr("node", "backoff", "more IS NOT NULL").toArrow().sort_by("node")
+    nodes, backoff, has_more = map(as_numpy, by_node.columns)
+
+    boosts = model.boosts.where(node_fits)
+    common = model.tokens.where(F.col("n") >= BROADCAST_SHARE * model.train_tokens)
+    common = materialized(common.join(boosts.groupBy("token").count(), "token", "left").fillna({"count": 0}))
+    token_fits = _fitting(common, "n", F.col("count"), boost_room) | (F.col("count") == 0)
+    tokens, counts, complete = map(as_numpy, common.select("token", "n", token_fits).toArrow().sort_by("token").columns)
+
+    table = boosts.drop("total").join(F.broadcast(common.where(token_fits).select("token")), "token").toArrow()
+    cells = np.searchsorted(tokens, as_numpy(table["token"])) * len(nodes)
+    cells += np.searchsorted(nodes, as_numpy(table["node"]))
     order = np.argsort(cells)
-    return _Frequent(*map(as_numpy, by_token), cells[order], as_numpy(pc.list_flatten(boosts))[order])
+    return _Frequent(tokens, counts, complete, nodes, backoff, has_more, cells[order], as_numpy(table["boost"])[order])
 
 
 def _tokenize(texts: pa.Array, depth: int) -> _Tokens:
@@ -274,10 +325,16 @@ def _tokenize(texts: pa.Array, depth: int) -> _Tokens:
     codes[np.arange(len(words.codes)) + words.owners] = words.codes
     positions = np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
 
-    stream, contexts = hashes[codes], [np.full(len(codes), ROOT, np.uint64)]
-    for back in range(1, depth + 1):
-        contexts.append(scramble(contexts[-1] + np.where(positions >= back, np.roll(stream, back), hashes[-1])))
-    return _Tokens(hashes.view(np.int64), codes, owners, [keys.view(np.int64) for keys in contexts])
+    before = [np.where(positions >= back, np.roll(codes, back), len(hashes) - 1) for back in range(1, depth + 1)]
+    return _Tokens(hashes.view(np.int64), codes, owners, before, _context_keys([hashes[back] for back in before]))
+
+
+def _context_keys(before: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The keys of the contexts by length, from the hashes of the tokens one place back, two places back, and so on."""
+    contexts = [np.full(len(before[0]), ROOT, np.uint64)]
+    for hashes in before:
+        contexts.append(scramble(contexts[-1] + hashes.view(np.uint64)))
+    return [keys.view(np.int64) for keys in contexts]
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[_Tokens]:
@@ -316,7 +373,76 @@ def _count_followers(keys: np.ndarray, depth: int, batches: Iterator[pa.RecordBa
         cells = [tokens.codes[places] * len(keys) + nodes for places, nodes in _descend(tokens, keys)]
         distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
         codes, nodes = np.divmod(distinct, len(keys))
-        yield pa.record_batch({"node": nodes.astype(np.int32), "token": tokens.hashes[codes], "n": counts})
+        yield pa.record_batch({"place": nodes.astype(np.int32), "token": tokens.hashes[codes], "n": counts})
+
+
+def _deal_out(
+    hot: np.ndarray, vocabulary: Broadcast, depth: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pack each token, with those before it, for the bucket of its shortest context that is not hot.
+
+    All occurrences of that context and of the longer ones that end in it thus meet in one bucket.
+    """
+    for tokens in _tokenized(batches, depth):
+        lengths = np.zeros(len(tokens.codes), np.int64)
+        for places, _ in _descend(tokens, hot):
+            lengths[places] += 1
+        places = np.flatnonzero(lengths <= depth)
+        buckets = np.stack(tokens.contexts)[lengths[places], places] % n_buckets
+        order = np.argsort(buckets)
+        buckets, starts = np.unique(buckets[order], return_index=True)
+        grams = np.stack([tokens.codes, *tokens.before])[:, places[order]]
+        ranks = as_numpy(pc.index_in(pa.array(tokens.hashes), pa.array(vocabulary.value)).fill_null(-1)) + 1
+        packed = [_pack(ranks[codes].ravel(), tokens.hashes[codes].ravel()) for codes in np.split(grams, starts, 1)[1:]]
+        yield pa.record_batch({"bucket": buckets, "grams": pa.array(packed, pa.binary())})
+
+
+def _pack(ranks: np.ndarray, hashes: np.ndarray) -> bytes:
+    """Common tokens travel as their ranks from 1, byte by byte. Rank 0 stands for the next of the appended hashes."""
+    planes = ranks.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1) + hashes[ranks == 0].astype("<i8").tobytes()
+
+
+def _unpack(packed: bytes, by_rank: np.ndarray, codec: zstandard.ZstdDecompressor) -> np.ndarray:
+    reader = codec.decompressobj()
+    ranks = np.frombuffer(reader.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view("<u4")
+    hashes = by_rank[ranks]
+    hashes[ranks == 0] = np.frombuffer(reader.unused_data, "<i8")
+    return hashes
+
+
+def _count_bucket(hot: np.ndarray, vocabulary: np.ndarray, growth: TreeGrowth, bucket: pa.Table) -> pa.Table:
+    """The ``_FOLLOWER_FIELDS`` of the contexts in a bucket that are not hot and occur ``min_count`` times."""
+    by_rank, codec = np.append(0, vocabulary), zstandard.ZstdDecompressor()
+    grams = [_unpack(packed, by_rank, codec).reshape(growth.depth + 1, -1) for packed in bucket["grams"].to_pylist()]
+    tokens, *before = np.hstack(grams)
+    contexts, codes = _context_keys(before), numbered(tokens)
+    places, tables = np.arange(len(tokens)), []
+    for length in range(1, growth.depth + 1):
+        keys, nodes, totals = np.unique(contexts[length][places], return_inverse=True, return_counts=True)
+        is_hot = np.isin(keys, hot)
+        tested = ~is_hot & (totals >= growth.min_count)
+        counted = tested[nodes]
+        cells = nodes[counted] * len(tokens) + codes[places[counted]]
+        cells, firsts, counts = np.unique(cells, return_index=True, return_counts=True)
+        owners, examples = cells // len(tokens), places[counted][firsts]
+        kinds, once = np.bincount(owners, minlength=len(keys)), np.bincount(owners[counts == 1], minlength=len(keys))
+        parents = contexts[length - 1][examples]
+        columns = [keys[owners], parents, totals[owners], kinds[owners], tokens[examples], counts]
+        rows = pa.table(columns, ["node", "parent", "total", "kinds", "token", "n"])
+
+        heads = np.flatnonzero(np.diff(owners, prepend=-1))
+        paths = np.column_stack([suffixes[examples[heads]] for suffixes in contexts[: length + 1]])
+        paths = _lists(np.full(len(heads), length + 1), paths.ravel())
+        sums = rows.drop_columns(["token", "n"]).take(heads).append_column("n", [once[owners[heads]]])
+        tables += [rows.filter(counts > 1), sums.append_column("path", paths)]
+        # A hot context occurs in other buckets too, so its count here says nothing.
+        places = places[(is_hot | tested)[nodes]]
+    return pa.concat_tables(tables, promote_options="default").combine_chunks()
+
+
+def _lists(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -327,25 +453,37 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.
     return places, np.where(keys[places] == wanted, values[places], 0)
 
 
-def _score_frequent(tree: Nodes, broadcast: Broadcast, mass: float, texts: pa.Array) -> tuple:
-    """Each text's sums over the tokens that the broadcast answers, and its other tokens with their nodes."""
-    frequent, tokens = _Frequent(*broadcast.value), _tokenize(texts, tree.depth)
+def _score_frequent(depth: int, broadcast: Broadcast, mass: float, texts: pa.Array) -> tuple:
+    """Each text's sums over the tokens that the broadcast answers, and its other tokens with their ``steps``.
+
+    These are a token's contexts that are broadcast nodes and then, without a backoff, those that may be other nodes.
+    """
+    frequent, tokens = _Frequent(*broadcast.value), _tokenize(texts, depth)
     ranks, counts = (found[tokens.codes] for found in _find(frequent.tokens, frequent.counts, tokens.hashes))
     at_root = (counts + 0.5) / mass
 
-    states, boosted = np.full(len(counts), ROOT, np.int32), at_root.copy()
-    for places, nodes in _descend(tokens, tree.keys):
-        retained = (tree.backoff[nodes] > 0) & (nodes != ROOT)
-        places, nodes = places[retained], nodes[retained]
-        states[places] = nodes
-        boosted[places] += _find(frequent.cells, frequent.boosts, ranks[places] * len(tree.keys) + nodes)[1]
-
-    answered = counts > 0
-    answered[answered] = frequent.complete[ranks[answered]] | (states[answered] == ROOT)
+    chances, places = at_root.copy(), np.arange(len(counts))
+    states = np.full(len(counts), np.searchsorted(frequent.nodes, ROOT))
+    backoffs, may_go_on = np.zeros((len(counts), depth)), np.zeros(len(counts), bool)
+    for level, contexts in enumerate(tokens.contexts[1:]):
+        keys, numbers = np.unique(contexts[places], return_inverse=True)
+        nodes, backoff = (found[numbers] for found in _find(frequent.nodes, frequent.backoff, keys))
+        found = backoff > 0
+        may_go_on[places[~found]] = frequent.has_more[states[~found]]
+        places, states, backoff = places[found], nodes[found], backoff[found]
+        boosts = _find(frequent.cells, frequent.boosts, ranks[places] * len(frequent.nodes) + states)[1]
+        chances[places], backoffs[places, level] = boosts + backoff * chances[places], backoff
+
+    answered = (counts > 0) & ~may_go_on
+    answered[answered] = frequent.complete[ranks[answered]] | (backoffs[answered, 0] == 0)
     total = partial(np.bincount, tokens.owners, minlength=len(texts))
     n_tokens, n_known = total(), total(answered).astype(np.int64)
-    base_score = total(np.log10(at_root) * answered)
-    score = total(np.log10(tree.backoff[states] * np.where(answered, boosted, 1)))
-    rest = pa.StructArray.from_arrays([tokens.hashes[tokens.codes[~answered]], states[~answered]], ["token", "node"])
-    offsets = np.append(0, np.cumsum(n_tokens - n_known)).astype(np.int32)
-    return n_tokens, n_known, base_score, score, pa.ListArray.from_arrays(offsets, rest)
+    base_score, score = total(np.log10(at_root) * answered), total(np.log10(chances) * answered)
+
+    left = np.flatnonzero(~answered)
+    wanted = (backoffs[left] > 0) | may_go_on[left, None]
+    keys, backoff = np.column_stack([keys[left] for keys in tokens.contexts[1:]])[wanted], backoffs[left][wanted]
+    steps = pa.StructArray.from_arrays([keys, pa.array(backoff, mask=backoff == 0)], ["node", "backoff"])
+    columns = [tokens.hashes[tokens.codes[left]], _lists(wanted.sum(axis=1), steps)]
+    rest = pa.StructArray.from_arrays(columns, ["token", "steps"])
+    return n_tokens, n_known, base_score, score, _lists(n_tokens - n_known, rest)

@@ -13,7 +13,7 @@ from stayput.session import session_conf
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, words_of
 from tests.support import NO_BROADCAST, assert_rows, dirtiest_folder, read_table, records, tuples
 
-GROWTH = TreeGrowth(depth=3, min_share=0.004)
+GROWTH = TreeGrowth(depth=3)
 PHRASES = ["a x Left", "b x right", "p a x left again", "one", "two", "three", "É", "é"]
 TRAINING = [" ".join(Random(seed).choices(PHRASES, k=12) + [f"rare{seed % 70}"]) for seed in range(120)] + ODD_TEXTS
 
@@ -34,7 +34,7 @@ class PlainTree:
         for token, contexts in (pair for text in texts for pair in with_contexts(text)):
             for context in contexts:
                 self.after[context][token] += 1
-        least = max(GROWTH.min_count, GROWTH.min_share * self.after[()].total())
+        least = GROWTH.min_count
         tested = [context for context, counts in self.after.items() if context and counts.total() >= least]
         passed = [context for context in tested if self.divergence(context) >= GROWTH.min_divergence]
         self.nodes = {(), *(context[cut:] for context in passed for cut in range(len(context)))}
@@ -71,21 +71,34 @@ def model(spark):
 def test_only_contexts_that_predict_better_than_their_suffix_are_retained(model):
     plain = PlainTree(TRAINING)
     assert {("b", "x"), ("x",)} <= plain.nodes and ("p", "a", "x") not in plain.nodes
-    assert (model.nodes.backoff > 0).sum() == len(plain.nodes)
+    assert model.nodes.count() == len(plain.nodes)
     for node in plain.nodes:
         assert sum(plain.probability(token, node) for token in [*plain.after[()], "unseen"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("share, boosts", [(1, 0), (0.001, 25), (0, 10_000)])
-def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, monkeypatch, share, boosts):
+@pytest.mark.parametrize(
+    "share, boosts, nodes", [(1, 0, 10_000), (0.001, 25, 10_000), (0, 10_000, 10_000), (0, 10_000, 0), (0.001, 25, 20)]
+)
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, monkeypatch, share, boosts, nodes):
     monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", share)
     texts = [*TRAINING[-20:], "b x left never seen", "one", "one", "two", "a x " * 5000]
     ids = [*range(20), None, 7, 7, 7, 8]
     with session_conf(spark, NO_BROADCAST):
-        scored = tuples(model.score(documents(spark, texts, ids), broadcast_boosts=boosts))
+        scored = tuples(model.score(documents(spark, texts, ids), broadcast_boosts=boosts, broadcast_nodes=nodes))
     assert_rows(scored, list(map(PlainTree(TRAINING).row, ids, texts)))
 
 
+def test_a_context_is_learned_however_small_its_share_of_the_corpus(spark):
+    rare = ["red old fox runs", "grey old fox sleeps"]
+    texts = [*rare * GROWTH.min_count, "one two three " * 50_000, *TRAINING]
+    plain = PlainTree(texts)
+    assert ("red", "old", "fox") in plain.nodes
+    model = train_suffix_tree(documents(spark, texts))
+    probes = [*rare, *TRAINING]
+    assert_rows(tuples(model.score(documents(spark, probes))), [plain.row(*probe) for probe in enumerate(probes)])
+    assert model.nodes.count() == len(plain.nodes)
+
+
 def test_a_model_trained_on_nothing_scores_zero(spark):
     model = train_suffix_tree(documents(spark, []))
     assert tuples(model.score(documents(spark, ["two words"]))) == [(0, 3, 0, 0, 0.0, 0.0)]
