@@ -1,7 +1,8 @@
 """A quality classifier on random-indexing word vectors (Kanerva, Kristoferson and Holst, 2000).
 
-Every word has two terms, its spelling and its shape, each hashed to a row of a table of fixed size. A row has a
-sparse random *index vector*, and its *context vector* sums the index vectors of its neighbours over the whole corpus.
+Every word has two terms, its spelling and its shape, each hashed to a row of a table; spellings that meet in one of
+the ``spelling_rows`` share its vector. A row has a sparse random *index vector*, and its *context vector* sums the
+index vectors of its neighbours over the whole corpus.
 A document is the pooled vectors of its words; a two-layer network turns that into a calibrated probability.
 """
 
@@ -14,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ from stayput.llm.adam import minimize
 from stayput.llm.texts import as_numpy, as_text, hash_strings, per_text, pieces, scramble, split_words
 from stayput.session import materialized
 
-SPELLING_ROWS, SHAPE_ROWS = 1 << 14, 1 << 10
-ROWS = SPELLING_ROWS + SHAPE_ROWS
+# The vectors are broadcast at 192 bytes a row: 51 MB by default, 202 MB at most. A task's sums take twice as much.
+SPELLING_ROWS, MAX_SPELLING_ROWS, SHAPE_ROWS = 1 << 18, 1 << 20, 1 << 10
+BLOCK_ROWS = 256
 DIMENSIONS, INDEX_NON_ZEROS = 48, 4
 N_FEATURES = 2 * DIMENSIONS + 3
 
@@ -41,14 +44,20 @@ _SHAPE_OF_BYTE = bytes.maketrans(
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """The network is fitted to at most ``max_examples`` labelled documents, a fifth of which set its temperature."""
+    """The network is fitted to at most ``max_examples`` labelled documents, a fifth of which set its temperature.
+
+    Words are hashed to ``spelling_rows`` vectors, so a larger vocabulary calls for more of them.
+    """
 
     max_examples: int = 20_000
     hidden_units: int = 32
     steps: int = 800
     seed: int = 0
+    spelling_rows: int = SPELLING_ROWS
 
     def __post_init__(self):
+        if not 1 <= self.spelling_rows <= MAX_SPELLING_ROWS:
+            raise ValueError(f"spelling_rows must be from 1 to {MAX_SPELLING_ROWS}")
         if not 1 <= self.max_examples <= MAX_EXAMPLES:
             raise ValueError(f"max_examples must be from 1 to {MAX_EXAMPLES}")
 
@@ -67,7 +76,7 @@ class Network(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The broadcast word vectors, ``ROWS`` by ``DIMENSIONS`` for any corpus, and the network."""
+    """The broadcast word vectors, those of the spellings and then those of the shapes, and the network."""
 
     vectors: Broadcast
     network: Network
@@ -80,25 +89,31 @@ class QualityClassifier:
         return per_text(partial(_score, self.vectors, self.network), "score double", text)["score"]
 
 
-def learn_word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
+def learn_word_vectors(
+    docs: DataFrame, text: str = "text", settings: ClassifierSettings = ClassifierSettings()
+) -> np.ndarray:
     """A unit vector for each row: its own index vector plus the direction of its context vector over all of ``docs``.
 
-    Each task sums into one table, so neither frequent words nor copies add to the shuffle.
+    Each task sums into one table and sends it in compressed blocks, so neither frequent words nor copies add rows to
+    the shuffle.
     """
-    columns = [f"d{dimension}" for dimension in range(DIMENSIONS)]
-    schema = ", ".join(f"{name} long" for name in ["row", *columns])
-    sums = (
+    n_rows = settings.spelling_rows + SHAPE_ROWS
+    blocks = (
         docs.select(as_text(text).alias("text"))
-        .mapInArrow(partial(_sum_contexts, ["row", *columns]), schema)
-        .groupBy("row")
-        .sum(*columns)
+        .mapInArrow(partial(_sum_contexts, n_rows), "start long, sums binary")
+        .groupBy("start")
+        .applyInArrow(_merge_block, "start long, vectors binary")
         .toArrow()
     )
-    contexts, own = np.zeros((2, ROWS, DIMENSIONS))
-    contexts[as_numpy(sums["row"])] = np.column_stack([as_numpy(column) for column in sums.columns[1:]])
-    for dimensions, sign in _index_vectors():
-        own[np.arange(ROWS), dimensions] += sign
-    return _unit(_unit(own) + _unit(contexts)).astype(np.float32)
+    learned = dict(zip(blocks["start"].to_pylist(), blocks["vectors"]))
+    vectors = np.zeros((n_rows, DIMENSIONS), np.float32)
+    for start in range(0, n_rows, BLOCK_ROWS):
+        block = vectors[start : start + BLOCK_ROWS]
+        if start in learned:
+            block[:] = np.frombuffer(learned[start].as_py(), np.float32).reshape(block.shape)
+        else:
+            block[:] = _block_vectors(start, np.zeros(block.shape))
+    return vectors
 
 
 def train_quality_classifier(
@@ -114,7 +129,7 @@ def train_quality_classifier(
     Null ids and labels other than 0 and 1 are ignored, and a repeated row is one example. Without any example every
     score is 0.5.
     """
-    vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, text))
+    vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, text, settings))
     by_hash = F.xxhash64(F.lit(settings.seed), "id"), "label"
     given = labels.select(labels[id_column].alias("id"), labels[label].cast("double").alias("label"))
     chosen = given.where("id IS NOT NULL AND label IN (0, 1)").distinct().orderBy(*by_hash).limit(settings.max_examples)
@@ -166,13 +181,13 @@ def best_temperature(log_odds: np.ndarray, labels: np.ndarray) -> float:
     return float(TEMPERATURES[np.argmin(losses)])
 
 
-def _index_vectors() -> list[tuple[np.ndarray, int]]:
-    """For each non-zero of the index vectors: its dimension in every row, and its sign."""
-    draws = scramble(np.arange(INDEX_NON_ZEROS * ROWS, dtype=np.uint64)).reshape(INDEX_NON_ZEROS, ROWS) % DIMENSIONS
+def _index_vectors(rows: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """For each non-zero of the index vectors: its dimension in each of the rows, and its sign."""
+    draws = scramble((rows * INDEX_NON_ZEROS + np.arange(INDEX_NON_ZEROS)[:, None]).astype(np.uint64)) % DIMENSIONS
     return [(dimensions.astype(np.int64), (-1) ** number) for number, dimensions in enumerate(draws)]
 
 
-def _term_rows(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _term_rows(vocabulary: pa.Array, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Each word's spelling row, and its shape row from the kinds of its first byte and its last three."""
     words = vocabulary.cast(pa.large_binary())
     lengths = as_numpy(pc.binary_length(words))
@@ -181,25 +196,41 @@ def _term_rows(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes = kinds[last - lengths + 1].astype(np.uint64)
     for back in range(3):
         shapes = shapes << 8 | kinds[np.where(back < lengths, last - back, 0)]
-    spellings = hash_strings(words) % SPELLING_ROWS
-    return spellings.astype(np.int64), SPELLING_ROWS + (scramble(shapes) % SHAPE_ROWS).astype(np.int64)
+    spelling_rows = n_rows - SHAPE_ROWS
+    spellings = hash_strings(words) % spelling_rows
+    return spellings.astype(np.int64), spelling_rows + (scramble(shapes) % SHAPE_ROWS).astype(np.int64)
 
 
-def _sum_contexts(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, index_vectors = np.zeros((ROWS, DIMENSIONS), np.int64), _index_vectors()
+def _sum_contexts(n_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, index_vectors = np.zeros((n_rows, DIMENSIONS), np.int64), _index_vectors(np.arange(n_rows))
     for batch in batches:
         for piece in pieces(batch["text"]):
             words = split_words(batch["text"][piece])
             firsts = np.flatnonzero(np.diff(words.owners) == 0)
-            for rows in _term_rows(words.vocabulary):
-                pairs = rows[words.codes[firsts]] * ROWS + rows[words.codes[firsts + 1]]
-                pairs, counts = np.unique(pairs.astype(np.int32), return_counts=True)
-                left, right = np.divmod(pairs, ROWS)
+            for rows in _term_rows(words.vocabulary, n_rows):
+                pairs = rows[words.codes[firsts]] * n_rows + rows[words.codes[firsts + 1]]
+                pairs, counts = np.unique(pairs, return_counts=True)
+                left, right = np.divmod(pairs, n_rows)
                 for dimensions, sign in index_vectors:
                     np.add.at(sums.reshape(-1), left * DIMENSIONS + dimensions[right], sign * counts)
                     np.add.at(sums.reshape(-1), right * DIMENSIONS + dimensions[left], sign * counts)
-    filled = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch([filled, *sums[filled].T], names)
+    compress = zstandard.ZstdCompressor(1).compress
+    for start in range(0, n_rows, BLOCK_ROWS):
+        if (block := sums[start : start + BLOCK_ROWS]).any():
+            yield pa.record_batch({"start": [start], "sums": [compress(block.tobytes())]})
+
+
+def _merge_block(parts: pa.Table) -> pa.Table:
+    start, decompress = parts["start"][0].as_py(), zstandard.ZstdDecompressor().decompress
+    contexts = sum(np.frombuffer(decompress(part.as_py()), np.int64) for part in parts["sums"])
+    return pa.table({"start": [start], "vectors": [_block_vectors(start, contexts.reshape(-1, DIMENSIONS)).tobytes()]})
+
+
+def _block_vectors(start: int, contexts: np.ndarray) -> np.ndarray:
+    own, places = np.zeros(contexts.shape), np.arange(len(contexts))
+    for dimensions, sign in _index_vectors(start + places):
+        own[places, dimensions] += sign
+    return _unit(_unit(own) + _unit(contexts)).astype(np.float32)
 
 
 def _pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
@@ -208,10 +239,10 @@ def _pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
     These are its length, how far its words crowd into few rows, and how often a word follows itself.
     """
     words, features = split_words(texts), np.zeros((len(texts), N_FEATURES), np.float32)
-    n_words = np.maximum(words.per_text, 1)
-    for term, term_rows in enumerate(_term_rows(words.vocabulary)):
-        cells, counts = np.unique((words.owners * ROWS + term_rows[words.codes]).astype(np.int32), return_counts=True)
-        owners, rows = np.divmod(cells, ROWS)
+    n_words, n_rows = np.maximum(words.per_text, 1), len(vectors)
+    for term, term_rows in enumerate(_term_rows(words.vocabulary, n_rows)):
+        cells, counts = np.unique(words.owners * n_rows + term_rows[words.codes], return_counts=True)
+        owners, rows = np.divmod(cells, n_rows)
         shares = (counts / n_words[owners]).astype(np.float32)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).tolist()
         for means, start, stop in zip(features[:, term * DIMENSIONS : (term + 1) * DIMENSIONS], bounds, bounds[1:]):

@@ -6,6 +6,8 @@ import pytest
 
 from stayput.llm import queries
 from stayput.llm.quality_classifier import (
+    MAX_SPELLING_ROWS,
+    SHAPE_ROWS,
     SPELLING_ROWS,
     ClassifierSettings,
     best_temperature,
@@ -35,6 +37,18 @@ def test_words_with_the_same_neighbours_get_near_vectors_in_any_partitioning(spa
     assert np.array_equal(vectors, learn_word_vectors(docs.coalesce(1)))
 
 
+def test_words_that_meet_in_a_small_table_keep_their_own_contexts_by_default(spark):
+    words = np.array([f"word{number}" for number in range(1000)])
+    hashes, small = hash_strings(pa.array(words)), 1 << 14
+    pair = np.argwhere(np.triu(hashes[:, None] % small == hashes % small, 1))[0]
+    docs = documents(spark, [f"the {words[pair[0]]} sleeps", f"per {words[pair[1]]} rise"])
+    first, second = learn_word_vectors(docs)[hashes[pair] % SPELLING_ROWS]
+    assert first @ second < 0.5
+    assert len(learn_word_vectors(docs, settings=ClassifierSettings(spelling_rows=1000))) == 1000 + SHAPE_ROWS
+    with pytest.raises(ValueError, match="spelling_rows"):
+        ClassifierSettings(spelling_rows=MAX_SPELLING_ROWS + 1)
+
+
 def test_the_hidden_layer_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(1500, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)
