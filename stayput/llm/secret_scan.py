@@ -4,6 +4,12 @@ A candidate is what stands where a secret could: after ``key =`` or ``Bearer``,
 prefix of an issued token. Its *novelty* is the number of compressed bytes that it adds, per byte of its own, when
 Zstandard is primed with the text around it and a dictionary of identifiers. Variable names and placeholders are made
 of known pieces and cost little; keys are not.
+
+A candidate that has no letter, or only words in small letters, in capitals or with one capital first, may be prose or
+a date. It is measured only if it has an unbroken run of ``min_length`` small letters, capitals or digits, and stands
+in an explicit place: any but after ``Basic``, or after a name that is no option and just a space or "is". So
+``pass = xkqz-jvbw-pmfh`` and ``the password is xkqzjvbwpmfh`` are skipped, while a long ordinary word that is
+assigned to a sensitive name can be reported.
 """
 
 import re
@@ -71,6 +77,9 @@ _STRETCH = 32
 _LEVEL = 7
 
 _PLAIN_WORDS = re.compile(r"(?:[^A-Za-z0-9]*+(?:[A-Z]?[a-z]++|[A-Z]++)(?![A-Za-z0-9]))*+[^A-Za-z0-9]*+|[^A-Za-z]*+")
+_PROSE_CONTEXT = re.compile(rf"""(?ai)(?:{SENSITIVE_NAME}(?: is)?|basic) ["'`]?""")
+_OPTION_START = re.compile(r"--[A-Za-z0-9_-]*\Z")
+_OPTION_REACH = 64
 
 
 class Span(NamedTuple):
@@ -119,6 +128,7 @@ class Scanner:
         candidates = KEY_BLOCK, SENSITIVE_CONTEXT + value, PREFIXED_TOKEN
         self._candidates = [re.compile(pattern, re.ASCII) for pattern in candidates]
         self._any = "|".join([*(pattern for pattern, _ in PATTERNS.values()), *candidates])
+        self._unbroken = re.compile("|".join(f"[{kind}]{{{rule.min_length}}}" for kind in ("a-z", "A-Z", "0-9")))
 
         words = rule.identifiers
         spellings = "_".join(words), "_".join(words).upper(), "-".join(words), "".join(map(str.title, words))
@@ -144,13 +154,21 @@ class Scanner:
         for match in chain.from_iterable(pattern.finditer(text) for pattern in self._candidates):
             value = match[1].rstrip(".")
             start, end = match.start(1), match.start(1) + len(value)
-            if len(value) < self._rule.min_length or covered[start:end].all() or _PLAIN_WORDS.fullmatch(value):
+            if len(value) < self._rule.min_length or covered[start:end].all() or self._reads_as_prose(match):
                 continue
             if self.novelty(text, start, end) >= self._rule.min_novelty:
                 spans.append(Span("novel", start, end))
                 covered[start:end] = True
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
+    def _reads_as_prose(self, match: re.Match) -> bool:
+        if not _PLAIN_WORDS.fullmatch(match[1]):
+            return False
+        text, start = match.string, match.start()
+        is_option = _OPTION_START.search(text, max(start - _OPTION_REACH, 0), start)
+        is_explicit = is_option or not _PROSE_CONTEXT.fullmatch(text, start, match.start(1))
+        return not (is_explicit and self._unbroken.search(match[1]))
+
     def novelty(self, text: str, start: int, end: int) -> float:
         """Marginal compressed bytes per byte. Other mentions of the value are blanked first, or they would hide it."""
         value, reach = text[start:end], self._rule.context
