@@ -103,14 +103,16 @@ class NoveltyRule:
     identifiers: Sequence[str] = IDENTIFIERS
 
 
-def find_secrets(text: Column | str = "text", rule: NoveltyRule = NoveltyRule()) -> Column:
+def find_secrets(text: Column | str = "text", rule: NoveltyRule = NoveltyRule(), with_names: bool = False) -> Column:
     """The array of all spans (``kind``, ``start``, ``end``) in the whole text, by start and then in ``KINDS`` order.
 
-    A span covers the secret itself, without the name before it. Each fixed kind is matched on its own, leftmost
-    first, so spans of different kinds may overlap. A ``novel`` span is added unless a fixed one already covers it.
+    A span covers the secret itself. ``with_names``, an ``assign`` span is its whole match, from the name on.
+    Each fixed kind is matched on its own, leftmost first, so spans of different kinds may overlap. A ``novel`` span is
+    added unless a fixed one already covers it.
     A null or empty text has no spans. The spans depend on no other row or column, so repeated rows get the same.
     """
-    return per_text(partial(_spans, rule), "spans array<struct<kind: string, start: int, end: int>>", text)["spans"]
+    fields = "spans array<struct<kind: string, start: int, end: int>>"
+    return per_text(partial(_spans, rule, with_names), fields, text)["spans"]
 
 
 def redact_secrets(text: Column | str = "text", rule: NoveltyRule = NoveltyRule(), marker: str = REDACTED) -> Column:
@@ -121,8 +123,9 @@ def redact_secrets(text: Column | str = "text", rule: NoveltyRule = NoveltyRule(
 class Scanner:
     """The compiled patterns and the identifiers in their usual spellings."""
 
-    def __init__(self, rule: NoveltyRule = NoveltyRule()):
+    def __init__(self, rule: NoveltyRule = NoveltyRule(), with_names: bool = False):
         self._rule = rule
+        self._group = 0 if with_names else 1
         self._patterns = [(kind, re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in PATTERNS.items()]
         value = f"({CANDIDATE_CHARACTER}{{{rule.min_length},}})"
         candidates = KEY_BLOCK, SENSITIVE_CONTEXT + value, PREFIXED_TOKEN
@@ -143,7 +146,7 @@ class Scanner:
 
     def scan(self, text: str) -> list[Span]:
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(self._group))
             for kind, pattern, least in self._patterns
             for match in pattern.finditer(text)
             if len(match[1]) >= least
@@ -182,8 +185,8 @@ class Scanner:
         return sum(size - without for size in including) / len(value)
 
 
-def _spans(rule: NoveltyRule, texts: pa.Array) -> tuple[list[list[Span]]]:
-    found = {row: spans for row, _, spans in Scanner(rule).scan_all(texts)}
+def _spans(rule: NoveltyRule, with_names: bool, texts: pa.Array) -> tuple[list[list[Span]]]:
+    found = {row: spans for row, _, spans in Scanner(rule, with_names).scan_all(texts)}
     return ([found.get(row, []) for row in range(len(texts))],)
 
 
