@@ -120,6 +120,17 @@ def test_switches_of_a_very_active_pair_follow_one_order(spark, tmp_path):
     assert_same(queries.plan_change_features(spark, folder), run_sql(folder, duckdb_sql.PLAN_CHANGE_FEATURES_SQL))
 
 
+def test_more_snapshots_are_built_by_more_tasks_not_larger_ones(spark, monkeypatch):
+    days = [day(-7 * week) for week in range(20)]
+    periods = [{**SUBSCRIBED[0], "sbsc_id": number, "user_id": f"u{number}"} for number in range(2000)]
+    subscriptions = frame(spark, "subscriptions", periods)
+    expected = snapshots.build_snapshots(subscriptions, days, RULE)
+    monkeypatch.setattr(snapshots, "SNAPSHOTS_PER_TASK", 2000)
+    built = snapshots.build_snapshots(subscriptions, days, RULE)
+    assert max(n for _, n in built.groupBy(F.spark_partition_id()).count().collect()) < 3000
+    assert_same(built, expected)
+
+
 def test_a_snapshot_reads_only_what_it_needs_and_joins_nothing(spark):
     built = snapshots.snapshots_of(Sources(spark, data_folder("sf0.001")), [DAY], RULE, snapshots.BEHAVIOR_FEATURES)
     assert sorted(path.rsplit("/", 1)[1] for path in built.inputFiles()) == [
