@@ -6,18 +6,21 @@ from datetime import date
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from stayput.models import boosting, queries
+from stayput.models import boosting, histograms, queries
 from stayput.models.assessment import evaluate
 from stayput.models.boosting import TreeSettings, TreeTrainer, train_trees
 from stayput.models.descent import NetworkTrainer, train_network, train_resumably
 from stayput.models.ensemble import NetworkSettings, train_ensemble
+from stayput.models.forest import Forest, Tree
 from stayput.models.recurrent import RecurrentNet
 from stayput.models.search import SearchResult, Trial, draw_trials
+from stayput.models.trees import Node
 from tests import brute_force
 from tests.support import assert_same, data_folder, frame, read_table, records, tuples, write_sources
 
@@ -127,6 +130,25 @@ def test_trees_are_the_same_in_shared_passes_and_over_many_tasks(spark, monkeypa
     assert TreeTrainer(examples).fit_all(trials) == alone
 
 
+@pytest.mark.parametrize("missing_left", [True, False])
+def test_examples_travel_in_blocks_and_sum_as_they_do_row_by_row(missing_left):
+    chance, n_rows = np.random.default_rng(0), 50_000
+    dense, sparse = chance.choice([0, 1, 2, np.nan], n_rows), chance.choice([0, 1, np.nan], n_rows, p=[0.8, 0.1, 0.1])
+    labels, weights = chance.integers(0, 2, n_rows), chance.integers(1, 4, n_rows).astype(float)
+    rows = pa.table({"x_static": np.column_stack([dense, sparse]).tolist(), "label": labels, "weight": weights})
+    bins = histograms.Bins.around([[0, 1, 2], [0, 1]])
+    blocks = list(histograms.binned(bins, [0.0], rows.to_batches(10_000)))
+    assert sum(map(len, blocks)) == 2
+
+    tree = bins.coded(Tree.of([Node(0, 0.5, missing_left, 1, 2), Node(leaf_value=0.0), Node(leaf_value=0.0)]))
+    (sums,) = histograms.histograms(bins, [histograms.Progress([], [tree])], blocks)
+    leaves, expected = np.where(np.isnan(dense), not missing_left, dense > 0.5).astype(int), np.zeros((3, 2, 7))
+    for own, term in zip(expected, [(0.5 - labels) * weights, 0.25 * weights, weights]):
+        for first, values in zip(bins.first, [dense, sparse]):
+            np.add.at(own, (leaves, first + np.nan_to_num(values + 1).astype(int)), term)
+    assert np.frombuffer(sums["sums"][0].as_py()).tolist() == expected.ravel().tolist()
+
+
 def test_trees_fit_held_out_rare_labels_better_than_mllib(spark):
     training, held_out = (
         frame(spark, "model_examples", random_examples(2000, seed))
@@ -277,3 +299,14 @@ def test_a_converged_network_predicts_the_rates_of_rare_labels(spark):
     tensors = NetworkTrainer(frame(spark, "model_examples", rows)).converge(RecurrentNet.initial(1, 4), 200).tensors
     quiet, active = (brute_force.network_probability(tensors, [[0.0], [value]]) for value in rates)
     assert quiet == pytest.approx(0.02, abs=0.01) and active == pytest.approx(0.75, abs=0.1)
+
+
+def test_a_large_batch_is_scored_by_column_with_the_same_result(monkeypatch):
+    leaves = [Node(leaf_value=value) for value in (-1.0, 0.5, 2.0)]
+    trees = [[Node(0, 0.0, True, 1, 2), Node(1, 0.5, False, 3, 4), *leaves], leaves[:1]]
+    forest = Forest(list(map(Tree.of, trees)), -2.0, np.zeros(2))
+    values = [None, np.nan, np.inf, -np.inf, *np.arange(-2, 2, 0.25)]
+    inputs = pa.array([[first, second] for first in values for second in values], pa.list_(pa.float64()))
+    one_by_one = [forest.probabilities(inputs[row : row + 1]).item() for row in range(len(inputs))]
+    monkeypatch.setattr(Tree, "step", None)
+    assert forest.probabilities(inputs).ravel().tolist() == one_by_one
