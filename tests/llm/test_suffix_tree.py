@@ -9,7 +9,7 @@ import pytest
 
 from stayput.llm import queries, suffix_tree
 from stayput.llm.suffix_tree import TreeGrowth, train_suffix_tree
-from stayput.session import session_conf
+from stayput.session import materialized, session_conf
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, words_of
 from tests.support import NO_BROADCAST, assert_rows, dirtiest_folder, read_table, records, tuples
 
@@ -99,6 +99,34 @@ def test_a_context_is_learned_however_small_its_share_of_the_corpus(spark):
     assert model.nodes.count() == len(plain.nodes)
 
 
+@pytest.mark.parametrize("hot_share", [0.05, 3])
+def test_scores_do_not_depend_on_hot_contexts_a_full_filter_or_waves(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(suffix_tree, "HOT_SHARE", hot_share)
+    monkeypatch.setattr(suffix_tree, "FILTER_WORDS", 1)
+    monkeypatch.setattr(suffix_tree, "BUCKET_ENTRIES", 50)
+    plain, docs = PlainTree(TRAINING), documents(spark, TRAINING)
+    model = train_suffix_tree(docs)
+    assert model.nodes.count() == len(plain.nodes)
+    scored = tuples(model.score(docs, broadcast_boosts=0, broadcast_nodes=0))
+    assert_rows(scored, [plain.row(*probe) for probe in enumerate(TRAINING)])
+
+
+def test_scoring_stores_no_row_for_each_token_even_without_a_broadcast(spark, model, monkeypatch):
+    stored = []
+
+    def recorded(*arguments):
+        rows = materialized(*arguments)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(suffix_tree, "materialized", recorded)
+    texts = ["a x left one two " * 2000, "b x right", "a x left " * 150_000, "three"]
+    scored = tuples(model.score(documents(spark, texts).coalesce(1), broadcast_boosts=0, broadcast_nodes=0))
+    assert max(stored) < 100
+    plain = PlainTree(TRAINING)
+    assert_rows([row for row in scored if row[0] != 2], [plain.row(place, texts[place]) for place in (0, 1, 3)])
+
+
 def test_a_model_trained_on_nothing_scores_zero(spark):
     model = train_suffix_tree(documents(spark, []))
     assert tuples(model.score(documents(spark, ["two words"]))) == [(0, 3, 0, 0, 0.0, 0.0)]
