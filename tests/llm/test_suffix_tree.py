@@ -5,13 +5,16 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from stayput.llm import queries, suffix_tree
 from stayput.llm.suffix_tree import TreeGrowth, train_suffix_tree
 from stayput.session import materialized, session_conf
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, words_of
-from tests.support import NO_BROADCAST, assert_rows, dirtiest_folder, read_table, records, tuples
+from tests.support import NO_BROADCAST, assert_rows, dirtiest_folder, physical_plan, read_table, records, tuples
 
 GROWTH = TreeGrowth(depth=3)
 PHRASES = ["a x Left", "b x right", "p a x left again", "one", "two", "three", "É", "é"]
@@ -127,6 +130,55 @@ def test_scoring_stores_no_row_for_each_token_even_without_a_broadcast(spark, mo
     assert_rows([row for row in scored if row[0] != 2], [plain.row(place, texts[place]) for place in (0, 1, 3)])
 
 
+def test_waves_shuffle_neither_the_model_nor_the_pending_tokens(spark, model, monkeypatch):
+    plans = []
+
+    def recorded(rows, *arguments):
+        plans.extend(physical_plan(rows).split("FlatMapCoGroupsInArrow")[1:])
+        return materialized(rows, *arguments)
+
+    monkeypatch.setattr(suffix_tree, "materialized", recorded)
+    monkeypatch.setattr(suffix_tree, "BUCKET_ENTRIES", model.boosts.count())
+    scored = tuples(model.score(documents(spark, TRAINING), broadcast_boosts=0, broadcast_nodes=0))
+    assert len(plans) > 2 and {plan.count("Exchange hashpartitioning") for plan in plans} == {1}
+    plain = PlainTree(TRAINING)
+    assert_rows(scored, [plain.row(*probe) for probe in enumerate(TRAINING)])
+
+
+def test_a_wave_stays_in_proportion_to_the_texts_as_the_broadcast_answers_less():
+    tokens = 10**10
+    for per_token in (0.1, 0.6, 2, 7):
+        waves = suffix_tree._n_waves(tokens // 10, per_token * tokens, tokens)
+        assert waves - 1 < per_token / suffix_tree.WAVE_QUESTIONS <= waves
+
+
+def test_lookups_are_exact_and_take_few_bytes():
+    chance = np.random.default_rng(0)
+    keys = np.unique(np.append(chance.integers(-(2**63), 2**63, 60_000), [-(2**63), 0, 2**63 - 1]))
+    totals = np.append(chance.integers(5, 50, len(keys) - 1), 10**12)
+    values, is_stored = chance.integers(1, totals) / totals, keys % 5 != 0
+    entries = pa.record_batch({"key": keys, "value": values, "total": totals}).filter(is_stored)
+    parcels = pa.Table.from_batches(suffix_tree._deal_entries(7, iter([entries])))
+    unknown = np.full((1, len(keys)), np.nan)
+    questions, _ = suffix_tree._ask(np.zeros(len(keys), int), unknown, keys[None], np.empty(0), 7)
+    answers = pa.concat_tables(
+        suffix_tree._answer(pa.table({"row": [0], "bucket": [bucket], "keys": [asked]}), parcels[bucket : bucket + 1])
+        for bucket, asked in questions
+    )
+    found = np.divide(*np.hstack(suffix_tree._fractions(answers, zstandard.ZstdDecompressor())))
+    assert np.array_equal(found, values * is_stored)
+    assert sum(len(asked) for _, asked in questions) + answers["values"].nbytes < 8.5 * len(keys)
+
+
+def test_a_filter_of_many_parts_holds_exactly_the_marks_of_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_FILTER_PART_WORDS", 64)
+    entries = spark.range(5000).selectExpr("xxhash64(id) AS key")
+    words = suffix_tree._filter_of(entries, 5000)
+    expected = np.zeros_like(words)
+    np.bitwise_or.at(expected, *suffix_tree._marks(entries.toArrow()["key"].to_numpy(), len(words)))
+    assert np.array_equal(words, expected)
+
+
 def test_a_model_trained_on_nothing_scores_zero(spark):
     model = train_suffix_tree(documents(spark, []))
     assert tuples(model.score(documents(spark, ["two words"]))) == [(0, 3, 0, 0, 0.0, 0.0)]
