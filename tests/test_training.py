@@ -12,7 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from stayput.models import boosting, histograms, queries
+from stayput.models import boosting, cells, histograms, queries
 from stayput.models.assessment import evaluate
 from stayput.models.boosting import TreeSettings, TreeTrainer, train_trees
 from stayput.models.descent import NetworkTrainer, train_network, train_resumably
@@ -198,6 +198,43 @@ def test_without_labels_the_ensemble_stays_neutral(spark):
     assert tuples(model.transform(examples), "p_gbdt") == [(0.5,)] * 5
 
 
+@pytest.mark.parametrize("cell", ["lstm", "gru"])
+def test_common_beginnings_are_computed_once_for_the_same_gradient(monkeypatch, cell):
+    chance, kind = np.random.default_rng(0), cells.CELLS[cell]
+    sequences = [(chance.random((length, 2)) < 0.15).astype(float).tolist() for length in [0, 1, 3, 6, 6, 6] * 50]
+    sequences.sort()
+    labels, counts = chance.integers(0, 2, len(sequences)), chance.integers(1, 4, len(sequences)).astype(float)
+    weights, forward, computed = RecurrentNet.initial(2, 3, cell).weights, kind.forward, []
+
+    def slope(rows):
+        batch = cells.unpack(pa.array(sequences[rows], pa.list_(pa.list_(pa.float64()))), 2)
+        loss, gradient = cells.loss_and_gradient(kind, weights, batch, labels[rows], counts[rows])
+        return np.concatenate([loss, *gradient], axis=None)
+
+    def counted(recurrent, driven, state):
+        computed.append(len(state[0]))
+        return forward(recurrent, driven, state)
+
+    one_by_one = sum(slope(slice(row, row + 1)) for row in range(len(sequences)))
+    monkeypatch.setattr(kind, "forward", counted)
+    assert slope(slice(None)) == pytest.approx(one_by_one, rel=1e-10, abs=1e-13)
+    assert sum(computed) < sum(map(len, sequences)) / 3
+
+
+def test_labelled_sequences_are_read_once_and_unlabelled_ones_are_still_checked(spark):
+    rows, reads = random_examples(40), spark.sparkContext.accumulator(0)
+
+    @F.udf("array<array<double>>")
+    def counted(sequence):
+        reads.add(1)
+        return sequence
+
+    trainer = NetworkTrainer(frame(spark, "model_examples", rows).withColumn("x_seq", counted("x_seq")))
+    assert (trainer.n_rows, trainer.input_size, reads.value) == (40, 2, 40)
+    with pytest.raises(ValueError, match="one width"):
+        NetworkTrainer(frame(spark, "model_examples", [*rows, {**rows[0], "label": None, "x_seq": [[1.0]]}]))
+
+
 @pytest.mark.parametrize(
     ("change", "message"),
     [({"label": 2}, "labels must be 0 or 1"), ({"x_static": [1.0]}, "x_static"), ({"x_seq": [[1.0]]}, "one width")],
