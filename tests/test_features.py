@@ -1,13 +1,13 @@
 """Labels, window edges and the feature store, on hand-made rows."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from stayput.features import duckdb_sql, queries, snapshots
+from stayput.features import duckdb_sql, events, queries, snapshots
 from stayput.features.corrections import backfill_late_arrivals, merge_labels
 from stayput.features.labels import LabelRule
 from stayput.features.store import FeatureStore
@@ -131,6 +131,28 @@ def test_more_snapshots_are_built_by_more_tasks_not_larger_ones(spark, monkeypat
     assert_same(built, expected)
 
 
+@pytest.mark.parametrize(
+    ("table", "key", "fields", "measures_of"),
+    [
+        ("payments", "payment_id", {"status": "success", "amount": Decimal("9.99")}, events.payment_measures),
+        ("behavior_logs", "event_id", {"kind": "search", "detail": "cancel"}, events.signal_measures),
+    ],
+)
+def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch, table, key, fields, measures_of):
+    noon = datetime(2025, 3, 3, 12, tzinfo=timezone.utc)
+    rows = [
+        {**PAIR, **fields, key: number % 4000, "ts": noon, "received_at": noon + timedelta(seconds=number)}
+        for number in range(5000)
+    ]
+    source = frame(spark, table, rows)
+    expected = measures_of(frame(spark, table, rows[:4000]), DAY, DAY)
+    monkeypatch.setattr(events, "EVENTS_PER_TASK", 250)
+    monkeypatch.setattr(events, "SMALL_SOURCE_BYTES", 0)
+    measured = measures_of(source, DAY, DAY)
+    assert max(n for _, n in measured.groupBy(F.spark_partition_id()).count().collect()) <= 250
+    assert_same(measured, expected)
+
+
 def test_a_snapshot_reads_only_what_it_needs_and_joins_nothing(spark):
     built = snapshots.snapshots_of(Sources(spark, data_folder("sf0.001")), [DAY], RULE, snapshots.BEHAVIOR_FEATURES)
     assert sorted(path.rsplit("/", 1)[1] for path in built.inputFiles()) == [
