@@ -153,6 +153,27 @@ def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, monkeypatch, table,
     assert_same(measured, expected)
 
 
+def test_daily_sums_need_no_shuffle_whose_tasks_grow_with_the_payments(spark, monkeypatch):
+    users = [f"u{number}" for number in range(400)]
+    subscriptions = frame(spark, "subscriptions", [{**SUBSCRIBED[0], "user_id": user} for user in ["u", *users]])
+    busy = [payment(number, at(-1), amount=Decimal(number)) for number in range(2000)]
+    others = [payment(-1 - n, at(-1 - n % 29), amount=Decimal(n), user_id=users[n % 400]) for n in range(2000)]
+    payments = frame(spark, "payments", [*busy, *others, *busy[:50], *others[:50]])
+
+    def build():
+        return snapshots.build_snapshots(subscriptions, [DAY], RULE, snapshots.PAYMENT_FEATURES, payments=payments)
+
+    expected = build()
+    monkeypatch.setattr(events, "EVENTS_PER_TASK", 250)
+    monkeypatch.setattr(events, "SMALL_SOURCE_BYTES", 0)
+    built = build()
+    assert "ENSURE_REQUIREMENTS" not in physical_plan(built)
+    assert max(n for _, n in built.groupBy(F.spark_partition_id()).count().collect()) <= 50
+    assert_same(built, expected)
+    sums = events.payment_measures(payments, day(-30), DAY, summed=True)
+    assert sums.where("user_id = 'u'").count() <= events.tasks_for(payments, day(-30), DAY)
+
+
 def test_a_snapshot_reads_only_what_it_needs_and_joins_nothing(spark):
     built = snapshots.snapshots_of(Sources(spark, data_folder("sf0.001")), [DAY], RULE, snapshots.BEHAVIOR_FEATURES)
     assert sorted(path.rsplit("/", 1)[1] for path in built.inputFiles()) == [
