@@ -174,6 +174,21 @@ def test_daily_sums_need_no_shuffle_whose_tasks_grow_with_the_payments(spark, mo
     assert sums.where("user_id = 'u'").count() <= events.tasks_for(payments, day(-30), DAY)
 
 
+def test_plan_events_are_sorted_in_tasks_of_bounded_size(spark, monkeypatch):
+    rows = [
+        {**PAIR, "user_id": f"u{n % 1000}", "plan_event_id": n, "ts": at(n // 1000 - 4), "plan_id": f"plan{n % 3}"}
+        for n in range(5000)
+    ]
+    source = frame(spark, "plan_events", rows)
+    expected = events.switch_measures(source, day(-3), DAY)
+    monkeypatch.setattr(events, "EVENTS_PER_TASK", 250)
+    monkeypatch.setattr(events, "SMALL_SOURCE_BYTES", 0)
+    measured = events.switch_measures(source, day(-3), DAY)
+    sizes = [n for _, n in measured.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 350
+    assert_same(measured, expected)
+
+
 def test_a_snapshot_reads_only_what_it_needs_and_joins_nothing(spark):
     built = snapshots.snapshots_of(Sources(spark, data_folder("sf0.001")), [DAY], RULE, snapshots.BEHAVIOR_FEATURES)
     assert sorted(path.rsplit("/", 1)[1] for path in built.inputFiles()) == [
