@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stayput.features import duckdb_sql, events, queries, snapshots
 from stayput.features.corrections import backfill_late_arrivals, merge_labels
 from stayput.features.labels import LabelRule
-from stayput.features.store import FeatureStore
+from stayput.features.store import FeatureStore, publish_serving, serving_table
 from stayput.functions.dates import days_between, midnight
+from stayput.operators.constraints import ConstraintError
 from stayput.session import small_frame
 from stayput.sources.catalog import Sources
 from tests.support import (
@@ -189,6 +190,28 @@ def test_plan_events_are_sorted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert_same(measured, expected)
 
 
+def test_a_store_is_written_checked_and_served_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    periods = [
+        {**SUBSCRIBED[0], "sbsc_id": number, "user_id": f"u{number}", "sbsc_end_dt": day(-1) if number % 2 else None}
+        for number in range(1000)
+    ]
+    days, store = [day(-7), DAY, day(7)], FeatureStore(spark, f"{tmp_path}/store", features=())
+    monkeypatch.setattr("stayput.session.ROWS_PER_TASK", 200)
+    store.build(write_sources(spark, tmp_path, subscriptions=periods), days, RULE)
+    assert max(n for _, n in store.read().groupBy(F.input_file_name()).count().collect()) <= 250
+    with pytest.raises(ConstraintError, match="3 null or repeated"):
+        store.replace_days(store.read().union(store.read().where("user_id = 'u0'")), days, len(periods))
+    with pytest.raises(ConstraintError, match="outside the days"):
+        store.replace_days(store.read(), days[:2], len(periods))
+
+    serving, published = serving_table(spark, f"{tmp_path}/serving", features=()), []
+    monkeypatch.setattr(serving, "replace", published.append)
+    publish_serving(store, serving, day(2))
+    (latest,) = published
+    assert max(n for _, n in latest.groupBy(F.spark_partition_id()).count().collect()) <= 200
+    assert dict(tuples(latest, "user_id", "age_days")) == {f"u{n}": 9 if n % 2 else 2 for n in range(1000)}
+
+
 def test_a_snapshot_reads_only_what_it_needs_and_joins_nothing(spark):
     built = snapshots.snapshots_of(Sources(spark, data_folder("sf0.001")), [DAY], RULE, snapshots.BEHAVIOR_FEATURES)
     assert sorted(path.rsplit("/", 1)[1] for path in built.inputFiles()) == [
