@@ -212,6 +212,39 @@ def test_a_store_is_written_checked_and_served_in_tasks_of_bounded_size(spark, t
     assert dict(tuples(latest, "user_id", "age_days")) == {f"u{n}": 9 if n % 2 else 2 for n in range(1000)}
 
 
+def test_all_features_match_their_sql_in_tasks_sized_by_the_events(spark, tmp_path, monkeypatch):
+    chance, users = random.Random(3), [f"u{number}" for number in range(100)]
+
+    def somewhere():
+        user = chance.choice(["u0", chance.choice([*users, None])])
+        return {"user_id": user, "ts": at(chance.randint(-100, 40), chance.choice([0, 5 * 10**9]))}
+
+    def price():
+        return chance.choice([Decimal("9.99"), Decimal("-0.01"), None])
+
+    statuses, kinds = ["success", "fail", "refund", None], [*events.SIGNAL_MEASURES, None]
+    payments = [payment(n, status=statuses[n % 4], amount=price(), **somewhere()) for n in range(2000)]
+    signals = [signal(n, kind=kinds[n % 4], **somewhere()) for n in range(2000)]
+    plans = [
+        {**PAIR, **somewhere(), "plan_event_id": n, "plan_id": chance.choice("abc"), "plan_price": price()}
+        for n in range(2000)
+    ]
+    folder = write_sources(
+        spark,
+        tmp_path,
+        subscriptions=[{**SUBSCRIBED[0], "sbsc_id": n, "user_id": user} for n, user in enumerate(users)],
+        payments=payments + payments[:200],
+        behavior_logs=signals + signals[:200],
+        plan_events=plans,
+    ).folder
+    monkeypatch.setattr(events, "EVENTS_PER_TASK", 150)
+    monkeypatch.setattr(events, "SMALL_SOURCE_BYTES", 0)
+    built = queries.weekly_snapshots(spark, folder, snapshots.STATIC_FEATURES)
+    sizes = [n for _, n in built.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 5
+    assert_same(built, run_sql(folder, duckdb_sql.FEATURE_TABLE_SQL))
+
+
 def test_a_snapshot_reads_only_what_it_needs_and_joins_nothing(spark):
     built = snapshots.snapshots_of(Sources(spark, data_folder("sf0.001")), [DAY], RULE, snapshots.BEHAVIOR_FEATURES)
     assert sorted(path.rsplit("/", 1)[1] for path in built.inputFiles()) == [
