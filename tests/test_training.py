@@ -221,6 +221,16 @@ def test_common_beginnings_are_computed_once_for_the_same_gradient(monkeypatch,
     assert sum(computed) < sum(map(len, sequences)) / 3
 
 
+def test_sequences_that_begin_alike_are_trained_in_one_task(spark, monkeypatch):
+    bits = "transform(sequence(12, 0), place -> array(double(getbit(id, place))))"
+    examples = spark.range(1 << 13).selectExpr(f"{bits} AS x_seq", "int(id % 2) AS label")
+    monkeypatch.setattr("stayput.models.examples.MAX_ROWS_PER_TASK", 1 << 10)
+    rows = NetworkTrainer(examples)._rows.select(F.spark_partition_id(), "x_seq", "weight").collect()
+    assert len({str(sequence) for _, sequence, _ in rows}) == sum(weight for _, _, weight in rows) == 1 << 13
+    assert len({(task, str(sequence[:9])) for task, sequence, _ in rows}) < 1.2 * (1 << 9)
+    assert max(Counter(task for task, _, _ in rows).values()) <= 1.5 * (1 << 10)
+
+
 def test_labelled_sequences_are_read_once_and_unlabelled_ones_are_still_checked(spark):
     rows, reads = random_examples(40), spark.sparkContext.accumulator(0)
 
