@@ -17,6 +17,7 @@ from stayput.models.assessment import evaluate
 from stayput.models.boosting import TreeSettings, TreeTrainer, train_trees
 from stayput.models.descent import NetworkTrainer, train_network, train_resumably
 from stayput.models.ensemble import NetworkSettings, train_ensemble
+from stayput.models.examples import weighted_examples
 from stayput.models.forest import Forest, Tree
 from stayput.models.recurrent import RecurrentNet
 from stayput.models.search import SearchResult, Trial, draw_trials
@@ -130,6 +131,30 @@ def test_trees_are_the_same_in_shared_passes_and_over_many_tasks(spark, monkeypa
     assert TreeTrainer(examples).fit_all(trials) == alone
 
 
+def test_repeated_examples_are_counted_in_tasks_sized_by_the_rows(spark, monkeypatch):
+    edges = "array(0D, -0D, double('NaN'), NULL, 1D)[int(id % 5)]"
+    static = f"IF(id % 3 = 0, array(7D, 7D), array(double(id % 101), {edges}))"
+    examples = spark.range(0, 3000, 1, 3).selectExpr(f"{static} AS x_static", "int(id % 2) AS label")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def laid_out():
+        return weighted_examples(examples, "x_static", 3000, 1000).select("*", F.spark_partition_id()).collect()
+
+    in_few_tasks = laid_out()
+    monkeypatch.setattr("stayput.session.ROWS_PER_TASK", 150)
+    context.setLocalProperty("spark.jobGroup.id", "weighting")
+    try:
+        in_many_tasks = laid_out()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert list(map(repr, in_many_tasks)) == list(map(repr, in_few_tasks))
+    assert sum(row.weight for row in in_many_tasks) == 3000
+
+    stages = sorted(max(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("weighting"))
+    _, *counting, _ = [tracker.getStageInfo(stage).numTasks for stage in stages]
+    assert min(counting) >= 3000 / 150
+
+
 @pytest.mark.parametrize("missing_left", [True, False])
 def test_examples_travel_in_blocks_and_sum_as_they_do_row_by_row(missing_left):
     chance, n_rows = np.random.default_rng(0), 50_000
